@@ -1,0 +1,92 @@
+"""The two things that a warehouse name can stand for: Parquet files, or a view of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence, Set
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewlake.storage import files
+
+
+@dataclass(frozen=True)
+class Table:
+    """Parquet files and folders under one schema. Columns that a file lacks read as null."""
+
+    schema: StructType
+    paths: tuple[str, ...] = ()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all files."""
+        if not self.paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return spark.range(0).select(*nulls).limit(0)
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(files.glob_escaped, self.paths))
+
+    def plus(self, other: Table) -> Table:
+        """The files of both tables, under a schema widened by the columns that `other` adds."""
+        known = {field.name: field.dataType.simpleString() for field in self.schema}
+        for field in other.schema:
+            new_type = field.dataType.simpleString()
+            if known.get(field.name, new_type) != new_type:
+                raise ValueError(f"Column {field.name} is {known[field.name]}, not {new_type}")
+        added = [field for field in other.schema if field.name not in known]
+        return Table(StructType(self.schema.fields + added), self.paths + other.paths)
+
+    def without_files(self, spark: SparkSession, unwanted: Set[str]) -> Table:
+        """The table less some files. Folders that hold none of them stay listed as folders."""
+        ancestors = {file[:end] for file in unwanted for end, c in enumerate(file) if c == "/"}
+        intact = [path for path in self.paths if path not in ancestors and path not in unwanted]
+        opened = Table(self.schema, tuple(path for path in self.paths if path in ancestors))
+        siblings = set(map(files.from_uri, opened.read(spark).inputFiles())) - unwanted
+        return Table(self.schema, (*intact, *sorted(siblings)))
+
+    def without_column(self, column: str) -> Table:
+        """The same files with one column hidden."""
+        kept = [field for field in self.schema if field.name != column]
+        return Table(StructType(kept), self.paths)
+
+
+@dataclass(frozen=True)
+class View:
+    """A SELECT over one table. `columns` and `where` are SQL expressions.
+
+    Rows are ordered by the `descending` columns, then by the `ascending` ones, nulls last.
+    """
+
+    source: str
+    columns: Sequence[str]
+    where: str = "true"
+    descending: Sequence[str] = ()
+    ascending: Sequence[str] = ()
+    limit: int | None = None
+
+    @property
+    def order(self) -> list[Column]:
+        """The view's ordering as sort expressions."""
+        return [*map(F.desc_nulls_last, self.descending), *map(F.asc_nulls_last, self.ascending)]
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The view applied to any DataFrame that has the source's columns."""
+        rows = rows.where(self.where).selectExpr(*self.columns)
+        if order := self.order:
+            rows = rows.orderBy(*order)
+        return rows if self.limit is None else rows.limit(self.limit)
+
+    def sql(self, relation: str) -> str:
+        """The view as a query of the named relation."""
+        order = [f"{name} DESC NULLS LAST" for name in self.descending]
+        order += [f"{name} ASC NULLS LAST" for name in self.ascending]
+        text = f"SELECT {', '.join(self.columns)} FROM {relation} WHERE {self.where}"
+        if order:
+            text += f" ORDER BY {', '.join(order)}"
+        return text if self.limit is None else f"{text} LIMIT {self.limit}"
+
+
+def sql_string(value: str) -> str:
+    """A string literal that is safe in SQL text: no quote, escape or ${variable} takes effect."""
+    return "'" + "".join(f"\\u{ord(c):04x}" if c in "'\\$" else c for c in value) + "'"
