@@ -1,0 +1,86 @@
+"""Product summaries across merchants that can be brought up to date in part."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewlake import names
+from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.ranking import last_per_key
+from reviewlake.parallel import in_parallel
+from reviewlake.plans import bronze, gold, silver
+from reviewlake.plans.options import LoadOptions
+from reviewlake.schemas import BRONZE_PRODUCTS
+from reviewlake.sources.lookups import latest_ratings
+from reviewlake.storage.warehouse import Transaction, Warehouse
+
+
+def rebuild_merchant_summaries(
+    warehouse: Warehouse, deliveries: DataFrame, responses: DataFrame, merchant: str | None = None
+) -> DataFrame:
+    """Store the summary of every merchant, from landed data, with a catalog per merchant.
+
+    Each merchant has files of its own. With `merchant`, only that one's are replaced.
+    """
+    reviews = bronze.delivered_reviews(deliveries).where("url IS NOT NULL")
+    detail = silver.product_reviews_of_documents(last_per_key(reviews, ["url"], bronze.ARRIVAL))
+    ratings = latest_ratings(responses).selectExpr(
+        "request_merchant AS merchant_id", "sku AS product_sku", "rating AS product_rating"
+    )
+    summary = gold.product_summary(detail, ratings)
+    name = names.MERCHANT_SUMMARIES
+    with warehouse.transaction() as tx:
+        if merchant is None:
+            tx.drop(name)
+        else:
+            summary = summary.where(F.col("merchant_id") == merchant)
+            if tx.has(name):
+                tx.delete(name, tx.spark.range(1).select(F.lit(merchant).alias("merchant_id")))
+        tx.append(name, tx.write(name, summary, files_by="merchant_id"))
+    return tx.read(name)
+
+
+def rebuild_running_summary(tx: Transaction) -> None:
+    """Store the review measures of all merchants' products in the bronze tables."""
+    tx.replace(names.RUNNING_SUMMARY, _measures(tx, _detail(tx, tx.read(names.PRODUCTS))))
+
+
+def apply_deliveries(
+    tx: Transaction, deliveries: DataFrame, options: LoadOptions = LoadOptions()
+) -> None:
+    """Merge deliveries into bronze and refresh the running summary of the products affected.
+
+    An edit takes back what the review said before, which distinct counts and extremes cannot
+    subtract. So those products are recomputed from their rows, and one that has none left goes.
+    `refreshed_in` holds the warehouse version that last computed a row.
+    """
+    products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
+    changes = bronze.merge_reviews(tx, bronze.delivered_reviews(deliveries), options)
+    if not tx.has(names.RUNNING_SUMMARY):
+        rebuild_running_summary(tx)
+        return
+    removed = changes.removed.selectExpr("_row_id", f"{silver.MERCHANT_ID} AS merchant_id")
+    touched = (
+        silver.product_reviews(products_before, removed),
+        silver.product_reviews_of_documents(changes.added),
+    )
+    affected = tx.stage(union_all(rows.select(*gold.PRODUCT_KEY) for rows in touched).distinct())
+    # Narrowing by SKU first keeps the other products out of the join with their reviews.
+    skus = affected.selectExpr("product_sku AS product__sku")
+    candidates = join_on(tx.read(names.PRODUCTS), skus, ["product__sku"], "left_semi")
+    measures = _measures(tx, _detail(tx, candidates))
+    fresh, _ = in_parallel(
+        tx.spark,
+        lambda: tx.write(
+            names.RUNNING_SUMMARY, join_on(measures, affected, gold.PRODUCT_KEY, "left_semi")
+        ),
+        lambda: tx.delete(names.RUNNING_SUMMARY, affected),
+    )
+    tx.append(names.RUNNING_SUMMARY, fresh)
+
+
+def _detail(tx: Transaction, products: DataFrame) -> DataFrame:
+    return silver.product_reviews(products, silver.ALL_REVIEWS.of(tx.read(names.REVIEWS)))
+
+
+def _measures(tx: Transaction, detail: DataFrame) -> DataFrame:
+    return gold.review_measures(detail).withColumn("refreshed_in", F.lit(tx.version + 1))
