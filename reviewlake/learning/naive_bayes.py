@@ -53,7 +53,8 @@ def posteriors(model: DataFrame, rows: DataFrame, key: str, features: Column) ->
     # in one task, where they are summed before the shuffle.
     weighted = buckets.join(F.broadcast(model), "bucket", "left")
     scores = F.array(*map(F.sum, model.drop("bucket").columns)).alias("scores")
-    odds = F.transform("scores", lambda score: F.exp((score - F.array_max("scores")) / WEIGHT_SCALE))
+    best = F.array_max("scores")
+    odds = F.transform("scores", lambda score: F.exp((score - best) / WEIGHT_SCALE))
     known = F.col("scores")[0].isNotNull()
     return weighted.groupBy(key).agg(scores).select(key, F.when(known, odds).alias("odds"))
 

@@ -1,5 +1,6 @@
 """Declarative data checks. Each lists its own violations; `check_report` counts them all."""
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -11,11 +12,13 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from reviewlake.functions.calendar import day_literal, utc_day
 from reviewlake.operators.joins import join_on, union_all
 
 PASS, WARN, ERROR = "pass", "warn", "error"
+LABEL_COLUMNS = ("table_name", "column_name", "check_name", "severity")
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,6 +33,16 @@ class Check(ABC):
     _: KW_ONLY
     severity: str = ERROR
 
+    @property
+    def labels(self) -> dict[str, str]:
+        """The values that name the check in a report, by column."""
+        return dict(zip(LABEL_COLUMNS, (self.table, self.column, self.name, self.severity)))
+
+    def labelled_violations(self, tables: Tables) -> DataFrame:
+        """The violations with the check's `labels` as further columns."""
+        constants = {name: F.lit(value) for name, value in self.labels.items()}
+        return self.violations(tables).withColumns(constants)
+
     @abstractmethod
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         """One row per failure; none if the check passes."""
@@ -132,23 +145,16 @@ class Relationship(Check):
     name = "relationships"
     parent_table: str
     parent_key: str
+    parent_key_repeats: bool = True
 
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         known = tables[self.parent_table].select(*by, F.col(self.parent_key).alias(self.column))
+        if self.parent_key_repeats:
+            known = known.distinct()
         linked = tables[self.table].where(F.col(self.column).isNotNull())
         return join_on(linked, known, [*by, self.column], "left_anti")
 
 
-def check_labels(check: Check) -> list[Column]:
-    """The constant columns that name a check in a report."""
-    return [
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.severity).alias("severity"),
-    ]
-
-
 def check_report(
     checks: Sequence[Check], tables: Tables, groups: DataFrame | None = None
 ) -> DataFrame:
@@ -175,7 +181,8 @@ def check_report(
         counts.append(scanned.select(*by, F.inline("results")))
 
     totals = union_all(counts).groupBy(*by, "number").agg(F.sum("failures").alias("failures"))
-    labels = F.array(*(F.struct(*check_labels(check)) for check in checks))
+    label_schema = ArrayType(StructType([StructField(c, StringType()) for c in LABEL_COLUMNS]))
+    labels = F.from_json(F.lit(json.dumps([check.labels for check in checks])), label_schema)
     named = totals.withColumn("check", labels[F.col("number")]).select(*by, "check.*", "failures")
     status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
     return named.withColumn("status", status)

@@ -15,16 +15,24 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     the same key reuses that aggregate's partitioning, and the hot key then stays in one task.
     Null-safe keys hash differently, which gives the join shuffles of its own.
 
-    Semi and anti joins can split only their left side, so `other` is first reduced to its distinct
-    keys. Where null must match nothing, filter it out of `other`. The keys are those of `rows`.
+    Except in an inner join only `rows` can be split, so `other` should not repeat a key often.
+    Where null must match nothing, filter it out of `other`. The key columns are those of `rows`.
     """
-    if how in ("left_semi", "left_anti"):
-        other = other.select(*keys).distinct()
     renamed = {key: f"_other_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def having_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other`, however often it does."""
+    return join_on(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `other`."""
+    return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -1,8 +1,8 @@
 """Operators that read each key's rows in order, even if one key is too large for a task.
 
-A window sends all rows of a key to one task. Keys of ordinary size take that way. Larger ones are
-cut into ordered slices by range partitioning; each slice gets its own window, and a summary of
-each slice carries counts and edge values across the cuts.
+A window sends all rows of a key to one task. Keys of ordinary size take that way. One that would
+fill more than half a shuffle partition is cut into ordered slices by range partitioning; each slice
+gets its own window, and a summary of each slice carries counts and edge values across the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.ranking import last_per_key
 from reviewlake.storage.scratch import materialize
 
-MAX_WINDOW_ROWS = 50_000
+# A key of up to this many rows is never worth slicing.
+SMALL_KEY_ROWS = 10_000
 
 # Takes rows with a `_value` column, their keys and their order. Adds `_position` (from 1),
 # `_group_rows`, `_previous` (the last non-null value before the row) and `_next` (the next row's).
@@ -27,7 +29,7 @@ def as_of_join(
     row_time: str,
     event_time: str,
     tie_break: Sequence[str],
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    small_key_rows: int = SMALL_KEY_ROWS,
 ) -> DataFrame:
     """Give each row the columns of its key's latest event at or before the row's time.
 
@@ -37,13 +39,14 @@ def as_of_join(
     """
     row_columns = [name for name in rows.columns if name not in keys]
     event_columns = [name for name in events.columns if name not in keys]
+    moment = [*keys, event_time]
+    events = materialize(last_per_key(events.dropna(subset=moment), moment, tie_break))
     timeline = union_all(
         [
-            events.dropna(subset=[*keys, event_time]).select(
+            events.select(
                 *keys,
                 F.col(event_time).alias("_time"),
                 F.lit(False).alias("_is_row"),
-                F.struct(*tie_break).alias("_tie"),
                 F.struct(*event_columns).alias("_value"),
             ),
             rows.select(
@@ -58,10 +61,10 @@ def as_of_join(
 
     def match(part: DataFrame, neighbours: Neighbours) -> DataFrame:
         # `_spread` lets a cut fall between rows that share their key and their time.
-        ordered = neighbours(part, keys, ["_time", "_is_row", "_tie", "_spread"])
+        ordered = neighbours(part, keys, ["_time", "_is_row", "_spread"])
         return ordered.where("_is_row").select(*keys, "_row.*", "_previous.*")
 
-    return _by_group_size(timeline, keys, max_window_rows, match)
+    return _by_group_size(timeline, keys, small_key_rows, match)
 
 
 def versions(
@@ -70,7 +73,7 @@ def versions(
     order: Sequence[str],
     tracked: Sequence[str],
     time: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    small_key_rows: int = SMALL_KEY_ROWS,
 ) -> DataFrame:
     """Collapse each run of equal `tracked` values into one version of its key.
 
@@ -98,24 +101,35 @@ def versions(
 
     states = rows.withColumn("_value", F.struct(*tracked))
     needed = dict.fromkeys([*keys, *order, time, "_value"])
-    return _by_group_size(states.select(*needed), keys, max_window_rows, collapse)
+    return _by_group_size(states.select(*needed), keys, small_key_rows, collapse)
 
 
 def _by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
-    max_window_rows: int,
+    small_key_rows: int,
     job: Callable[[DataFrame, Neighbours], DataFrame],
 ) -> DataFrame:
     """Run `job` with plain windows on the ordinary keys and with sliced ones on the large keys."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    large = materialize(sizes.where(F.col("_rows") > max_window_rows))
+    sizes = rows.groupBy(F.struct(*keys).alias("key")).count()
+    # The small keys are summed under a null key, since only their total matters.
+    unless_small = F.when(F.col("count") > small_key_rows, F.col("key")).alias("key")
+    sizes = materialize(sizes.groupBy(unless_small).agg(F.sum("count").alias("count")))
+    total = sizes.agg(F.sum("count")).scalar()
+    is_large = F.isnotnull("key") & (F.col("count") > total / (2 * _partition_count(rows)))
+    large = sizes.where(is_large).select("key.*")
     if large.isEmpty():
         return job(rows, _window_neighbours)
+    # Each of these keys fills half a partition, so there are at most two per partition.
+    large = F.broadcast(large)
     ordinary = job(join_on(rows, large, keys, "left_anti"), _window_neighbours)
     return ordinary.unionByName(job(join_on(rows, large, keys, "left_semi"), _sliced_neighbours))
 
 
+def _partition_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _window_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,11 +145,9 @@ def _window_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def _sliced_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(_partition_count(rows), *keys, *order)
     # The cuts come from a sample, so the slice numbers are written down before they are used twice.
-    sliced = materialize(
-        rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     place = F.struct(*order)
     pieces = sliced.groupBy(*piece).agg(

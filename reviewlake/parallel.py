@@ -1,11 +1,11 @@
-"""Submit independent Spark actions side by side."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -19,3 +19,15 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def spread(scanned: DataFrame, id_column: str) -> DataFrame:
+    """Repartition a scan that would leave half of the cores idle, ahead of costly row work.
+
+    Text compresses so well that a file of a single split can hold seconds of parsing. Inputs that
+    are large enough to fill the cluster are returned as they are.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() > cores:
+        return scanned
+    return scanned.repartition(cores, id_column)

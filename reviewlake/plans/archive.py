@@ -11,7 +11,6 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
-from copy import deepcopy
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -27,14 +26,15 @@ from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
 from reviewlake.schemas import DOUBLE, LONG, REVIEW, STRING, TIMESTAMP
 from reviewlake.sources.pages import raw_reviews
-from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
+from reviewlake.storage.warehouse import Snapshot, Warehouse
 
 # The keys from the review down, with None for a step into a list.
 Path = tuple[str | None, ...]
+FieldsByLoad = dict[int, list[tuple[Path, str | None]]]
 
 COLUMN_TYPES = {t.simpleString(): t for t in (BooleanType(), LONG, DOUBLE, TIMESTAMP, STRING)}
 WIDER_TYPE = {"bigint": "double", "timestamp": "string"}
-CHILD_LINEAGE = ("_row_id", "_parent_id", "_list_idx", "_review_id")
+CHILD_LINEAGE = ("_row_id", "_parent_id", "_list_idx", "_review_id", "_load_id")
 RESERVED_COLUMNS = (*bronze.LINEAGE, *CHILD_LINEAGE, "_element")
 PATH_METADATA = "json_path"
 
@@ -71,22 +71,24 @@ class Layout:
         for path, value_type in _declared_fields(REVIEW):
             self.add(path, value_type)
 
-    def add(self, path: Path, value_type: str | None) -> bool:
-        """Make room for values of a type, or just for the path's lists. True if any was needed."""
-        missing_tables = [prefix for prefix in _list_paths(path) if prefix not in self.tables]
-        for list_path in missing_tables:
-            name = PATH_SEPARATOR.join([names.REVIEW_ARCHIVE, *_safe_keys(list_path)])
-            taken = [table.name for table in self.tables.values()]
-            self.tables[list_path] = ArchiveTable(_unused(name, "list", taken))
+    def add(self, path: Path, value_type: str | None) -> None:
+        """Make room for the lists on a path and, unless the type is None, for its values."""
+        for list_path in _list_paths(path):
+            if list_path not in self.tables:
+                name = PATH_SEPARATOR.join([names.REVIEW_ARCHIVE, *_safe_keys(list_path)])
+                self.tables[list_path] = ArchiveTable(_unused(name, "list", self.column_names()))
         list_path = _list_paths(path)[-1]
         columns = self.tables[list_path].columns
         fitting = (value_type, WIDER_TYPE.get(value_type))
         if value_type is None or any(c.path == path and c.type in fitting for c in columns):
-            return bool(missing_tables)
+            return
         name = PATH_SEPARATOR.join(_safe_keys(path[len(list_path) :])) or "value"
         taken = [*RESERVED_COLUMNS, *(column.name for column in columns)]
         columns.append(ArchiveColumn(_unused(name, value_type, taken), path, value_type))
-        return True
+
+    def column_names(self) -> dict[str, set[str]]:
+        """The data columns that each table has at present."""
+        return {table.name: {c.name for c in table.columns} for table in self.tables.values()}
 
     def split(self, reviews: DataFrame) -> dict[str, DataFrame]:
         """The rows of every table, from reviews with lineage and their JSON in `_element`."""
@@ -94,7 +96,7 @@ class Layout:
         for list_path in sorted(self.tables, key=len)[1:]:
             parent = _list_paths(list_path)[-2]
             items = _value_at(list_path[len(parent) : -1]).try_cast("array<variant>")
-            elements[list_path] = child_rows(elements[parent], items, keep=["_review_id"])
+            elements[list_path] = child_rows(elements[parent], items, ["_review_id", "_load_id"])
         return {
             table.name: elements[list_path].select(*_select_list(list_path, table))
             for list_path, table in self.tables.items()
@@ -102,7 +104,7 @@ class Layout:
 
 
 def field_types(pages: DataFrame) -> DataFrame:
-    """The columns of schemaless review JSON: path, the type that fits all values, and first load."""
+    """The columns of schemaless review JSON: path, the type that fits all values, first load."""
     profile = profile_json(raw_reviews(pages), "review", by=["load_id"])
     keys = F.array_compact("path")
     return (
@@ -125,21 +127,19 @@ def append_reviews(warehouse: Warehouse, pages: DataFrame, batch_id: str) -> Non
     with warehouse.transaction() as tx:
         if not tx.claim_batch(f"archive:{batch_id}"):
             return
-        layout, load = Layout(tx), F.col("_load_id")
-        raw = raw_reviews(pages)
-        remaining = raw.select(
-            *bronze.lineage(f"{batch_id}:page", "fetch_id", F.col("review_idx")),
-            F.col("review").alias("_element"),
-        )
-        parts: list[tuple[str, DataFrame]] = []
-        for position, (load_id, fields) in enumerate(_fields_by_first_load(raw)):
-            widened = deepcopy(layout)
-            grew = [widened.add(path, value_type) for path, value_type in fields]
-            if any(grew) and position > 0:
-                parts += layout.split(remaining.where(load < load_id)).items()
-                remaining = remaining.where(load >= load_id)
-            layout = widened
-        _append_all(tx, [*parts, *layout.split(remaining).items()])
+        layout, raw = Layout(tx), raw_reviews(pages)
+        periods = list(_widen(layout, _fields_by_first_load(raw)))
+        lineage = bronze.lineage(f"{batch_id}:page", "fetch_id", F.col("review_idx"))
+        tables = layout.split(raw.select(*lineage, F.col("review").alias("_element")))
+        all_columns = layout.column_names()
+        parts = [
+            (name, tables[name].where(in_period).drop(*(all_columns[name] - columns)))
+            for in_period, known in periods
+            for name, columns in known.items()
+        ]
+        written = in_parallel(tx.spark, *(partial(tx.write, *part) for part in parts))
+        for (name, _), files in zip(parts, written):
+            tx.append(name, files)
 
 
 def archived_field(table: DataFrame, path: Path, data_type: DataType) -> Column:
@@ -167,7 +167,7 @@ def with_list_size(stored: Snapshot, list_path: Path, name: str) -> DataFrame:
     return counted.withColumn(name, F.zeroifnull("_element")).drop("_element")
 
 
-def _fields_by_first_load(raw: DataFrame) -> list[tuple[int, list[tuple[Path, str | None]]]]:
+def _fields_by_first_load(raw: DataFrame) -> FieldsByLoad:
     """Each path and type under the load in which it first came, the commonest type first."""
     found: list[Row] = (
         profile_json(raw, "review", by=["load_id"])
@@ -184,25 +184,31 @@ def _fields_by_first_load(raw: DataFrame) -> list[tuple[int, list[tuple[Path, st
         path = tuple(row.path)
         is_double = row.value_type == "bigint" and path in fractional
         by_load[row.load_id].append((path, "double" if is_double else row.value_type))
-    return list(by_load.items())
+    return by_load
 
 
-def _append_all(tx: Transaction, parts: list[tuple[str, DataFrame]]) -> None:
-    written = in_parallel(tx.spark, *(partial(tx.write, name, rows) for name, rows in parts))
-    for (name, _), files in zip(parts, written):
-        tx.append(name, files)
+def _widen(layout: Layout, found: FieldsByLoad) -> Iterator[tuple[Column, dict[str, set[str]]]]:
+    """Add the fields load by load. Yields each period's condition on `_load_id` and its columns."""
+    load, since = F.col("_load_id"), F.lit(True)
+    for position, (load_id, fields) in enumerate(found.items()):
+        before = layout.column_names()
+        for path, value_type in fields:
+            layout.add(path, value_type)
+        if position > 0 and layout.column_names() != before:
+            yield since & (load < load_id), before
+            since = load >= load_id
+    yield since, layout.column_names()
 
 
 def _select_list(list_path: Path, table: ArchiveTable) -> Iterator[Column]:
+    """A table's columns. Each value goes to the first column of its path that can hold it."""
     yield _described(F.col("_row_id"), "_row_id", list_path)
     yield from map(F.col, (CHILD_LINEAGE if list_path else bronze.LINEAGE)[1:])
-    earlier: dict[Path, list[Column]] = defaultdict(list)
+    left_over: dict[Path, Column] = defaultdict(lambda: F.lit(True))
     for column in table.columns:
         value = typed(_value_at(column.path[len(list_path) :]), COLUMN_TYPES[column.type])
-        others = earlier[column.path]
-        left_over = F.when(F.coalesce(*others).isNull(), value) if others else value
-        yield _described(left_over, column.name, column.path)
-        others.append(value)
+        yield _described(F.when(left_over[column.path], value), column.name, column.path)
+        left_over[column.path] &= value.isNull()
 
 
 def _described(value: Column, name: str, path: Path) -> Column:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlake import names
 from reviewlake.functions.sentiment import category
@@ -17,7 +18,7 @@ from reviewlake.operators.nesting import flatten, unnest
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans.options import MERGE, REPLACE, LoadOptions
-from reviewlake.schemas import ANSWER, BRONZE_REVIEWS, REVIEW
+from reviewlake.schemas import ANSWER, BRONZE_CATALOG, BRONZE_REVIEWS, RATING_RESPONSES, REVIEW
 from reviewlake.sources.folder import DataFolder
 from reviewlake.storage.relations import Table
 from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -76,6 +77,13 @@ def adopt_tables(warehouse: Warehouse, folder: DataFolder, with_catalog: bool =
             tx.replace(names.CATALOG, folder.table("bronze_product_ratings"))
 
 
+def ensure_catalog(tx: Transaction) -> None:
+    """Give a warehouse that has never loaded ratings an empty catalog for the models to read."""
+    if not tx.has(names.CATALOG):
+        columns = [*BRONZE_CATALOG, RATING_RESPONSES["request_merchant"]]
+        tx.replace(names.CATALOG, Table(StructType(columns)))
+
+
 def store_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) -> None:
     """Write review documents to the review and product tables under the options' mode."""
     if options.mode == MERGE:

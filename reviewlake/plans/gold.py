@@ -9,9 +9,8 @@ from reviewlake import names
 from reviewlake.functions.ratings import side_counts, to_hundredths
 from reviewlake.functions.sentiment import overall_sentiment
 from reviewlake.operators.ranking import top, top_per_group
-from reviewlake.plans import silver
-from reviewlake.schemas import BRONZE_CATALOG, STRING, struct
-from reviewlake.storage.relations import Table, View
+from reviewlake.plans import bronze, silver
+from reviewlake.storage.relations import View
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 PRODUCT_KEY = ["merchant_id", "product_sku"]
@@ -152,8 +151,7 @@ def publish_models_per_merchant(tx: Transaction) -> None:
 
 
 def _summary_of(tx: Transaction, reviews: View, ratings: View) -> DataFrame:
-    if not tx.has(names.CATALOG):
-        tx.replace(names.CATALOG, Table(BRONZE_CATALOG).plus(Table(struct(request_merchant=STRING))))
+    bronze.ensure_catalog(tx)
     tx.define_view(names.STAGED_REVIEWS, reviews)
     tx.define_view(names.STAGED_RATINGS, ratings)
     detail = silver.product_reviews(tx.read(names.PRODUCTS), tx.read(names.STAGED_REVIEWS))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reviewlake.operators.graph import connected_components, follow_chains
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import last_per_key
+from reviewlake.plans import silver
+from reviewlake.plans.gold import PRODUCT_KEY
 from reviewlake.sources import lookups
 from reviewlake.storage.scratch import materialize
 
@@ -49,6 +51,39 @@ def sku_redirects(responses: DataFrame) -> DataFrame:
     )
 
 
+def under_current_skus(product_reviews: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Move the reviews of renumbered products to their final SKU. Those of a loop stay put."""
+    targets = redirects.where("final_sku IS NOT NULL").selectExpr(
+        "request_merchant AS merchant_id", "request_sku AS product_sku", "final_sku"
+    )
+    moved = join_on(product_reviews, targets, PRODUCT_KEY, "left")
+    return moved.withColumn("product_sku", F.coalesce("final_sku", "product_sku")).drop("final_sku")
+
+
+def repeat_inflation(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each product with repeated reviews, its rows and mean rating with and without them.
+
+    Of the stored rows that are one review, that of the latest load counts as the review itself.
+    """
+    members = reviews.join(review_groups(reviews).where("group_rows > 1"), "_row_id")
+    members = materialize(members.select("group_id", "_load_id", "_row_id"))
+    originals = last_per_key(members, ["group_id"], ["_load_id", "_row_id"])
+    repeats = members.join(originals, "_row_id", "anti").selectExpr("_row_id", "true AS repeat")
+    marked = silver.ALL_REVIEWS.of(reviews).join(repeats, "_row_id", "left")
+    rating = F.col("product_review_rating")
+    return (
+        silver.product_reviews(products, marked)
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            F.count("*").alias("product_rows"),
+            F.count("repeat").alias("repeated_rows"),
+            F.avg(rating).alias("avg_rating"),
+            F.avg(F.when(F.isnull("repeat"), rating)).alias("avg_rating_without_repeats"),
+        )
+        .where("repeated_rows > 0")
+    )
+
+
 def review_groups(reviews: DataFrame) -> DataFrame:
     """Group the stored rows that chains of shared non-empty urls and service ids connect.
 

@@ -4,7 +4,7 @@ Bodies are parsed once, into a staged table that every later step reads by colum
 load, quarantine included, are committed together.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import names
@@ -40,16 +40,16 @@ def ingest(
         staged = stage_pages(tx, pages)
         steps = [lambda: load_pages(tx, staged, options)]
         if options.include_ratings:
-            wanted = requested_responses(responses, selected_reviews(staged, options), options)
+            reviews = _selected_reviews(staged, options)
+            wanted = requested_responses(responses, reviews, F.lit(options.period_days))
             steps.append(lambda: load_responses(tx, wanted, options))
         in_parallel(tx.spark, *steps)
 
 
 def ingest_catalog(warehouse: Warehouse, reviews: DataFrame, responses: DataFrame) -> None:
     """Merge into the catalog the answers for the SKUs of already decoded reviews."""
-    options = LoadOptions()
     with warehouse.transaction() as tx:
-        load_responses(tx, requested_responses(responses, reviews, options), options)
+        load_responses(tx, requested_responses(responses, reviews, F.lit(None)), LoadOptions())
 
 
 def sort_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -63,60 +63,78 @@ def sort_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     return accepted.plus(rejected).read(warehouse.spark)
 
 
-def stage_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
-    """One row per review, or per page that has none. Only unreadable pages keep their body."""
-    decoded = decode_pages(pages).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-    return tx.stage(unwrap_reviews(decoded, keep_empty_pages=True))
-
-
-def selected_reviews(staged: DataFrame, options: LoadOptions) -> DataFrame:
-    """The staged reviews that lie within the page cap and the date bounds."""
-    reviews = staged.where("review_idx IS NOT NULL")
-    if options.max_pages is not None:
-        readable = staged.where("reason IS NULL AND coalesce(review_idx, 0) = 0").select(
-            *PAGE_KEY, *PAGE_ARRIVAL, "announced_pages"
-        )
-        read = fetches_within_cap(readable, F.lit(options.max_pages))
-        reviews = reviews.join(read.select("fetch_id"), "fetch_id", "left_semi")
-    bounds = day_literal(options.since), day_literal(options.until)
-    return reviews.where(within_days(F.col("service.created_at"), *bounds))
-
-
-def requested_responses(
-    responses: DataFrame, reviews: DataFrame, options: LoadOptions
-) -> DataFrame:
-    """The responses to lookups that the reviews call for, by load, merchant, SKU and period."""
-    if options.period_days:
-        period = lookups.since_period(F.lit(options.period_days))
-        responses = responses.where(F.col("since_period") == period)
-    return join_on(responses, lookups.requested_skus(reviews), lookups.REQUEST_KEY, "left_semi")
-
-
 def load_pages(tx: Transaction, staged: DataFrame, options: LoadOptions) -> None:
-    """Store the selected reviews of staged pages and quarantine the unreadable pages."""
-    reviews = bronze.paged_reviews(selected_reviews(staged, options), _origin("page", options))
-    unreadable = staged.where("reason IS NOT NULL").select(*REVIEW_PAGES.names, "reason")
+    """Store the selected reviews of staged pages, and quarantine the unreadable pages."""
+    reviews = bronze.paged_reviews(_selected_reviews(staged, options), _origin("page", options))
     in_parallel(
         tx.spark,
         lambda: bronze.store_reviews(tx, reviews, options),
-        lambda: tx.append_new(names.QUARANTINED_PAGES, unreadable, ["fetch_id"]),
+        lambda: quarantine_pages(tx, staged),
     )
 
 
 def load_responses(tx: Transaction, responses: DataFrame, options: LoadOptions) -> None:
-    """Store the answers of responses, and quarantine those without any. Copies count once."""
-    decoded = lookups.decode_responses(responses.distinct())
-    unanswered = F.col("outcome") != "ok"
-    staged = tx.stage(decoded.withColumn("body", F.when(unanswered, F.col("body"))))
+    """Store the answers of responses, and quarantine the responses without any."""
+    staged = stage_responses(tx, responses)
     answers = bronze.catalog_rows(lookups.unwrap_answers(staged), _origin("answer", options))
-    failed = staged.where(unanswered).selectExpr(*RATING_RESPONSES.names, "outcome AS reason")
     in_parallel(
         tx.spark,
         lambda: bronze.store_catalog(tx, answers, options),
-        lambda: tx.append_new(names.QUARANTINED_LOOKUPS, failed, ["response_id"]),
+        lambda: quarantine_responses(tx, staged),
     )
 
 
+def stage_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
+    """One row per review, or per page that has none. Only unreadable pages keep their body."""
+    decoded = decode_pages(pages).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    return tx.stage(unwrap_reviews(decoded, keep_empty_pages=True))
+
+
+def stage_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
+    """Each response once, decoded. Only those without answers keep their body."""
+    decoded = lookups.decode_responses(responses.distinct())
+    return tx.stage(decoded.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body"))))
+
+
+def quarantine_pages(tx: Transaction, staged: DataFrame) -> None:
+    """Set aside the unreadable pages, once each, with their unchanged body and the reason."""
+    unreadable = staged.where("reason IS NOT NULL").select(*REVIEW_PAGES.names, "reason")
+    tx.append_new(names.QUARANTINED_PAGES, unreadable, ["fetch_id"])
+
+
+def quarantine_responses(tx: Transaction, staged: DataFrame) -> None:
+    """Set aside the failed and empty lookups, once each, with their body and the reason."""
+    judged = staged.selectExpr(*RATING_RESPONSES.names, "outcome AS reason")
+    tx.append_new(names.QUARANTINED_LOOKUPS, judged.where("reason != 'ok'"), ["response_id"])
+
+
+def reviews_within_cap(staged: DataFrame, max_pages: Column, per_load: bool = False) -> DataFrame:
+    """The staged reviews that paging reads. With `per_load`, each load is paged on its own."""
+    readable = staged.where("reason IS NULL AND coalesce(review_idx, 0) = 0").select(
+        *PAGE_KEY, *PAGE_ARRIVAL, "announced_pages", max_pages.alias("cap")
+    )
+    listing = ["load_id", "listing_id"] if per_load else ["listing_id"]
+    read = fetches_within_cap(readable, F.col("cap"), listing).select("fetch_id")
+    return staged.where("review_idx IS NOT NULL").join(read, "fetch_id", "left_semi")
+
+
+def requested_responses(responses: DataFrame, reviews: DataFrame, period_days: Column) -> DataFrame:
+    """The responses to the lookups that the reviews call for; with a period, only those for it."""
+    period = lookups.since_period(period_days)
+    for_period = responses.where(period.isNull() | (F.col("since_period") == period))
+    return join_on(for_period, lookups.requested_skus(reviews), lookups.REQUEST_KEY, "left_semi")
+
+
+def _selected_reviews(staged: DataFrame, options: LoadOptions) -> DataFrame:
+    """The staged reviews that lie within the page cap and the date bounds."""
+    if options.max_pages is None:
+        reviews = staged.where("review_idx IS NOT NULL")
+    else:
+        reviews = reviews_within_cap(staged, F.lit(options.max_pages))
+    bounds = day_literal(options.since), day_literal(options.until)
+    return reviews.where(within_days(F.col("service.created_at"), *bounds))
+
+
 def _origin(kind: str, options: LoadOptions) -> str:
     """The start of new row ids. Appending the same rows in another batch must give other ids."""
     return f"{options.batch_id}:{kind}" if options.mode == APPEND else kind

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.functions.calendar import MICROS_PER_DAY, micros_between, utc_midnight, utc_month
-from reviewlake.functions.ratings import is_negative, side_counts
+from reviewlake.functions.ratings import is_negative, is_off_scale, side_counts
 from reviewlake.functions.sentiment import overall_sentiment, rating_sentiment
 from reviewlake.operators.cooccurrence import repeated_pairs
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.operators.sequences import as_of_join
-from reviewlake.plans.gold import PRODUCT_KEY
+from reviewlake.plans.gold import PRODUCT_KEY, TOP_COUNT
 from reviewlake.sources.lookups import ANSWER_ARRIVAL, read_answers
-from reviewlake.storage.scratch import materialize
 
 PERIOD_DAYS = (7, 30, 90, 365)
+PRIOR_RATINGS = 10
 
 
 def recent_vs_catalog(
@@ -80,6 +80,32 @@ def monthly_trend(product_reviews: DataFrame) -> DataFrame:
     )
 
 
+def reliably_best(product_reviews: DataFrame, prior_ratings: int = PRIOR_RATINGS) -> DataFrame:
+    """Each merchant's five best rated products, by a mean that a few lucky reviews cannot win.
+
+    Every product starts with `prior_ratings` ratings at its merchant's mean. Only ratings from 1
+    to 5 count.
+    """
+    rating = F.col("product_review_rating")
+    products = (
+        product_reviews.where((F.col("product_sku") != "") & ~is_off_scale(rating))
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.count("*").alias("ratings"), F.sum(rating).alias("stars"))
+    )
+    merchants = products.groupBy("merchant_id").agg(
+        (F.sum("stars") / F.sum("ratings")).alias("merchant_mean")
+    )
+    stars = F.col("stars") + prior_ratings * F.col("merchant_mean")
+    scored = join_on(products, merchants, ["merchant_id"], "inner").select(
+        *PRODUCT_KEY,
+        "ratings",
+        (F.col("stars") / F.col("ratings")).alias("avg_rating"),
+        (stars / (F.col("ratings") + prior_ratings)).alias("adjusted_rating"),
+    )
+    order = [F.desc("adjusted_rating"), F.asc("product_sku")]
+    return top_per_group(scored, ["merchant_id"], order, TOP_COUNT)
+
+
 def service_scorecard(staged_reviews: DataFrame) -> DataFrame:
     """Service measures per merchant and locale, and per merchant with a null locale."""
     keys = ["merchant_id", "review_locale"]
@@ -143,9 +169,7 @@ def rating_when_written(deliveries: DataFrame, responses: DataFrame) -> DataFram
     )
     keys = ["request_merchant", "sku"]
     answers = read_answers(responses).select(*keys, "fetched_at", *ANSWER_ARRIVAL, "rating")
-    matched = as_of_join(
-        products, materialize(answers), keys, "created_at", "fetched_at", ANSWER_ARRIVAL
-    )
+    matched = as_of_join(products, answers, keys, "created_at", "fetched_at", ANSWER_ARRIVAL)
     return matched.selectExpr(
         "delivery_id",
         "list_idx",

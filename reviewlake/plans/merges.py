@@ -4,15 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake import names
-from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.joins import union_all
 from reviewlake.operators.nesting import fingerprint
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.operators.sequences import versions
-from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
-from reviewlake.plans.options import MERGE, REPLACE, WRITE_MODES, LoadOptions
+from reviewlake.plans.options import LoadOptions
 from reviewlake.schemas import BRONZE_PRODUCTS, REVIEW
-from reviewlake.storage.warehouse import Transaction, Warehouse
+from reviewlake.storage.warehouse import Warehouse
 
 DELIVERY_ARRIVAL = ("load_id", "delivery_id")
 
@@ -23,7 +22,7 @@ def product_count() -> Column:
 
 
 def dedupe_loads(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The last delivery per load and url, with its `copies`. Those without a url are quarantined."""
+    """The last delivery per load and url, with its `copies`. Null urls are quarantined."""
     with warehouse.transaction() as tx:
         reviews = bronze.delivered_reviews(deliveries)
         bronze.quarantine_keyless(tx, names.QUARANTINED_REVIEWS, reviews, "url")
@@ -49,33 +48,6 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return log.read(warehouse.spark).drop("version")
 
 
-def replay_loads(warehouse: Warehouse, deliveries: DataFrame, loads: DataFrame) -> None:
-    """Apply the loads that the warehouse has not applied yet, in order, each under its own mode.
-
-    A load without a valid mode is recorded as refused and changes nothing. The outcome of the
-    whole sequence is worked out at once, so the tables are written once and not once per load.
-    """
-    with warehouse.transaction() as tx:
-        pending = deliveries.select("load_id").distinct()
-        if tx.has(names.REPLAYED_LOADS):
-            pending = pending.join(tx.read(names.REPLAYED_LOADS).where("applied"), "load_id", "anti")
-        applied = F.col("write_mode").isin(*WRITE_MODES).eqNullSafe(True).alias("applied")
-        judged = pending.join(loads, "load_id", "left").select("load_id", "write_mode", applied)
-        verdicts = tx.write(names.REPLAYED_LOADS, judged)
-        tx.upsert(names.REPLAYED_LOADS, verdicts, ["load_id"])
-
-        modes = verdicts.read(tx.spark).where("applied")
-        modes = modes.selectExpr("load_id AS _load_id", "write_mode")
-        reviews = bronze.delivered_reviews(deliveries).join(modes, "_load_id")
-        merged = reviews.where(F.col("write_mode") == MERGE).drop("write_mode")
-        last_replace = modes.where(F.col("write_mode") == REPLACE).agg(F.max("_load_id")).first()[0]
-        in_parallel(
-            tx.spark,
-            lambda: bronze.quarantine_keyless(tx, names.QUARANTINED_REVIEWS, merged, "url"),
-            lambda: _apply_in_order(tx, reviews, last_replace),
-        )
-
-
 def change_counts(deliveries: DataFrame) -> DataFrame:
     """Per load, how many reviews a merge would insert, change, leave alone or set back.
 
@@ -121,31 +93,6 @@ def review_history(deliveries: DataFrame) -> DataFrame:
     return history.withColumnRenamed("row_count", "deliveries")
 
 
-def _apply_in_order(tx: Transaction, reviews: DataFrame, last_replace: int | None) -> None:
-    """Store what is left after a sequence of loads whose rows carry their `write_mode`.
-
-    Nothing before the last replace survives, and of a url nothing before its last merged copy.
-    """
-    if last_replace is not None:
-        reviews = reviews.where(F.col("_load_id") >= last_replace)
-        tx.drop(names.REVIEWS)
-        tx.drop(names.PRODUCTS)
-    is_merge = F.col("write_mode") == MERGE
-    arrival = F.struct(*bronze.ARRIVAL)
-    keyed = reviews.where("url IS NOT NULL")
-    last_merges = keyed.where(is_merge).groupBy("url").agg(F.max(arrival).alias("last_merge"))
-    survivors = union_all(
-        [
-            join_on(keyed, last_merges, ["url"], "left").where(
-                F.isnull("last_merge") | (arrival >= F.col("last_merge"))
-            ),
-            reviews.where(F.isnull("url") & ~is_merge),
-        ]
-    )
-    added = tx.stage(survivors.select(*bronze.LINEAGE, *REVIEW.names))
-    bronze.swap_reviews(tx, added, last_merges.select("url"))
-
-
 def _merge_log(changes: bronze.ReviewChanges, products_before: DataFrame) -> DataFrame:
     removed = changes.removed.select("_row_id", "url")
     listed = union_all(

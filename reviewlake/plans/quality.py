@@ -53,7 +53,13 @@ REQUIRED_IN_BRONZE = (
 )
 MERGE_KEYS = (Unique("bronze_reviews", "url"), Unique("bronze_product_ratings", "sku"))
 LINKS = (
-    Relationship("bronze_review_products", "_parent_id", "bronze_reviews", "_row_id"),
+    Relationship(
+        "bronze_review_products",
+        "_parent_id",
+        "bronze_reviews",
+        "_row_id",
+        parent_key_repeats=False,
+    ),
     # Only a warning: the catalog does not rate every product.
     Relationship(
         "bronze_review_products", "product__sku", "bronze_product_ratings", "sku", severity=WARN

@@ -14,6 +14,13 @@ from reviewlake.sources.lookups import latest_ratings
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 
+def merchant_ratings(responses: DataFrame) -> DataFrame:
+    """Each merchant's latest landed catalog ratings, under the silver column names."""
+    return latest_ratings(responses).selectExpr(
+        "request_merchant AS merchant_id", "sku AS product_sku", "rating AS product_rating"
+    )
+
+
 def rebuild_merchant_summaries(
     warehouse: Warehouse, deliveries: DataFrame, responses: DataFrame, merchant: str | None = None
 ) -> DataFrame:
@@ -23,10 +30,7 @@ def rebuild_merchant_summaries(
     """
     reviews = bronze.delivered_reviews(deliveries).where("url IS NOT NULL")
     detail = silver.product_reviews_of_documents(last_per_key(reviews, ["url"], bronze.ARRIVAL))
-    ratings = latest_ratings(responses).selectExpr(
-        "request_merchant AS merchant_id", "sku AS product_sku", "rating AS product_rating"
-    )
-    summary = gold.product_summary(detail, ratings)
+    summary = gold.product_summary(detail, merchant_ratings(responses))
     name = names.MERCHANT_SUMMARIES
     with warehouse.transaction() as tx:
         if merchant is None:
@@ -78,6 +82,27 @@ def apply_deliveries(
     tx.append(names.RUNNING_SUMMARY, fresh)
 
 
+def changes_since(warehouse: Warehouse, version: int) -> DataFrame:
+    """The products that are 'new', 'withdrawn' or 'changed' since a version of the summary."""
+    measures = ("review_count", "avg_product_review_rating", "overall_sentiment")
+    snapshots = {"old": warehouse.snapshot(version), "new": warehouse.snapshot()}
+    values = F.struct(*measures)
+    paired = union_all(
+        snapshot.read(names.RUNNING_SUMMARY).select(*gold.PRODUCT_KEY, values.alias(side))
+        for side, snapshot in snapshots.items()
+    ).groupBy(*gold.PRODUCT_KEY)
+    change = F.when(F.isnull("old"), "new").when(F.isnull("new"), "withdrawn").otherwise("changed")
+    return (
+        paired.agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where("NOT old <=> new")
+        .select(
+            *gold.PRODUCT_KEY,
+            change.alias("change"),
+            *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in snapshots),
+        )
+    )
+
+
 def _detail(tx: Transaction, products: DataFrame) -> DataFrame:
     return silver.product_reviews(products, silver.ALL_REVIEWS.of(tx.read(names.REVIEWS)))
 

@@ -1,12 +1,14 @@
 """Auditing and repairing the bronze tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake import names
-from reviewlake.operators.joins import union_all
+from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans.bronze import with_parent_or_null
+from reviewlake.plans.silver import PRODUCT_NAMES
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 
@@ -40,6 +42,43 @@ def load_audit(
     )
 
 
+def fill_rates(rows: DataFrame) -> DataFrame:
+    """Per load and data column, the share of rows with a value and its change from the load before.
+
+    One scan counts all columns; only the counts are turned into rows.
+    """
+    fields = [name for name in rows.columns if not name.startswith("_")]
+    counts = rows.groupBy(F.col("_load_id").alias("load_id")).agg(
+        F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in fields)
+    )
+    rate = F.col("filled_rows") / F.col("row_count")
+    earlier_rate = F.lag(rate).over(Window.partitionBy("column_name").orderBy("load_id"))
+    filled = counts.unpivot(["load_id", "row_count"], fields, "column_name", "filled_rows")
+    return filled.withColumns({"fill_rate": rate, "fill_rate_change": rate - earlier_rate})
+
+
+def stale_catalog_rows(products: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:
+    """The catalog SKUs that were reviewed after the start of the last load that rated them.
+
+    `newer_reviews` and their mean rating show which lookups are most worth repeating.
+    """
+    started = loads.selectExpr("load_id AS _load_id", "started_at AS rated_at")
+    dated = catalog.where("sku IS NOT NULL").join(started, "_load_id")
+    latest = last_per_key(dated, ["sku"], ["_load_id", "_row_id"]).selectExpr(
+        "sku AS product_sku", "rating AS catalog_rating", "rated_at"
+    )
+    named = products.where("product__sku IS NOT NULL").withColumnsRenamed(PRODUCT_NAMES)
+    return (
+        join_on(named, latest, ["product_sku"], "inner")
+        .where("review_created_at > rated_at")
+        .groupBy(*latest.columns)
+        .agg(
+            F.count("*").alias("newer_reviews"),
+            F.avg("product_review_rating").alias("avg_newer_rating"),
+        )
+    )
+
+
 def compact(warehouse: Warehouse) -> None:
     """Leave one review per url, one catalog row per SKU and no orphans, as appends do not.
 

@@ -17,7 +17,7 @@ LANDED_UNTIL = date(2025, 3, 26)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared checkpoint folder, which lasts as long as the application."""
+    """An empty warehouse in the shared checkpoint folder, kept until the application ends."""
     return Warehouse(spark, Scratch(spark).path)
 
 

@@ -29,6 +29,11 @@ def product_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_trend(product_reviews(DataFolder(spark, data_dir)))
 
 
+def reliably_best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's five best rated products, allowing for how few ratings some have."""
+    return insights.reliably_best(product_reviews(DataFolder(spark, data_dir)))
+
+
 def merchant_service_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service ratings, verification and moderation per merchant and locale, with totals."""
     return insights.service_scorecard(staged_reviews(DataFolder(spark, data_dir)))
@@ -49,8 +54,15 @@ def review_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.review_groups(DataFolder(spark, data_dir).read("bronze_reviews"))
 
 
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reviews that are stored several times distort each product's rows and rating."""
+    data = DataFolder(spark, data_dir)
+    products, reviews = data.read("bronze_review_products"), data.read("bronze_reviews")
+    return identity.repeat_inflation(products, reviews)
+
+
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store monthly sketches; estimate distinct reviews and SKUs per merchant, by month and in all."""
+    """Store monthly sketches; estimate each merchant's distinct reviews and SKUs from them."""
     sketches = monitoring.monthly_reach_sketches(product_reviews(DataFolder(spark, data_dir)))
     return monitoring.reach_by_month(scratch_warehouse(spark).save(names.REACH_SKETCHES, sketches))
 

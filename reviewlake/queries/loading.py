@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from reviewlake import names
 from reviewlake.operators.joins import union_all
 from reviewlake.operators.nesting import PATH_SEPARATOR, flatten, unnest
-from reviewlake.plans import archive, bronze, ingest, merges, upkeep
+from reviewlake.plans import archive, bronze, ingest, merges, replay, upkeep
 from reviewlake.plans.options import APPEND, MERGE, REPLACE, LoadOptions
 from reviewlake.queries.common import bronze_warehouse, scratch_warehouse
 from reviewlake.schemas import BRONZE_REVIEWS, STRING, TIMESTAMP
@@ -43,7 +43,7 @@ def ingest_catalog_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries that are stored after applying every load under its own write mode."""
     data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    merges.replay_loads(warehouse, data.read("review_docs"), data.read("load_runs"))
+    replay.replay_deliveries(warehouse, data.read("review_docs"), data.read("load_runs"))
     return bronze.reviews_with_product_counts(warehouse.snapshot()).selectExpr(
         "_source_id AS delivery_id",
         "_load_id AS load_id",
@@ -53,6 +53,14 @@ def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_landed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze rows after running every landed load, from empty, under all its own options."""
+    data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    landed = data.read("review_pages"), data.read("rating_responses")
+    replay.replay_landed(warehouse, *landed, data.read("load_runs"))
+    return bronze.inventory(warehouse.snapshot())
+
+
 def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery as a flat bronze review row."""
     reviews = bronze.delivered_reviews(DataFolder(spark, data_dir).read("review_docs"))
@@ -129,6 +137,11 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_warehouse(spark).save(names.LOAD_AUDIT, audit)
 
 
+def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each load fills each review field, to show when one stops being sent."""
+    return upkeep.fill_rates(DataFolder(spark, data_dir).read("bronze_reviews"))
+
+
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows, with their keys, that remain after repeats and orphans are quarantined."""
     warehouse = bronze_warehouse(DataFolder(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlake.plans import identity, ingest, insights
+from reviewlake.plans import identity, ingest, insights, labels, upkeep
 from reviewlake.queries.common import scratch_warehouse
 from reviewlake.sources import lookups
 from reviewlake.sources.folder import DataFolder
@@ -26,6 +26,12 @@ def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unwrap_rating_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every answer of every response, once, as a flat, typed row with its sentiment category."""
+    responses = DataFolder(spark, data_dir).read("rating_responses")
+    return labels.label_catalog(lookups.read_answers(responses.distinct()))
+
+
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's answers, none or several, to each distinct reviewed SKU."""
     data = DataFolder(spark, data_dir)
@@ -42,6 +48,13 @@ def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.withColumnRenamed("request_sku", "product_sku")
 
 
+def stale_catalog_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog ratings that are older than some reviews of their product."""
+    data = DataFolder(spark, data_dir)
+    products, catalog = data.read("bronze_review_products"), data.read("bronze_product_ratings")
+    return upkeep.stale_catalog_rows(products, catalog, data.read("load_runs"))
+
+
 def catalog_sku_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs that several merchants share, and whose rating a catalog keyed by SKU keeps."""
     return identity.sku_collisions(DataFolder(spark, data_dir).read("rating_responses"))

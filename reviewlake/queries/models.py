@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import names
-from reviewlake.plans import gold, silver, summaries
+from reviewlake.plans import gold, identity, silver, summaries
 from reviewlake.queries.common import MERCHANT, bronze_warehouse, product_reviews, scratch_warehouse
 from reviewlake.sources.folder import DataFolder
 from reviewlake.storage.relations import Table, View
+from reviewlake.storage.warehouse import Warehouse
 
 
 def stg_reviews(spark: SparkSession, data_dir: str, merchant: str = MERCHANT) -> DataFrame:
@@ -83,13 +84,7 @@ def product_summary_all_merchants(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of bronze, then update only the products that the deliveries affect."""
-    data = DataFolder(spark, data_dir)
-    warehouse = bronze_warehouse(data, with_catalog=False)
-    with warehouse.transaction() as tx:
-        summaries.rebuild_running_summary(tx)
-    with warehouse.transaction() as tx:
-        summaries.apply_deliveries(tx, data.read("review_docs"))
-    stored = warehouse.snapshot()
+    stored = _refreshed_warehouse(DataFolder(spark, data_dir)).snapshot()
     return stored.read(names.RUNNING_SUMMARY).select(
         *gold.PRODUCT_KEY,
         "review_count",
@@ -101,6 +96,29 @@ def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the deliveries does to each product's count, average and sentiment."""
+    warehouse = _refreshed_warehouse(DataFolder(spark, data_dir))
+    return summaries.changes_since(warehouse, warehouse.snapshot().version - 1)
+
+
+def product_summary_current_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All merchants' summary, with the reviews of renumbered products under their current SKU."""
+    data = DataFolder(spark, data_dir)
+    responses = data.read("rating_responses")
+    detail = identity.under_current_skus(product_reviews(data), identity.sku_redirects(responses))
+    return gold.product_summary(detail, summaries.merchant_ratings(responses))
+
+
+def _refreshed_warehouse(data: DataFolder) -> Warehouse:
+    warehouse = bronze_warehouse(data, with_catalog=False)
+    with warehouse.transaction() as tx:
+        summaries.rebuild_running_summary(tx)
+    with warehouse.transaction() as tx:
+        summaries.apply_deliveries(tx, data.read("review_docs"))
+    return warehouse
+
+
 def _silver_view(spark: SparkSession, name: str, view: View, source: Table) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as tx:

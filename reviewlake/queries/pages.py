@@ -43,7 +43,7 @@ def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether all announced pages of each listing landed, and how often paging repeated a review."""
+    """Whether each listing's announced pages all landed, and how often a review was repeated."""
     return pages.listing_completeness(DataFolder(spark, data_dir).read("review_pages"))
 
 

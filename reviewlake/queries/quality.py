@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators.checks import check_labels
 from reviewlake.operators.joins import union_all
 from reviewlake.plans import gold, quality, silver
 from reviewlake.queries.common import MERCHANT, STORED_UNTIL, bronze_warehouse, staged_reviews
@@ -27,9 +26,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required value that a bronze row lacks."""
     tables = _read_all(DataFolder(spark, data_dir), *BRONZE_TABLES)
     return union_all(
-        check.violations(tables).select(*check_labels(check), "_row_id")
+        check.labelled_violations(tables).select("table_name", "column_name", "_row_id")
         for check in quality.REQUIRED_IN_BRONZE
-    ).select("table_name", "column_name", "_row_id")
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +62,11 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product rows that name a missing review, or a SKU without a catalog row."""
     tables = _read_all(DataFolder(spark, data_dir), *BRONZE_TABLES)
     return union_all(
-        check.violations(tables).select(
-            "_row_id", *check_labels(check), F.col(check.column).alias("missing_value")
+        check.labelled_violations(tables).select(
+            "_row_id", "column_name", "severity", F.col(check.column).alias("missing_value")
         )
         for check in quality.LINKS
-    ).select("_row_id", "column_name", "severity", "missing_value")
+    )
 
 
 def check_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlake import names
 from reviewlake.learning import models
 from reviewlake.learning.keywords import keyword_candidates
+from reviewlake.parallel import spread
 from reviewlake.plans import labels
 from reviewlake.queries.common import scratch_warehouse, staged_reviews
 from reviewlake.sources.folder import DataFolder
@@ -16,10 +17,8 @@ TRAIN_BEFORE = date(2024, 10, 1)
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product review's label: by its rating, or else by the first keyword in its text."""
-    products = DataFolder(spark, data_dir).read("bronze_review_products")
-    return labels.label_product_reviews(products).select(
-        "_row_id", "keyword", "category", "decided_by"
-    )
+    labelled = labels.label_product_reviews(_texts(DataFolder(spark, data_dir)))
+    return labelled.select("_row_id", "keyword", "category", "decided_by")
 
 
 def catalog_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +30,24 @@ def catalog_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the keyword rule agrees with the ratings, per locale."""
     data = DataFolder(spark, data_dir)
-    return labels.keyword_agreement(data.read("bronze_review_products"), staged_reviews(data))
+    return labels.keyword_agreement(_texts(data), staged_reviews(data))
 
 
 def product_keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which praise and complaint keywords each product draws, and how those reviews rate it."""
-    return labels.keyword_mentions(DataFolder(spark, data_dir).read("bronze_review_products"))
+    return labels.keyword_mentions(_texts(DataFolder(spark, data_dir)))
 
 
 def learn_sentiment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 words that best mark positive reviews and the 50 that best mark negative ones."""
-    return keyword_candidates(DataFolder(spark, data_dir).read("bronze_review_products"))
+    return keyword_candidates(_texts(DataFolder(spark, data_dir)))
 
 
 def learn_text_sentiment(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
     """Train and store a sentiment model on the earlier rated texts, and label all other texts."""
-    written = DataFolder(spark, data_dir).read("bronze_review_products").where("review != ''")
+    written = _texts(DataFolder(spark, data_dir)).where("review != ''")
     known, others = models.split_at(written, train_before)
     model = scratch_warehouse(spark).save(names.SENTIMENT_MODEL, models.train_sentiment(known))
     return models.predict_sentiment(model, others)
@@ -60,6 +59,10 @@ def predict_missing_ratings(
     """Train and store a rating model on the earlier rated rows, and score all other rows."""
     data = DataFolder(spark, data_dir)
     reviews = data.read("bronze_reviews")
-    known, others = models.split_at(data.read("bronze_review_products"), train_before)
+    known, others = models.split_at(_texts(data), train_before)
     model = scratch_warehouse(spark).save(names.RATING_MODEL, models.train_rating(known, reviews))
     return models.predict_rating(model, others, reviews)
+
+
+def _texts(data: DataFolder) -> DataFrame:
+    return spread(data.read("bronze_review_products"), "_row_id")

@@ -8,4 +8,5 @@ SELECT delivery_id, list_idx, product_sku, response_id, a.rating AS catalog_rati
     p.rating - a.rating AS rating_delta
 FROM delivered_products AS p
 ASOF LEFT JOIN known AS a
-    ON a.request_merchant = p.request_merchant AND a.sku = product_sku AND a.fetched_at <= created_at
+    ON a.request_merchant = p.request_merchant AND a.sku = product_sku
+        AND a.fetched_at <= created_at

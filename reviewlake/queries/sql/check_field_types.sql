@@ -1,5 +1,6 @@
 WITH found AS (
-    SELECT fetch_id, review_idx, NULL::INT AS list_idx, path, json_extract(doc, '$.' || path) AS node
+    SELECT fetch_id, review_idx, NULL::INT AS list_idx, path, json_extract(doc, '$.' || path)
+        AS node
     FROM page_reviews, unnest(['service.rating.rating', 'service.rating.min', 'service.rating.max',
         'service.helpful_votes', 'service.created_at', 'last_updated_date']) AS fields(path)
     UNION ALL

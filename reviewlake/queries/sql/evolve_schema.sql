@@ -6,7 +6,8 @@ SELECT fetch_id, review_idx, load_id, url,
     CASE WHEN json_type(doc, '$.service.reply.resolved') = 'BOOLEAN'
         THEN (doc ->> '$.service.reply.resolved')::BOOLEAN END AS service__reply__resolved,
     CASE WHEN (doc ->> '$.service.reply.created_at') SIMILAR TO '.{10}T.{8,}(Z|[+-][0-9:]+)'
-        THEN try_cast(doc ->> '$.service.reply.created_at' AS TIMESTAMPTZ) END AS service__reply__created_at,
+        THEN try_cast(doc ->> '$.service.reply.created_at' AS TIMESTAMPTZ) END
+            AS service__reply__created_at,
     coalesce(media, 0)::BIGINT AS media_rows
 FROM page_reviews
 LEFT JOIN (

@@ -9,4 +9,5 @@ SELECT 'product_ratings', load_id, NULL, NULL, sku, rating FROM winning_page_ans
 UNION ALL
 SELECT * FROM stored_inventory AS old
 WHERE NOT EXISTS (SELECT 1 FROM page_reviews WHERE url = old.url)
-    AND NOT (table_name = 'product_ratings' AND EXISTS (SELECT 1 FROM page_answers WHERE sku = old.sku))
+    AND NOT (table_name = 'product_ratings'
+        AND EXISTS (SELECT 1 FROM page_answers WHERE sku = old.sku))

@@ -6,7 +6,8 @@ WITH seen AS (
     FROM last_readable_pages JOIN page_reviews USING (fetch_id) GROUP BY listing_id
 )
 SELECT listing_id, fetches, coalesce(pages_read, 0) AS pages_read, announced AS announced_pages,
-    if(announced >= 1, announced - len(list_filter(numbers, lambda n: n BETWEEN 1 AND announced)), 0)
+    if(announced >= 1, announced
+        - len(list_filter(numbers, lambda n: n BETWEEN 1 AND announced)), 0)
         AS missing_pages,
     list_min(list_filter(
         range(1, pages_read + 2), lambda n: n <= announced AND NOT list_contains(numbers, n)

@@ -21,7 +21,8 @@ WITH top_five AS (
         SELECT count(*) - count(COLUMNS(['product_sku', 'review_count'])) FROM top_five
     ) ON *)
     UNION ALL SELECT 'stg_product_ratings', 'merchant_id', 0
-    UNION ALL SELECT 'product_summary', 'merchant_id', count(*) - count(merchant_id) FROM gold_summary
+    UNION ALL SELECT 'product_summary', 'merchant_id', count(*) - count(merchant_id)
+        FROM gold_summary
 ), results(table_name, column_name, check_name, severity, failures) AS (
     SELECT table_name, column_name, 'not_null', 'error', failures FROM null_counts
     UNION ALL
@@ -33,7 +34,8 @@ WITH top_five AS (
         count(DISTINCT rating__rating)
     FROM bronze_review_products WHERE rating__rating NOT BETWEEN 1 AND 5
     UNION ALL
-    SELECT 'stg_reviews', 'service_rating', 'accepted_values', 'error', count(DISTINCT service_rating)
+    SELECT 'stg_reviews', 'service_rating', 'accepted_values', 'error',
+        count(DISTINCT service_rating)
     FROM staged_reviews WHERE service_rating NOT BETWEEN 1 AND 5
     UNION ALL
     SELECT 'bronze_review_products', 'product__sku', 'relationships', 'warn', count(product__sku)

@@ -3,7 +3,8 @@ WITH flagged AS (
         service.moderation_status AS moderation_status,
         lag(delivery_id) OVER arrival IS NULL
             OR service.rating.rating IS DISTINCT FROM lag(service.rating.rating) OVER arrival
-            OR service.moderation_status IS DISTINCT FROM lag(service.moderation_status) OVER arrival
+            OR service.moderation_status IS DISTINCT
+                FROM lag(service.moderation_status) OVER arrival
             AS opens
     FROM review_docs WHERE url IS NOT NULL
     WINDOW arrival AS (PARTITION BY url ORDER BY load_id, delivery_id)

@@ -20,7 +20,8 @@ SELECT *,
     CASE WHEN json_type(doc, '$.service.moderation_status') = 'VARCHAR'
         THEN doc ->> '$.service.moderation_status' END AS service__moderation_status,
     CASE WHEN json_type(doc, '$.service.feedback_verification_state') = 'VARCHAR'
-        THEN doc ->> '$.service.feedback_verification_state' END AS service__feedback_verification_state,
+        THEN doc ->> '$.service.feedback_verification_state' END
+            AS service__feedback_verification_state,
     CASE WHEN json_type(doc, '$.service.helpful_votes') LIKE '%BIGINT'
         THEN try_cast(doc ->> '$.service.helpful_votes' AS BIGINT) END AS service__helpful_votes,
     CASE WHEN json_type(doc, '$.locale') = 'VARCHAR'

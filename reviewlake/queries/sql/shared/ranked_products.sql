@@ -1,7 +1,8 @@
 SELECT *,
     row_number() OVER (
         PARTITION BY merchant_id
-        ORDER BY review_count DESC, avg_product_review_rating DESC NULLS LAST, product_sku NULLS LAST
+        ORDER BY review_count DESC, avg_product_review_rating DESC NULLS LAST,
+            product_sku NULLS LAST
     )::INT AS place
 FROM (
     SELECT merchant_id, product_sku, max(title) AS product_title,

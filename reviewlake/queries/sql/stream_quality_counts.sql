@@ -4,7 +4,8 @@ SELECT *,
 FROM (
     SELECT load_id, request_merchant, count(*) AS deliveries, count(*) - count(url) AS null_urls,
         count(*) FILTER (service.rating.rating NOT BETWEEN 1 AND 5) AS bad_service_ratings,
-        count(*) FILTER (timezone('UTC', last_updated_date)::DATE > timezone('UTC', fetched_at)::DATE)
+        count(*) FILTER (timezone('UTC', last_updated_date)::DATE
+            > timezone('UTC', fetched_at)::DATE)
             AS future_updates,
         coalesce(sum(nameless), 0)::BIGINT AS null_skus,
         coalesce(sum(off_scale), 0)::BIGINT AS bad_product_ratings

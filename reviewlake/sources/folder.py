@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import schemas
+from reviewlake.parallel import spread
 from reviewlake.storage import files
 from reviewlake.storage.relations import Table
 
@@ -17,6 +18,9 @@ TABLE_SCHEMAS = {
     "load_runs": schemas.LOAD_RUNS,
 }
 
+# The tables of raw replies, which are always read to be parsed, and their id columns.
+REPLY_IDS = {"review_pages": "fetch_id", "rating_responses": "response_id"}
+
 
 class DataFolder:
     """Reads and lands input tables under their declared schemas."""
@@ -31,7 +35,8 @@ class DataFolder:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A missing table is an error."""
-        return self.table(name).read(self.spark)
+        rows = self.table(name).read(self.spark)
+        return spread(rows, REPLY_IDS[name]) if name in REPLY_IDS else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table's rows, or none if nothing has landed in it yet."""

@@ -8,15 +8,18 @@ failures.
 
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.operators.joins import join_on, union_all
+from reviewlake.functions.calendar import day_literal
+from reviewlake.operators.joins import join_on, lacking_key_in, union_all
 from reviewlake.operators.ranking import last_per_key
-from reviewlake.sources.folder import DataFolder
+from reviewlake.sources.folder import REPLY_IDS, DataFolder
 from reviewlake.sources.lookups import REQUEST_KEY, decode_responses, requested_skus, since_period
 from reviewlake.sources.pages import (
+    DEFAULT_MAX_PAGES,
     PAGE_ARRIVAL,
     PAGE_KEY,
     URL_ONLY,
@@ -35,6 +38,28 @@ LISTING_KEY = ("load_id", "request_merchant")
 Service = Callable[[DataFrame], DataFrame]
 
 
+def plan_listings(
+    spark: SparkSession,
+    load_id: int,
+    merchants: Sequence[str],
+    max_pages: int = DEFAULT_MAX_PAGES,
+    include_ratings: bool = True,
+    period_days: int | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """The listings of one load that fetches some merchants under the same options."""
+    return spark.range(1).select(
+        F.lit(load_id).cast("long").alias("load_id"),
+        F.explode(F.lit(sorted(set(merchants)))).alias("request_merchant"),
+        F.lit(max_pages).alias("max_pages"),
+        F.lit(include_ratings).alias("include_ratings"),
+        F.lit(period_days).cast("int").alias("period_days"),
+        day_literal(since).alias("since_date"),
+        day_literal(until).alias("until_date"),
+    )
+
+
 def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -> DataFrame:
     """Land the pages and lookups of `listings`, and count all their landed replies by outcome.
 
@@ -52,8 +77,8 @@ def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -
         return decode_pages(landed("review_pages"), URL_ONLY).where("reason IS NULL")
 
     def fetch_pages(wanted: DataFrame) -> None:
-        missing = join_on(wanted, readable_pages(), PAGE_KEY, "left_anti")
-        _land(landing, "review_pages", "fetch_id", service(_page_requests(missing)), PAGE_KEY)
+        missing = lacking_key_in(wanted, readable_pages(), PAGE_KEY)
+        _land(landing, "review_pages", service(_page_requests(missing)), PAGE_KEY)
 
     fetch_pages(listings.where("max_pages >= 1").withColumn("page", F.lit(1)))
     fetch_pages(_further_pages(listings, readable_pages()))
@@ -63,8 +88,8 @@ def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -
         requested_skus(reviews), listings.where("include_ratings"), LISTING_KEY, "inner"
     )
     answered = decode_responses(landed("rating_responses")).where("failure IS NULL")
-    replies = service(_lookup_requests(join_on(wanted, answered, REQUEST_KEY, "left_anti")))
-    _land(landing, "rating_responses", "response_id", replies, REQUEST_KEY)
+    replies = service(_lookup_requests(lacking_key_in(wanted, answered, REQUEST_KEY)))
+    _land(landing, "rating_responses", replies, REQUEST_KEY)
     return _count_outcomes(landed("review_pages"), landed("rating_responses"))
 
 
@@ -99,14 +124,11 @@ def _params(**columns: str) -> Column:
     return F.map_from_arrays(F.lit(list(columns)), values).alias("params")
 
 
-def _land(
-    landing: DataFolder, table: str, id_column: str, replies: DataFrame, order: Sequence[str]
-) -> None:
+def _land(landing: DataFolder, table: str, replies: DataFrame, order: Sequence[str]) -> None:
     """Append replies under new ids that rise in `order`, however the requests were interleaved."""
+    id_column = REPLY_IDS[table]
     with closing(Scratch(landing.spark)) as scratch:
         received = scratch.save(replies)
-        if received.isEmpty():
-            return
         last_id = landing.read_or_empty(table).agg(F.zeroifnull(F.max(id_column))).first()[0]
         new_id = F.monotonically_increasing_id() + last_id + 1
         landing.land(table, received.orderBy(*order).withColumn(id_column, new_id))

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from reviewlake.functions.calendar import within_days
 from reviewlake.functions.json_values import typed, typed_fields
-from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.joins import having_key_in, join_on
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.schemas import ANY_JSON, LONG, REVIEW, STRING, struct
 from reviewlake.sources.replies import decode_replies
@@ -48,7 +48,7 @@ def unwrap_reviews(decoded: DataFrame, keep_empty_pages: bool = False) -> DataFr
 
 
 def raw_reviews(pages: DataFrame, review_schema: DataType = ANY_JSON) -> DataFrame:
-    """One row per review, with its JSON in `review`: a variant, or else `untyped(review_schema)`."""
+    """One row per review, with its JSON in `review`: a variant or `untyped(review_schema)`."""
     return decode_pages(pages, review_schema).select(
         "fetch_id",
         "load_id",
@@ -57,16 +57,18 @@ def raw_reviews(pages: DataFrame, review_schema: DataType = ANY_JSON) -> DataFra
     )
 
 
-def fetches_within_cap(readable: DataFrame, max_pages: Column) -> DataFrame:
+def fetches_within_cap(
+    readable: DataFrame, max_pages: Column, listing: Sequence[str] = ("listing_id",)
+) -> DataFrame:
     """The last fetch of each page from 1 to the lesser of its listing's total and `max_pages`.
 
     Both numbers are taken from page 1, where a missing total counts as 1. A listing without that
     page gives nothing; any other missing page is skipped.
     """
-    latest = last_per_key(readable, PAGE_KEY, PAGE_ARRIVAL)
+    latest = last_per_key(readable, [*listing, "page"], PAGE_ARRIVAL)
     last_page = F.least(F.coalesce("announced_pages", F.lit(1)), max_pages).alias("last_page")
-    limits = latest.where("page = 1").select("listing_id", last_page)
-    limited = join_on(latest, limits, ["listing_id"], "inner")
+    limits = latest.where("page = 1").select(*listing, last_page)
+    limited = join_on(latest, limits, listing, "inner")
     return limited.where("page BETWEEN 1 AND last_page").drop("last_page")
 
 
@@ -101,7 +103,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
     """
     decoded = decode_pages(pages, URL_ONLY).select(*pages.columns, "reason")
     rejected = materialize(decoded.where("reason IS NOT NULL"))
-    retries = decode_pages(join_on(pages, rejected, PAGE_KEY, "left_semi"), URL_ONLY)
+    retries = decode_pages(having_key_in(pages, rejected, PAGE_KEY), URL_ONLY)
     outcomes = retries.groupBy(*PAGE_KEY).agg(F.bool_or(F.isnull("reason")).alias("recovered"))
     return join_on(rejected, outcomes, PAGE_KEY, "inner")
 
@@ -152,7 +154,7 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
 
 
 def _first_gaps(read: DataFrame) -> DataFrame:
-    """Each listing's least unread page number, which is either 1 or follows a page that was read."""
+    """Each listing's least unread page number: 1, or one that follows a page that was read."""
     page = F.col("page").cast("long")
     candidates = read.where("page >= 1").select(
         "listing_id", "page", F.explode(F.array(F.lit(1), page, page + 1)).alias("number")

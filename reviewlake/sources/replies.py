@@ -15,6 +15,7 @@ def decode_replies(replies: DataFrame, body_schema: StructType) -> DataFrame:
     `failure` is 'transport_error' without an `http_status`, 'http_error' from 400 up, 'bad_json'
     unless the whole body is valid JSON, and otherwise null. `payload` is the body in the shape
     `untyped(body_schema)`; it is null after a failure and for JSON that is not an object.
+    An object that repeats a key has no single meaning, and Spark's parser counts it as bad JSON.
     """
     status = F.col("http_status")
     # Spark's parser stops after the first value and ignores the rest of the text. Inside

@@ -117,7 +117,7 @@ class Transaction(Snapshot):
         self.tables[name] = self.tables[name].plus(added) if self.has(name) else added
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them as read back.
+        """Of rows with distinct keys, add those not stored yet, and return them as read back.
 
         The stored keys are first narrowed to those of `rows`. Spark can broadcast a small batch
         for that, whereas a direct anti join would always shuffle the whole table.
@@ -131,10 +131,9 @@ class Transaction(Snapshot):
         return added.read(self.spark)
 
     def upsert(self, name: str, rows: DataFrame | Table, keys: Sequence[str]) -> None:
-        """Add rows in place of all stored rows that have one of their keys."""
+        """Add rows, one per key, in place of all stored rows that have one of their keys."""
         added = self._written(name, rows)
-        if self.has(name):
-            self.delete(name, added.read(self.spark).select(*keys))
+        self.delete(name, added.read(self.spark).select(*keys))
         self.append(name, added)
 
     def delete(self, name: str, keys: DataFrame) -> None:
@@ -142,7 +141,9 @@ class Transaction(Snapshot):
 
         A scan of the key columns finds the files that hold such rows. Only those are rewritten.
         """
-        table = self.tables[name]
+        table = self.tables.get(name)
+        if table is None or not table.paths:
+            return
         located = table.read(self.spark).select(*keys.columns, "_metadata.file_path")
         hits = join_on(located, keys, keys.columns, "left_semi").select("file_path").distinct()
         touched = {files.from_uri(hit.file_path) for hit in hits.collect()}

@@ -9,6 +9,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from reviewlake.parallel import spread
 from reviewlake.plans import ingest, summaries
 from reviewlake.plans.options import LoadOptions
 from reviewlake.storage.warehouse import Transaction
@@ -21,16 +22,17 @@ def merge_pages(pages: DataFrame) -> StreamJob:
     """Merge the reviews of landing pages into bronze, and quarantine what cannot be merged."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        ingest.load_pages(tx, ingest.stage_pages(tx, batch), ANY_ORDER)
+        ingest.load_pages(tx, ingest.stage_pages(tx, spread(batch, "fetch_id")), ANY_ORDER)
 
     return StreamJob("merge_pages", pages, apply)
 
 
 def merge_catalog(responses: DataFrame) -> StreamJob:
     """Keep each merchant's catalog current, and record failed lookups and answers without a SKU."""
+    options = replace(ANY_ORDER, per_merchant=True)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        ingest.load_responses(tx, batch, replace(ANY_ORDER, per_merchant=True))
+        ingest.load_responses(tx, spread(batch, "response_id"), options)
 
     return StreamJob("merge_catalog", responses, apply)
 

@@ -1,16 +1,24 @@
-"""Comparing results, with each other and with SQL."""
+"""Comparing results, stopping jobs and looking at plans."""
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake.sources.folder import TABLE_SCHEMAS
+from reviewlake.storage import files
+from reviewlake.storage.warehouse import Warehouse
 
 
 def sample_data(name: str) -> str:
@@ -65,3 +73,59 @@ def _same(one: object, other: object) -> bool:
         both_nan = math.isnan(one) and math.isnan(other)
         return both_nan or math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-12)
     return one == other
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stopped_before_commit(number: int = 1) -> AbstractContextManager:
+    """Expect the enclosed job to crash once it has done all the work for its n-th commit."""
+    return _stopped(number, committed=False)
+
+
+def stopped_after_commit(number: int = 1) -> AbstractContextManager:
+    """Expect the enclosed job to crash before it can tell anyone about its n-th commit."""
+    return _stopped(number, committed=True)
+
+
+@contextmanager
+def _stopped(number: int, committed: bool) -> Iterator[None]:
+    publish, attempts = files.publish_text, count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        stops = next(attempts) == number
+        if committed or not stops:
+            publish(*arguments)
+        if stops:
+            raise Stopped("Stopped")
+
+    with patch.object(files, "publish_text", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="Stopped"):
+            yield
+
+
+def contents(warehouse: Warehouse) -> dict[str, list[str]]:
+    """All rows of all tables, in a form that can be compared with ==."""
+    stored = warehouse.snapshot()
+    return {name: sorted(map(str, tuples(stored.read(name)))) for name in stored.tables}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
