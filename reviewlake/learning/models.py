@@ -66,10 +66,10 @@ def _tokenized(products: DataFrame) -> DataFrame:
 
 
 def _words_and_pairs() -> Column:
-    """Pairs let the model tell "not great" from "great"."""
-    following = F.slice("tokens", 2, F.size("tokens"))
-    pairs = F.zip_with("tokens", following, lambda word, after: F.concat_ws(" ", word, after))
-    return F.concat("tokens", pairs)
+    """Each word with the one before it, and each word alone. Pairs reveal negation."""
+    pair_count = F.greatest(F.size("tokens") - 1, F.lit(0))
+    firsts, seconds = (F.slice("tokens", start, pair_count) for start in (1, 2))
+    return F.arrays_zip(F.concat(seconds, "tokens"), firsts)
 
 
 def _with_context(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -80,4 +80,5 @@ def _with_context(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def _rating_clues() -> Column:
     scale = F.coalesce("service__rating__max", F.lit(STARS[-1]))
     service = F.concat_ws(":", F.lit("service"), scale, "service__rating__rating")
-    return F.concat("tokens", F.array(service, F.concat_ws("", F.lit("sku:"), "product__sku")))
+    sku = F.concat_ws("", F.lit("sku:"), "product__sku")
+    return F.array_union("tokens", F.array(service, sku))

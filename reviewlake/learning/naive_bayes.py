@@ -19,13 +19,11 @@ WEIGHT_SCALE = 1_000_000
 
 
 def train(rows: DataFrame, features: Column, label: Column, classes: int) -> DataFrame:
-    """A `bucket` and one weight per class, from an array of string features and a label from 0.
+    """A `bucket` and one weight per class, from an array of features and a label from 0.
 
     Rows with a null label are ignored. Without any others the model is empty.
     """
-    examples = rows.where(label.isNotNull()).select(
-        label.alias("label"), F.explode(_buckets(features)).alias("bucket")
-    )
+    examples = _buckets(rows.withColumn("label", label).dropna(subset="label"), "label", features)
     per_class = F.array(*(F.count_if(F.col("label") == number) for number in range(classes)))
     counts = materialize(
         examples.groupBy("bucket").agg(per_class.alias("counts"), F.count("*").alias("total"))
@@ -48,10 +46,9 @@ def posteriors(model: DataFrame, rows: DataFrame, key: str, features: Column) ->
 
     `odds` is null if the model is empty.
     """
-    buckets = rows.select(key, F.explode(_buckets(features)).alias("bucket"))
     # The model has at most FEATURE_BUCKETS + 1 short rows. Broadcasting it keeps a row's features
     # in one task, where they are summed before the shuffle.
-    weighted = buckets.join(F.broadcast(model), "bucket", "left")
+    weighted = _buckets(rows, key, features).join(F.broadcast(model), "bucket", "left")
     scores = F.array(*map(F.sum, model.drop("bucket").columns)).alias("scores")
     best = F.array_max("scores")
     odds = F.transform("scores", lambda score: F.exp((score - best) / WEIGHT_SCALE))
@@ -59,6 +56,9 @@ def posteriors(model: DataFrame, rows: DataFrame, key: str, features: Column) ->
     return weighted.groupBy(key).agg(scores).select(key, F.when(known, odds).alias("odds"))
 
 
-def _buckets(features: Column) -> Column:
-    hashed = F.transform(features, lambda feature: F.pmod(F.hash(feature), FEATURE_BUCKETS))
-    return F.array_union(hashed, F.lit([PRIOR_BUCKET]))
+def _buckets(rows: DataFrame, keep: str, features: Column) -> DataFrame:
+    """One row per feature, and one more for the prior, each with its `bucket`."""
+    exploded = rows.select(keep, F.explode(F.array_append(features, None)).alias("feature"))
+    bucket = F.when(F.isnull("feature"), PRIOR_BUCKET)
+    hashed = F.pmod(F.hash("feature"), FEATURE_BUCKETS)
+    return exploded.select(keep, bucket.otherwise(hashed).alias("bucket"))

@@ -166,19 +166,18 @@ def check_report(
         groups = tables[checks[0].table].sparkSession.range(1, numPartitions=1).select()
     by = groups.columns
     # Starting every count from zero keeps the row of a group that has nothing in some table.
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(checks) - 1)))
-    counts = [groups.select(*by, numbers.alias("number"), F.lit(0).cast("long").alias("failures"))]
+    numbers = f"explode(sequence(0, {len(checks) - 1})) AS number"
+    counts = [groups.selectExpr("*", numbers, "0L AS failures")]
     row_checks = defaultdict(list)
     for number, check in enumerate(checks):
-        label = F.lit(number).alias("number")
         if isinstance(check, RowCheck):
-            row_checks[check.table].append(F.struct(label, check.failures().alias("failures")))
+            row_checks[check.table] += [F.lit(number), check.failures()]
         else:
-            one = F.lit(1).cast("long").alias("failures")
-            counts.append(check.violations(tables, by).select(*by, label, one))
+            violations = check.violations(tables, by)
+            counts.append(violations.selectExpr(*by, f"{number} AS number", "1L AS failures"))
     for table, results in row_checks.items():
-        scanned = tables[table].groupBy(*by).agg(F.array(*results).alias("results"))
-        counts.append(scanned.select(*by, F.inline("results")))
+        scanned = tables[table].groupBy(*by).agg(F.create_map(*results).alias("results"))
+        counts.append(scanned.selectExpr(*by, "explode(results) AS (number, failures)"))
 
     totals = union_all(counts).groupBy(*by, "number").agg(F.sum("failures").alias("failures"))
     label_schema = ArrayType(StructType([StructField(c, StringType()) for c in LABEL_COLUMNS]))

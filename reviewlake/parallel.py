@@ -21,13 +21,11 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
-def spread(scanned: DataFrame, id_column: str) -> DataFrame:
+def spread(scanned: DataFrame) -> DataFrame:
     """Repartition a scan that would leave half of the cores idle, ahead of costly row work.
 
     Text compresses so well that a file of a single split can hold seconds of parsing. Inputs that
     are large enough to fill the cluster are returned as they are.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if 2 * scanned.rdd.getNumPartitions() > cores:
-        return scanned
-    return scanned.repartition(cores, id_column)
+    return scanned if 2 * scanned.rdd.getNumPartitions() > cores else scanned.repartition(cores)

@@ -25,6 +25,8 @@ from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 ARRIVAL = ("_load_id", "_source_id", "_source_idx")
 LINEAGE = ("_row_id", *ARRIVAL, "request_merchant")
+# What new product rows repeat from their review. Adopted rows may lack it.
+INHERITED = ("_load_id", "request_merchant")
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,8 @@ def quarantine_keyless(tx: Transaction, table: str, rows: DataFrame, key: str) -
 
 def with_parent(products: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
     """Product rows with the columns of the review whose `_row_id` is their `_parent_id`."""
-    return products.join(reviews.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", how)
+    own = products.drop(*(name for name in INHERITED if name in reviews.columns))
+    return own.join(reviews.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", how)
 
 
 def with_parent_or_null(products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -202,7 +205,7 @@ def inventory(stored: Snapshot) -> DataFrame:
 
 
 def _product_rows(reviews: DataFrame) -> DataFrame:
-    return unnest(reviews, "products", keep=["request_merchant"])
+    return unnest(reviews, "products", keep=INHERITED)
 
 
 def _winners(

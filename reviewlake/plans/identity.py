@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from reviewlake.functions.json_values import typed
 from reviewlake.operators.graph import connected_components, follow_chains
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.plans import silver
 from reviewlake.plans.gold import PRODUCT_KEY
+from reviewlake.schemas import STRING
 from reviewlake.sources import lookups
 from reviewlake.storage.scratch import materialize
 
@@ -35,11 +38,12 @@ def sku_redirects(responses: DataFrame) -> DataFrame:
     and `hops` are null if the chain runs into a loop.
     """
     keys = ["request_merchant", "request_sku"]
-    returned = F.col("answers.sku")
+    returned = F.col("returned")
     confirmed = F.array_contains(returned, F.col("request_sku")).eqNullSafe(True)
     answered = (
         lookups.decode_responses(responses)
         .where("outcome = 'ok'")
+        .withColumn("returned", typed(F.col("answers.sku"), ArrayType(STRING)))
         .select(*keys, *lookups.RESPONSE_ARRIVAL, F.when(~confirmed, returned[0]).alias("next"))
     )
     links = last_per_key(answered, keys, lookups.RESPONSE_ARRIVAL).where("next != ''")

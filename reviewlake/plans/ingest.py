@@ -53,8 +53,12 @@ def ingest_catalog(warehouse: Warehouse, reviews: DataFrame, responses: DataFram
 
 
 def sort_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Store the responses with answers apart from the others, once each; return them all."""
-    decoded = lookups.decode_responses(responses.distinct())
+    """Store the responses with answers apart from the others, once each.
+
+    Returns them all, with their `outcome` and their number of `answers`.
+    """
+    count = F.zeroifnull(F.array_size("answers")).cast("long")
+    decoded = lookups.decode_responses(responses).withColumn("answers", count).distinct()
     with warehouse.transaction() as tx:
         answered = F.col("outcome") == "ok"
         accepted, rejected = tx.write_split(names.ACCEPTED_LOOKUPS, decoded, answered)
@@ -76,7 +80,7 @@ def load_pages(tx: Transaction, staged: DataFrame, options: LoadOptions) -> None
 def load_responses(tx: Transaction, responses: DataFrame, options: LoadOptions) -> None:
     """Store the answers of responses, and quarantine the responses without any."""
     staged = stage_responses(tx, responses)
-    answers = bronze.catalog_rows(lookups.unwrap_answers(staged), _origin("answer", options))
+    answers = bronze.catalog_rows(staged.where("outcome = 'ok'"), _origin("answer", options))
     in_parallel(
         tx.spark,
         lambda: bronze.store_catalog(tx, answers, options),
@@ -91,9 +95,10 @@ def stage_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
 
 
 def stage_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
-    """Each response once, decoded. Only those without answers keep their body."""
-    decoded = lookups.decode_responses(responses.distinct())
-    return tx.stage(decoded.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body"))))
+    """One row per answer, or per response that has none and so keeps its body. Copies go."""
+    body = F.when(F.col("outcome") != "ok", F.col("body"))
+    decoded = lookups.decode_responses(responses).withColumn("body", body)
+    return tx.stage(lookups.unwrap_answers(decoded, keep_unanswered=True).distinct())
 
 
 def quarantine_pages(tx: Transaction, staged: DataFrame) -> None:

@@ -15,7 +15,6 @@ from reviewlake.operators.joins import join_on, union_all
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze, ingest
 from reviewlake.plans.options import MERGE, REPLACE, WRITE_MODES
-from reviewlake.sources import lookups
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 
@@ -41,9 +40,9 @@ def replay_landed(
             with_ratings = pending.where("include_ratings")
             planned = responses.join(with_ratings.select("load_id", "period_days"), "load_id")
             wanted = ingest.requested_responses(planned, reviews, F.col("period_days"))
-            decoded = ingest.stage_responses(tx, wanted)
-            ingest.quarantine_responses(tx, decoded)
-            _replay_catalog(tx, bronze.catalog_rows(lookups.unwrap_answers(decoded)), with_ratings)
+            replies = ingest.stage_responses(tx, wanted)
+            ingest.quarantine_responses(tx, replies)
+            _replay_catalog(tx, bronze.catalog_rows(replies.where("outcome = 'ok'")), with_ratings)
 
         in_parallel(
             tx.spark,

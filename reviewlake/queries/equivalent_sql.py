@@ -5,23 +5,26 @@ in `sql/shared/`, which are put in front of it as common table expressions.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 
 def equivalent_sql() -> dict[str, str]:
     """One self-contained statement per query that has one, by query name."""
-    folder = files(__package__) / "sql"
-    shared = _read_statements(folder / "shared")
-    statements = {}
-    for name, body in _read_statements(folder).items():
-        parts = ",\n".join(f"{part} AS (\n{shared[part]}\n)" for part in _needed(body, shared))
-        statements[name] = f"WITH {parts}\nSELECT * FROM (\n{body}\n)" if parts else body
-    return statements
+    return {name: with_shared_subqueries(body) for name, body in _read_statements("sql").items()}
 
 
-def _read_statements(folder: Traversable) -> dict[str, str]:
-    scripts = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=str)
+def with_shared_subqueries(body: str) -> str:
+    """A statement preceded by the shared subqueries that it reads."""
+    shared = _read_statements("sql/shared")
+    parts = ",\n".join(f"{part} AS (\n{shared[part]}\n)" for part in _needed(body, shared))
+    return f"WITH {parts}\nSELECT * FROM (\n{body}\n)" if parts else body
+
+
+@cache
+def _read_statements(folder: str) -> dict[str, str]:
+    listed = sorted(files(__package__).joinpath(folder).iterdir(), key=str)
+    scripts = (file for file in listed if file.name.endswith(".sql"))
     return {file.name.removesuffix(".sql"): file.read_text("utf-8").strip() for file in scripts}
 
 

@@ -18,18 +18,14 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and rejected responses apart; return each one's outcome and answer count."""
     responses = DataFolder(spark, data_dir).read("rating_responses")
-    return ingest.sort_responses(scratch_warehouse(spark), responses).selectExpr(
-        "response_id",
-        *lookups.REQUEST_KEY,
-        "outcome",
-        "coalesce(array_size(answers), 0L) AS answers",
-    )
+    stored = ingest.sort_responses(scratch_warehouse(spark), responses)
+    return stored.select("response_id", *lookups.REQUEST_KEY, "outcome", "answers")
 
 
 def unwrap_rating_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answer of every response, once, as a flat, typed row with its sentiment category."""
     responses = DataFolder(spark, data_dir).read("rating_responses")
-    return labels.label_catalog(lookups.read_answers(responses.distinct()))
+    return labels.label_catalog(lookups.read_answers(responses).distinct())
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,4 +65,4 @@ def predict_missing_ratings(
 
 
 def _texts(data: DataFolder) -> DataFrame:
-    return spread(data.read("bronze_review_products"), "_row_id")
+    return spread(data.read("bronze_review_products"))

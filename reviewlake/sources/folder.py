@@ -30,13 +30,14 @@ class DataFolder:
         self.location = files.qualified(spark, location)
 
     def table(self, name: str) -> Table:
-        """A table's files, which a warehouse can adopt without copying them."""
+        """The files of an unpartitioned table, which a warehouse can adopt without copying."""
         return Table(TABLE_SCHEMAS[name], (self._path(name),))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A missing table is an error."""
-        rows = self.table(name).read(self.spark)
-        return spread(rows, REPLY_IDS[name]) if name in REPLY_IDS else rows
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+        rows = reader.parquet(files.glob_escaped(self._path(name)))
+        return spread(rows) if name in REPLY_IDS else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table's rows, or none if nothing has landed in it yet."""

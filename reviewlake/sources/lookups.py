@@ -52,7 +52,7 @@ def plan_requests(reviews: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add `failure` (see `decode_replies`), `outcome` and the typed `answers`.
+    """Add `failure` (see `decode_replies`), `outcome` and the still untyped `answers`.
 
     `outcome` is the failure, or 'empty' for valid JSON without answers, or 'ok'.
     """
@@ -61,23 +61,31 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         *responses.columns,
         "failure",
         F.coalesce("failure", outcome).alias("outcome"),
-        F.transform("payload.products", _typed_answer).alias("answers"),
+        F.col("payload.products").alias("answers"),
     )
 
 
-def unwrap_answers(decoded: DataFrame) -> DataFrame:
-    """One row per answer: the request, `answer_idx` and the answer's fields.
+def unwrap_answers(decoded: DataFrame, keep_unanswered: bool = False) -> DataFrame:
+    """One row per answer: its response's columns, `answer_idx` and the answer's typed fields.
 
-    A response that landed twice gives identical rows, which `distinct` removes where they matter.
+    With `keep_unanswered`, a response without answers leaves one row whose `answer_idx` is null.
     """
-    request = decoded.drop("http_status", "body", "failure", "outcome", "answers").columns
-    answers = decoded.select(*request, F.posexplode("answers").alias("answer_idx", "answer"))
-    return answers.select(*request, "answer_idx", "answer.*")
+    explode = F.posexplode_outer if keep_unanswered else F.posexplode
+    response = [name for name in decoded.columns if name != "answers"]
+    answers = decoded.select(*response, explode("answers").alias("answer_idx", "answer"))
+    rating = F.col("rating")
+    either_shape = F.coalesce(typed(rating, DOUBLE), typed(member(rating, "rating"), DOUBLE))
+    fields = answers.select(*response, "answer_idx", *typed_fields(F.col("answer"), ANSWER))
+    return fields.withColumn("rating", either_shape)
 
 
 def read_answers(responses: DataFrame) -> DataFrame:
-    """All answers of landed responses."""
-    return unwrap_answers(decode_responses(responses))
+    """All answers of landed responses, each with what was asked.
+
+    A response that landed twice gives identical rows, which `distinct` removes where they matter.
+    """
+    decoded = decode_responses(responses)
+    return unwrap_answers(decoded.drop("http_status", "body", "failure", "outcome"))
 
 
 def latest_ratings(responses: DataFrame) -> DataFrame:
@@ -89,8 +97,10 @@ def latest_ratings(responses: DataFrame) -> DataFrame:
 
 def answers_to_requests(reviews: DataFrame, responses: DataFrame) -> DataFrame:
     """Each answer to a request that the reviews give rise to, once, with the SKU's `mentions`."""
-    asked = join_on(responses.distinct(), requested_skus(reviews), REQUEST_KEY, "inner")
-    return read_answers(asked)
+    answers = read_answers(responses).select(
+        "response_id", "answer_idx", *REQUEST_KEY, "sku", "title", "rating"
+    )
+    return join_on(answers.distinct(), requested_skus(reviews), REQUEST_KEY, "inner")
 
 
 def retry_queue(reviews: DataFrame, responses: DataFrame) -> DataFrame:
@@ -129,9 +139,3 @@ def retry_queue(reviews: DataFrame, responses: DataFrame) -> DataFrame:
         )
         .where("reason IS NOT NULL")
     )
-
-
-def _typed_answer(answer: Column) -> Column:
-    rating = answer["rating"]
-    number = F.coalesce(member(rating, "rating"), rating)
-    return typed(answer, ANSWER).withField("rating", typed(number, DOUBLE))

@@ -1,6 +1,6 @@
 """Decoding of landed HTTP replies, common to review pages and catalog lookups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,18 +22,16 @@ def decode_replies(replies: DataFrame, body_schema: StructType) -> DataFrame:
     # [<body>, <its hash>] the hash comes second only if the body is exactly one value.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), F.col("body"), F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def unseal(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
-        failure = (
-            F.when(status.isNull(), "transport_error")
-            .when(status >= FIRST_ERROR_STATUS, "http_error")
-            .when(~whole, "bad_json")
-        )
-        payload = F.try_variant_get(parsed, "$[0]", untyped(body_schema).simpleString())
-        return F.struct(failure.alias("failure"), F.when(whole, payload).alias("payload"))
-
+    parsed = F.when(status < FIRST_ERROR_STATUS, F.try_parse_json(sealed))
+    whole = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal)
+    checked = replies.withColumn("_json", parsed).withColumn("_whole", whole)
+    failure = (
+        F.when(status.isNull(), "transport_error")
+        .when(status >= FIRST_ERROR_STATUS, "http_error")
+        .when(~F.col("_whole"), "bad_json")
+    )
+    payload = F.try_variant_get("_json", "$[0]", untyped(body_schema).simpleString())
+    decoded = F.struct(failure.alias("failure"), F.when(F.col("_whole"), payload).alias("payload"))
     # Coming out of a generator, the result cannot be inlined into later filters, each of which
     # would parse the body again.
-    parsed = F.array(F.when(status < FIRST_ERROR_STATUS, F.try_parse_json(sealed)))
-    return replies.select("*", F.inline(F.transform(parsed, unseal)))
+    return checked.select(*replies.columns, F.inline(F.array(decoded)))

@@ -37,6 +37,14 @@ class Table:
         added = [field for field in other.schema if field.name not in known]
         return Table(StructType(self.schema.fields + added), self.paths + other.paths)
 
+    def files_below(self, spark: SparkSession, size: int) -> set[str]:
+        """The files of fewer than `size` bytes. Their content is not read."""
+        if not self.paths:
+            return set()
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = reader.load([*map(files.glob_escaped, self.paths)]).where(F.col("length") < size)
+        return {files.from_uri(file.path) for file in listed.select("path").collect()}
+
     def without_files(self, spark: SparkSession, unwanted: Set[str]) -> Table:
         """The table less some files. Folders that hold none of them stay listed as folders."""
         ancestors = {file[:end] for file in unwanted for end, c in enumerate(file) if c == "/"}

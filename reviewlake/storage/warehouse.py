@@ -25,6 +25,7 @@ from reviewlake.storage.relations import Table, View
 from reviewlake.storage.scratch import Scratch
 
 EMPTY_COMMIT = {"version": 0, "tables": {}, "views": {}, "batches": {}}
+SMALL_FILE_BYTES = 8 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -117,14 +118,16 @@ class Transaction(Snapshot):
         self.tables[name] = self.tables[name].plus(added) if self.has(name) else added
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Of rows with distinct keys, add those not stored yet, and return them as read back.
+        """Of rows with distinct, non-null keys, add those not stored yet, and return them.
 
         The stored keys are first narrowed to those of `rows`. Spark can broadcast a small batch
         for that, whereas a direct anti join would always shuffle the whole table.
         """
         if self.has(name):
             rows = self.stage(rows)
-            known = join_on(self.read(name).select(*keys), rows, keys, "left_semi")
+            # Ids rise with time, so the range of the batch lets the scan skip older files.
+            nearby = F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first())
+            known = join_on(self.read(name).where(nearby).select(*keys), rows, keys, "left_semi")
             rows = join_on(rows, known, keys, "left_anti")
         added = self.write(name, rows)
         self.append(name, added)
@@ -153,6 +156,15 @@ class Transaction(Snapshot):
         survivors = self.write(name, join_on(affected, keys, keys.columns, "left_anti"))
         self.tables[name] = table.without_files(self.spark, touched).plus(survivors)
 
+    def consolidate(self, name: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Rewrite the small files that frequent appends leave behind as fewer, larger ones."""
+        table = self.tables[name]
+        small = table.files_below(self.spark, small_file_bytes)
+        if len(small) > 1:
+            rows = Table(table.schema, tuple(sorted(small))).read(self.spark)
+            merged = self.write(name, rows.hint("rebalance"))
+            self.tables[name] = table.without_files(self.spark, small).plus(merged)
+
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
         self.tables.pop(name, None)

@@ -22,7 +22,7 @@ def merge_pages(pages: DataFrame) -> StreamJob:
     """Merge the reviews of landing pages into bronze, and quarantine what cannot be merged."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        ingest.load_pages(tx, ingest.stage_pages(tx, spread(batch, "fetch_id")), ANY_ORDER)
+        ingest.load_pages(tx, ingest.stage_pages(tx, spread(batch)), ANY_ORDER)
 
     return StreamJob("merge_pages", pages, apply)
 
@@ -32,7 +32,7 @@ def merge_catalog(responses: DataFrame) -> StreamJob:
     options = replace(ANY_ORDER, per_merchant=True)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        ingest.load_responses(tx, spread(batch, "response_id"), options)
+        ingest.load_responses(tx, spread(batch), options)
 
     return StreamJob("merge_catalog", responses, apply)
 

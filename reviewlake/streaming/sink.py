@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
+# Every batch adds small files to its tables; after this many batches they are merged.
+BATCHES_PER_CONSOLIDATION = 25
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -39,7 +42,7 @@ class StreamJob:
         def commit(batch: DataFrame, number: int) -> None:
             with warehouse.transaction() as tx:
                 if tx.claim_batch(f"stream:{self.name}", number):
-                    self.apply(tx, batch)
+                    self._write(tx, batch, number)
                 elif self.aggregates:
                     # Spark's own state moves on only if the batch is computed.
                     batch.write.format("noop").mode("append").save()
@@ -51,3 +54,10 @@ class StreamJob:
             .trigger(**trigger)
             .start()
         )
+
+    def _write(self, tx: Transaction, batch: DataFrame, number: int) -> None:
+        before = dict(tx.tables)
+        self.apply(tx, batch)
+        if (number + 1) % BATCHES_PER_CONSOLIDATION == 0:
+            for name in [name for name, table in tx.tables.items() if table != before.get(name)]:
+                tx.consolidate(name)

@@ -8,7 +8,7 @@ from reviewlake import names
 from reviewlake.queries import streams
 from reviewlake.queries.equivalent_sql import equivalent_sql
 from reviewlake.queries.registry import QUERIES
-from reviewlake.streaming import loads
+from reviewlake.streaming import loads, sink
 from tests.awkward_data import AwkwardData
 from tests.rows import delivery, product, review
 from tests.support import assert_matches_sql, stopped_after_commit, stopped_before_commit, tuples
@@ -17,6 +17,7 @@ from tests.support import assert_matches_sql, stopped_after_commit, stopped_befo
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_stream_survives_late_rows_stops_and_replays(spark, warehouse, inputs, monkeypatch, name):
     monkeypatch.setattr(streams, "scratch_warehouse", lambda _: warehouse)
+    monkeypatch.setattr(sink, "BATCHES_PER_CONSOLIDATION", 2)
     data = AwkwardData(seed=2)
     responses = [data.response(number) for number in data.ids(200)]
     tables = {

@@ -75,6 +75,19 @@ def test_append_adds_columns_but_keeps_types(spark, warehouse, pairs):
     assert_same_rows(warehouse.read("a.t"), [("a", 1, None), ("b", None, True)])
 
 
+def test_consolidation_merges_small_files_only(spark, warehouse, pairs):
+    large = spark.range(5_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "1 AS value")
+    [large_file] = warehouse.save("a.t", large).inputFiles()
+    with warehouse.transaction() as tx:
+        for rows in ([("a", 1)], [], [("b", 2)]):
+            tx.append("a.t", pairs(*rows))
+        before = tuples(tx.read("a.t"))
+        tx.consolidate("a.t", small_file_bytes=10_000)
+    assert_same_rows(warehouse.read("a.t"), before)
+    assert large_file in warehouse.read("a.t").inputFiles()
+    assert len(warehouse.read("a.t").inputFiles()) == 2
+
+
 def test_a_split_puts_each_row_on_one_side(spark, warehouse, pairs):
     with warehouse.transaction() as tx:
         rows = pairs(("a", 1), ("b", 2), ("c", None))
