@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reviewlake.functions.json_values import member, typed
+from reviewlake.functions.json_values import member, typed, typed_fields
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.schemas import ANSWER, DOUBLE, struct
