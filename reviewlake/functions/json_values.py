@@ -60,9 +60,14 @@ def instant(text: Column) -> Column:
     return F.regexp_extract(text, ISO_INSTANT, 0).try_cast("timestamp")
 
 
-def member(value: Column, key: str) -> Column:
-    """The variant under `key`, which may hold any character; null unless `value` is an object."""
-    return value.try_cast(StructType([StructField(key, VariantType())])).getField(key)
+def member(value: Column, *keys: str) -> Column:
+    """The variant under nested keys, which may hold any character; null if there is none."""
+    if all(key.isidentifier() for key in keys):
+        return F.try_variant_get(value, ".".join(("$", *keys)), "variant")
+    # A JSON path cannot spell every key. A struct field can, at the cost of a copy per step.
+    for key in keys:
+        value = value.try_cast(StructType([StructField(key, VariantType())])).getField(key)
+    return value
 
 
 def json_kind(value: Column) -> Column:

@@ -22,6 +22,7 @@ def last_per_key(
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in a leading column `place`."""
     best = rows.orderBy(*order).limit(count)
+    # The window has no partitions, but it sees only the `count` rows that the limit has left.
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 

@@ -10,9 +10,9 @@ Each column's metadata holds its JSON path, so the stored tables describe their
 import json
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -95,10 +95,11 @@ class Layout:
         elements = {(): reviews.withColumn("_review_id", F.col("_row_id"))}
         for list_path in sorted(self.tables, key=len)[1:]:
             parent = _list_paths(list_path)[-2]
-            items = _value_at(list_path[len(parent) : -1]).try_cast("array<variant>")
+            keys = list_path[len(parent) : -1]
+            items = member(F.col("_element"), *keys).try_cast("array<variant>")
             elements[list_path] = child_rows(elements[parent], items, ["_review_id", "_load_id"])
         return {
-            table.name: elements[list_path].select(*_select_list(list_path, table))
+            table.name: _table_rows(elements[list_path], list_path, table)
             for list_path, table in self.tables.items()
         }
 
@@ -200,15 +201,22 @@ def _widen(layout: Layout, found: FieldsByLoad) -> Iterator[tuple[Column, dict[s
     yield since, layout.column_names()
 
 
-def _select_list(list_path: Path, table: ArchiveTable) -> Iterator[Column]:
-    """A table's columns. Each value goes to the first column of its path that can hold it."""
-    yield _described(F.col("_row_id"), "_row_id", list_path)
-    yield from map(F.col, (CHILD_LINEAGE if list_path else bronze.LINEAGE)[1:])
-    left_over: dict[Path, Column] = defaultdict(lambda: F.lit(True))
+def _table_rows(elements: DataFrame, list_path: Path, table: ArchiveTable) -> DataFrame:
+    """A table's rows. Each value goes to the first column of its path that can hold it."""
+    lineage = CHILD_LINEAGE if list_path else bronze.LINEAGE
+    aliases = {column.path: f"_{number}" for number, column in enumerate(table.columns)}
+    extracted = (
+        member(F.col("_element"), *path[len(list_path) :]).alias(alias)
+        for path, alias in aliases.items()
+    )
+    columns = [_described(F.col("_row_id"), "_row_id", list_path), *lineage[1:]]
+    left_over: dict[Path, Column] = {}
     for column in table.columns:
-        value = typed(_value_at(column.path[len(list_path) :]), COLUMN_TYPES[column.type])
-        yield _described(F.when(left_over[column.path], value), column.name, column.path)
-        left_over[column.path] &= value.isNull()
+        value = typed(F.col(aliases[column.path]), COLUMN_TYPES[column.type])
+        unclaimed = left_over.get(column.path, F.lit(True))
+        columns.append(_described(F.when(unclaimed, value), column.name, column.path))
+        left_over[column.path] = unclaimed & value.isNull()
+    return elements.select(*lineage, *extracted).select(*columns)
 
 
 def _described(value: Column, name: str, path: Path) -> Column:
@@ -238,10 +246,6 @@ def _list_paths(path: Path) -> list[Path]:
     return [(), *(path[: end + 1] for end, key in enumerate(path) if key is None)]
 
 
-def _value_at(keys: Iterable[str]) -> Column:
-    return reduce(member, keys, F.col("_element"))
-
-
 def _safe_keys(path: Path) -> list[str]:
     return [re.sub(r"[^0-9A-Za-z_]", "_", key) or "_" for key in path if key is not None]
 

@@ -13,12 +13,19 @@ from pyspark.sql.types import StructType
 
 from reviewlake import names
 from reviewlake.functions.sentiment import category
-from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.joins import having_key_in, join_on, union_all
 from reviewlake.operators.nesting import flatten, unnest
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans.options import MERGE, REPLACE, LoadOptions
-from reviewlake.schemas import ANSWER, BRONZE_CATALOG, BRONZE_REVIEWS, RATING_RESPONSES, REVIEW
+from reviewlake.schemas import (
+    ANSWER,
+    BRONZE_CATALOG,
+    BRONZE_PRODUCTS,
+    BRONZE_REVIEWS,
+    RATING_RESPONSES,
+    REVIEW,
+)
 from reviewlake.sources.folder import DataFolder
 from reviewlake.storage.relations import Table
 from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -27,19 +34,20 @@ ARRIVAL = ("_load_id", "_source_id", "_source_idx")
 LINEAGE = ("_row_id", *ARRIVAL, "request_merchant")
 # What new product rows repeat from their review. Adopted rows may lack it.
 INHERITED = ("_load_id", "request_merchant")
+REVIEW_IDENTITY = ("_row_id", "url", "merchant__identifier")
 
 
 @dataclass(frozen=True)
 class ReviewChanges:
     """What a merge did. The DataFrames are readable until its transaction ends.
 
-    Attributes:
-        added: The review documents that it stored.
-        removed: `_row_id`, `url` and `merchant__identifier` of the reviews that they replaced.
+    Every row has at least the `url` and `merchant__identifier` of its review.
     """
 
-    added: DataFrame
-    removed: DataFrame
+    added_reviews: DataFrame
+    added_products: DataFrame
+    removed_reviews: DataFrame
+    removed_products: DataFrame
 
 
 def lineage(origin: str, source_id: str, position: Column) -> list[Column]:
@@ -102,39 +110,39 @@ def store_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) ->
 def merge_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) -> ReviewChanges:
     """Upsert the last review per url, with its products. Reviews without a url are quarantined."""
     keys = options.merge_key("url")
-    winners, _ = in_parallel(
+    winners = _winners(tx, names.REVIEWS, flatten(reviews), keys, options.keep_later)
+    written, _ = in_parallel(
         tx.spark,
-        lambda: tx.stage(_winners(tx, names.REVIEWS, reviews, keys, options.keep_later)),
+        lambda: tx.write(names.REVIEWS, winners),
         lambda: quarantine_keyless(tx, names.QUARANTINED_REVIEWS, reviews, "url"),
     )
-    return swap_reviews(tx, winners, winners.select(*keys))
-
-
-def swap_reviews(tx: Transaction, added: DataFrame, replaced_keys: DataFrame) -> ReviewChanges:
-    """Remove the stored reviews with one of `replaced_keys`, products and all, and add others."""
-    summary_columns = ("_row_id", "url", "merchant__identifier")
-
-    def remove() -> DataFrame:
-        if not tx.has(names.REVIEWS):
-            return Table(BRONZE_REVIEWS).read(tx.spark).select(*summary_columns)
-        stored = join_on(tx.read(names.REVIEWS), replaced_keys, replaced_keys.columns, "left_semi")
-        removed = tx.stage(stored.select(*summary_columns))
-        in_parallel(
-            tx.spark,
-            lambda: tx.delete(names.REVIEWS, removed.select("_row_id")),
-            lambda: tx.delete(names.PRODUCTS, removed.selectExpr("_row_id AS _parent_id")),
-        )
-        return removed
+    return swap_reviews(tx, reviews, written, written.read(tx.spark).select(*keys))
+
+
+def swap_reviews(
+    tx: Transaction, reviews: DataFrame, chosen: Table, replaced_keys: DataFrame
+) -> ReviewChanges:
+    """Store some reviews in place of those with one of `replaced_keys`, products and all.
 
-    removed, parents, children = in_parallel(
+    `chosen` holds the flat rows, already written, of those documents in `reviews` that are to be
+    stored. Choosing among flat rows keeps the product lists out of that shuffle.
+    """
+    added = chosen.read(tx.spark)
+    documents = reviews.join(added, "_row_id", "left_semi")
+    products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
+    removed, products = in_parallel(
         tx.spark,
-        remove,
-        lambda: tx.write(names.REVIEWS, flatten(added)),
-        lambda: tx.write(names.PRODUCTS, _product_rows(added)),
+        lambda: _remove_reviews(tx, replaced_keys),
+        lambda: tx.write(names.PRODUCTS, _product_rows(documents)),
+    )
+    tx.append(names.REVIEWS, chosen)
+    tx.append(names.PRODUCTS, products)
+    return ReviewChanges(
+        added_reviews=added,
+        added_products=with_parent(products.read(tx.spark), added.select(*REVIEW_IDENTITY)),
+        removed_reviews=removed,
+        removed_products=with_parent(products_before, removed),
     )
-    tx.append(names.REVIEWS, parents)
-    tx.append(names.PRODUCTS, children)
-    return ReviewChanges(added, removed)
 
 
 def store_catalog(tx: Transaction, answers: DataFrame, options: LoadOptions) -> None:
@@ -208,6 +216,20 @@ def _product_rows(reviews: DataFrame) -> DataFrame:
     return unnest(reviews, "products", keep=INHERITED)
 
 
+def _remove_reviews(tx: Transaction, keys: DataFrame) -> DataFrame:
+    """Delete the stored reviews with one of these keys, and their products; return the reviews."""
+    stored = tx.read_or_empty(names.REVIEWS, BRONZE_REVIEWS)
+    if not tx.has(names.REVIEWS):
+        return stored.select(*REVIEW_IDENTITY)
+    removed = tx.stage(join_on(stored, keys, keys.columns, "left_semi").select(*REVIEW_IDENTITY))
+    in_parallel(
+        tx.spark,
+        lambda: tx.delete(names.REVIEWS, removed.select("_row_id")),
+        lambda: tx.delete(names.PRODUCTS, removed.selectExpr("_row_id AS _parent_id")),
+    )
+    return removed
+
+
 def _winners(
     tx: Transaction, table: str, rows: DataFrame, keys: Sequence[str], keep_later: bool
 ) -> DataFrame:
@@ -215,7 +237,7 @@ def _winners(
     winners = last_per_key(rows.dropna(subset=list(keys)), keys, ARRIVAL)
     if keep_later and tx.has(table):
         arrival = F.struct(*ARRIVAL)
-        stored = join_on(tx.read(table), rows, keys, "left_semi")
+        stored = having_key_in(tx.read(table), rows, keys)
         latest = stored.groupBy(*keys).agg(F.max(arrival).alias("_stored"))
         winners = winners.join(latest, list(keys), "left").where(
             F.isnull("_stored") | (arrival > F.col("_stored"))

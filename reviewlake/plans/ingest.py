@@ -21,6 +21,7 @@ from reviewlake.sources.pages import (
     decode_pages,
     fetches_within_cap,
     unwrap_reviews,
+    without_readable_bodies,
 )
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
@@ -90,7 +91,7 @@ def load_responses(tx: Transaction, responses: DataFrame, options: LoadOptions)
 
 def stage_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
     """One row per review, or per page that has none. Only unreadable pages keep their body."""
-    decoded = decode_pages(pages).withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    decoded = without_readable_bodies(decode_pages(pages))
     return tx.stage(unwrap_reviews(decoded, keep_empty_pages=True))
 
 

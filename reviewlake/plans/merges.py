@@ -10,7 +10,7 @@ from reviewlake.operators.ranking import last_per_key
 from reviewlake.operators.sequences import versions
 from reviewlake.plans import bronze
 from reviewlake.plans.options import LoadOptions
-from reviewlake.schemas import BRONZE_PRODUCTS, REVIEW
+from reviewlake.schemas import REVIEW
 from reviewlake.storage.warehouse import Warehouse
 
 DELIVERY_ARRIVAL = ("load_id", "delivery_id")
@@ -40,9 +40,8 @@ def dedupe_loads(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Upsert deliveries into the review and product tables; log and return what each replaced."""
     with warehouse.transaction() as tx:
-        products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
         changes = bronze.merge_reviews(tx, bronze.delivered_reviews(deliveries), LoadOptions())
-        entries = _merge_log(changes, products_before).withColumn("version", F.lit(tx.version + 1))
+        entries = _merge_log(changes).withColumn("version", F.lit(tx.version + 1))
         log = tx.write(names.MERGE_LOG, entries)
         tx.append(names.MERGE_LOG, log)
     return log.read(warehouse.spark).drop("version")
@@ -93,42 +92,24 @@ def review_history(deliveries: DataFrame) -> DataFrame:
     return history.withColumnRenamed("row_count", "deliveries")
 
 
-def _merge_log(changes: bronze.ReviewChanges, products_before: DataFrame) -> DataFrame:
-    removed = changes.removed.select("_row_id", "url")
-    listed = union_all(
+def _merge_log(changes: bronze.ReviewChanges) -> DataFrame:
+    """One row per merged url. All four kinds of change are counted in one aggregation."""
+    counts = ["reviews_removed", "products_removed", "products_stored"]
+    events = union_all(
         [
-            bronze.with_parent(products_before, removed).selectExpr(
-                "url", "product__sku AS sku", "true AS removed"
-            ),
-            changes.added.selectExpr(
-                "url", "explode(products.product.sku) AS sku", "false AS removed"
-            ),
+            changes.added_reviews.selectExpr("url", "_source_id AS delivery_id"),
+            changes.removed_reviews.selectExpr("url", "1 AS reviews_removed"),
+            changes.removed_products.selectExpr("url", "product__sku", "1 AS products_removed"),
+            changes.added_products.selectExpr("url", "product__sku", "1 AS products_stored"),
         ]
-    )
-    products = (
-        listed.groupBy("url", "sku")
-        .agg(F.count_if("removed").alias("removed_rows"), F.every("removed").alias("withdrawn"))
-        .groupBy("url")
-        .agg(
-            F.sum("removed_rows").alias("products_removed"),
-            F.count(F.when(F.col("withdrawn"), F.col("sku"))).alias("skus_withdrawn"),
-        )
-    )
-    reviews = removed.groupBy("url").agg(F.count("*").alias("reviews_removed"))
-    winners = changes.added.select(
-        "url", F.col("_source_id").alias("delivery_id"), product_count().alias("products_stored")
-    )
+    ).fillna(0, counts)
+    totals = [F.max("delivery_id").alias("delivery_id"), *(F.sum(c).alias(c) for c in counts)]
+    withdrawn = F.when(F.col("products_stored") == 0, F.col("product__sku"))
+    action = F.when(F.col("reviews_removed") == 0, "insert").otherwise("update")
     return (
-        winners.join(reviews, "url", "left")
-        .join(products, "url", "left")
-        .fillna(0)
-        .select(
-            "url",
-            "delivery_id",
-            F.when(F.col("reviews_removed") == 0, "insert").otherwise("update").alias("action"),
-            "reviews_removed",
-            "products_removed",
-            "products_stored",
-            "skus_withdrawn",
-        )
+        events.groupBy("url", "product__sku")
+        .agg(*totals)
+        .groupBy("url")
+        .agg(*totals, F.count(withdrawn).alias("skus_withdrawn"))
+        .select("url", "delivery_id", action.alias("action"), *counts, "skus_withdrawn")
     )

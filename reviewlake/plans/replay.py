@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewlake import names
 from reviewlake.functions.calendar import within_days
 from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.nesting import flatten
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze, ingest
 from reviewlake.plans.options import MERGE, REPLACE, WRITE_MODES
@@ -69,7 +70,7 @@ def _replay_reviews(tx: Transaction, reviews: DataFrame, loads: DataFrame) -> No
     if replaces:
         tx.drop(names.REVIEWS)
         tx.drop(names.PRODUCTS)
-    bronze.swap_reviews(tx, tx.stage(added), merged_urls)
+    bronze.swap_reviews(tx, reviews, tx.write(names.REVIEWS, flatten(added)), merged_urls)
 
 
 def _replay_catalog(tx: Transaction, rows: DataFrame, loads: DataFrame) -> None:

@@ -82,7 +82,8 @@ def run_for_all_merchants(
 
 def _merchants(tx: Transaction, pages: DataFrame) -> DataFrame:
     """The merchants with stored reviews, and those whose readable pages were all empty."""
-    stored = tx.read(names.REVIEWS).select("request_merchant").distinct()
+    # Staged so that the planner sees how few they are before it would shuffle the pages.
+    stored = tx.stage(tx.read(names.REVIEWS).select("request_merchant").distinct())
     others = decode_pages(join_on(pages, stored, ["request_merchant"], "left_anti"), URL_ONLY)
     without_reviews = others.where("reason IS NULL").select("request_merchant").distinct()
     return stored.unionByName(without_reviews).toDF("merchant_id")

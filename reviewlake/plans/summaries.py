@@ -9,7 +9,6 @@ from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze, gold, silver
 from reviewlake.plans.options import LoadOptions
-from reviewlake.schemas import BRONZE_PRODUCTS
 from reviewlake.sources.lookups import latest_ratings
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
@@ -29,7 +28,9 @@ def rebuild_merchant_summaries(
     Each merchant has files of its own. With `merchant`, only that one's are replaced.
     """
     reviews = bronze.delivered_reviews(deliveries).where("url IS NOT NULL")
-    detail = silver.product_reviews_of_documents(last_per_key(reviews, ["url"], bronze.ARRIVAL))
+    # Winners are chosen by their ids alone, so that no review text is shuffled.
+    winners = last_per_key(reviews.select("url", *bronze.LINEAGE), ["url"], bronze.ARRIVAL)
+    detail = silver.product_reviews_of_documents(reviews).join(winners.select("_row_id"), "_row_id")
     summary = gold.product_summary(detail, merchant_ratings(responses))
     name = names.MERCHANT_SUMMARIES
     with warehouse.transaction() as tx:
@@ -57,17 +58,14 @@ def apply_deliveries(
     subtract. So those products are recomputed from their rows, and one that has none left goes.
     `refreshed_in` holds the warehouse version that last computed a row.
     """
-    products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
     changes = bronze.merge_reviews(tx, bronze.delivered_reviews(deliveries), options)
     if not tx.has(names.RUNNING_SUMMARY):
         rebuild_running_summary(tx)
         return
-    removed = changes.removed.selectExpr("_row_id", f"{silver.MERCHANT_ID} AS merchant_id")
-    touched = (
-        silver.product_reviews(products_before, removed),
-        silver.product_reviews_of_documents(changes.added),
+    touched = union_all([changes.added_products, changes.removed_products]).selectExpr(
+        f"{silver.MERCHANT_ID} AS merchant_id", "product__sku AS product_sku"
     )
-    affected = tx.stage(union_all(rows.select(*gold.PRODUCT_KEY) for rows in touched).distinct())
+    affected = tx.stage(touched.distinct())
     # Narrowing by SKU first keeps the other products out of the join with their reviews.
     skus = affected.selectExpr("product_sku AS product__sku")
     candidates = join_on(tx.read(names.PRODUCTS), skus, ["product__sku"], "left_semi")

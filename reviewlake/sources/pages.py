@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from reviewlake.functions.calendar import within_days
 from reviewlake.functions.json_values import typed, typed_fields
-from reviewlake.operators.joins import having_key_in, join_on
+from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.schemas import ANY_JSON, LONG, REVIEW, STRING, struct
 from reviewlake.sources.replies import decode_replies
@@ -36,6 +36,11 @@ def decode_pages(pages: DataFrame, review_schema: DataType = REVIEW) -> DataFram
     )
 
 
+def without_readable_bodies(decoded: DataFrame) -> DataFrame:
+    """Decoded pages in which only the unreadable ones, bound for quarantine, keep their `body`."""
+    return decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+
+
 def unwrap_reviews(decoded: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
     """One row per review: its page's columns, `review_idx` and the typed review document.
 
@@ -97,15 +102,11 @@ def reviews_within_load_bounds(pages: DataFrame, loads: DataFrame, merchant: str
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The fetches that cannot be read, with `reason` and whether another one `recovered` the page.
-
-    Only the other fetches of a rejected page are decoded a second time.
-    """
-    decoded = decode_pages(pages, URL_ONLY).select(*pages.columns, "reason")
-    rejected = materialize(decoded.where("reason IS NOT NULL"))
-    retries = decode_pages(having_key_in(pages, rejected, PAGE_KEY), URL_ONLY)
-    outcomes = retries.groupBy(*PAGE_KEY).agg(F.bool_or(F.isnull("reason")).alias("recovered"))
-    return join_on(rejected, outcomes, PAGE_KEY, "inner")
+    """The fetches that cannot be read, with `reason` and whether another `recovered` the page."""
+    decoded = without_readable_bodies(decode_pages(pages, URL_ONLY))
+    judged = materialize(decoded.select(*pages.columns, "reason"))
+    outcomes = judged.groupBy(*PAGE_KEY).agg(F.bool_or(F.isnull("reason")).alias("recovered"))
+    return join_on(judged.where("reason IS NOT NULL"), outcomes, PAGE_KEY, "inner")
 
 
 def listing_completeness(pages: DataFrame) -> DataFrame:

@@ -45,14 +45,17 @@ def inputs(spark: SparkSession, tmp_path: Path) -> Inputs:
     return Inputs(spark, tmp_path / "inputs")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of the 'awkward' and 'empty' data sets and of the samples, by name."""
+    awkward, empty = (Inputs(spark, tmp_path_factory.mktemp(name)) for name in ("awkward", "empty"))
+    AwkwardData(seed=1).fill(awkward)
+    for table in TABLE_SCHEMAS:
+        empty.add(table)
+    samples = {name: sample_data(name) for name in ("sf0.001", "sf0.01", "sf0.1")}
+    return {"awkward": str(awkward.folder), "empty": str(empty.folder)} | samples
+
+
 @pytest.fixture
-def data_dir(request: pytest.FixtureRequest, inputs: Inputs) -> str:
-    """The folder of a data set: 'awkward', 'empty' or the name of a sample."""
-    if request.param == "awkward":
-        AwkwardData(seed=1).fill(inputs)
-    elif request.param == "empty":
-        for table in TABLE_SCHEMAS:
-            inputs.add(table)
-    else:
-        return sample_data(request.param)
-    return str(inputs.folder)
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    return data_dirs[request.param]

@@ -1,7 +1,10 @@
 """Every query that SQL can state must agree with it on sample, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
+from reviewlake.parallel import in_parallel
 from reviewlake.queries.equivalent_sql import equivalent_sql
 from reviewlake.queries.registry import QUERIES
 from tests.support import assert_matches_sql
@@ -9,10 +12,17 @@ from tests.support import assert_matches_sql
 SQL = equivalent_sql()
 
 
-@pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_agrees_with_its_sql(spark, data_dirs, name):
+    def compare(data_set: str) -> None:
+        data_dir = data_dirs[data_set]
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+        except Exception as error:
+            error.add_note(f"on the {data_set} tables")
+            raise
+
+    in_parallel(spark, *(partial(compare, data_set) for data_set in ("sf0.01", "awkward", "empty")))
 
 
 def test_only_estimates_and_learned_models_lack_sql():
