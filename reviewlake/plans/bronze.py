@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reviewlake import names
 from reviewlake.functions.sentiment import category
@@ -23,25 +22,25 @@ from reviewlake.schemas import (
     BRONZE_CATALOG,
     BRONZE_PRODUCTS,
     BRONZE_REVIEWS,
-    RATING_RESPONSES,
     REVIEW,
+    ROW_LINEAGE,
 )
 from reviewlake.sources.folder import DataFolder
 from reviewlake.storage.relations import Table
 from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 ARRIVAL = ("_load_id", "_source_id", "_source_idx")
-LINEAGE = ("_row_id", *ARRIVAL, "request_merchant")
+LINEAGE = tuple(ROW_LINEAGE.names)
 # What new product rows repeat from their review. Adopted rows may lack it.
 INHERITED = ("_load_id", "request_merchant")
-REVIEW_IDENTITY = ("_row_id", "url", "merchant__identifier")
+REVIEW_IDENTITY = ("_row_id", "url", "merchant__identifier", "service__id")
 
 
 @dataclass(frozen=True)
 class ReviewChanges:
     """What a merge did. The DataFrames are readable until its transaction ends.
 
-    Every row has at least the `url` and `merchant__identifier` of its review.
+    Every row has at least the `url`, `merchant__identifier` and `service__id` of its review.
     """
 
     added_reviews: DataFrame
@@ -79,19 +78,22 @@ def catalog_rows(answers: DataFrame, origin: str = "answer") -> DataFrame:
 
 
 def adopt_tables(warehouse: Warehouse, folder: DataFolder, with_catalog: bool = True) -> None:
-    """Start from a folder's bronze tables. Their files are neither copied nor ever changed."""
+    """Start from a folder's bronze tables. Their files are neither copied nor ever changed.
+
+    Lineage columns that they lack are null, which puts their rows first within their load.
+    """
     with warehouse.transaction() as tx:
-        tx.replace(names.REVIEWS, folder.table("bronze_reviews"))
+        tx.replace(names.REVIEWS, folder.table("bronze_reviews").plus(Table(ROW_LINEAGE)))
         tx.replace(names.PRODUCTS, folder.table("bronze_review_products"))
         if with_catalog:
-            tx.replace(names.CATALOG, folder.table("bronze_product_ratings"))
+            catalog = folder.table("bronze_product_ratings")
+            tx.replace(names.CATALOG, catalog.plus(Table(ROW_LINEAGE)))
 
 
 def ensure_catalog(tx: Transaction) -> None:
     """Give a warehouse that has never loaded ratings an empty catalog for the models to read."""
     if not tx.has(names.CATALOG):
-        columns = [*BRONZE_CATALOG, RATING_RESPONSES["request_merchant"]]
-        tx.replace(names.CATALOG, Table(StructType(columns)))
+        tx.replace(names.CATALOG, Table(BRONZE_CATALOG).plus(Table(ROW_LINEAGE)))
 
 
 def store_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) -> None:

@@ -42,6 +42,8 @@ def run_for_merchant(
     The models and the check results are stored even if checks fail; an earlier report is then
     withdrawn, as it no longer describes them. `today` is the checks' date, by default the UTC day.
     """
+    if options.per_merchant:
+        raise ValueError("A warehouse that is keyed per merchant is run by run_for_all_merchants")
     ingest(warehouse, pages, responses, options)
     with warehouse.transaction() as tx:
         gold.publish_models(tx, merchant)

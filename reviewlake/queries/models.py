@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import names
-from reviewlake.plans import gold, identity, silver, summaries
+from reviewlake.plans import gold, identity, merchant_summaries, running_summary, silver
 from reviewlake.queries.common import MERCHANT, bronze_warehouse, product_reviews, scratch_warehouse
 from reviewlake.sources.folder import DataFolder
 from reviewlake.storage.relations import Table, View
@@ -67,7 +67,7 @@ def product_reviews_enriched(
 def product_summary_all_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of all merchants, from landed data, each against its own catalog."""
     data = DataFolder(spark, data_dir)
-    summary = summaries.rebuild_merchant_summaries(
+    summary = merchant_summaries.rebuild(
         scratch_warehouse(spark), data.read("review_docs"), data.read("rating_responses")
     )
     return summary.select(
@@ -99,7 +99,7 @@ def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the deliveries does to each product's count, average and sentiment."""
     warehouse = _refreshed_warehouse(DataFolder(spark, data_dir))
-    return summaries.changes_since(warehouse, warehouse.snapshot().version - 1)
+    return running_summary.changes_since(warehouse, warehouse.snapshot().version - 1)
 
 
 def product_summary_current_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,15 +107,15 @@ def product_summary_current_skus(spark: SparkSession, data_dir: str) -> DataFram
     data = DataFolder(spark, data_dir)
     responses = data.read("rating_responses")
     detail = identity.under_current_skus(product_reviews(data), identity.sku_redirects(responses))
-    return gold.product_summary(detail, summaries.merchant_ratings(responses))
+    return gold.product_summary(detail, merchant_summaries.merchant_ratings(responses))
 
 
 def _refreshed_warehouse(data: DataFolder) -> Warehouse:
     warehouse = bronze_warehouse(data, with_catalog=False)
     with warehouse.transaction() as tx:
-        summaries.rebuild_running_summary(tx)
+        running_summary.rebuild(tx)
     with warehouse.transaction() as tx:
-        summaries.apply_deliveries(tx, data.read("review_docs"))
+        running_summary.apply_deliveries(tx, data.read("review_docs"))
     return warehouse
 
 

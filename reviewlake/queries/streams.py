@@ -29,7 +29,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-product summary, kept current as reviews arrive and are edited."""
-    stored = _catch_up(loads.running_summary(DataFolder(spark, data_dir).stream("review_docs")))
+    stored = _catch_up(loads.refresh_summary(DataFolder(spark, data_dir).stream("review_docs")))
     return stored.read(names.RUNNING_SUMMARY).select(
         *gold.PRODUCT_KEY,
         "product_title",
@@ -43,7 +43,8 @@ def stream_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's catalog, kept current from the lookup responses."""
-    stored = _catch_up(loads.merge_catalog(DataFolder(spark, data_dir).stream("rating_responses")))
+    responses = DataFolder(spark, data_dir).stream("rating_responses")
+    stored = _catch_up(loads.merge_catalog(responses, per_merchant=True))
     return stored.read(names.CATALOG).selectExpr(
         "request_merchant",
         "sku",

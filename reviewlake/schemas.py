@@ -82,6 +82,12 @@ RATING_RESPONSES = struct(
     body=STRING,
 )
 
+# Where a loaded row came from: `_source_id` is its fetch, delivery or response, and `_source_idx`
+# its position in that.
+ROW_LINEAGE = struct(
+    _row_id=STRING, _load_id=LONG, _source_id=LONG, _source_idx=INT, request_merchant=STRING
+)
+
 BRONZE_REVIEWS = struct(
     _row_id=STRING,
     _load_id=LONG,

@@ -1,0 +1,64 @@
+"""The numbered commit files of a warehouse.
+
+A commit is a JSON object with a `version` and three maps by name: `tables` (schema and paths),
+`views` (definition) and `progress` (counters, such as the last batch that a writer has applied).
+"""
+
+import json
+
+from pyspark.sql import SparkSession
+
+from reviewlake.storage import files
+
+SECTIONS = ("tables", "views", "progress")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the same table first. Nothing was committed, so simply run again."""
+
+
+class Commits:
+    """Reads and adds the commit files in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def read(self, version: int | None = None) -> dict:
+        """A commit; by default the latest. Version 0 is the empty warehouse."""
+        if version is None:
+            latest = files.last_name_in(self._spark, self._folder, "*.json")
+            version = int(latest.removesuffix(".json")) if latest else 0
+        if version == 0:
+            return {"version": 0} | {section: {} for section in SECTIONS}
+        return json.loads(files.read_text(self._spark, self._path(version)))
+
+    def add(self, base: dict, wanted: dict) -> dict:
+        """Commit what `wanted` changes against `base`, and return the resulting commit.
+
+        Jobs that write different tables, such as several streams, may commit in between.
+        """
+        wanted = json.loads(json.dumps(wanted))
+        if all(wanted[section] == base[section] for section in SECTIONS):
+            return base
+        latest = base
+        while True:
+            commit = {s: _combined(base[s], wanted[s], latest[s]) for s in SECTIONS}
+            commit["version"] = latest["version"] + 1
+            try:
+                files.publish_text(self._spark, self._path(commit["version"]), json.dumps(commit))
+                return commit
+            except FileExistsError:
+                latest = self.read()
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"
+
+
+def _combined(base: dict, ours: dict, theirs: dict) -> dict:
+    """Their entries with our changes to `base` applied, unless both have changed one."""
+    changed = {name for name in base | ours if ours.get(name) != base.get(name)}
+    if contested := sorted(name for name in changed if theirs.get(name) != base.get(name)):
+        raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}")
+    kept = {name: entry for name, entry in theirs.items() if name not in changed}
+    return kept | {name: entry for name, entry in ours.items() if name in changed}

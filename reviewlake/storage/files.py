@@ -5,11 +5,15 @@ credentials.
 """
 
 import re
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Elsewhere, this keeps at least threads apart.
+_PUBLISHING = Lock()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a path."""
@@ -65,5 +69,8 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    with _PUBLISHING:
+        published = not file_system.exists(target) and file_system.rename(draft, target)
+    if not published:
+        file_system.delete(draft, False)
+        raise (FileExistsError if file_system.exists(target) else OSError)(f"Cannot create {path}")

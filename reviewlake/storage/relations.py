@@ -43,7 +43,7 @@ class Table:
             return set()
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listed = reader.load([*map(files.glob_escaped, self.paths)]).where(F.col("length") < size)
-        return {files.from_uri(file.path) for file in listed.select("path").collect()}
+        return {files.from_uri(uri) for (uri,) in listed.select("_metadata.file_path").collect()}
 
     def without_files(self, spark: SparkSession, unwanted: Set[str]) -> Table:
         """The table less some files. Folders that hold none of them stay listed as folders."""

@@ -8,7 +8,6 @@ No file is ever overwritten or removed, which keeps earlier versions readable.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -21,24 +20,20 @@ from pyspark.sql.types import StructType
 
 from reviewlake.operators.joins import join_on
 from reviewlake.storage import files
+from reviewlake.storage.commits import Commits
 from reviewlake.storage.relations import Table, View
 from reviewlake.storage.scratch import Scratch
 
-EMPTY_COMMIT = {"version": 0, "tables": {}, "views": {}, "batches": {}}
 SMALL_FILE_BYTES = 8 * 2**20
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job committed first. Nothing was changed, so the work can simply be run again."""
-
-
 class Snapshot:
     """The tables and views of a warehouse as of one commit, named like `bronze.reviews`."""
 
     def __init__(self, spark: SparkSession, commit: dict):
         self.spark = spark
         self.version: int = commit["version"]
-        self.batches: dict[str, int] = dict(commit["batches"])
+        self.progress: dict[str, int] = dict(commit["progress"])
         self.views = {name: View(**view) for name, view in commit["views"].items()}
         self.tables = {
             name: Table(StructType.fromJson(table["schema"]), tuple(table["paths"]))
@@ -49,6 +44,10 @@ class Snapshot:
         """Whether a table or view of this name exists."""
         return name in self.tables or name in self.views
 
+    def change_count(self, name: str) -> int:
+        """How often a table's rows have been changed. Merely rewriting its files does not count."""
+        return self.progress.get(f"changes:{name}", 0)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view. Later changes do not affect the DataFrame."""
         if name in self.views:
@@ -72,9 +71,9 @@ class Transaction(Snapshot):
 
     def claim_batch(self, writer: str, number: int = 0) -> bool:
         """Record a writer's batch with this commit; False if an earlier commit has applied it."""
-        if self.batches.get(writer, -1) >= number:
+        if self.progress.get(writer, -1) >= number:
             return False
-        self.batches[writer] = number
+        self.progress[writer] = number
         return True
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -109,13 +108,13 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame | Table) -> None:
         """Make `rows` the whole table."""
-        self.tables[name] = self._written(name, rows)
+        self._change(name, self._written(name, rows))
         self.views.pop(name, None)
 
     def append(self, name: str, rows: DataFrame | Table) -> None:
         """Add rows, and any columns that are new, without touching the stored files."""
         added = self._written(name, rows)
-        self.tables[name] = self.tables[name].plus(added) if self.has(name) else added
+        self._change(name, self.tables[name].plus(added) if self.has(name) else added)
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct, non-null keys, add those not stored yet, and return them.
@@ -154,7 +153,7 @@ class Transaction(Snapshot):
             return
         affected = Table(table.schema, tuple(sorted(touched))).read(self.spark)
         survivors = self.write(name, join_on(affected, keys, keys.columns, "left_anti"))
-        self.tables[name] = table.without_files(self.spark, touched).plus(survivors)
+        self._change(name, table.without_files(self.spark, touched).plus(survivors))
 
     def consolidate(self, name: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite the small files that frequent appends leave behind as fewer, larger ones."""
@@ -177,15 +176,18 @@ class Transaction(Snapshot):
     def as_commit(self) -> dict:
         """The content of the commit file that makes these changes visible."""
         return {
-            "version": self.version + 1,
             "tables": {
                 name: {"schema": table.schema.jsonValue(), "paths": table.paths}
                 for name, table in self.tables.items()
             },
             "views": {name: asdict(view) for name, view in self.views.items()},
-            "batches": self.batches,
+            "progress": self.progress,
         }
 
+    def _change(self, name: str, table: Table) -> None:
+        self.tables[name] = table
+        self.progress[f"changes:{name}"] = self.change_count(name) + 1
+
     def _written(self, name: str, rows: DataFrame | Table) -> Table:
         return rows if isinstance(rows, Table) else self.write(name, rows)
 
@@ -203,10 +205,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
+        self._commits = Commits(spark, f"{self.location}/_commits")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The warehouse as of a commit; by default the latest."""
-        return Snapshot(self.spark, self._read_commit(version))
+        return Snapshot(self.spark, self._commits.read(version))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
@@ -215,17 +218,12 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit all changes of the `with` block at its end, or none of them if it raises."""
+        base = self._commits.read()
         with closing(Scratch(self.spark)) as scratch:
-            tx = Transaction(self.spark, self._read_commit(None), self.location, scratch)
+            tx = Transaction(self.spark, base, self.location, scratch)
             yield tx
-            commit = tx.as_commit()
-            try:
-                files.publish_text(
-                    self.spark, self._commit_path(commit["version"]), json.dumps(commit)
-                )
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"{self.location} changed during the job") from error
-        self._publish(tx, {view.source for view in tx.views.values()})
+            committed = Snapshot(self.spark, self._commits.add(base, tx.as_commit()))
+        self._publish(committed, {view.source for view in committed.views.values()})
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as read back."""
@@ -248,14 +246,3 @@ class Warehouse:
         for name, view in snapshot.views.items():
             query = view.sql(self.sql_name(view.source))
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.sql_name(name)} AS {query}")
-
-    def _read_commit(self, version: int | None) -> dict:
-        if version is None:
-            latest = files.last_name_in(self.spark, f"{self.location}/_commits", "*.json")
-            version = int(latest.removesuffix(".json")) if latest else 0
-        if version == 0:
-            return EMPTY_COMMIT
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.location}/_commits/{version:012d}.json"

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from reviewlake.parallel import spread
-from reviewlake.plans import ingest, summaries
+from reviewlake.plans import ingest, running_summary
 from reviewlake.plans.options import LoadOptions
 from reviewlake.storage.warehouse import Transaction
 from reviewlake.streaming.sink import StreamJob
@@ -27,9 +27,9 @@ def merge_pages(pages: DataFrame) -> StreamJob:
     return StreamJob("merge_pages", pages, apply)
 
 
-def merge_catalog(responses: DataFrame) -> StreamJob:
-    """Keep each merchant's catalog current, and record failed lookups and answers without a SKU."""
-    options = replace(ANY_ORDER, per_merchant=True)
+def merge_catalog(responses: DataFrame, per_merchant: bool = False) -> StreamJob:
+    """Keep the catalog current, and record failed lookups and answers without a SKU."""
+    options = replace(ANY_ORDER, per_merchant=per_merchant)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         ingest.load_responses(tx, spread(batch), options)
@@ -37,10 +37,10 @@ def merge_catalog(responses: DataFrame) -> StreamJob:
     return StreamJob("merge_catalog", responses, apply)
 
 
-def running_summary(deliveries: DataFrame) -> StreamJob:
+def refresh_summary(deliveries: DataFrame) -> StreamJob:
     """Merge deliveries into bronze and refresh the summary of the products that they affect."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        summaries.apply_deliveries(tx, batch, ANY_ORDER)
+        running_summary.apply_deliveries(tx, batch, ANY_ORDER)
 
-    return StreamJob("running_summary", deliveries, apply)
+    return StreamJob("refresh_summary", deliveries, apply)

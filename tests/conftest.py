@@ -37,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     # The name has characters that mean something in URIs and in glob patterns.
-    return Warehouse(spark, str(tmp_path / "shop [50%]"))
+    return Warehouse(spark, str(tmp_path / "shop [50%25]"))
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 import pytest
 
 from reviewlake import names
-from reviewlake.plans import gold, quality, summaries
+from reviewlake.plans import gold, merchant_summaries, quality, running_summary
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
 from tests.rows import SHOP, at, delivery, page, product, response, review
@@ -88,8 +88,8 @@ def test_one_merchant_is_rebuilt_without_touching_the_others(warehouse, inputs):
         reviews = (review(m, product("A", stars), merchant=m) for m in merchants)
         return inputs.add("review_docs", *map(delivery, range(4), reviews))
 
-    before = set(summaries.rebuild_merchant_summaries(warehouse, rated(5), responses).inputFiles())
-    after = summaries.rebuild_merchant_summaries(warehouse, rated(1), responses, SHOP)
+    before = set(merchant_summaries.rebuild(warehouse, rated(5), responses).inputFiles())
+    after = merchant_summaries.rebuild(warehouse, rated(1), responses, SHOP)
     assert len(before - set(after.inputFiles())) == 1
     averages = after.select("merchant_id", "avg_product_review_rating")
     assert_same_rows(averages, zip(merchants, [1.0, 5.0, 5.0, 5.0]))
@@ -97,13 +97,13 @@ def test_one_merchant_is_rebuilt_without_touching_the_others(warehouse, inputs):
 
 def test_the_running_summary_takes_back_what_edits_withdraw(loaded, inputs):
     with loaded.transaction() as tx:
-        summaries.rebuild_running_summary(tx)
+        running_summary.rebuild(tx)
     built_in = loaded.snapshot().version
     edit = inputs.add("review_docs", delivery(1, review("r3", product("B", 1), product("D"))))
     for _ in range(2):
         with loaded.transaction() as tx:
-            summaries.apply_deliveries(tx, edit)
-        changes = summaries.changes_since(loaded, built_in)
+            running_summary.apply_deliveries(tx, edit)
+        changes = running_summary.changes_since(loaded, built_in)
         assert_same_rows(
             changes.select("product_sku", "change", "new_avg_product_review_rating"),
             [("B", "changed", 1.5), ("C", "withdrawn", None), ("D", "new", 5.0)],
@@ -112,6 +112,24 @@ def test_the_running_summary_takes_back_what_edits_withdraw(loaded, inputs):
     assert skus(untouched) == "AAA"
 
 
+def test_the_running_summary_counts_a_service_review_under_two_urls_once(warehouse, inputs):
+    def after(number, document):
+        with warehouse.transaction() as tx:
+            deliveries = inputs.add("review_docs", delivery(number, document))
+            running_summary.apply_deliveries(tx, deliveries)
+        columns = "review_count", "positive_reviews", "product_title", "latest_review_date"
+        return tuples(warehouse.read(names.RUNNING_SUMMARY).select(*columns))
+
+    assert after(1, review("u", product("A"), id="s")) == [(1, 1, "Mug", at(1))]
+    assert after(2, review("v", product("A", title="Z", day=2), id="s")) == [(1, 2, "Z", at(2))]
+    assert after(3, review("v", product("A", title="Z", day=2), id="t")) == [(2, 2, "Z", at(2))]
+    assert after(4, review("v", id="s")) == [(1, 1, "Mug", at(1))]
+
+    loaded_by_another_job = inputs.add("review_pages", page(1, review("w", product("A"))))
+    ingest(warehouse, loaded_by_another_job, None, LoadOptions(include_ratings=False))
+    assert after(5, review("x")) == [(2, 2, "Mug", at(1))]
+
+
 def test_screening_puts_each_product_row_in_exactly_one_table(loaded, inputs):
     pages = inputs.add("review_pages", page(2, review("r7", product(None, 9), product("A", 9))))
     ingest(loaded, pages, None, LoadOptions(include_ratings=False))

@@ -5,12 +5,13 @@ from random import Random
 import pytest
 
 from reviewlake import names
+from reviewlake.plans.bronze import adopt_tables
 from reviewlake.queries import streams
 from reviewlake.queries.equivalent_sql import equivalent_sql
 from reviewlake.queries.registry import QUERIES
 from reviewlake.streaming import loads, sink
 from tests.awkward_data import AwkwardData
-from tests.rows import delivery, product, review
+from tests.rows import delivery, page, product, response, review
 from tests.support import assert_matches_sql, stopped_after_commit, stopped_before_commit, tuples
 
 
@@ -34,7 +35,7 @@ def test_stream_survives_late_rows_stops_and_replays(spark, warehouse, inputs, m
 
     with stopped_after_commit():
         land_and_run(0)
-    with stopped_before_commit(2):
+    with stopped_before_commit():
         land_and_run(1)
     result = land_and_run(2)
     assert not result.isEmpty()
@@ -45,9 +46,28 @@ def test_stream_survives_late_rows_stops_and_replays(spark, warehouse, inputs, m
     assert warehouse.snapshot().version == version
 
 
+def test_several_streams_share_a_warehouse_of_adopted_tables(warehouse, inputs):
+    stored = ({"_row_id": url, "_load_id": n, "url": url} for url, n in [("old", 1), ("new", 3)])
+    inputs.add("bronze_reviews", *stored)
+    inputs.add("bronze_review_products")
+    inputs.add("bronze_product_ratings", {"_row_id": "1", "_load_id": 1, "sku": "A", "rating": 1.0})
+    inputs.add("review_pages", page(1, review("old"), review("new"), load=2))
+    inputs.add("rating_responses", response(1, "A", 4, load=2))
+    adopt_tables(warehouse, inputs)
+    jobs = [
+        loads.merge_pages(inputs.stream("review_pages")),
+        loads.merge_catalog(inputs.stream("rating_responses")),
+    ]
+    for query in [job.start(warehouse, availableNow=True) for job in jobs]:
+        query.awaitTermination()
+    reviews = warehouse.read(names.REVIEWS).orderBy("_load_id")
+    assert tuples(reviews.select("url", "_load_id")) == [("old", 2), ("new", 3)]
+    assert tuples(warehouse.read(names.CATALOG).select("rating")) == [(4.0,)]
+
+
 def test_the_summary_is_current_after_every_batch(warehouse, inputs):
     inputs.add("review_docs", delivery(2, review("u", product("A"))))
-    job = loads.running_summary(inputs.stream("review_docs", max_files_per_batch=1))
+    job = loads.refresh_summary(inputs.stream("review_docs", max_files_per_batch=1))
     query = job.start(warehouse, processingTime="0 seconds")
 
     def current_skus():

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlake.storage import files
+from reviewlake.storage.commits import ConcurrentWriteError
 from reviewlake.storage.relations import View, sql_string
 from reviewlake.storage.scratch import materialize, shared_folder
-from reviewlake.storage.warehouse import ConcurrentWriteError, Warehouse
+from reviewlake.storage.warehouse import Warehouse
 from tests.rows import frame
 from tests.support import assert_same_rows, stopped_before_commit, tuples
 
@@ -45,6 +46,15 @@ def test_the_slower_of_two_writers_is_refused(warehouse, pairs):
     assert tuples(warehouse.read("a.t")) == [("fast", 1)]
 
 
+def test_writers_of_different_tables_do_not_get_in_each_others_way(warehouse, pairs):
+    warehouse.save("a.dropped", pairs())
+    with warehouse.transaction() as slower:
+        slower.replace("a.slow", pairs())
+        slower.drop("a.dropped")
+        warehouse.save("a.fast", pairs())
+    assert warehouse.snapshot().tables.keys() == {"a.slow", "a.fast"}
+
+
 def test_upsert_rewrites_only_the_files_that_hold_a_key(warehouse, pairs):
     with warehouse.transaction() as tx:
         tx.append("a.t", pairs(("a", 1)))
