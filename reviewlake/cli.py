@@ -1,14 +1,17 @@
-"""The command line: fetch replies, run the job on them, or run one ready-made query."""
+"""The command line: the whole job, each of its stages, and the ready-made queries."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.operators.checks import PASS
+from reviewlake.plans.gold import build_models
+from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import MERGE, WRITE_MODES, LoadOptions
+from reviewlake.plans.quality import CheckResults, run_checks
 from reviewlake.plans.runs import run_for_merchant
 from reviewlake.queries.registry import QUERIES
 from reviewlake.session import session_builder
@@ -20,6 +23,8 @@ from reviewlake.storage.warehouse import Warehouse
 
 SHOWN_ROWS = 40
 
+Command = Callable[[argparse.Namespace], int]
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -32,59 +37,76 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    fetch = commands.add_parser("fetch", help=fetch_command.__doc__)
+    def command(name: str, function: Command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=function.__doc__)
+        subparser.set_defaults(command=function)
+        return subparser
+
+    fetch = command("fetch", fetch_command)
     fetch.add_argument("--base-url", required=True, help="root URL of the review service's API")
     fetch.add_argument("--merchant", required=True, nargs="+", help="one or more merchant ids")
     fetch.add_argument("--load-id", required=True, type=int, help="must rise from load to load")
     fetch.add_argument("--connections", type=int, default=HttpService.connections)
-    _add_load_arguments(fetch, DEFAULT_MAX_PAGES)
-    fetch.set_defaults(command=fetch_command)
-
-    run = commands.add_parser("run", help=run_command.__doc__)
-    run.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    run.add_argument("--merchant", required=True, help="the merchant to model and report on")
-    run.add_argument("--load-id", type=int, help="read only this landed load (default: all)")
-    run.add_argument("--mode", choices=WRITE_MODES, default=MERGE)
-    run.add_argument("--batch-id", help="load this name only once; needed to append")
-    run.add_argument("--today", type=date.fromisoformat, help="the date of the checks")
-    _add_load_arguments(run, None)
-    run.set_defaults(command=run_command)
-
-    query = commands.add_parser("query", help=query_command.__doc__)
+    _add_request_arguments(fetch, DEFAULT_MAX_PAGES)
+
+    load, build = command("load", load_command), command("build", build_command)
+    check, run = command("check", check_command), command("run", run_command)
+    for stage in (load, build, check, run):
+        stage.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    for stage in (load, run):
+        stage.add_argument("--load-id", type=int, help="read only this landed load (default: all)")
+        stage.add_argument("--mode", choices=WRITE_MODES, default=MERGE)
+        stage.add_argument("--batch-id", help="load this name only once; needed to append")
+        _add_request_arguments(stage, None)
+    for stage in (build, run):
+        stage.add_argument("--merchant", required=True, help="the merchant to model")
+    for stage in (check, run):
+        stage.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
+
+    query = command("query", query_command)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="a new folder for the result (default: show some rows)")
-    query.set_defaults(command=query_command)
-
-    commands.add_parser("list", help=list_command.__doc__).set_defaults(command=list_command)
+    command("list", list_command)
     return parser
 
 
 def fetch_command(args: argparse.Namespace) -> int:
     """Land review pages and catalog lookups from the review service."""
     spark = _session()
-    listings = plan_listings(spark, args.load_id, args.merchant, **_load_arguments(args))
+    listings = plan_listings(spark, args.load_id, args.merchant, **_request_arguments(args))
     service = HttpService(args.base_url, args.connections)
     outcomes = fetch_listings(listings, service, DataFolder(spark, args.landing))
     _show(outcomes.orderBy(*outcomes.columns))
     return 1 if outcomes.where("outcome = 'ok'").isEmpty() else 0
 
 
-def run_command(args: argparse.Namespace) -> int:
-    """Load landed replies, build the models, run the checks and print the top five."""
-    options = LoadOptions(args.mode, batch_id=args.batch_id, **_load_arguments(args))
-    spark = _session()
+def load_command(args: argparse.Namespace) -> int:
+    """Load landed replies into the bronze tables."""
+    options = _load_options(args)
+    ingest(_warehouse(args), *_landed(args), options)
+    return 0
 
-    def landed(table: str) -> DataFrame:
-        rows = DataFolder(spark, args.landing).read(table)
-        return rows if args.load_id is None else rows.where(F.col("load_id") == args.load_id)
 
-    warehouse = Warehouse(spark, args.warehouse)
-    pages = landed("review_pages")
-    responses = landed("rating_responses") if options.include_ratings else None
-    result = run_for_merchant(warehouse, args.merchant, pages, responses, options, args.today)
-    print("Checks that did not pass:")
-    _show(result.checks.report.where(F.col("status") != PASS).orderBy("status", "table_name"))
+def build_command(args: argparse.Namespace) -> int:
+    """Build a merchant's silver and gold layers from the bronze tables."""
+    build_models(_warehouse(args), args.merchant)
+    return 0
+
+
+def check_command(args: argparse.Namespace) -> int:
+    """Run and store the data checks of all three layers."""
+    with _warehouse(args).transaction() as tx:
+        checks = run_checks(tx, args.today)
+    _show_problems(checks)
+    return 0 if checks.passed else 1
+
+
+def run_command(args: argparse.Namespace) -> int:
+    """Load, build and check, then print the top five products."""
+    options = _load_options(args)
+    result = run_for_merchant(_warehouse(args), args.merchant, *_landed(args), options, args.today)
+    _show_problems(result.checks)
     if result.report is None:
         print("An error-level check failed, so there is no report.")
         return 1
@@ -110,7 +132,7 @@ def list_command(args: argparse.Namespace) -> int:
     return 0
 
 
-def _add_load_arguments(parser: argparse.ArgumentParser, max_pages: int | None) -> None:
+def _add_request_arguments(parser: argparse.ArgumentParser, max_pages: int | None) -> None:
     parser.add_argument("--landing", required=True, help="folder of the landed replies")
     parser.add_argument("--max-pages", type=int, default=max_pages, help="page cap per listing")
     parser.add_argument("--include-ratings", action=argparse.BooleanOptionalAction, default=True)
@@ -119,14 +141,38 @@ def _add_load_arguments(parser: argparse.ArgumentParser, max_pages: int | None)
     parser.add_argument("--until", type=date.fromisoformat, help="last day of the reviews")
 
 
-def _load_arguments(args: argparse.Namespace) -> dict:
+def _request_arguments(args: argparse.Namespace) -> dict:
     shared = ("max_pages", "include_ratings", "period_days", "since", "until")
     return {name: getattr(args, name) for name in shared}
 
 
+def _load_options(args: argparse.Namespace) -> LoadOptions:
+    try:
+        return LoadOptions(args.mode, batch_id=args.batch_id, **_request_arguments(args))
+    except ValueError as error:
+        raise SystemExit(f"reviewlake: {error}") from error
+
+
+def _landed(args: argparse.Namespace) -> tuple[DataFrame, DataFrame | None]:
+    """The landed pages and, unless ratings are off, the landed responses."""
+    landing = DataFolder(_session(), args.landing)
+    wanted = F.lit(True) if args.load_id is None else F.col("load_id") == args.load_id
+    responses = landing.read("rating_responses").where(wanted) if args.include_ratings else None
+    return landing.read("review_pages").where(wanted), responses
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), args.warehouse)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _show_problems(checks: CheckResults) -> None:
+    print("Checks that did not pass:")
+    _show(checks.report.where(F.col("status") != PASS).orderBy("status", "table_name"))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)

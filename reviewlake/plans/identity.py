@@ -72,11 +72,13 @@ def repeat_inflation(products: DataFrame, reviews: DataFrame) -> DataFrame:
     members = reviews.join(review_groups(reviews).where("group_rows > 1"), "_row_id")
     members = materialize(members.select("group_id", "_load_id", "_row_id"))
     originals = last_per_key(members, ["group_id"], ["_load_id", "_row_id"])
-    repeats = members.join(originals, "_row_id", "anti").selectExpr("_row_id", "true AS repeat")
-    marked = silver.ALL_REVIEWS.of(reviews).join(repeats, "_row_id", "left")
+    repeats = members.join(originals, "_row_id", "left_anti").selectExpr(
+        "_row_id AS _parent_id", "true AS repeat"
+    )
+    detail = silver.product_reviews(products, silver.ALL_REVIEWS.of(reviews))
     rating = F.col("product_review_rating")
     return (
-        silver.product_reviews(products, marked)
+        join_on(detail, repeats, ["_parent_id"], "left")
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.count("*").alias("product_rows"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import reduce
 from operator import getitem
 
@@ -120,8 +120,10 @@ def checked_tables(stored: Snapshot) -> dict[str, DataFrame]:
     return {label: stored.read(name) for label, name in CHECKED_TABLES.items()}
 
 
-def run_checks(tx: Transaction, today: date, merchants: DataFrame | None = None) -> CheckResults:
-    """Run every check, whatever fails, and store the report.
+def run_checks(
+    tx: Transaction, today: date | None = None, merchants: DataFrame | None = None
+) -> CheckResults:
+    """Run every check, whatever fails, and store the report. `today` defaults to the UTC date.
 
     With `merchants`, distinct values of `merchant_id`, each is judged on its own rows alone; the
     warehouse must then be keyed per merchant.
@@ -132,7 +134,8 @@ def run_checks(tx: Transaction, today: date, merchants: DataFrame | None = None)
             label: rows.withColumnRenamed("request_merchant", "merchant_id")
             for label, rows in tables.items()
         }
-    tx.replace(names.QUALITY_REPORT, check_report(all_checks(today), tables, merchants))
+    checks = all_checks(today or datetime.now(UTC).date())
+    tx.replace(names.QUALITY_REPORT, check_report(checks, tables, merchants))
     report = tx.read(names.QUALITY_REPORT)
     return CheckResults(report, report.where(F.col("status") == ERROR).isEmpty())
 

@@ -5,7 +5,7 @@ stopped, running again with the same options gives the same tables.
 """
 
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def run_for_merchant(
     with warehouse.transaction() as tx:
         gold.publish_models(tx, merchant)
         summary = tx.read(names.PRODUCT_SUMMARY)
-        checks = quality.run_checks(tx, today or _utc_today())
+        checks = quality.run_checks(tx, today)
         if checks.passed:
             tx.replace(names.TOP_PRODUCTS_REPORT, gold.top_products_report(summary))
         else:
@@ -72,7 +72,7 @@ def run_for_all_merchants(
     ingest(warehouse, pages, responses, replace(options, per_merchant=True))
     with warehouse.transaction() as tx:
         gold.publish_models_per_merchant(tx)
-        checks = quality.run_checks(tx, today or _utc_today(), _merchants(tx, pages))
+        checks = quality.run_checks(tx, today, _merchants(tx, pages))
         verdicts = checks.report.groupBy("merchant_id").agg(
             F.every(F.col("status") != ERROR).alias("passed")
         )
@@ -89,7 +89,3 @@ def _merchants(tx: Transaction, pages: DataFrame) -> DataFrame:
     others = decode_pages(join_on(pages, stored, ["request_merchant"], "left_anti"), URL_ONLY)
     without_reviews = others.where("reason IS NULL").select("request_merchant").distinct()
     return stored.unionByName(without_reviews).toDF("merchant_id")
-
-
-def _utc_today() -> date:
-    return datetime.now(UTC).date()

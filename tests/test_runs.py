@@ -98,6 +98,19 @@ def test_the_run_command_prints_the_report_or_fails(warehouse, inputs, capsys):
     assert "accepted_values" in printed and "TEAPOT" not in printed
 
 
+def test_the_stages_can_be_run_one_by_one(warehouse, inputs):
+    inputs.add("review_pages", page(1, review("u", product("A"), updated=2)))
+    inputs.add("rating_responses", response(1, "A", 4))
+    location = ["--warehouse", warehouse.location]
+    with pytest.raises(SystemExit, match="batch_id"):
+        cli.main(["load", *location, "--landing", inputs.location, "--mode", "append"])
+    assert cli.main(["load", *location, "--landing", inputs.location]) == 0
+    assert cli.main(["build", *location, "--merchant", SHOP]) == 0
+    assert tuples(warehouse.read(names.PRODUCT_SUMMARY).select("rating_delta")) == [(1.0,)]
+    assert cli.main(["check", *location]) == 0
+    assert cli.main(["check", *location, "--today", "2024-01-01"]) == 1
+
+
 def test_the_query_command_writes_a_result(spark, inputs, tmp_path):
     inputs.add("bronze_product_ratings", {"_row_id": "r", "sku": "A", "rating": 9.0})
     output = str(tmp_path / "result")
