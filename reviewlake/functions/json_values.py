@@ -6,6 +6,8 @@ two steps. A variant is first cast to `untyped(schema)`, which finds every decla
 pass, and `typed` then converts the leaves, so the optimizer can skip those that nobody selects.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,7 +39,7 @@ def untyped(schema: DataType) -> DataType:
 def typed(value: Column, schema: DataType) -> Column:
     """Convert a value of type `untyped(schema)` to `schema`; ill-typed leaves become null."""
     if isinstance(schema, StructType):
-        return F.struct(*typed_fields(value, schema))
+        return F.struct(*_typed_members(value, schema))
     if isinstance(schema, ArrayType):
         return F.transform(value, lambda element: typed(element, schema.elementType))
     if isinstance(schema, VariantType):
@@ -50,9 +52,10 @@ def typed(value: Column, schema: DataType) -> Column:
     return F.when(F.schema_of_variant(value) == name.upper(), value.try_cast(name))
 
 
-def typed_fields(value: Column, schema: StructType) -> list[Column]:
-    """The fields of an untyped struct as typed, named columns."""
-    return [typed(value[field.name], field.dataType).alias(field.name) for field in schema]
+@cache
+def typed_fields(column: str, schema: StructType) -> tuple[Column, ...]:
+    """The fields of an untyped struct column as typed columns, built once and not per batch."""
+    return tuple(_typed_members(F.col(column), schema))
 
 
 def instant(text: Column) -> Column:
@@ -91,5 +94,9 @@ def narrowest_type(value: Column) -> Column:
     )
 
 
+def _typed_members(value: Column, schema: StructType) -> list[Column]:
+    return [typed(value[field.name], field.dataType).alias(field.name) for field in schema]
+
+
 def _type_prefix(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)

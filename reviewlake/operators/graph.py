@@ -56,11 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves: list[DataFrame] = []
     edges = materialize(_simple(edges))
     while not moves or not edges.isEmpty():
-        priority = [F.struct(F.xxhash64(F.lit(len(moves)), end), F.col(end)) for end in "ab"]
-        least = F.when(priority[0] < priority[1], F.col("a")).otherwise(F.col("b"))
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), least.alias("offer"))
-        rank = F.struct(F.xxhash64(F.lit(len(moves)), "offer"), "offer")
-        move = materialize(offers.groupBy("node").agg(F.min_by("offer", rank).alias("component")))
+        move = materialize(_least_neighbours(edges, seed=len(moves)))
         edges = materialize(_simple(_relabel(_relabel(edges, "a", move), "b", move)))
         moves.append(move)
     labels = moves.pop()
@@ -69,6 +65,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `component` it moves into: itself or a neighbour, by least hash."""
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in "ab")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["end"].alias("component"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = edges.where(F.col("a") != F.col("b"))

@@ -1,109 +1,32 @@
 """An append-only archive of reviews that also keeps the fields which nobody has declared.
 
 Each batch is profiled first. A new field becomes a column and a new list a child table, while the
-files already stored stay as they are and read null. A column never changes its type: values that
-do not fit it go to a column beside it, such as `service__helpful_votes__string`.
-
-Each column's metadata holds its JSON path, so the stored tables describe their own layout.
+files already stored stay as they are and read null.
 """
 
-import json
-import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from reviewlake import names
-from reviewlake.functions.json_values import instant, member, typed
 from reviewlake.operators.inference import common_type, profile_json
-from reviewlake.operators.nesting import PATH_SEPARATOR, child_rows
+from reviewlake.operators.layout import Layout, Path
+from reviewlake.operators.nesting import PATH_SEPARATOR
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
-from reviewlake.schemas import DOUBLE, LONG, REVIEW, STRING, TIMESTAMP
+from reviewlake.schemas import REVIEW
 from reviewlake.sources.pages import raw_reviews
 from reviewlake.storage.warehouse import Snapshot, Warehouse
 
-# The keys from the review down, with None for a step into a list.
-Path = tuple[str | None, ...]
 FieldsByLoad = dict[int, list[tuple[Path, str | None]]]
 
-COLUMN_TYPES = {t.simpleString(): t for t in (BooleanType(), LONG, DOUBLE, TIMESTAMP, STRING)}
-WIDER_TYPE = {"bigint": "double", "timestamp": "string"}
-CHILD_LINEAGE = ("_row_id", "_parent_id", "_list_idx", "_review_id", "_load_id")
-RESERVED_COLUMNS = (*bronze.LINEAGE, *CHILD_LINEAGE, "_element")
-PATH_METADATA = "json_path"
-
 # More paths and types than this means that the JSON uses data as keys, which no table can hold.
 MAX_FIELDS = 2_000
 
 
-@dataclass(frozen=True)
-class ArchiveColumn:
-    """The values of one type at one path."""
-
-    name: str
-    path: Path
-    type: str
-
-
-@dataclass
-class ArchiveTable:
-    """The review table, or the child table of one list."""
-
-    name: str
-    columns: list[ArchiveColumn] = field(default_factory=list)
-
-
-class Layout:
-    """Which table and column holds each JSON path. Tables are keyed by the path of their list."""
-
-    def __init__(self, stored: Snapshot):
-        self.tables: dict[Path, ArchiveTable] = {}
-        for name, table in stored.tables.items():
-            if name.startswith(names.REVIEW_ARCHIVE):
-                columns = list(_archive_columns(table.schema))
-                self.tables[columns[0].path] = ArchiveTable(name, columns[1:])
-        for path, value_type in _declared_fields(REVIEW):
-            self.add(path, value_type)
-
-    def add(self, path: Path, value_type: str | None) -> None:
-        """Make room for the lists on a path and, unless the type is None, for its values."""
-        for list_path in _list_paths(path):
-            if list_path not in self.tables:
-                name = PATH_SEPARATOR.join([names.REVIEW_ARCHIVE, *_safe_keys(list_path)])
-                self.tables[list_path] = ArchiveTable(_unused(name, "list", self.column_names()))
-        list_path = _list_paths(path)[-1]
-        columns = self.tables[list_path].columns
-        fitting = (value_type, WIDER_TYPE.get(value_type))
-        if value_type is None or any(c.path == path and c.type in fitting for c in columns):
-            return
-        name = PATH_SEPARATOR.join(_safe_keys(path[len(list_path) :])) or "value"
-        taken = [*RESERVED_COLUMNS, *(column.name for column in columns)]
-        columns.append(ArchiveColumn(_unused(name, value_type, taken), path, value_type))
-
-    def column_names(self) -> dict[str, set[str]]:
-        """The data columns that each table has at present."""
-        return {table.name: {c.name for c in table.columns} for table in self.tables.values()}
-
-    def split(self, reviews: DataFrame) -> dict[str, DataFrame]:
-        """The rows of every table, from reviews with lineage and their JSON in `_element`."""
-        elements = {(): reviews.withColumn("_review_id", F.col("_row_id"))}
-        for list_path in sorted(self.tables, key=len)[1:]:
-            parent = _list_paths(list_path)[-2]
-            keys = list_path[len(parent) : -1]
-            items = member(F.col("_element"), *keys).try_cast("array<variant>")
-            elements[list_path] = child_rows(elements[parent], items, ["_review_id", "_load_id"])
-        return {
-            table.name: _table_rows(elements[list_path], list_path, table)
-            for list_path, table in self.tables.items()
-        }
-
-
 def field_types(pages: DataFrame) -> DataFrame:
     """The columns of schemaless review JSON: path, the type that fits all values, first load."""
     profile = profile_json(raw_reviews(pages), "review", by=["load_id"])
@@ -128,10 +51,10 @@ def append_reviews(warehouse: Warehouse, pages: DataFrame, batch_id: str) -> Non
     with warehouse.transaction() as tx:
         if not tx.claim_batch(f"archive:{batch_id}"):
             return
-        layout, raw = Layout(tx), raw_reviews(pages)
+        layout, raw = _stored_layout(tx), raw_reviews(pages)
         periods = list(_widen(layout, _fields_by_first_load(raw)))
         lineage = bronze.lineage(f"{batch_id}:page", "fetch_id", F.col("review_idx"))
-        tables = layout.split(raw.select(*lineage, F.col("review").alias("_element")))
+        tables = layout.split(raw.select(*lineage, "review"), "review")
         all_columns = layout.column_names()
         parts = [
             (name, tables[name].where(in_period).drop(*(all_columns[name] - columns)))
@@ -143,34 +66,29 @@ def append_reviews(warehouse: Warehouse, pages: DataFrame, batch_id: str) -> Non
             tx.append(name, files)
 
 
-def archived_field(table: DataFrame, path: Path, data_type: DataType) -> Column:
-    """A field of an archive table as `data_type`: null where it is of another, or never came."""
-    wanted = data_type.simpleString()
-    values = [F.lit(None).cast(data_type)]
-    for column in _archive_columns(table.schema):
-        if column.path != path:
-            continue
-        if column.type == wanted or (column.type, wanted) == ("bigint", "double"):
-            values.append(F.col(column.name).cast(data_type))
-        elif (column.type, wanted) == ("string", "timestamp"):
-            values.append(instant(F.col(column.name)))
-    return F.coalesce(*values)
-
-
 def with_list_size(stored: Snapshot, list_path: Path, name: str) -> DataFrame:
     """The archived reviews, each with the number of its elements in the lists at a path."""
-    reviews = stored.read(names.REVIEW_ARCHIVE)
-    table = Layout(stored).tables.get(list_path)
+    reviews = stored.read(names.REVIEW_ARCHIVE).drop(name)
+    table = _stored_layout(stored).tables.get(list_path)
     if table is None:
         return reviews.withColumn(name, F.lit(0).cast("long"))
-    by_review = stored.read(table.name).groupBy(F.col("_review_id").alias("_row_id"))
-    counted = reviews.join(by_review.agg(F.count("*").alias("_element")), "_row_id", "left")
-    return counted.withColumn(name, F.zeroifnull("_element")).drop("_element")
+    by_review = stored.read(table.name).groupBy(F.col("_root_id").alias("_row_id"))
+    counted = reviews.join(by_review.agg(F.count("*").alias(name)), "_row_id", "left")
+    return counted.withColumn(name, F.zeroifnull(name))
+
+
+def _stored_layout(stored: Snapshot) -> Layout:
+    """The archive's present layout. Declared fields always have their declared type."""
+    root = names.REVIEW_ARCHIVE
+    schemas = {name: table.schema for name, table in stored.tables.items() if name.startswith(root)}
+    layout = Layout(root, bronze.LINEAGE, schemas)
+    layout.declare(REVIEW)
+    return layout
 
 
 def _fields_by_first_load(raw: DataFrame) -> FieldsByLoad:
     """Each path and type under the load in which it first came, the commonest type first."""
-    found: list[Row] = (
+    found = (
         profile_json(raw, "review", by=["load_id"])
         .groupBy("path", "value_type")
         .agg(F.min("load_id").alias("load_id"), F.sum("value_count").alias("value_count"))
@@ -199,59 +117,3 @@ def _widen(layout: Layout, found: FieldsByLoad) -> Iterator[tuple[Column, dict[s
             yield since & (load < load_id), before
             since = load >= load_id
     yield since, layout.column_names()
-
-
-def _table_rows(elements: DataFrame, list_path: Path, table: ArchiveTable) -> DataFrame:
-    """A table's rows. Each value goes to the first column of its path that can hold it."""
-    lineage = CHILD_LINEAGE if list_path else bronze.LINEAGE
-    aliases = {column.path: f"_{number}" for number, column in enumerate(table.columns)}
-    extracted = (
-        member(F.col("_element"), *path[len(list_path) :]).alias(alias)
-        for path, alias in aliases.items()
-    )
-    columns = [_described(F.col("_row_id"), "_row_id", list_path), *lineage[1:]]
-    left_over: dict[Path, Column] = {}
-    for column in table.columns:
-        value = typed(F.col(aliases[column.path]), COLUMN_TYPES[column.type])
-        unclaimed = left_over.get(column.path, F.lit(True))
-        columns.append(_described(F.when(unclaimed, value), column.name, column.path))
-        left_over[column.path] = unclaimed & value.isNull()
-    return elements.select(*lineage, *extracted).select(*columns)
-
-
-def _described(value: Column, name: str, path: Path) -> Column:
-    return value.alias(name, metadata={PATH_METADATA: json.dumps(path)})
-
-
-def _archive_columns(schema: StructType) -> Iterator[ArchiveColumn]:
-    """The columns that carry a path. The first is `_row_id`, with the path of the table's list."""
-    for column in schema:
-        if PATH_METADATA in column.metadata:
-            path = tuple(json.loads(column.metadata[PATH_METADATA]))
-            yield ArchiveColumn(column.name, path, column.dataType.simpleString())
-
-
-def _declared_fields(schema: DataType, path: Path = ()) -> Iterator[tuple[Path, str]]:
-    if isinstance(schema, StructType):
-        for child in schema:
-            yield from _declared_fields(child.dataType, (*path, child.name))
-    elif isinstance(schema, ArrayType):
-        yield from _declared_fields(schema.elementType, (*path, None))
-    else:
-        yield path, schema.simpleString()
-
-
-def _list_paths(path: Path) -> list[Path]:
-    """The root's empty path, then the path of each list that `path` leads through."""
-    return [(), *(path[: end + 1] for end, key in enumerate(path) if key is None)]
-
-
-def _safe_keys(path: Path) -> list[str]:
-    return [re.sub(r"[^0-9A-Za-z_]", "_", key) or "_" for key in path if key is not None]
-
-
-def _unused(name: str, suffix: str, taken: Collection[str]) -> str:
-    """`name`, extended until it differs from all `taken` ones in more than case."""
-    while name.lower() in map(str.lower, taken):
-        name += PATH_SEPARATOR + suffix
-    return name

@@ -6,6 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from reviewlake import names
 from reviewlake.operators.joins import union_all
+from reviewlake.operators.layout import field_at
 from reviewlake.operators.nesting import PATH_SEPARATOR, flatten, unnest
 from reviewlake.plans import archive, bronze, ingest, merges, replay, upkeep
 from reviewlake.plans.options import APPEND, MERGE, REPLACE, LoadOptions
@@ -94,7 +95,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_load_id").alias("load_id"),
         "url",
         *(
-            archive.archived_field(reviews, path, data_type).alias(PATH_SEPARATOR.join(path))
+            field_at(reviews, path, data_type).alias(PATH_SEPARATOR.join(path))
             for path, data_type in later_fields.items()
         ),
         "media_rows",

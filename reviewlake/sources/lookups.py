@@ -75,7 +75,7 @@ def unwrap_answers(decoded: DataFrame, keep_unanswered: bool = False) -> DataFra
     answers = decoded.select(*response, explode("answers").alias("answer_idx", "answer"))
     rating = F.col("rating")
     either_shape = F.coalesce(typed(rating, DOUBLE), typed(member(rating, "rating"), DOUBLE))
-    fields = answers.select(*response, "answer_idx", *typed_fields(F.col("answer"), ANSWER))
+    fields = answers.select(*response, "answer_idx", *typed_fields("answer", ANSWER))
     return fields.withColumn("rating", either_shape)
 
 

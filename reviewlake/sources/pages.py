@@ -49,7 +49,7 @@ def unwrap_reviews(decoded: DataFrame, keep_empty_pages: bool = False) -> DataFr
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
     page_columns = [name for name in decoded.columns if name != "reviews"]
     reviews = decoded.select(*page_columns, explode("reviews").alias("review_idx", "review"))
-    return reviews.select(*page_columns, "review_idx", *typed_fields(F.col("review"), REVIEW))
+    return reviews.select(*page_columns, "review_idx", *typed_fields("review", REVIEW))
 
 
 def raw_reviews(pages: DataFrame, review_schema: DataType = ANY_JSON) -> DataFrame:

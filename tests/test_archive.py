@@ -3,7 +3,9 @@
 import pytest
 
 from reviewlake import names
+from reviewlake.operators.layout import field_at
 from reviewlake.plans import archive
+from reviewlake.schemas import STRING
 from tests.rows import page, product, review
 from tests.support import assert_same_rows, contents, tuples
 
@@ -51,10 +53,7 @@ def test_keys_that_clash_as_column_names_stay_apart(warehouse, inputs):
     fields = {"url": "a", "URL": "b", "_row_id": "c", "x.y": "d", "x y": "e", "'\"`": "f", "": "g"}
     archive.append_reviews(warehouse, inputs.add("review_pages", page(1, fields)), "first")
     stored = warehouse.read(REVIEWS)
-    values = (
-        archive.archived_field(stored, (key,), stored.schema["url"].dataType).alias(value)
-        for key, value in fields.items()
-    )
+    values = (field_at(stored, (key,), STRING).alias(value) for key, value in fields.items())
     assert tuples(stored.select(*values)) == [tuple(fields.values())]
 
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state must agree with it on sample, awkward and empty tables."""
 
+import re
 from functools import partial
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from reviewlake.parallel import in_parallel
 from reviewlake.queries.equivalent_sql import equivalent_sql
 from reviewlake.queries.registry import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 SQL = equivalent_sql()
 
@@ -17,7 +18,9 @@ def test_query_agrees_with_its_sql(spark, data_dirs, name):
     def compare(data_set: str) -> None:
         data_dir = data_dirs[data_set]
         try:
-            assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+            result = QUERIES[name](spark, data_dir)
+            assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+            assert_matches_sql(result, SQL[name], data_dir)
         except Exception as error:
             error.add_note(f"on the {data_set} tables")
             raise
