@@ -1,5 +1,7 @@
 """Rule-based sentiment: a rating decides if there is one, otherwise the first keyword does."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ NEGATIVE_KEYWORDS = ("disappointed", "poor", "terrible", "awful", "broken", "bad
 KEYWORDS = [*POSITIVE_KEYWORDS, *NEGATIVE_KEYWORDS]
 
 # All Unicode white space. Java's \s would miss no-break spaces and the separator controls.
-WHITE_SPACE = r"[\p{Z}\t-\r\x1c-\x1f\x85]+"
+WHITE_SPACE = r"\p{Z}\t-\r\x1c-\x1f\x85"
+
+# A keyword in any case, as a whole word. Searching is much faster than lower-casing and
+# splitting the text, and finds the same: besides A to Z, only the Kelvin sign lowers to ASCII.
+_KELVIN = "\N{KELVIN SIGN}"
+_ANY_KEYWORD = "|".join(KEYWORDS).replace("k", f"[k{_KELVIN}]")
+_KEYWORD_PATTERN = f"(?i)(?<![^{WHITE_SPACE}])(?:{_ANY_KEYWORD})(?![^{WHITE_SPACE}])"
 
 
 def words(text: Column) -> Column:
@@ -19,17 +27,18 @@ def words(text: Column) -> Column:
 
     Punctuation stays part of a word, so "great!" is not the keyword "great".
     """
-    return F.split(F.lower(text), WHITE_SPACE)
+    return F.split(F.lower(text), f"[{WHITE_SPACE}]+")
 
 
 def keywords_in(text: Column) -> Column:
-    """The distinct keywords of a text, in order of first appearance."""
-    return F.array_intersect(words(text), F.lit(KEYWORDS))
+    """The distinct `words` of a text that are keywords, in order of first appearance."""
+    matches = F.regexp_extract_all(text, F.lit(_KEYWORD_PATTERN), 0)
+    return F.array_distinct(F.transform(matches, _as_keyword))
 
 
 def first_keyword(text: Column) -> Column:
     """The first keyword of a text, or null."""
-    return F.get(keywords_in(text), 0)
+    return F.nullif(_first_keyword_or_empty(text), F.lit(""))
 
 
 def keyword_side(keyword: Column) -> Column:
@@ -40,7 +49,7 @@ def keyword_side(keyword: Column) -> Column:
 
 def text_sentiment(text: Column) -> Column:
     """The side of the first keyword, or 'neutral'. Negation is not understood."""
-    return F.coalesce(keyword_side(first_keyword(text)), F.lit(NEUTRAL))
+    return F.coalesce(keyword_side(_first_keyword_or_empty(text)), F.lit(NEUTRAL))
 
 
 def rating_sentiment(rating: Column) -> Column:
@@ -67,3 +76,11 @@ def overall_sentiment(positive_count: Column, negative_count: Column) -> Column:
         .when(positive_count < negative_count, NEGATIVE)
         .otherwise(NEUTRAL)
     )
+
+
+def _first_keyword_or_empty(text: Column) -> Column:
+    return _as_keyword(F.regexp_extract(text, _KEYWORD_PATTERN, 0))
+
+
+def _as_keyword(match: Column) -> Column:
+    return F.translate(match, ascii_uppercase + _KELVIN, ascii_lowercase + "k")

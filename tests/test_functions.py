@@ -2,6 +2,7 @@
 
 import sys
 from datetime import UTC, date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ def test_words_end_at_every_unicode_white_space(spark):
     check(spark, "string", sentiment.words, {f"A{space}b": ["a", "b"] for space in spaces})
 
 
+def test_searching_finds_the_keywords_that_lower_casing_and_splitting_would(spark):
+    random = Random(1)
+    pieces = ["great", "GrEaT", "bad", "bro\N{KELVIN SIGN}en", "wor\u017ft", "AMAZ\u0130NG"]
+    pieces += ["x", "!", " ", " ", " ", "\n", "\u00a0", "\x1f", "\u200b", "\U0001f381"]
+    texts = ["".join(random.choices(pieces, k=8)) for _ in range(2_000)]
+    cases = {
+        text: [word for word in dict.fromkeys(text.lower().split()) if word in sentiment.KEYWORDS]
+        for text in texts
+    }
+    check(spark, "string", sentiment.keywords_in, cases)
+    firsts = {text: found[0] if found else None for text, found in cases.items()}
+    check(spark, "string", sentiment.first_keyword, firsts)
+
+
 def test_hundredths_follow_the_binary_value(spark):
     cases = {1.025: 1.02, 0.125: 0.13, -0.125: -0.13, 10 / 3: 3.33, None: None}
     check(spark, "double", ratings.to_hundredths, cases)
