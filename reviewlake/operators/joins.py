@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.storage.scratch import materialize
+
+SHARE_ROWS = 1_000
+
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, null matching null, so that a hot key of `rows` can be split.
@@ -23,6 +27,28 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def left_join_many(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], share_rows: int = SHARE_ROWS
+) -> DataFrame:
+    """A left `join_on` in which a key may be hot in `other` too, whose rows must be distinct.
+
+    Such a key's rows are salted into shares of about `share_rows`, and each of its rows on the
+    left meets every share. Shares are large, so none is empty and no row is left unmatched.
+    """
+    counts = other.groupBy(*keys).agg(F.floor(F.count("*") / share_rows).alias("_shares"))
+    crowded = counts.where("_shares > 1")
+    if crowded.isEmpty():
+        return join_on(rows, other, keys, "left")
+    crowded = materialize(crowded)
+    shares = F.coalesce("_shares", F.lit(1))
+    salts = F.explode(F.sequence(F.lit(0), shares - 1)), F.pmod(F.xxhash64(*other.columns), shares)
+    left, right = (
+        join_on(side, crowded, keys, "left").withColumn("_salt", salt).drop("_shares")
+        for side, salt in zip((rows, other), salts)
+    )
+    return join_on(left, right, [*keys, "_salt"], "left").drop("_salt")
+
+
 def having_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, however often it does."""
     return join_on(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -169,7 +169,10 @@ def quarantine_keyless(tx: Transaction, table: str, rows: DataFrame, key: str) -
 
 
 def with_parent(products: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
-    """Product rows with the columns of the review whose `_row_id` is their `_parent_id`."""
+    """Product rows with the columns of the review whose `_row_id` is their `_parent_id`.
+
+    Both sides are scans, so adaptive execution can split a review that has very many products.
+    """
     own = products.drop(*(name for name in INHERITED if name in reviews.columns))
     return own.join(reviews.withColumnRenamed("_row_id", "_parent_id"), "_parent_id", how)
 

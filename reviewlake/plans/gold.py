@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reviewlake import names
 from reviewlake.functions.ratings import side_counts, to_hundredths
 from reviewlake.functions.sentiment import overall_sentiment
+from reviewlake.operators.joins import left_join_many
 from reviewlake.operators.ranking import top, top_per_group
 from reviewlake.plans import bronze, silver
 from reviewlake.storage.relations import View
@@ -97,10 +98,10 @@ def product_summary(product_reviews: DataFrame, staged_ratings: DataFrame) -> Da
 
 def enriched_product_reviews(product_reviews: DataFrame, staged_ratings: DataFrame) -> DataFrame:
     """The detail behind the summary: one row per product review and catalog row of its SKU."""
-    catalog = staged_ratings.selectExpr(
+    catalog = staged_ratings.where("product_sku IS NOT NULL").selectExpr(
         *PRODUCT_KEY, "_row_id AS catalog_row_id", "product_rating AS catalog_rating"
     )
-    return product_reviews.join(catalog, PRODUCT_KEY, "left").select(
+    return left_join_many(product_reviews, catalog, PRODUCT_KEY).select(
         "product_row_id",
         "catalog_row_id",
         *PRODUCT_KEY,

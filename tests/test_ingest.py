@@ -1,5 +1,7 @@
 """Loading landed replies: write modes, options, quarantine and restarts."""
 
+import itertools
+from dataclasses import asdict
 from datetime import date
 
 import pytest
@@ -8,6 +10,8 @@ from reviewlake import names
 from reviewlake.plans import bronze, merges, replay, upkeep
 from reviewlake.plans.ingest import ingest, sort_responses
 from reviewlake.plans.options import WRITE_MODES, LoadOptions
+from reviewlake.storage.warehouse import Warehouse
+from tests.awkward_data import AwkwardData
 from tests.rows import delivery, page, product, response, review
 from tests.support import assert_same_rows, contents, stopped_before_commit, tuples
 
@@ -163,6 +167,40 @@ def test_replaying_in_steps_equals_replaying_at_once(warehouse, inputs):
     assert_same_rows(refused.select("load_id", "write_mode"), [(3, "upsert"), (6, None)])
 
 
+def test_replaying_landed_loads_equals_loading_them_one_by_one(spark, warehouse, inputs, tmp_path):
+    plan = {
+        1: LoadOptions("merge", max_pages=5),
+        2: LoadOptions("replace", max_pages=2, include_ratings=False),
+        3: LoadOptions("append", max_pages=5, period_days=30, batch_id="3"),
+        4: LoadOptions("merge", max_pages=1, since=date(2024, 12, 25), until=date(2025, 1, 1)),
+    }
+    data = AwkwardData(seed=3)
+    places = itertools.product(plan, range(4), (1, 2, 3))
+    pages = inputs.add(
+        "review_pages",
+        *(
+            data.page(fetch_id) | {"load_id": load, "listing_id": listing, "page": number}
+            for fetch_id, (load, listing, number) in enumerate(places)
+        ),
+    )
+    responses = inputs.add("rating_responses", *map(data.response, range(600)))
+    loads = inputs.add(
+        "load_runs",
+        *(
+            asdict(o)
+            | {"load_id": load, "write_mode": o.mode, "since_date": o.since, "until_date": o.until}
+            for load, o in plan.items()
+        ),
+    )
+    replay.replay_landed(warehouse, pages, responses, loads)
+
+    one_by_one = Warehouse(spark, str(tmp_path / "one_by_one"))
+    for load, options in plan.items():
+        ingest(one_by_one, pages.where(f"load_id = {load}"), responses, options)
+    assert set(column(warehouse, names.REVIEWS, "_load_id")) == {(2,), (3,), (4,)}
+    assert_same_rows(*(bronze.inventory(each.snapshot()) for each in (warehouse, one_by_one)))
+
+
 def test_compaction_quarantines_what_appends_repeated_and_then_finds_nothing(warehouse, landed):
     for batch_id in "ab":
         ingest(warehouse, *landed, LoadOptions("append", batch_id=batch_id))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators.cooccurrence import TILE_ITEMS, repeated_pairs
 from reviewlake.operators.graph import connected_components, follow_chains
 from reviewlake.operators.inference import LEVELS_PER_PASS, profile_json
+from reviewlake.operators.joins import left_join_many
 from reviewlake.operators.nesting import fingerprint, flatten, unnest
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.operators.sequences import SMALL_KEY_ROWS, as_of_join, versions
@@ -31,6 +32,19 @@ def test_last_row_wins_whole_with_its_nulls(spark):
     )
 
 
+def test_salting_a_left_join_neither_loses_nor_repeats_rows(spark):
+    rows = [("hot", 1), ("hot", 2), ("few", 3), ("unmatched", 4)]
+    other = [*(("hot", number) for number in range(500)), ("few", 1), ("few", 2), ("unwanted", 1)]
+    joined = left_join_many(
+        frame(spark, "key string, a int", rows),
+        frame(spark, "key string, b int", other),
+        ["key"],
+        share_rows=100,
+    )
+    partners = {key: [b for same, b in other if same == key] or [None] for key, _ in rows}
+    assert_same_rows(joined, [(key, a, b) for key, a in rows for b in partners[key]])
+
+
 def test_flatten_and_unnest(spark):
     schema = "_row_id string, a struct<`b.c`:struct<d:int>>, items array<struct<x:struct<y:int>>>"
     rows = [("r", {"b.c": {"d": 1}}, [{"x": {"y": 2}}, None]), ("s", None, None), ("t", None, [])]
