@@ -1,4 +1,4 @@
-"""A product summary of all merchants that follows merges at the cost of the batch.
+"""A product summary of all merchants that follows merges without being recomputed.
 
 Nearly every batch touches the most popular products, so recomputing the affected products would
 shuffle most of the history each time. Instead the stored totals gain what the batch adds and lose
@@ -103,7 +103,8 @@ def _totals(products: DataFrame, by: Sequence[str] = (), *measures: Column) -> D
     return products.groupBy(*keys, *by).agg(
         F.count("*").alias("product_rows"),
         F.count_distinct("service__id").alias("review_count"),
-        F.sum(F.zeroifnull(rating).cast("double")).alias("stars"),
+        # Exact and without overflow, so that even an absurd rating can be taken back.
+        F.sum(F.zeroifnull(rating).cast("decimal(38,0)")).alias("stars"),
         F.count(rating).alias("ratings"),
         *side_counts(rating),
         F.max("product__title").alias("product_title"),
@@ -168,11 +169,12 @@ def _with_reviews(tx: Transaction, products: DataFrame) -> DataFrame:
 
 def _summary_rows(tx: Transaction, totals: DataFrame) -> DataFrame:
     sentiment = overall_sentiment(F.col("positive_reviews"), F.col("negative_reviews"))
+    mean = F.try_divide(F.col("stars").cast("double"), "ratings")
     return totals.select(
         *PRODUCT_KEY,
         *SUMS,
         *MAXIMA,
-        to_hundredths(F.try_divide("stars", "ratings")).alias("avg_product_review_rating"),
+        to_hundredths(mean).alias("avg_product_review_rating"),
         sentiment.alias("overall_sentiment"),
         F.lit(tx.version + 1).alias("refreshed_in"),
     )

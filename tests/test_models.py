@@ -123,11 +123,13 @@ def test_the_running_summary_counts_a_service_review_under_two_urls_once(warehou
     assert after(1, review("u", product("A"), id="s")) == [(1, 1, "Mug", at(1))]
     assert after(2, review("v", product("A", title="Z", day=2), id="s")) == [(1, 2, "Z", at(2))]
     assert after(3, review("v", product("A", title="Z", day=2), id="t")) == [(2, 2, "Z", at(2))]
-    assert after(4, review("v", id="s")) == [(1, 1, "Mug", at(1))]
+    assert after(4, review("v", product("A", 2**63 - 1), id="s")) == [(1, 2, "Mug", at(1))]
+    assert after(5, review("v", id="s")) == [(1, 1, "Mug", at(1))]
+    assert warehouse.read(names.RUNNING_SUMMARY).first().avg_product_review_rating == 5
 
     loaded_by_another_job = inputs.add("review_pages", page(1, review("w", product("A"))))
     ingest(warehouse, loaded_by_another_job, None, LoadOptions(include_ratings=False))
-    assert after(5, review("x")) == [(2, 2, "Mug", at(1))]
+    assert after(6, review("x")) == [(2, 2, "Mug", at(1))]
 
 
 def test_screening_puts_each_product_row_in_exactly_one_table(loaded, inputs):
