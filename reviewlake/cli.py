@@ -1,4 +1,4 @@
-"""The command line: the whole job, each of its stages, and the ready-made queries."""
+"""The command line: the whole job, each of its stages, the streams and the ready-made queries."""
 
 import argparse
 from collections.abc import Callable, Sequence
@@ -20,11 +20,29 @@ from reviewlake.sources.http import HttpService
 from reviewlake.sources.live import fetch_listings, plan_listings
 from reviewlake.sources.pages import DEFAULT_MAX_PAGES
 from reviewlake.storage.warehouse import Warehouse
+from reviewlake.streaming import loads, lookups, monitors
+from reviewlake.streaming.sink import StreamJob
 
 SHOWN_ROWS = 40
 
 Command = Callable[[argparse.Namespace], int]
 
+# Each streaming job, wired to the tables of a data folder.
+STREAMS: dict[str, Callable[[DataFolder], StreamJob]] = {
+    "pages": lambda data: loads.merge_pages(data.stream("review_pages")),
+    "catalog": lambda data: loads.merge_catalog(data.stream("rating_responses")),
+    "summary": lambda data: loads.refresh_summary(data.stream("review_docs")),
+    "lookup-queue": lambda data: lookups.queue_requests(data.stream("review_docs")),
+    "lookup-matches": lambda data: lookups.match_answers(
+        data.stream("review_docs"), data.stream("rating_responses")
+    ),
+    "daily-sentiment": lambda data: monitors.daily_sentiment(data.stream("review_docs")),
+    "quality-counts": lambda data: monitors.quality_counts(data.stream("review_docs")),
+    "alerts": lambda data: monitors.negative_alerts(
+        data.stream("review_docs"), data.read("bronze_product_ratings")
+    ),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
@@ -63,6 +81,12 @@ def build_parser() -> argparse.ArgumentParser:
     for stage in (check, run):
         stage.add_argument("--today", type=date.fromisoformat, help="default: the UTC date")
 
+    stream = command("stream", stream_command)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--data", required=True, help="folder of the input tables")
+    stream.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    stream.add_argument("--every", help="keep running, e.g. '1 minute' (default: catch up, stop)")
+
     query = command("query", query_command)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
@@ -115,6 +139,16 @@ def run_command(args: argparse.Namespace) -> int:
     return 0
 
 
+def stream_command(args: argparse.Namespace) -> int:
+    """Bring a warehouse up to date with the files that have landed since the job last ran."""
+    job = STREAMS[args.name](DataFolder(_session(), args.data))
+    if args.every:
+        job.start(_warehouse(args), processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(_warehouse(args))
+    return 0
+
+
 def query_command(args: argparse.Namespace) -> int:
     """Run one ready-made query over a data folder."""
     result = QUERIES[args.name](_session(), args.data)

@@ -148,6 +148,7 @@ class Transaction(Snapshot):
             return
         located = table.read(self.spark).select(*keys.columns, "_metadata.file_path")
         hits = join_on(located, keys, keys.columns, "left_semi").select("file_path").distinct()
+        # One name per file: no more than Spark has already listed to plan the scan.
         touched = {files.from_uri(hit.file_path) for hit in hits.collect()}
         if not touched:
             return

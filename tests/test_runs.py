@@ -7,7 +7,8 @@ import pytest
 from reviewlake import cli, names
 from reviewlake.plans.options import LoadOptions
 from reviewlake.plans.runs import run_for_all_merchants, run_for_merchant
-from tests.rows import SHOP, page, product, response, review
+from reviewlake.sources.folder import DataFolder
+from tests.rows import SHOP, delivery, page, product, response, review
 from tests.support import assert_same_rows, contents, stopped_before_commit, tuples
 
 TODAY = date(2024, 1, 31)
@@ -111,6 +112,19 @@ def test_the_stages_can_be_run_one_by_one(warehouse, inputs):
     assert cli.main(["check", *location, "--today", "2024-01-01"]) == 1
 
 
+def test_the_stream_command_takes_up_only_new_files(warehouse, inputs):
+    command = ["stream", "lookup-queue", "--data", inputs.location]
+    for number, sku in enumerate("AB"):
+        inputs.add("review_docs", delivery(number, review("u", product("A"), product(sku))))
+        assert cli.main([*command, "--warehouse", warehouse.location]) == 0
+    assert_same_rows(warehouse.read(names.LOOKUP_QUEUE), [(1, SHOP, "A"), (1, SHOP, "B")])
+
+
+def test_the_streams_of_the_command_line_keep_their_progress_apart(spark, data_dirs):
+    jobs = [build(DataFolder(spark, data_dirs["empty"])) for build in cli.STREAMS.values()]
+    assert len({job.name for job in jobs}) == len(jobs)
+
+
 def test_the_query_command_writes_a_result(spark, inputs, tmp_path):
     inputs.add("bronze_product_ratings", {"_row_id": "r", "sku": "A", "rating": 9.0})
     output = str(tmp_path / "result")
