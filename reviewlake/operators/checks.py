@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 from typing import ClassVar
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from reviewlake.functions.calendar import day_literal, utc_day
+from reviewlake.functions.calendar import utc_midnight
 from reviewlake.operators.joins import join_on, union_all
 
 PASS, WARN, ERROR = "pass", "warn", "error"
@@ -47,6 +47,10 @@ class Check(ABC):
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         """One row per failure; none if the check passes."""
 
+    def failure_counts(self, tables: Tables, by: Sequence[str]) -> DataFrame:
+        """Rows of `by` and `failures` that add up to the number of violations."""
+        return self.violations(tables, by).selectExpr(*by, "1L AS failures")
+
 
 class RowCheck(Check):
     """A check that judges each row alone. All those of one table share a single scan."""
@@ -103,7 +107,7 @@ class NoFutureDates(RowCheck):
     today: date
 
     def fails(self) -> Column:
-        return utc_day(F.col(self.column)) > day_literal(self.today)
+        return F.col(self.column) >= utc_midnight(self.today + timedelta(days=1))
 
 
 @dataclass(frozen=True)
@@ -148,11 +152,21 @@ class Relationship(Check):
     parent_key_repeats: bool = True
 
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+        keys = [*by, self.column]
+        return join_on(self._linked(tables), self._known(tables, by), keys, "left_anti")
+
+    def failure_counts(self, tables: Tables, by: Sequence[str]) -> DataFrame:
+        """Counts the rows of each value first, so that the join sees every value only once."""
+        keys = [*by, self.column]
+        counted = self._linked(tables).groupBy(*keys).agg(F.count("*").alias("failures"))
+        return counted.join(self._known(tables, by), keys, "left_anti").select(*by, "failures")
+
+    def _linked(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(F.isnotnull(self.column))
+
+    def _known(self, tables: Tables, by: Sequence[str]) -> DataFrame:
         known = tables[self.parent_table].select(*by, F.col(self.parent_key).alias(self.column))
-        if self.parent_key_repeats:
-            known = known.distinct()
-        linked = tables[self.table].where(F.col(self.column).isNotNull())
-        return join_on(linked, known, [*by, self.column], "left_anti")
+        return known.distinct() if self.parent_key_repeats else known
 
 
 def check_report(
@@ -173,8 +187,7 @@ def check_report(
         if isinstance(check, RowCheck):
             row_checks[check.table] += [F.lit(number), check.failures()]
         else:
-            violations = check.violations(tables, by)
-            counts.append(violations.selectExpr(*by, f"{number} AS number", "1L AS failures"))
+            counts.append(check.failure_counts(tables, by).withColumn("number", F.lit(number)))
     for table, results in row_checks.items():
         scanned = tables[table].groupBy(*by).agg(F.create_map(*results).alias("results"))
         counts.append(scanned.selectExpr(*by, "explode(results) AS (number, failures)"))

@@ -1,7 +1,7 @@
 """Reports on products and merchants, over the silver product reviews and staged reviews."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,12 @@ def recent_vs_catalog(
     periods: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
     """Each product's ratings in the periods that end when `before` begins, against the catalog."""
-    age = micros_between(F.col("review_created_at"), utc_midnight(before))
-    recent = product_reviews.where("product_sku != ''").where(
-        age.between(1, max(periods) * MICROS_PER_DAY)
-    )
+    written = F.col("review_created_at")
+    start, end = utc_midnight(before - timedelta(days=max(periods))), utc_midnight(before)
+    recent = product_reviews.where("product_sku != ''").where((written >= start) & (written < end))
     measures = (
         recent.withColumn("period_days", F.explode(F.lit(list(periods))))
-        .where(age <= F.col("period_days") * MICROS_PER_DAY)
+        .where(micros_between(written, end) <= F.col("period_days") * MICROS_PER_DAY)
         .groupBy(*PRODUCT_KEY, "period_days")
         .agg(
             F.count_distinct("service_id").alias("review_count"),

@@ -41,6 +41,14 @@ def test_the_summary_filters_in_the_scan_and_reads_only_what_it_needs(spark):
     assert "service__id" in read and "review:" not in read and "url:" not in read
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("check_no_future_dates", "last_updated_date"), ("recent_vs_catalog_rating", "created_at")],
+)
+def test_time_bounds_reach_the_scan(spark, name, column):
+    assert f"GreaterThanOrEqual({column}," in plan(spark, name, "formatted")
+
+
 def test_lookup_requests_read_only_the_skus_of_the_nested_products(spark):
     text = plan(spark, "lookup_requests", "formatted")
     assert "products:array<struct<product:struct<sku:string>>>" in text
