@@ -24,6 +24,11 @@ def at_path(*path: str) -> Column:
     return F.col(".".join("`" + step.replace("`", "``") + "`" for step in path))
 
 
+def list_length(elements: Column) -> Column:
+    """The number of elements as a bigint; 0 for a null list."""
+    return F.zeroifnull(F.array_size(elements)).cast("long")
+
+
 def flatten(rows: DataFrame) -> DataFrame:
     """One column per scalar field: `service.rating.min` becomes `service__rating__min`.
 
@@ -38,6 +43,17 @@ def flatten(rows: DataFrame) -> DataFrame:
     )
 
 
+def explode_fields(rows: DataFrame, list_column: str, **fields: str) -> DataFrame:
+    """One row per list element, with its `list_idx` and the named fields at the given paths.
+
+    Exploding whole elements would make the scan read all their fields, long texts included.
+    """
+    wanted = F.arrays_zip(*(F.col(f"{list_column}.{path}").alias(n) for n, path in fields.items()))
+    narrowed = rows.withColumn(list_column, wanted)
+    exploded = narrowed.select("*", F.posexplode(list_column).alias("list_idx", "_element"))
+    return exploded.select("*", "_element.*").drop(list_column, "_element")
+
+
 def child_rows(rows: DataFrame, elements: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One row per list element, in `_element`, with `_row_id`, `_parent_id` and `_list_idx`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake import names
 from reviewlake.functions.calendar import day_literal, within_days
 from reviewlake.operators.joins import join_on
+from reviewlake.operators.nesting import list_length
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
 from reviewlake.plans.options import APPEND, LoadOptions
@@ -58,7 +59,7 @@ def sort_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Returns them all, with their `outcome` and their number of `answers`.
     """
-    count = F.zeroifnull(F.array_size("answers")).cast("long")
+    count = list_length(F.col("answers"))
     decoded = lookups.decode_responses(responses).withColumn("answers", count).distinct()
     with warehouse.transaction() as tx:
         answered = F.col("outcome") == "ok"

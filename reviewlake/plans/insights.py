@@ -11,6 +11,7 @@ from reviewlake.functions.ratings import is_negative, is_off_scale, side_counts
 from reviewlake.functions.sentiment import overall_sentiment, rating_sentiment
 from reviewlake.operators.cooccurrence import repeated_pairs
 from reviewlake.operators.joins import join_on
+from reviewlake.operators.nesting import explode_fields
 from reviewlake.operators.ranking import top_per_group
 from reviewlake.operators.sequences import as_of_join
 from reviewlake.plans.gold import PRODUCT_KEY, TOP_COUNT
@@ -156,15 +157,12 @@ def co_reviewed(products: DataFrame) -> DataFrame:
 
 def rating_when_written(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
     """Each delivered product review against the merchant's catalog rating known at its time."""
-    products = deliveries.select(
-        "delivery_id", "request_merchant", F.posexplode("products").alias("list_idx", "item")
-    ).selectExpr(
-        "delivery_id",
-        "list_idx",
-        "request_merchant",
-        "item.product.sku",
-        "item.created_at",
-        "item.rating.rating AS product_rating",
+    products = explode_fields(
+        deliveries.select("delivery_id", "request_merchant", "products"),
+        "products",
+        sku="product.sku",
+        created_at="created_at",
+        product_rating="rating.rating",
     )
     keys = ["request_merchant", "sku"]
     answers = read_answers(responses).select(*keys, "fetched_at", *ANSWER_ARRIVAL, "rating")

@@ -1,11 +1,11 @@
 """Merging already decoded deliveries, and reports on what merges change and overwrite."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake import names
 from reviewlake.operators.joins import union_all
-from reviewlake.operators.nesting import fingerprint
+from reviewlake.operators.nesting import fingerprint, list_length
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.operators.sequences import versions
 from reviewlake.plans import bronze
@@ -16,11 +16,6 @@ from reviewlake.storage.warehouse import Warehouse
 DELIVERY_ARRIVAL = ("load_id", "delivery_id")
 
 
-def product_count() -> Column:
-    """The number of products in a review document; 0 for a null list."""
-    return F.zeroifnull(F.array_size("products")).cast("long")
-
-
 def dedupe_loads(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """The last delivery per load and url, with its `copies`. Null urls are quarantined."""
     with warehouse.transaction() as tx:
@@ -32,7 +27,8 @@ def dedupe_loads(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
         "delivery_id",
         F.col("service.rating.rating").alias("service_rating"),
         "last_updated_date",
-        product_count().alias("product_rows"),
+        # Any one field gives the length of the list, and the scan then reads no other.
+        list_length(F.col("products.rating.rating")).alias("product_rows"),
     )
     return last_per_key(keyed, ["load_id", "url"], ["delivery_id"], F.count("*").alias("copies"))
 

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlake import names
-from reviewlake.operators.nesting import flatten
 from reviewlake.plans import archive
-from reviewlake.plans.merges import product_count
 from reviewlake.queries.common import MERCHANT, scratch_warehouse
-from reviewlake.schemas import REVIEW
 from reviewlake.sources import pages
 from reviewlake.sources.folder import DataFolder
 
@@ -29,10 +26,7 @@ def source_filter(spark: SparkSession, data_dir: str, merchant: str = MERCHANT)
 
 def unwrap_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review of every readable page as a flat, typed row."""
-    landed = DataFolder(spark, data_dir).read("review_pages")
-    reviews = pages.unwrap_reviews(pages.decode_pages(landed))
-    product_rows = product_count().alias("product_rows")
-    return flatten(reviews.select("fetch_id", "review_idx", "load_id", *REVIEW.names, product_rows))
+    return pages.flat_reviews(DataFolder(spark, data_dir).read("review_pages"))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

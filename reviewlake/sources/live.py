@@ -12,10 +12,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reviewlake.functions.calendar import day_literal
 from reviewlake.operators.joins import join_on, lacking_key_in, union_all
 from reviewlake.operators.ranking import last_per_key
+from reviewlake.schemas import STRING, struct
 from reviewlake.sources.folder import REPLY_IDS, DataFolder
 from reviewlake.sources.lookups import REQUEST_KEY, decode_responses, requested_skus, since_period
 from reviewlake.sources.pages import (
@@ -33,6 +35,7 @@ REVIEWS_ENDPOINT = "reviews/all"
 RATINGS_ENDPOINT = "products/ratings"
 
 LISTING_KEY = ("load_id", "request_merchant")
+SKUS_ONLY = struct(products=ArrayType(struct(product=struct(sku=STRING))))
 
 # Replaces the columns `endpoint` and `params` by `fetched_at`, `http_status` and `body`.
 Service = Callable[[DataFrame], DataFrame]
@@ -83,7 +86,7 @@ def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -
     fetch_pages(listings.where("max_pages >= 1").withColumn("page", F.lit(1)))
     fetch_pages(_further_pages(listings, readable_pages()))
 
-    reviews = unwrap_reviews(decode_pages(landed("review_pages")))
+    reviews = unwrap_reviews(decode_pages(landed("review_pages"), SKUS_ONLY), SKUS_ONLY)
     wanted = join_on(
         requested_skus(reviews), listings.where("include_ratings"), LISTING_KEY, "inner"
     )

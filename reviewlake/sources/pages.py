@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewlake.functions.calendar import within_days
 from reviewlake.functions.json_values import typed, typed_fields
 from reviewlake.operators.joins import join_on
+from reviewlake.operators.nesting import flatten, list_length
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.schemas import ANY_JSON, LONG, REVIEW, STRING, struct
 from reviewlake.sources.replies import decode_replies
@@ -41,7 +42,9 @@ def without_readable_bodies(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
-def unwrap_reviews(decoded: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
+def unwrap_reviews(
+    decoded: DataFrame, review_schema: StructType = REVIEW, keep_empty_pages: bool = False
+) -> DataFrame:
     """One row per review: its page's columns, `review_idx` and the typed review document.
 
     With `keep_empty_pages`, a page without reviews leaves one row whose `review_idx` is null.
@@ -49,7 +52,16 @@ def unwrap_reviews(decoded: DataFrame, keep_empty_pages: bool = False) -> DataFr
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
     page_columns = [name for name in decoded.columns if name != "reviews"]
     reviews = decoded.select(*page_columns, explode("reviews").alias("review_idx", "review"))
-    return reviews.select(*page_columns, "review_idx", *typed_fields("review", REVIEW))
+    return reviews.select(*page_columns, "review_idx", *typed_fields("review", review_schema))
+
+
+def flat_reviews(pages: DataFrame) -> DataFrame:
+    """One flat, typed row per review. Its products are counted in `product_rows`, but not typed."""
+    fields = {field.name: field.dataType for field in REVIEW}
+    schema = struct(**fields | {"products": ArrayType(ANY_JSON)})
+    reviews = unwrap_reviews(decode_pages(pages, schema), schema)
+    product_rows = list_length(F.col("products")).alias("product_rows")
+    return flatten(reviews.select("fetch_id", "review_idx", "load_id", *fields, product_rows))
 
 
 def raw_reviews(pages: DataFrame, review_schema: DataType = ANY_JSON) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlake import names
 from reviewlake.functions.calendar import MICROS_PER_HOUR, micros_between
 from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.nesting import explode_fields
 from reviewlake.parallel import in_parallel
 from reviewlake.sources.lookups import REQUEST_KEY, read_answers, sku_mentions
 from reviewlake.storage.warehouse import Transaction
@@ -36,15 +37,11 @@ def match_answers(
     A batch adds the pairs of its new mentions with all answers so far, and of the earlier mentions
     with its new answers. Each pair thus appears once, whichever side comes first and however late.
     """
-    products = deliveries.select("*", F.posexplode("products").alias("list_idx", "item"))
-    mentions = products.where("item.product.sku != ''").selectExpr(
-        "load_id",
-        "request_merchant",
-        "item.product.sku AS request_sku",
-        "delivery_id",
-        "list_idx",
-        "item.rating.rating AS product_rating",
-        "fetched_at AS delivered_at",
+    products = explode_fields(
+        deliveries, "products", request_sku="product.sku", product_rating="rating.rating"
+    )
+    mentions = products.where("request_sku != ''").selectExpr(
+        *REQUEST_KEY, "delivery_id", "list_idx", "product_rating", "fetched_at AS delivered_at"
     )
     answers = read_answers(responses).selectExpr(
         *REQUEST_KEY,

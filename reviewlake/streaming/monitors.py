@@ -12,6 +12,7 @@ from reviewlake.functions.calendar import MICROS_PER_HOUR, micros_between, utc_d
 from reviewlake.functions.ratings import is_negative, is_off_scale, is_positive, side_counts
 from reviewlake.operators.checks import ERROR, PASS
 from reviewlake.operators.joins import join_on
+from reviewlake.operators.nesting import explode_fields, list_length
 from reviewlake.plans.insights import best_catalog_ratings
 from reviewlake.storage.warehouse import Transaction
 from reviewlake.streaming.sink import StreamJob
@@ -57,12 +58,10 @@ def quality_counts(deliveries: DataFrame) -> StreamJob:
 def negative_alerts(deliveries: DataFrame, catalog: DataFrame) -> StreamJob:
     """Raise one alert per review and product that it rates badly although the catalog does not."""
     keys = ["url", "product_sku"]
-    complaints = (
-        deliveries.where("url IS NOT NULL")
-        .select("url", F.explode("products").alias("item"))
-        .where(is_negative(F.col("item.rating.rating")))
-        .selectExpr("url", "item.product.sku AS product_sku")
+    products = explode_fields(
+        deliveries, "products", product_sku="product.sku", rating="rating.rating"
     )
+    complaints = products.where(F.isnotnull("url") & is_negative(F.col("rating"))).select(*keys)
     well_rated = best_catalog_ratings(catalog).where(is_positive(F.col("catalog_rating")))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
@@ -73,7 +72,7 @@ def negative_alerts(deliveries: DataFrame, catalog: DataFrame) -> StreamJob:
 
 
 def _count_elements(elements: Column) -> Column:
-    return F.sum(F.zeroifnull(F.array_size(elements)))
+    return F.sum(list_length(elements))
 
 
 def _upsert_groups(table: str, groups: DataFrame, keys: list[str]) -> StreamJob:

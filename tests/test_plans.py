@@ -54,6 +54,11 @@ def test_lookup_requests_read_only_the_skus_of_the_nested_products(spark):
     assert "products:array<struct<product:struct<sku:string>>>" in text
 
 
+@pytest.mark.parametrize("name", ["dedupe_batch", "catalog_rating_as_of"])
+def test_nested_review_texts_are_not_read_without_need(spark, name):
+    assert "review:string" not in plan(spark, name, "formatted")
+
+
 @pytest.mark.parametrize(
     "name", ["unwrap_review_pages", "source_filter", "check_field_types", "catalog_sku_collisions"]
 )
