@@ -43,6 +43,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def make_new_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder. Raises FileExistsError if the name is taken."""
+    file_system, folder = locate(spark, path)
+    if file_system.exists(folder):
+        raise FileExistsError(f"Cannot create {path}")
+    file_system.mkdirs(folder)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in a folder that matches a glob pattern, or None."""
     file_system, hadoop_path = locate(spark, f"{glob_escaped(folder)}/{pattern}")
