@@ -215,19 +215,25 @@ def _spans_between(suspect_runs: pa.Array, original_runs: pa.Array, width: int)
         starts = (rows << row_bits) + flat.field("start").to_numpy()
         return starts, starts + flat.field("windows").to_numpy()
 
-    suspect_starts, suspect_ends = edges(suspect_runs)
+    # A repeated row brings its stretches more than once.
+    suspect_starts, suspect_ends = _merged(*edges(suspect_runs))
     original_starts, original_ends = edges(original_runs)
     starts = np.sort(np.concatenate((suspect_starts, original_ends)))
     ends = np.sort(np.concatenate((suspect_ends, original_starts)))
-    starts, ends = starts[starts < ends], ends[starts < ends] + width - 1
-    joined = (starts[1:] <= ends[:-1]).nonzero()[0]
-    starts, ends = np.delete(starts, joined + 1), np.delete(ends, joined)
+    starts, ends = _merged(starts[starts < ends], ends[starts < ends] + width - 1)
     offsets = starts.searchsorted(np.arange(len(suspect_runs) + 1) << row_bits)
     in_row = (1 << row_bits) - 1
     merged = pa.StructArray.from_arrays([starts & in_row, ends & in_row], ["start", "end"])
     return pa.ListArray.from_arrays(offsets, merged)
 
 
+def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of intervals, as ascending intervals that do not touch."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    joined = (starts[1:] <= ends[:-1]).nonzero()[0]
+    return np.delete(starts, joined + 1), np.delete(ends, joined)
+
+
 def _cut(spans: Column) -> Column:
     def kept(content: Column) -> Column:
         def gap_before(index: Column) -> Column:
