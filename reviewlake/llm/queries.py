@@ -15,8 +15,10 @@ from reviewlake.llm.secret_scan import SHAPES, scan_secrets
 from reviewlake.llm.sharding import assign_shards
 from reviewlake.llm.simhash import near_duplicate_groups
 from reviewlake.llm.substring_dedup import dedup_substrings
+from reviewlake.llm.toxicity import score_toxicity
 
 SHARDS = 8
+TOXIC_FROM_SCORE = 0.3
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +101,18 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's toxicity. A quarter of the ids is `held_out` from learning, to measure it on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return score_toxicity(_documents(spark, data_dir), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+    )
+
+
 def deduped_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each text repeat an earlier string, and a digest of the others."""
     size = F.length(text_bytes()).cast("long")
