@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -17,7 +18,8 @@ from reviewlake.schemas import INT, STRING, TIMESTAMP, struct
 
 TIMEOUT_SECONDS = 30
 RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
-REPLIES_PER_BATCH = 64
+REPLIES_PER_BATCH = 256
+CONNECTIONS_PER_TASK = 8
 
 REPLY = struct(fetched_at=TIMESTAMP, http_status=INT, body=STRING)
 REPLY_ARROW_TYPES = (pa.timestamp("us", "UTC"), pa.int32(), pa.string())
@@ -42,7 +44,7 @@ class HttpService:
     """
 
     base_url: str
-    connections: int = 8
+    connections: int = 64
     timeout: float = TIMEOUT_SECONDS
     retry_delays: tuple[float, ...] = (1, 4)
     get: Callable[[str, float], tuple[int, str]] = http_get
@@ -52,7 +54,7 @@ class HttpService:
         url = F.concat(base, F.col("endpoint"), F.lit("?"), _query_string(F.col("params")))
         addressed = requests.withColumn("url", url).drop("endpoint", "params")
         return (
-            addressed.repartition(self.connections, "url")
+            addressed.repartition(self._tasks, "url")
             .mapInArrow(self._answer, StructType(addressed.schema.fields + REPLY.fields))
             .drop("url")
         )
@@ -69,14 +71,19 @@ class HttpService:
                 break
         return datetime.now(UTC), status, body
 
+    @property
+    def _tasks(self) -> int:
+        return -(-self.connections // CONNECTIONS_PER_TASK)
+
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, REPLIES_PER_BATCH):
-                rows = batch.slice(start, REPLIES_PER_BATCH)
-                replies = zip(*map(self.fetch, rows["url"].to_pylist()))
-                for name, arrow_type, values in zip(REPLY.names, REPLY_ARROW_TYPES, replies):
-                    rows = rows.append_column(name, pa.array(values, arrow_type))
-                yield rows
+        with ThreadPoolExecutor(self.connections // self._tasks) as pool:
+            for batch in batches:
+                for start in range(0, batch.num_rows, REPLIES_PER_BATCH):
+                    rows = batch.slice(start, REPLIES_PER_BATCH)
+                    replies = zip(*pool.map(self.fetch, rows["url"].to_pylist()))
+                    for name, arrow_type, values in zip(REPLY.names, REPLY_ARROW_TYPES, replies):
+                        rows = rows.append_column(name, pa.array(values, arrow_type))
+                    yield rows
 
 
 def _query_string(params: Column) -> Column:

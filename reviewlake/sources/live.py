@@ -1,13 +1,14 @@
 """Fetch review pages and catalog ratings from the review service into a landing folder.
 
-There are three waves, each one Spark job over all listings: first pages, then the pages that those
-announce, then one lookup per reviewed SKU. Every reply is landed as it came, failed or not. A wave
-asks only for what has no good reply yet, so running again resumes a stopped fetch and retries the
-failures.
+There are three waves over all listings: first pages, then the pages that those announce, then one
+lookup per reviewed SKU. Every reply is landed as it came, failed or not, a chunk at a time. A wave
+asks only for what has no good reply yet, so running again retries the failures, and a stop costs
+only the chunk that was under way.
 """
 
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ from reviewlake.storage.scratch import Scratch
 REVIEWS_ENDPOINT = "reviews/all"
 RATINGS_ENDPOINT = "products/ratings"
 
+CHUNK_REQUESTS = 10_000
+
 LISTING_KEY = ("load_id", "request_merchant")
 SKUS_ONLY = struct(products=ArrayType(struct(product=struct(sku=STRING))))
 
@@ -41,6 +44,14 @@ SKUS_ONLY = struct(products=ArrayType(struct(product=struct(sku=STRING))))
 Service = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class FetchResult:
+    """The listings' landed replies counted by outcome, and the planned pages still unreadable."""
+
+    outcomes: DataFrame
+    missing_pages: DataFrame
+
+
 def plan_listings(
     spark: SparkSession,
     load_id: int,
@@ -63,8 +74,10 @@ def plan_listings(
     )
 
 
-def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -> DataFrame:
-    """Land the pages and lookups of `listings`, and count all their landed replies by outcome.
+def fetch_listings(
+    listings: DataFrame, service: Service, landing: DataFolder, chunk_requests: int = CHUNK_REQUESTS
+) -> FetchResult:
+    """Land the pages and lookups of `listings`, at most `chunk_requests` at a time.
 
     `listings` has one row per `load_id` and `request_merchant`, with the options `max_pages`,
     `include_ratings`, `period_days`, `since_date` and `until_date`.
@@ -79,21 +92,28 @@ def fetch_listings(listings: DataFrame, service: Service, landing: DataFolder) -
     def readable_pages() -> DataFrame:
         return decode_pages(landed("review_pages"), URL_ONLY).where("reason IS NULL")
 
-    def fetch_pages(wanted: DataFrame) -> None:
-        missing = lacking_key_in(wanted, readable_pages(), PAGE_KEY)
-        _land(landing, "review_pages", service(_page_requests(missing)), PAGE_KEY)
+    def unread(planned: DataFrame) -> DataFrame:
+        return lacking_key_in(planned, readable_pages(), PAGE_KEY)
+
+    def fetch(table: str, requests: DataFrame, order: Sequence[str]) -> None:
+        _fetch_in_chunks(landing, table, requests, order, service, chunk_requests)
 
-    fetch_pages(listings.where("max_pages >= 1").withColumn("page", F.lit(1)))
-    fetch_pages(_further_pages(listings, readable_pages()))
+    first_pages = listings.where("max_pages >= 1").withColumn("page", F.lit(1))
+    fetch("review_pages", _page_requests(unread(first_pages)), PAGE_KEY)
+    further_pages = _further_pages(listings, readable_pages())
+    fetch("review_pages", _page_requests(unread(further_pages)), PAGE_KEY)
 
     reviews = unwrap_reviews(decode_pages(landed("review_pages"), SKUS_ONLY), SKUS_ONLY)
     wanted = join_on(
         requested_skus(reviews), listings.where("include_ratings"), LISTING_KEY, "inner"
     )
     answered = decode_responses(landed("rating_responses")).where("failure IS NULL")
-    replies = service(_lookup_requests(lacking_key_in(wanted, answered, REQUEST_KEY)))
-    _land(landing, "rating_responses", replies, REQUEST_KEY)
-    return _count_outcomes(landed("review_pages"), landed("rating_responses"))
+    unanswered = lacking_key_in(wanted, answered, REQUEST_KEY)
+    fetch("rating_responses", _lookup_requests(unanswered), REQUEST_KEY)
+    return FetchResult(
+        _count_outcomes(landed("review_pages"), landed("rating_responses")),
+        unread(union_all([first_pages, further_pages])).select(*LISTING_KEY, "page"),
+    )
 
 
 def _further_pages(listings: DataFrame, readable: DataFrame) -> DataFrame:
@@ -127,14 +147,24 @@ def _params(**columns: str) -> Column:
     return F.map_from_arrays(F.lit(list(columns)), values).alias("params")
 
 
-def _land(landing: DataFolder, table: str, replies: DataFrame, order: Sequence[str]) -> None:
-    """Append replies under new ids that rise in `order`, however the requests were interleaved."""
-    id_column = REPLY_IDS[table]
+def _fetch_in_chunks(
+    landing: DataFolder,
+    table: str,
+    requests: DataFrame,
+    order: Sequence[str],
+    service: Service,
+    chunk_requests: int,
+) -> None:
+    """Land the replies under new ids that rise in `order`, however the requests are interleaved."""
+    id_column, number = REPLY_IDS[table], F.col("_number")
+    last_id = landing.read_or_empty(table).agg(F.zeroifnull(F.max(id_column))).first()[0]
+    numbered = requests.orderBy(*order).withColumn("_number", F.monotonically_increasing_id())
+    labels = {id_column: number + last_id + 1, "_chunk": number - number % chunk_requests}
     with closing(Scratch(landing.spark)) as scratch:
-        received = scratch.save(replies)
-        last_id = landing.read_or_empty(table).agg(F.zeroifnull(F.max(id_column))).first()[0]
-        new_id = F.monotonically_increasing_id() + last_id + 1
-        landing.land(table, received.orderBy(*order).withColumn(id_column, new_id))
+        planned = scratch.save(numbered.withColumns(labels))
+        # Even without requests one empty chunk lands, so that the table exists.
+        for (chunk,) in sorted(planned.select("_chunk").distinct().collect()) or [(0,)]:
+            landing.land(table, service(planned.where(F.col("_chunk") == chunk)))
 
 
 def _count_outcomes(pages: DataFrame, responses: DataFrame) -> DataFrame:

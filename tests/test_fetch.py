@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 from io import BytesIO
 from pathlib import Path
 from urllib.error import HTTPError
@@ -11,13 +12,13 @@ from uuid import uuid4
 
 import pytest
 
-from reviewlake import names
+from reviewlake import cli, names
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
 from reviewlake.sources import http
 from reviewlake.sources.live import fetch_listings, plan_listings
 from tests.rows import SHOP, at, page, product, response, review
-from tests.support import assert_same_rows, tuples
+from tests.support import Stopped, assert_same_rows, tuples
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ def fetch(spark, inputs, tmp_path_factory):
     def run(merchants=(SHOP,), unreachable=(), **options):
         network = FakeNetwork(tmp_path_factory.mktemp("requests"), unreachable)
         service = http.HttpService("https://reviews.example/api/", 2, retry_delays=(), get=network)
-        outcomes = fetch_listings(plan_listings(spark, 7, merchants, **options), service, inputs)
-        return outcomes, [json.loads(file.read_text()) for file in network.log.iterdir()]
+        listings = plan_listings(spark, 7, merchants, **options)
+        fetched = fetch_listings(listings, service, inputs, chunk_requests=2)
+        return fetched, [json.loads(file.read_text()) for file in network.log.iterdir()]
 
     return run
 
@@ -80,9 +82,10 @@ def test_paging_ends_at_the_total_and_lookups_can_be_switched_off(fetch):
 
 
 def test_failures_are_landed_and_a_second_fetch_asks_only_for_them(fetch, inputs, warehouse):
-    outcomes, _ = fetch(max_pages=3, unreachable=("3", "P1"))
+    fetched, _ = fetch(max_pages=3, unreachable=("3", "P1"))
+    assert tuples(fetched.missing_pages) == [(7, SHOP, 3)]
     assert_same_rows(
-        outcomes.select("endpoint", "outcome", "replies"),
+        fetched.outcomes.select("endpoint", "outcome", "replies"),
         [
             (endpoint, outcome, replies)
             for endpoint in ("reviews/all", "products/ratings")
@@ -100,6 +103,33 @@ def test_failures_are_landed_and_a_second_fetch_asks_only_for_them(fetch, inputs
     assert warehouse.read(names.CATALOG).count() == 4
 
 
+def test_a_stopped_fetch_sends_only_its_last_chunk_again(fetch, inputs, monkeypatch):
+    land, landed = inputs.land, []
+
+    def land_or_stop(table, replies):
+        if landed.count("rating_responses") == 1:
+            raise Stopped
+        land(table, replies)
+        landed.append(table)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(inputs, "land", land_or_stop)
+        fetch(max_pages=3)
+    _, requests = fetch(max_pages=3)
+    assert asked(requests, "page") + asked(requests, "product_sku") == ["P2", "P3"]
+
+
+def test_the_command_fails_while_a_planned_page_is_unreadable(inputs, tmp_path, monkeypatch):
+    command = ["fetch", "--base-url", "https://reviews.example/api", "--landing", inputs.location]
+    command += ["--merchant", SHOP, "--load-id", "1", "--max-pages", "2", "--no-include-ratings"]
+    args = cli.build_parser().parse_args([*command, "--connections", "2"])
+    for unreachable, status in [(("2",), 1), ((), 0)]:
+        network = FakeNetwork(tmp_path, unreachable)
+        service = partial(http.HttpService, retry_delays=(), get=network)
+        monkeypatch.setattr(cli, "HttpService", service)
+        assert args.command(args) == status
+
+
 @pytest.mark.parametrize(
     ("statuses", "final"), [([503, 429, 200], 200), ([404], 404), ([500, 500, 500], 500)]
 )
