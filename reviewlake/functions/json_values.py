@@ -22,6 +22,14 @@ from pyspark.sql.types import (
 
 # An ISO 8601 date and time with Z or an offset. The cast that follows rejects impossible dates.
 ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# The same in the basic format, without seconds or minutes, or with a decimal comma.
+ANY_ISO_INSTANT = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
+
+# Spark builds and reads variants by recursion, so deeper JSON could overflow a task's stack.
+MAX_DEPTH = 1_100
 
 # Spark names the types of JSON numbers BIGINT, DOUBLE and DECIMAL(p,s).
 NUMBER_TYPE_PREFIXES = ("BIG", "DOU", "DEC")
@@ -49,7 +57,7 @@ def typed(value: Column, schema: DataType) -> Column:
     if isinstance(schema, DoubleType):
         return F.when(_type_prefix(value).isin(*NUMBER_TYPE_PREFIXES), value.try_cast("double"))
     name = schema.simpleString()
-    return F.when(F.schema_of_variant(value) == name.upper(), value.try_cast(name))
+    return F.when(_type_prefix(value) == name.upper()[:3], value.try_cast(name))
 
 
 @cache
@@ -60,7 +68,11 @@ def typed_fields(column: str, schema: StructType) -> tuple[Column, ...]:
 
 def instant(text: Column) -> Column:
     """The instant that an ISO 8601 string names, its offset applied; null for any other string."""
-    return F.regexp_extract(text, ISO_INSTANT, 0).try_cast("timestamp")
+    other_form = F.regexp_extract(text, ANY_ISO_INSTANT, 0)
+    extended = F.regexp_replace(other_form, ANY_ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    in_full = F.regexp_replace(extended, ":(?=[:.])", ":00")
+    usual_form = F.regexp_extract(text, ISO_INSTANT, 0)
+    return F.coalesce(usual_form.try_cast("timestamp"), in_full.try_cast("timestamp"))
 
 
 def member(value: Column, *keys: str) -> Column:
@@ -82,7 +94,7 @@ def json_kind(value: Column) -> Column:
 
 
 def narrowest_type(value: Column) -> Column:
-    """The narrowest SQL type that holds a scalar; 'nested' for lists and objects, null for null."""
+    """The narrowest SQL type that holds a scalar; null for null, lists and objects."""
     prefix = _type_prefix(value)
     is_instant = typed(value, TimestampType()).isNotNull()
     return (
@@ -90,7 +102,6 @@ def narrowest_type(value: Column) -> Column:
         .when(prefix == "BIG", "bigint")
         .when(prefix.isin(*NUMBER_TYPE_PREFIXES), "double")
         .when(prefix == "BOO", "boolean")
-        .when(prefix.isin("ARR", "OBJ"), "nested")
     )
 
 
@@ -99,4 +110,9 @@ def _typed_members(value: Column, schema: StructType) -> list[Column]:
 
 
 def _type_prefix(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    """How the name of a value's type begins. Naming a deep container could overflow the stack."""
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "OBJ")
+        .when(value.try_cast("array<variant>").isNotNull(), "ARR")
+        .otherwise(F.substring(F.schema_of_variant(value), 1, 3))
+    )

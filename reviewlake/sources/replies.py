@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlake.functions.json_values import untyped
+from reviewlake.functions.json_values import MAX_DEPTH, untyped
 
 FIRST_ERROR_STATUS = 400
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Strict JSON, without the limits on strings, numbers and nesting that the fast parser has.
+OVERSIZED_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(MAX_DEPTH),
+}
 
 
 def decode_replies(replies: DataFrame, body_schema: StructType) -> DataFrame:
@@ -15,14 +24,20 @@ def decode_replies(replies: DataFrame, body_schema: StructType) -> DataFrame:
     `failure` is 'transport_error' without an `http_status`, 'http_error' from 400 up, 'bad_json'
     unless the whole body is valid JSON, and otherwise null. `payload` is the body in the shape
     `untyped(body_schema)`; it is null after a failure and for JSON that is not an object.
-    An object that repeats a key has no single meaning, and Spark's parser counts it as bad JSON.
+
+    Of a repeated key the last value counts; the session is set to parse variants that way. Valid
+    JSON is refused only if no variant can hold it: beyond 128 MiB, `MAX_DEPTH` levels, or 50,000
+    characters in a key.
     """
+    replies.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
     status = F.col("http_status")
     # Spark's parser stops after the first value and ignores the rest of the text. Inside
     # [<body>, <its hash>] the hash comes second only if the body is exactly one value.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), F.col("body"), F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(status < FIRST_ERROR_STATUS, F.try_parse_json(sealed))
+    as_object = F.concat(F.lit('{"sealed":'), sealed, F.lit("}"))
+    second_try = F.from_json(as_object, "sealed variant", OVERSIZED_JSON)["sealed"]
+    parsed = F.when(status < FIRST_ERROR_STATUS, F.coalesce(F.try_parse_json(sealed), second_try))
     whole = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(seal)
     checked = replies.withColumn("_json", parsed).withColumn("_whole", whole)
     failure = (
