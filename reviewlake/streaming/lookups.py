@@ -5,7 +5,7 @@ one state partition, and without a watermark they would keep it there for good.
 what they have seen in tables instead, where each batch is pre-aggregated and skew is split.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import names
@@ -53,9 +53,19 @@ def match_answers(
     )
     apart = F.abs(micros_between(F.col("delivered_at"), F.col("answered_at")))
 
+    def period(time: str) -> Column:
+        return F.expr(f"unix_micros({time}) div {max(max_hours * MICROS_PER_HOUR, 1)}")
+
     def pairs(some_mentions: DataFrame, some_answers: DataFrame) -> DataFrame:
-        joined = join_on(some_mentions, some_answers, REQUEST_KEY, "inner")
-        return joined.where(apart <= max_hours * MICROS_PER_HOUR)
+        """Time is part of the key, so that a much asked SKU pairs only with answers nearby."""
+        nearby = F.explode(F.sequence(period("answered_at") - 1, period("answered_at") + 1))
+        joined = join_on(
+            some_mentions.withColumn("period", period("delivered_at")),
+            some_answers.withColumn("period", nearby),
+            [*REQUEST_KEY, "period"],
+            "inner",
+        )
+        return joined.where(apart <= max_hours * MICROS_PER_HOUR).drop("period")
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         arrived = tx.stage(batch)
