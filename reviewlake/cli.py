@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewlake.operators.checks import PASS
 from reviewlake.plans.gold import build_models
 from reviewlake.plans.ingest import ingest
+from reviewlake.plans.load_reports import LoadReport
 from reviewlake.plans.options import MERGE, WRITE_MODES, LoadOptions
 from reviewlake.plans.quality import CheckResults, run_checks
 from reviewlake.plans.runs import run_for_merchant
@@ -17,7 +18,7 @@ from reviewlake.queries.registry import QUERIES
 from reviewlake.session import session_builder
 from reviewlake.sources.folder import DataFolder
 from reviewlake.sources.http import HttpService
-from reviewlake.sources.live import fetch_listings, plan_listings
+from reviewlake.sources.live import CHUNK_REQUESTS, fetch_listings, plan_listings
 from reviewlake.sources.pages import DEFAULT_MAX_PAGES
 from reviewlake.storage.warehouse import Warehouse
 from reviewlake.streaming import loads, lookups, monitors
@@ -65,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     fetch.add_argument("--merchant", required=True, nargs="+", help="one or more merchant ids")
     fetch.add_argument("--load-id", required=True, type=int, help="must rise from load to load")
     fetch.add_argument("--connections", type=int, default=HttpService.connections)
+    fetch.add_argument("--chunk", type=int, default=CHUNK_REQUESTS, help="requests landed at once")
     _add_request_arguments(fetch, DEFAULT_MAX_PAGES)
 
     load, build = command("load", load_command), command("build", build_command)
@@ -96,19 +98,23 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def fetch_command(args: argparse.Namespace) -> int:
-    """Land review pages and catalog lookups from the review service."""
+    """Land review pages and catalog lookups from the review service; fail if a page is missing."""
     spark = _session()
     listings = plan_listings(spark, args.load_id, args.merchant, **_request_arguments(args))
     service = HttpService(args.base_url, args.connections)
-    outcomes = fetch_listings(listings, service, DataFolder(spark, args.landing))
-    _show(outcomes.orderBy(*outcomes.columns))
-    return 1 if outcomes.where("outcome = 'ok'").isEmpty() else 0
+    fetched = fetch_listings(listings, service, DataFolder(spark, args.landing), args.chunk)
+    _show(fetched.outcomes.orderBy(*fetched.outcomes.columns))
+    if fetched.missing_pages.isEmpty():
+        return 0
+    print("Pages that could not be read; fetch again to retry them:")
+    _show(fetched.missing_pages.orderBy(*fetched.missing_pages.columns))
+    return 1
 
 
 def load_command(args: argparse.Namespace) -> int:
     """Load landed replies into the bronze tables."""
     options = _load_options(args)
-    ingest(_warehouse(args), *_landed(args), options)
+    _show_load(ingest(_warehouse(args), *_landed(args), options))
     return 0
 
 
@@ -130,6 +136,7 @@ def run_command(args: argparse.Namespace) -> int:
     """Load, build and check, then print the top five products."""
     options = _load_options(args)
     result = run_for_merchant(_warehouse(args), args.merchant, *_landed(args), options, args.today)
+    _show_load(result.load)
     _show_problems(result.checks)
     if result.report is None:
         print("An error-level check failed, so there is no report.")
@@ -203,6 +210,11 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _show_load(report: LoadReport) -> None:
+    print("Rows loaded:")
+    _show(report.rows().orderBy("table_name"))
+
+
 def _show_problems(checks: CheckResults) -> None:
     print("Checks that did not pass:")
     _show(checks.report.where(F.col("status") != PASS).orderBy("status", "table_name"))

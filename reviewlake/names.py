@@ -19,6 +19,7 @@ TOP_PRODUCTS = "gold.top_products_by_reviews"
 TOP_PRODUCTS_REPORT = "gold.top_products_report"
 MERCHANT_SUMMARIES = "gold.product_summary_by_merchant"
 RUNNING_SUMMARY = "gold.running_product_summary"
+EARLIER_SUMMARY = "gold.earlier_product_summary"
 DAILY_SENTIMENT = "gold.daily_sentiment"
 NEGATIVE_ALERTS = "gold.negative_alerts"
 REACH_SKETCHES = "gold.monthly_reach_sketches"
@@ -45,6 +46,7 @@ COMPACTED_CATALOG = "quarantine.compacted_product_ratings"
 QUALITY_REPORT = "audit.quality_report"
 ARRIVAL_QUALITY = "audit.arrival_quality"
 LOAD_AUDIT = "audit.load_rows"
+LOAD_REPORTS = "audit.load_reports"
 MERGE_LOG = "audit.merge_log"
 REPLAYED_LOADS = "audit.replayed_loads"
 

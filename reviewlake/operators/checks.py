@@ -4,11 +4,11 @@ import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from datetime import date, timedelta
 from functools import reduce
 from operator import or_
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from reviewlake.functions.calendar import utc_midnight
 from reviewlake.operators.joins import join_on, union_all
+from reviewlake.operators.views import View
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 LABEL_COLUMNS = ("table_name", "column_name", "check_name", "severity")
@@ -25,13 +26,22 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column of a named table. With `by`, it holds within each group."""
+    """A rule for one column of a named table. With `by`, it holds within each group.
+
+    `scope` is the SQL condition on the rows that `check_report` counts.
+    """
 
     name: ClassVar[str]
     table: str
     column: str
     _: KW_ONLY
     severity: str = ERROR
+    scope: str = "true"
+
+    @property
+    def value(self) -> Column:
+        """What the rule is about."""
+        return F.expr(self.column)
 
     @property
     def labels(self) -> dict[str, str]:
@@ -47,9 +57,10 @@ class Check(ABC):
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         """One row per failure; none if the check passes."""
 
-    def failure_counts(self, tables: Tables, by: Sequence[str]) -> DataFrame:
-        """Rows of `by` and `failures` that add up to the number of violations."""
-        return self.violations(tables, by).selectExpr(*by, "1L AS failures")
+    def on_source(self, view: View) -> Self:
+        """A check of a view without a limit, as a check of that view's source."""
+        column = view.expressions.get(self.column, self.column)
+        return replace(self, table=view.source, column=column, scope=view.where)
 
 
 class RowCheck(Check):
@@ -61,7 +72,7 @@ class RowCheck(Check):
 
     def failures(self) -> Column:
         """An aggregate that counts the violations."""
-        return F.count_if(self.fails())
+        return F.count_if(F.expr(self.scope) & self.fails())
 
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         return tables[self.table].where(self.fails())
@@ -73,7 +84,7 @@ class NotNull(RowCheck):
     name = "not_null"
 
     def fails(self) -> Column:
-        return F.col(self.column).isNull()
+        return self.value.isNull()
 
 
 @dataclass(frozen=True)
@@ -84,7 +95,11 @@ class CriticalFields(RowCheck):
     fields: Sequence[str]
 
     def fails(self) -> Column:
-        return reduce(or_, map(F.isnull, self.fields))
+        return reduce(or_, (F.expr(field).isNull() for field in self.fields))
+
+    def on_source(self, view: View) -> Self:
+        fields = [view.expressions[field] for field in self.fields]
+        return replace(super().on_source(view), fields=fields)
 
 
 @dataclass(frozen=True)
@@ -96,7 +111,7 @@ class ValidRange(RowCheck):
     high: float
 
     def fails(self) -> Column:
-        return ~F.col(self.column).between(self.low, self.high) | F.isnan(self.column)
+        return ~self.value.between(self.low, self.high) | F.isnan(self.value)
 
 
 @dataclass(frozen=True)
@@ -107,7 +122,7 @@ class NoFutureDates(RowCheck):
     today: date
 
     def fails(self) -> Column:
-        return F.col(self.column) >= utc_midnight(self.today + timedelta(days=1))
+        return self.value >= utc_midnight(self.today + timedelta(days=1))
 
 
 @dataclass(frozen=True)
@@ -118,10 +133,10 @@ class AcceptedValues(RowCheck):
     accepted: Sequence[object]
 
     def fails(self) -> Column:
-        return ~F.col(self.column).isin(*self.accepted)
+        return ~self.value.isin(*self.accepted)
 
     def failures(self) -> Column:
-        return F.count_distinct(F.when(self.fails(), F.col(self.column)))
+        return F.count_distinct(F.when(F.expr(self.scope) & self.fails(), self.value))
 
     def violations(self, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         failing = super().violations(tables)
@@ -137,8 +152,8 @@ class Unique(Check):
         self, tables: Tables, by: Sequence[str] = (), measures: Sequence[Column] = ()
     ) -> DataFrame:
         """The repeated values, with any further `measures` of their rows."""
-        values = tables[self.table].where(F.col(self.column).isNotNull())
-        counted = values.groupBy(*by, self.column).agg(F.count("*").alias("row_count"), *measures)
+        values = tables[self.table].where(self.value.isNotNull())
+        counted = values.groupBy(*by, self.value).agg(F.count("*").alias("row_count"), *measures)
         return counted.where("row_count > 1")
 
 
@@ -156,13 +171,13 @@ class Relationship(Check):
         return join_on(self._linked(tables), self._known(tables, by), keys, "left_anti")
 
     def failure_counts(self, tables: Tables, by: Sequence[str]) -> DataFrame:
-        """Counts the rows of each value first, so that the join sees every value only once."""
+        """Rows of `by` and `failures`. Values are counted first, so the join sees each once."""
         keys = [*by, self.column]
         counted = self._linked(tables).groupBy(*keys).agg(F.count("*").alias("failures"))
         return counted.join(self._known(tables, by), keys, "left_anti").select(*by, "failures")
 
     def _linked(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(F.isnotnull(self.column))
+        return tables[self.table].where(F.expr(self.scope) & self.value.isNotNull())
 
     def _known(self, tables: Tables, by: Sequence[str]) -> DataFrame:
         known = tables[self.parent_table].select(*by, F.col(self.parent_key).alias(self.column))
@@ -170,11 +185,16 @@ class Relationship(Check):
 
 
 def check_report(
-    checks: Sequence[Check], tables: Tables, groups: DataFrame | None = None
+    checks: Sequence[Check],
+    tables: Tables,
+    groups: DataFrame | None = None,
+    views: Mapping[str, View] | None = None,
 ) -> DataFrame:
     """One row per check with its `failures` and its `status`: 'pass', or else its severity.
 
-    With `groups`, whose columns every table must have, each group is judged on its own.
+    With `groups`, whose columns every table must have, each group is judged on its own. Row and
+    uniqueness checks of `views` run on the tables behind them, so that each table is scanned once
+    for all its row checks, and grouped once per key.
     """
     if groups is None:
         groups = tables[checks[0].table].sparkSession.range(1, numPartitions=1).select()
@@ -182,15 +202,26 @@ def check_report(
     # Starting every count from zero keeps the row of a group that has nothing in some table.
     numbers = f"explode(sequence(0, {len(checks) - 1})) AS number"
     counts = [groups.selectExpr("*", numbers, "0L AS failures")]
-    row_checks = defaultdict(list)
+    row_checks, key_checks = defaultdict(list), defaultdict(list)
     for number, check in enumerate(checks):
+        if views and check.table in views:
+            check = check.on_source(views[check.table])
         if isinstance(check, RowCheck):
             row_checks[check.table] += [F.lit(number), check.failures()]
+        elif isinstance(check, Unique):
+            repeats = F.count_if(F.expr(check.scope)) > 1
+            key_checks[check.table, check.column] += [F.lit(number), repeats.cast("long")]
         else:
             counts.append(check.failure_counts(tables, by).withColumn("number", F.lit(number)))
-    for table, results in row_checks.items():
-        scanned = tables[table].groupBy(*by).agg(F.create_map(*results).alias("results"))
-        counts.append(scanned.selectExpr(*by, "explode(results) AS (number, failures)"))
+    scans = [
+        tables[table].groupBy(*by).agg(F.create_map(*results).alias("results"))
+        for table, results in row_checks.items()
+    ]
+    scans += [
+        Unique(*key).violations(tables, by, [F.create_map(*results).alias("results")])
+        for key, results in key_checks.items()
+    ]
+    counts += [scan.selectExpr(*by, "explode(results) AS (number, failures)") for scan in scans]
 
     totals = union_all(counts).groupBy(*by, "number").agg(F.sum("failures").alias("failures"))
     label_schema = ArrayType(StructType([StructField(c, StringType()) for c in LABEL_COLUMNS]))

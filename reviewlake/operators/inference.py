@@ -5,12 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlake.functions.json_leaves import leaves
 from reviewlake.functions.json_values import narrowest_type
-from reviewlake.operators.joins import union_all
-from reviewlake.storage.scratch import materialize
-
-LEVELS_PER_PASS = 5
-MEMBERS = "array<struct<key: string, value: variant>>"
 
 
 def profile_json(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
@@ -18,24 +14,11 @@ def profile_json(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 
     `path` lists the keys from the document down, with a null for each step into a list.
     `value_type` is the narrowest SQL type of the value; null for JSON nulls and empty containers.
-    One scan opens several levels and shuffles only counts. Deeper documents take further scans.
+    It takes one scan, and only counts are shuffled.
     """
-    values = rows.select(
-        *by, F.array().cast("array<string>").alias("path"), F.col(column).alias("value")
-    )
-    is_nested = F.col("value_type").eqNullSafe("nested")
-    counts = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            values = _open_one_level(values, by)
-        values = values.withColumn("value_type", narrowest_type(F.col("value")))
-        counted = materialize(
-            values.groupBy(*by, "path", "value_type").agg(F.count("*").alias("value_count"))
-        )
-        counts.append(counted.where(~is_nested))
-        if counted.where(is_nested).isEmpty():
-            return union_all(counts)
-        values = values.where(is_nested)
+    values = rows.select(*by, F.inline(leaves(F.col(column))))
+    value_type = narrowest_type(F.col("value")).alias("value_type")
+    return values.groupBy(*by, "path", value_type).agg(F.count("*").alias("value_count"))
 
 
 def common_type(value_type: Column) -> Column:
@@ -47,23 +30,3 @@ def common_type(value_type: Column) -> Column:
         .when(F.every(value_type == "timestamp"), "timestamp")
         .otherwise("string")
     )
-
-
-def _open_one_level(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace each object and list by its members. Scalars pass through."""
-    value = F.col("value")
-    no_keys = F.array().cast("array<string>")
-    members = F.coalesce(
-        F.map_entries(value.try_cast("map<string, variant>")),
-        F.arrays_zip(no_keys, value.try_cast("array<variant>")).cast(MEMBERS),
-    )
-    split = values.withColumn("members", members).select(
-        *by, "path", "members", F.when(F.col("members").isNull(), value).alias("scalar")
-    )
-    opened = split.select(*by, "path", "scalar", F.inline_outer("members"))
-    longer_path = F.when(value.isNotNull(), F.array_append("path", F.col("key")))
-    return opened.select(
-        *by,
-        F.coalesce(longer_path, "path").alias("path"),
-        F.coalesce(value, "scalar").alias("value"),
-    )

@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
+from reviewlake.functions.json_leaves import Path
 from reviewlake.functions.json_values import instant, member, typed
 from reviewlake.operators.nesting import PATH_SEPARATOR, child_rows
 from reviewlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP
 
-# The keys from the document down, with None for a step into a list.
-Path = tuple[str | None, ...]
-
 COLUMN_TYPES = {t.simpleString(): t for t in (BooleanType(), LONG, DOUBLE, TIMESTAMP, STRING)}
 WIDER_TYPE = {"bigint": "double", "timestamp": "string"}
 CHILD_LINEAGE = ("_row_id", "_parent_id", "_list_idx", "_root_id", "_load_id")
@@ -68,10 +66,13 @@ class Layout:
         elif isinstance(schema, ArrayType):
             self.declare(schema.elementType, (*path, None))
         else:
-            self.add(path, schema.simpleString())
+            self.add(path, schema.simpleString(), declared=True)
+
+    def add(self, path: Path, value_type: str | None, declared: bool = False) -> None:
+        """Make room for the lists on a path and, unless the type is None, for its values.
 
-    def add(self, path: Path, value_type: str | None) -> None:
-        """Make room for the lists on a path and, unless the type is None, for its values."""
+        Text that merely looks like a time gets a string column, which keeps it as it came.
+        """
         lists = _list_paths(path)
         for list_path in lists:
             if list_path not in self.tables:
@@ -81,10 +82,16 @@ class Layout:
         fitting = (value_type, WIDER_TYPE.get(value_type))
         if value_type is None or any(c.path == path and c.type in fitting for c in columns):
             return
+        if value_type == "timestamp" and not declared:
+            value_type = "string"
         name = PATH_SEPARATOR.join(_safe_keys(path[len(lists[-1]) :])) or "value"
         taken = [*self._lineage, *CHILD_LINEAGE, *(column.name for column in columns)]
         columns.append(PathColumn(_unused(name, value_type, taken), path, value_type))
 
+    def size(self) -> int:
+        """The number of tables and columns."""
+        return sum(1 + len(table.columns) for table in self.tables.values())
+
     def column_names(self) -> dict[str, set[str]]:
         """The data columns that each table has at present."""
         return {table.name: {c.name for c in table.columns} for table in self.tables.values()}

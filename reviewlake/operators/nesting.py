@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampType
 
+from reviewlake.functions.json_leaves import UNDECLARED
+
 PATH_SEPARATOR = "__"
 
 
@@ -32,13 +34,13 @@ def list_length(elements: Column) -> Column:
 def flatten(rows: DataFrame) -> DataFrame:
     """One column per scalar field: `service.rating.min` becomes `service__rating__min`.
 
-    Lists are left out; `unnest` makes tables of them.
+    Lists are left out, as `unnest` makes tables of them; only the `UNDECLARED` values stay.
     """
     return rows.select(
         *(
             at_path(*path).alias(PATH_SEPARATOR.join(path))
             for path, data_type in leaves(rows.schema)
-            if not isinstance(data_type, ArrayType)
+            if not isinstance(data_type, ArrayType) or path == (UNDECLARED,)
         )
     )
 

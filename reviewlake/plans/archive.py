@@ -1,7 +1,9 @@
 """An append-only archive of reviews that also keeps the fields which nobody has declared.
 
 Each batch is profiled first. A new field becomes a column and a new list a child table, while the
-files already stored stay as they are and read null.
+files already stored stay as they are and read null. Objects that use data as keys get no columns,
+nor does anything once the tables are very wide. No value is lost by that, because each review also
+keeps all its undeclared values in the long form that bronze uses.
 """
 
 from collections import defaultdict
@@ -10,21 +12,25 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reviewlake import names
+from reviewlake.functions.json_leaves import UNDECLARED, Path, undeclared_at, undeclared_in
 from reviewlake.operators.inference import common_type, profile_json
-from reviewlake.operators.layout import Layout, Path
+from reviewlake.operators.layout import Layout, field_at
 from reviewlake.operators.nesting import PATH_SEPARATOR
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
 from reviewlake.schemas import REVIEW
 from reviewlake.sources.pages import raw_reviews
-from reviewlake.storage.warehouse import Snapshot, Warehouse
+from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 FieldsByLoad = dict[int, list[tuple[Path, str | None]]]
 
-# More paths and types than this means that the JSON uses data as keys, which no table can hold.
-MAX_FIELDS = 2_000
+# Fields get a column of their own, the commonest first, within these limits.
+KEYS_PER_OBJECT = 100
+PATH_STEPS = 12
+LAYOUT_SIZE = 500
 
 
 def field_types(pages: DataFrame) -> DataFrame:
@@ -51,10 +57,13 @@ def append_reviews(warehouse: Warehouse, pages: DataFrame, batch_id: str) -> Non
     with warehouse.transaction() as tx:
         if not tx.claim_batch(f"archive:{batch_id}"):
             return
-        layout, raw = _stored_layout(tx), raw_reviews(pages)
-        periods = list(_widen(layout, _fields_by_first_load(raw)))
         lineage = bronze.lineage(f"{batch_id}:page", "fetch_id", F.col("review_idx"))
-        tables = layout.split(raw.select(*lineage, "review"), "review")
+        # In a list the variant is stored as it is; the writer would retype a bare one.
+        staged = tx.stage(raw_reviews(pages).select(*lineage, F.array("review").alias("review")))
+        raw, layout = staged.withColumn("review", F.col("review")[0]), _stored_layout(tx)
+        periods = list(_widen(layout, _fields_by_first_load(tx, raw)))
+        long_form = undeclared_in("review", REVIEW, with_lists=True)
+        tables = layout.split(raw.withColumn(UNDECLARED, long_form), "review")
         all_columns = layout.column_names()
         parts = [
             (name, tables[name].where(in_period).drop(*(all_columns[name] - columns)))
@@ -66,37 +75,35 @@ def append_reviews(warehouse: Warehouse, pages: DataFrame, batch_id: str) -> Non
             tx.append(name, files)
 
 
-def with_list_size(stored: Snapshot, list_path: Path, name: str) -> DataFrame:
-    """The archived reviews, each with the number of its elements in the lists at a path."""
-    reviews = stored.read(names.REVIEW_ARCHIVE).drop(name)
-    table = _stored_layout(stored).tables.get(list_path)
-    if table is None:
-        return reviews.withColumn(name, F.lit(0).cast("long"))
-    by_review = stored.read(table.name).groupBy(F.col("_root_id").alias("_row_id"))
-    counted = reviews.join(by_review.agg(F.count("*").alias(name)), "_row_id", "left")
-    return counted.withColumn(name, F.zeroifnull(name))
+def archived_field(reviews: DataFrame, path: Path, data_type: DataType) -> Column:
+    """A field of the archived reviews, whether or not it had a column when a row was stored."""
+    return F.coalesce(field_at(reviews, path, data_type), undeclared_at(path, data_type))
 
 
 def _stored_layout(stored: Snapshot) -> Layout:
     """The archive's present layout. Declared fields always have their declared type."""
     root = names.REVIEW_ARCHIVE
     schemas = {name: table.schema for name, table in stored.tables.items() if name.startswith(root)}
-    layout = Layout(root, bronze.LINEAGE, schemas)
+    layout = Layout(root, (*bronze.LINEAGE, UNDECLARED), schemas)
     layout.declare(REVIEW)
     return layout
 
 
-def _fields_by_first_load(raw: DataFrame) -> FieldsByLoad:
-    """Each path and type under the load in which it first came, the commonest type first."""
-    found = (
-        profile_json(raw, "review", by=["load_id"])
+def _fields_by_first_load(tx: Transaction, raw: DataFrame) -> FieldsByLoad:
+    """The paths and types that deserve a column, under the load in which each first came."""
+    fields = tx.stage(
+        profile_json(raw, "review", by=["_load_id"])
+        .where(F.size("path") <= PATH_STEPS)
         .groupBy("path", "value_type")
-        .agg(F.min("load_id").alias("load_id"), F.sum("value_count").alias("value_count"))
-        .orderBy("load_id", F.desc("value_count"), "path", "value_type")
-        .take(MAX_FIELDS + 1)
+        .agg(F.min("_load_id").alias("load_id"), F.sum("value_count").alias("value_count"))
     )
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The reviews have more than {MAX_FIELDS} different fields")
+    steps = fields.select("path", F.posexplode("path").alias("depth", "key"))
+    members = steps.withColumn("owner", F.slice("path", 1, F.col("depth")))
+    owners = members.groupBy("owner").agg(F.count_distinct("key").alias("keys"))
+    keyed_by_data = members.join(owners.where(F.col("keys") > KEYS_PER_OBJECT), "owner", "left_semi")
+    regular = fields.join(keyed_by_data, "path", "left_anti")
+    commonest = regular.orderBy(F.desc("value_count"), "path", "value_type").take(LAYOUT_SIZE)
+    found = sorted(commonest, key=lambda row: row.load_id)
     fractional = {tuple(row.path) for row in found if row.value_type == "double"}
     by_load = defaultdict(list)
     for row in found:
@@ -112,7 +119,8 @@ def _widen(layout: Layout, found: FieldsByLoad) -> Iterator[tuple[Column, dict[s
     for position, (load_id, fields) in enumerate(found.items()):
         before = layout.column_names()
         for path, value_type in fields:
-            layout.add(path, value_type)
+            if layout.size() < LAYOUT_SIZE:
+                layout.add(path, value_type)
         if position > 0 and layout.column_names() != before:
             yield since & (load < load_id), before
             since = load >= load_id

@@ -2,6 +2,9 @@
 
 Rows get here with lineage: a `_row_id` that is the same on every run, and the three `ARRIVAL`
 columns, which say where a row came from and decide which of several copies is the last.
+
+Rows from JSON also keep every value that no schema declares, lists included, as nested child rows
+in `UNDECLARED`. New fields thus never change a table's schema, and go when their row is replaced.
 """
 
 from collections.abc import Sequence
@@ -11,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake import names
+from reviewlake.functions.json_leaves import UNDECLARED
 from reviewlake.functions.sentiment import category
 from reviewlake.operators.joins import having_key_in, join_on, union_all
-from reviewlake.operators.nesting import flatten, unnest
+from reviewlake.operators.nesting import PATH_SEPARATOR, flatten, unnest
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans.options import MERGE, REPLACE, LoadOptions
@@ -26,7 +30,8 @@ from reviewlake.schemas import (
     ROW_LINEAGE,
 )
 from reviewlake.sources.folder import DataFolder
-from reviewlake.storage.relations import Table
+from reviewlake.sources.pages import UNDECLARED_BY_PRODUCT
+from reviewlake.storage.table import Table
 from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 ARRIVAL = ("_load_id", "_source_id", "_source_idx")
@@ -62,8 +67,9 @@ def delivered_reviews(deliveries: DataFrame) -> DataFrame:
 
 
 def paged_reviews(reviews: DataFrame, origin: str = "page") -> DataFrame:
-    """Reviews unwrapped from pages as review documents with lineage."""
-    return reviews.select(*lineage(origin, "fetch_id", F.col("review_idx")), *REVIEW.names)
+    """Whole reviews from pages as review documents with lineage and their undeclared values."""
+    origins = lineage(origin, "fetch_id", F.col("review_idx"))
+    return reviews.select(*origins, *REVIEW.names, UNDECLARED, UNDECLARED_BY_PRODUCT)
 
 
 def catalog_rows(answers: DataFrame, origin: str = "answer") -> DataFrame:
@@ -74,6 +80,7 @@ def catalog_rows(answers: DataFrame, origin: str = "answer") -> DataFrame:
         "since_period",
         *ANSWER.names,
         category(F.col("average_rating"), F.col("review_text")).alias("category"),
+        UNDECLARED,
     )
 
 
@@ -110,21 +117,34 @@ def store_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) ->
 
 
 def merge_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) -> ReviewChanges:
-    """Upsert the last review per url, with its products. Reviews without a url are quarantined."""
+    """Upsert the last review per url, with its products. Reviews without a url are quarantined.
+
+    The stored reviews are scanned once, for their keys, and only the batch is written.
+    """
     keys = options.merge_key("url")
-    winners = _winners(tx, names.REVIEWS, flatten(reviews), keys, options.keep_later)
+    winners, stored = _winners(flatten(reviews), keys), stored_reviews(tx)
+    if options.keep_later and tx.has(names.REVIEWS):
+        rivals = having_key_in(stored, reviews.dropna(subset=keys), keys)
+        stored = tx.stage(rivals.select(*dict.fromkeys([*REVIEW_IDENTITY, *LINEAGE])))
+        winners = _later_than(winners, stored, keys)
     written, _ = in_parallel(
         tx.spark,
         lambda: tx.write(names.REVIEWS, winners),
         lambda: quarantine_keyless(tx, names.QUARANTINED_REVIEWS, reviews, "url"),
     )
-    return swap_reviews(tx, reviews, written, written.read(tx.spark).select(*keys))
+    replaced = join_on(stored, written.only(*keys).read(tx.spark), keys, "left_semi")
+    return swap_reviews(tx, reviews, written, replaced)
+
+
+def stored_reviews(stored: Snapshot) -> DataFrame:
+    """The bronze reviews; none if the table has not been written yet."""
+    return stored.read_or_empty(names.REVIEWS, Table(BRONZE_REVIEWS).plus(Table(ROW_LINEAGE)).schema)
 
 
 def swap_reviews(
-    tx: Transaction, reviews: DataFrame, chosen: Table, replaced_keys: DataFrame
+    tx: Transaction, reviews: DataFrame, chosen: Table, replaced: DataFrame
 ) -> ReviewChanges:
-    """Store some reviews in place of those with one of `replaced_keys`, products and all.
+    """Store some reviews in place of the `replaced` stored ones, products and all.
 
     `chosen` holds the flat rows, already written, of those documents in `reviews` that are to be
     stored. Choosing among flat rows keeps the product lists out of that shuffle.
@@ -134,7 +154,7 @@ def swap_reviews(
     products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
     removed, products = in_parallel(
         tx.spark,
-        lambda: _remove_reviews(tx, replaced_keys),
+        lambda: _remove_reviews(tx, replaced.select(*REVIEW_IDENTITY)),
         lambda: tx.write(names.PRODUCTS, _product_rows(documents)),
     )
     tx.append(names.REVIEWS, chosen)
@@ -154,7 +174,9 @@ def store_catalog(tx: Transaction, answers: DataFrame, options: LoadOptions) ->
         write(names.CATALOG, answers)
         return
     keys = options.merge_key("sku")
-    winners = _winners(tx, names.CATALOG, answers, keys, options.keep_later)
+    winners = _winners(answers, keys)
+    if options.keep_later and tx.has(names.CATALOG):
+        winners = _later_than(winners, having_key_in(tx.read(names.CATALOG), answers, keys), keys)
     in_parallel(
         tx.spark,
         lambda: tx.upsert(names.CATALOG, winners, keys),
@@ -217,34 +239,72 @@ def inventory(stored: Snapshot) -> DataFrame:
     return rows.selectExpr("table_name", "_load_id AS load_id", "url", "list_idx", "sku", "rating")
 
 
+def undeclared_values(stored: Snapshot) -> DataFrame:
+    """One row per undeclared scalar of a stored review, its products included, or catalog row.
+
+    `field_path` joins the keys within the document, and `positions` the places in its lists.
+    """
+
+    def values(rows: DataFrame, kind: str, key: str, *others: str) -> DataFrame:
+        owner = F.lit(kind).alias("record_kind"), "_load_id", F.col(key).alias("row_key")
+        return rows.select(*owner, *others, F.inline(UNDECLARED))
+
+    def value_if(kind: str, sql_type: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("value").cast(sql_type))
+
+    reviews = stored.read(names.REVIEWS)
+    extended = stored.read(names.PRODUCTS).where(F.size(UNDECLARED) > 0)
+    products = with_parent(extended, reviews.select("_row_id", "url"))
+    in_document = {
+        "path": F.concat(F.lit(["products"]), "path"),
+        "positions": F.concat(F.array("_list_idx"), "positions"),
+    }
+    found = [
+        values(reviews, "review", "url"),
+        values(products, "review", "url", "_list_idx").withColumns(in_document),
+        values(stored.read(names.CATALOG), "answer", "sku"),
+    ]
+    return (
+        union_all(found)
+        .where(F.col("kind").isin("string", "number", "boolean"))
+        .select(
+            "record_kind",
+            F.col("_load_id").alias("load_id"),
+            "row_key",
+            F.concat_ws(PATH_SEPARATOR, "path").alias("field_path"),
+            F.concat_ws(",", F.col("positions").cast("array<string>")).alias("positions"),
+            value_if("string", "string").alias("text_value"),
+            value_if("number", "double").alias("number_value"),
+            value_if("boolean", "boolean").alias("boolean_value"),
+        )
+    )
+
+
 def _product_rows(reviews: DataFrame) -> DataFrame:
+    if UNDECLARED_BY_PRODUCT in reviews.columns:
+        whole = F.zip_with("products", UNDECLARED_BY_PRODUCT, lambda p, v: p.withField(UNDECLARED, v))
+        reviews = reviews.withColumn("products", whole)
     return unnest(reviews, "products", keep=INHERITED)
 
 
-def _remove_reviews(tx: Transaction, keys: DataFrame) -> DataFrame:
-    """Delete the stored reviews with one of these keys, and their products; return the reviews."""
-    stored = tx.read_or_empty(names.REVIEWS, BRONZE_REVIEWS)
+def _remove_reviews(tx: Transaction, replaced: DataFrame) -> DataFrame:
+    """List stored reviews as removed, with their products. One list of ids serves both tables."""
     if not tx.has(names.REVIEWS):
-        return stored.select(*REVIEW_IDENTITY)
-    removed = tx.stage(join_on(stored, keys, keys.columns, "left_semi").select(*REVIEW_IDENTITY))
-    in_parallel(
-        tx.spark,
-        lambda: tx.delete(names.REVIEWS, removed.select("_row_id")),
-        lambda: tx.delete(names.PRODUCTS, removed.selectExpr("_row_id AS _parent_id")),
-    )
-    return removed
-
-
-def _winners(
-    tx: Transaction, table: str, rows: DataFrame, keys: Sequence[str], keep_later: bool
-) -> DataFrame:
-    """The last row per non-null key; with `keep_later`, only if it arrived after the stored one."""
-    winners = last_per_key(rows.dropna(subset=list(keys)), keys, ARRIVAL)
-    if keep_later and tx.has(table):
-        arrival = F.struct(*ARRIVAL)
-        stored = having_key_in(tx.read(table), rows, keys)
-        latest = stored.groupBy(*keys).agg(F.max(arrival).alias("_stored"))
-        winners = winners.join(latest, list(keys), "left").where(
-            F.isnull("_stored") | (arrival > F.col("_stored"))
-        )
-    return winners.select(*rows.columns)
+        return replaced
+    ids = tx.write(f"{names.REVIEWS}.removed", replaced.withColumn("_parent_id", F.col("_row_id")))
+    tx.remove(names.REVIEWS, ids.only("_row_id"))
+    tx.remove(names.PRODUCTS, ids.only("_parent_id"))
+    return ids.only(*REVIEW_IDENTITY).read(tx.spark)
+
+
+def _winners(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last row per non-null key."""
+    return last_per_key(rows.dropna(subset=list(keys)), keys, ARRIVAL).select(*rows.columns)
+
+
+def _later_than(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winners that arrived after all stored rows with their key."""
+    arrival = F.struct(*ARRIVAL)
+    latest = stored.groupBy(*keys).agg(F.max(arrival).alias("_stored"))
+    is_later = F.isnull("_stored") | (arrival > F.col("_stored"))
+    return winners.join(latest, list(keys), "left").where(is_later).select(*winners.columns)

@@ -10,17 +10,21 @@ from reviewlake.functions.ratings import side_counts, to_hundredths
 from reviewlake.functions.sentiment import overall_sentiment
 from reviewlake.operators.joins import left_join_many
 from reviewlake.operators.ranking import top, top_per_group
+from reviewlake.operators.views import View
 from reviewlake.plans import bronze, silver
-from reviewlake.storage.relations import View
-from reviewlake.storage.warehouse import Transaction, Warehouse
+from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 PRODUCT_KEY = ["merchant_id", "product_sku"]
 TOP_COUNT = 5
+# The mark that names the merchant whose models were built last; null stands for all merchants.
+MODELLED = "modelled_merchant"
 
 _IDENTITY = (*PRODUCT_KEY, "product_title", "review_count", "avg_product_review_rating")
 _COMPARISON = ("avg_service_rating", "catalog_rating", "rating_delta")
 _SENTIMENT = ("overall_sentiment", "positive_reviews", "negative_reviews")
 _DATES = ("latest_review_date", "first_review_date")
+_COUNTS = ("reviews_with_text", "negative_reviews", "positive_reviews")
+_SUMS = ("stars", "ratings", "service_stars", "service_ratings", *_COUNTS)
 
 # Every ranking ends with the SKU, so that ties fall the same way on each run.
 SUMMARY = View(
@@ -58,19 +62,37 @@ def review_measures(product_reviews: DataFrame) -> DataFrame:
 
     `review_count` counts distinct service reviews. All other measures count product rows, so a SKU
     listed twice in one review weighs twice. `mean_rating` keeps the unrounded product mean.
+
+    The greatest title can only be found by sorting, so the rows are first reduced by hashing: per
+    title for the sums, and per service review for the distinct count.
     """
-    rating = F.col("product_review_rating")
-    measures = product_reviews.groupBy(*PRODUCT_KEY).agg(
-        F.max("product_title").alias("product_title"),
-        F.count_distinct("service_id").alias("review_count"),
-        F.avg(rating).alias("mean_rating"),
-        to_hundredths(F.avg(rating)).alias("avg_product_review_rating"),
-        to_hundredths(F.avg("service_rating")).alias("avg_service_rating"),
+    rating, service_rating = F.col("product_review_rating"), F.col("service_rating")
+    by_title, by_service = [*PRODUCT_KEY, "product_title"], [*PRODUCT_KEY, "service_id"]
+    groups = product_reviews.groupingSets([by_title, by_service], *by_title, "service_id").agg(
+        (F.grouping("service_id") == 1).alias("is_title"),
         F.max("review_created_at").alias("latest_review_date"),
         F.min("review_created_at").alias("first_review_date"),
+        F.sum(rating.cast("double")).alias("stars"),
+        F.count(rating).alias("ratings"),
+        F.sum(service_rating.cast("double")).alias("service_stars"),
+        F.count(service_rating).alias("service_ratings"),
         F.count_if("has_text").alias("reviews_with_text"),
         *side_counts(rating),
     )
+    once = {name: F.when(F.col("is_title"), F.col(name)) for name in _SUMS}
+    parts = groups.withColumns(once | {"review_count": F.isnotnull("service_id").cast("long")})
+    totals = [F.sum(name).alias(name) for name in (*_SUMS, "review_count")]
+    totals += [extreme(name).alias(name) for extreme, name in zip((F.max, F.min), _DATES)]
+    titles = parts.groupBy(*by_title).agg(*totals)
+    products = titles.groupBy(*PRODUCT_KEY).agg(F.max("product_title").alias("product_title"), *totals)
+    mean = F.try_divide("stars", "ratings")
+    measures = products.withColumns(
+        {
+            "mean_rating": mean,
+            "avg_product_review_rating": to_hundredths(mean),
+            "avg_service_rating": to_hundredths(F.try_divide("service_stars", "service_ratings")),
+        }
+    )
     sentiment = overall_sentiment(F.col("positive_reviews"), F.col("negative_reviews"))
     return measures.withColumn("overall_sentiment", sentiment)
 
@@ -86,11 +108,10 @@ def product_summary(product_reviews: DataFrame, staged_ratings: DataFrame) -> Da
         F.max("product_rating").alias("catalog_rating"), F.count("*").alias("catalog_rows")
     )
     copies = F.coalesce("catalog_rows", F.lit(1))
-    counts = ("reviews_with_text", "negative_reviews", "positive_reviews")
     return (
         review_measures(product_reviews)
         .join(catalog, PRODUCT_KEY, "left")
-        .withColumns({name: F.col(name) * copies for name in counts})
+        .withColumns({name: F.col(name) * copies for name in _COUNTS})
         .withColumn("rating_delta", to_hundredths(F.col("mean_rating") - F.col("catalog_rating")))
         .select(*SUMMARY.columns)
     )
@@ -134,26 +155,45 @@ def build_models(warehouse: Warehouse, merchant: str) -> DataFrame:
     return SUMMARY.of(tx.read(names.PRODUCT_SUMMARY))
 
 
-def publish_models(tx: Transaction, merchant: str) -> None:
-    """Define one merchant's silver views, rebuild the summary table and define its rankings."""
-    summary = _summary_of(tx, silver.reviews_view(merchant), silver.ratings_view(merchant))
-    tx.replace(names.PRODUCT_SUMMARY, summary)
-    tx.define_view(names.RATINGS_SUMMARY, BEST_RATED)
-    tx.define_view(names.TOP_PRODUCTS, MOST_REVIEWED)
-
-
-def publish_models_per_merchant(tx: Transaction) -> None:
-    """Like `publish_models`, for all merchants of a warehouse that is keyed per merchant."""
-    tx.replace(names.PRODUCT_SUMMARY, _summary_of(tx, silver.OWN_REVIEWS, silver.OWN_RATINGS))
-    tx.define_view(names.RATINGS_SUMMARY, BEST_RATED)
-    # A view has one limit for all rows, so five products per merchant are stored as a table.
-    leaders = top_products_per_merchant(tx.read(names.PRODUCT_SUMMARY), MOST_REVIEWED)
-    tx.replace(names.TOP_PRODUCTS, leaders)
+def publish_models(tx: Transaction, merchant: str | None) -> None:
+    """Rebuild a merchant's summary table, and publish all three layers with the commit.
 
-
-def _summary_of(tx: Transaction, reviews: View, ratings: View) -> DataFrame:
+    None stands for all merchants of a warehouse that is keyed per merchant.
+    """
     bronze.ensure_catalog(tx)
-    tx.define_view(names.STAGED_REVIEWS, reviews)
-    tx.define_view(names.STAGED_RATINGS, ratings)
-    detail = silver.product_reviews(tx.read(names.PRODUCTS), tx.read(names.STAGED_REVIEWS))
-    return product_summary(detail, tx.read(names.STAGED_RATINGS))
+    tx.marks[MODELLED] = merchant
+    tx.views |= model_views(tx)
+    detail = silver.product_reviews(tx.read(names.PRODUCTS), read_model(tx, names.STAGED_REVIEWS))
+    tx.replace(names.PRODUCT_SUMMARY, product_summary(detail, read_model(tx, names.STAGED_RATINGS)))
+    tx.drop(names.TOP_PRODUCTS)
+    if merchant is None:
+        # A view has one limit for all rows, so five products per merchant are stored as a table.
+        leaders = top_products_per_merchant(tx.read(names.PRODUCT_SUMMARY), MOST_REVIEWED)
+        tx.replace(names.TOP_PRODUCTS, leaders)
+
+
+def attach(warehouse: Warehouse) -> None:
+    """Publish a built warehouse as it is, in an application whose catalog does not know it yet."""
+    with warehouse.transaction() as tx:
+        tx.views |= model_views(tx)
+
+
+def model_views(stored: Snapshot) -> dict[str, View]:
+    """The silver and gold views of the merchant whose models were built last."""
+    if MODELLED not in stored.marks:
+        raise LookupError("The warehouse has no models yet; build them first")
+    if (merchant := stored.marks[MODELLED]) is None:
+        views = {names.STAGED_REVIEWS: silver.OWN_REVIEWS, names.STAGED_RATINGS: silver.OWN_RATINGS}
+    else:
+        views = {
+            names.STAGED_REVIEWS: silver.reviews_view(merchant),
+            names.STAGED_RATINGS: silver.ratings_view(merchant),
+            names.TOP_PRODUCTS: MOST_REVIEWED,
+        }
+    return views | {names.RATINGS_SUMMARY: BEST_RATED}
+
+
+def read_model(stored: Snapshot, name: str) -> DataFrame:
+    """A table or model view, with the changes that a transaction has not committed yet."""
+    view = model_views(stored).get(name)
+    return view.of(stored.read(view.source)) if view else stored.read(name)

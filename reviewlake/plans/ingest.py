@@ -13,54 +13,52 @@ from reviewlake.operators.joins import join_on
 from reviewlake.operators.nesting import list_length
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze
+from reviewlake.plans.load_reports import LoadReport
 from reviewlake.plans.options import APPEND, LoadOptions
 from reviewlake.schemas import RATING_RESPONSES, REVIEW_PAGES
 from reviewlake.sources import lookups
-from reviewlake.sources.pages import (
-    PAGE_ARRIVAL,
-    PAGE_KEY,
-    decode_pages,
-    fetches_within_cap,
-    unwrap_reviews,
-    without_readable_bodies,
-)
+from reviewlake.sources.pages import PAGE_ARRIVAL, PAGE_KEY, fetches_within_cap, whole_reviews
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 
 def ingest(
     warehouse: Warehouse, pages: DataFrame, responses: DataFrame | None, options: LoadOptions
-) -> None:
+) -> LoadReport:
     """Load the reviews of landed pages and the catalog answers for the SKUs that they name.
 
-    `responses` is not read, and may be None, if the options switch ratings off.
+    `responses` is not read, and may be None, if the options switch ratings off. A batch that has
+    been loaded before is reported as writing nothing.
     """
     if options.include_ratings and responses is None:
         raise ValueError("Ratings are switched on, but there are no responses to load them from")
     with warehouse.transaction() as tx:
         if options.batch_id and not tx.claim_batch(f"load:{options.batch_id}"):
-            return
+            return LoadReport(tx.base, tx)
         staged = stage_pages(tx, pages)
         steps = [lambda: load_pages(tx, staged, options)]
         if options.include_ratings:
+            wanted = for_period(responses, F.lit(options.period_days))
             reviews = _selected_reviews(staged, options)
-            wanted = requested_responses(responses, reviews, F.lit(options.period_days))
-            steps.append(lambda: load_responses(tx, wanted, options))
+            steps.append(lambda: load_responses(tx, wanted, options, reviews))
         in_parallel(tx.spark, *steps)
+    return LoadReport(tx.base, tx)
 
 
-def ingest_catalog(warehouse: Warehouse, reviews: DataFrame, responses: DataFrame) -> None:
+def ingest_catalog(warehouse: Warehouse, reviews: DataFrame, responses: DataFrame) -> LoadReport:
     """Merge into the catalog the answers for the SKUs of already decoded reviews."""
     with warehouse.transaction() as tx:
-        load_responses(tx, requested_responses(responses, reviews, F.lit(None)), LoadOptions())
+        load_responses(tx, responses, LoadOptions(), reviews)
+    return LoadReport(tx.base, tx)
 
 
 def sort_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store the responses with answers apart from the others, once each.
 
-    Returns them all, with their `outcome` and their number of `answers`.
+    Returns them all, with their `outcome` and their number of `answers`. Only the rejected ones
+    keep their body; the others' is in the landed table.
     """
-    count = list_length(F.col("answers"))
-    decoded = lookups.decode_responses(responses).withColumn("answers", count).distinct()
+    judged = lookups.without_answered_bodies(lookups.decode_responses(responses))
+    decoded = judged.withColumn("answers", list_length(F.col("answers"))).distinct()
     with warehouse.transaction() as tx:
         answered = F.col("outcome") == "ok"
         accepted, rejected = tx.write_split(names.ACCEPTED_LOOKUPS, decoded, answered)
@@ -79,9 +77,11 @@ def load_pages(tx: Transaction, staged: DataFrame, options: LoadOptions) -> None
     )
 
 
-def load_responses(tx: Transaction, responses: DataFrame, options: LoadOptions) -> None:
-    """Store the answers of responses, and quarantine the responses without any."""
-    staged = stage_responses(tx, responses)
+def load_responses(
+    tx: Transaction, responses: DataFrame, options: LoadOptions, reviews: DataFrame | None = None
+) -> None:
+    """Store the answers of the staged responses, and quarantine the responses without any."""
+    staged = stage_responses(tx, responses, reviews)
     answers = bronze.catalog_rows(staged.where("outcome = 'ok'"), _origin("answer", options))
     in_parallel(
         tx.spark,
@@ -92,15 +92,20 @@ def load_responses(tx: Transaction, responses: DataFrame, options: LoadOptions)
 
 def stage_pages(tx: Transaction, pages: DataFrame) -> DataFrame:
     """One row per review, or per page that has none. Only unreadable pages keep their body."""
-    decoded = without_readable_bodies(decode_pages(pages))
-    return tx.stage(unwrap_reviews(decoded, keep_empty_pages=True))
+    return tx.stage(whole_reviews(pages))
 
 
-def stage_responses(tx: Transaction, responses: DataFrame) -> DataFrame:
-    """One row per answer, or per response that has none and so keeps its body. Copies go."""
-    body = F.when(F.col("outcome") != "ok", F.col("body"))
-    decoded = lookups.decode_responses(responses).withColumn("body", body)
-    return tx.stage(lookups.unwrap_answers(decoded, keep_unanswered=True).distinct())
+def stage_responses(tx: Transaction, responses: DataFrame, reviews: DataFrame | None) -> DataFrame:
+    """One row per answer, or per response that has none and so keeps its body. Copies go.
+
+    With `reviews`, only the responses to lookups that those call for count. Bodies are parsed
+    first, so that no shuffle carries them; a semi join would be moved below the parsing.
+    """
+    answers = lookups.whole_answers(responses).distinct()
+    if reviews is not None:
+        requests = lookups.requested_skus(reviews).drop("mentions")
+        answers = join_on(answers, requests, lookups.REQUEST_KEY, "inner")
+    return tx.stage(answers)
 
 
 def quarantine_pages(tx: Transaction, staged: DataFrame) -> None:
@@ -125,11 +130,10 @@ def reviews_within_cap(staged: DataFrame, max_pages: Column, per_load: bool = Fa
     return staged.where("review_idx IS NOT NULL").join(read, "fetch_id", "left_semi")
 
 
-def requested_responses(responses: DataFrame, reviews: DataFrame, period_days: Column) -> DataFrame:
-    """The responses to the lookups that the reviews call for; with a period, only those for it."""
+def for_period(responses: DataFrame, period_days: Column) -> DataFrame:
+    """The responses to lookups for a period; all of them if it is null or 0."""
     period = lookups.since_period(period_days)
-    for_period = responses.where(period.isNull() | (F.col("since_period") == period))
-    return join_on(for_period, lookups.requested_skus(reviews), lookups.REQUEST_KEY, "left_semi")
+    return responses.where(period.isNull() | (F.col("since_period") == period))
 
 
 def _selected_reviews(staged: DataFrame, options: LoadOptions) -> DataFrame:

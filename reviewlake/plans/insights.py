@@ -40,9 +40,9 @@ def recent_vs_catalog(
             F.avg("product_review_rating").alias("avg_rating"),
         )
     )
-    return join_on(measures, best_catalog_ratings(catalog), ["product_sku"], "left").withColumn(
-        "rating_delta", F.col("avg_rating") - F.col("catalog_rating")
-    )
+    compared = measures.join(best_catalog_ratings(catalog), "product_sku", "left")
+    delta = (F.col("avg_rating") - F.col("catalog_rating")).alias("rating_delta")
+    return compared.select(*measures.columns, "catalog_rating", delta)
 
 
 def best_catalog_ratings(catalog: DataFrame) -> DataFrame:

@@ -35,6 +35,6 @@ def rebuild(
             tx.drop(name)
         else:
             summary = summary.where(F.col("merchant_id") == merchant)
-            tx.delete(name, tx.spark.range(1).select(F.lit(merchant).alias("merchant_id")))
+            tx.remove(name, tx.spark.range(1).select(F.lit(merchant).alias("merchant_id")))
         tx.append(name, tx.write(name, summary, files_by="merchant_id"))
     return tx.read(name)

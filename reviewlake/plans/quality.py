@@ -1,7 +1,7 @@
 """The data checks of the bronze, silver and gold layers, and what to do with rows that fail."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from functools import reduce
 from operator import getitem
@@ -28,7 +28,8 @@ from reviewlake.operators.checks import (
 )
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.nesting import PATH_SEPARATOR, leaves
-from reviewlake.plans import bronze, silver
+from reviewlake.operators.views import View
+from reviewlake.plans import bronze, gold, silver
 from reviewlake.schemas import LONG, PRODUCT_REVIEW, REVIEW, TIMESTAMP
 from reviewlake.sources.pages import raw_reviews
 from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -115,9 +116,16 @@ def all_checks(today: date) -> Sequence[Check]:
     )
 
 
-def checked_tables(stored: Snapshot) -> dict[str, DataFrame]:
-    """The tables and views of a warehouse, under the names that the checks use."""
-    return {label: stored.read(name) for label, name in CHECKED_TABLES.items()}
+def checked_relations(stored: Snapshot) -> tuple[dict[str, DataFrame], dict[str, View]]:
+    """What the checks scan, and the views that only select from that, under the checks' names."""
+    labels = {name: label for label, name in CHECKED_TABLES.items()}
+    views = {
+        labels[name]: replace(view, source=labels[view.source])
+        for name, view in gold.model_views(stored).items()
+        if view.limit is None
+    }
+    scanned = CHECKED_TABLES.keys() - views.keys()
+    return {label: gold.read_model(stored, CHECKED_TABLES[label]) for label in scanned}, views
 
 
 def run_checks(
@@ -128,14 +136,12 @@ def run_checks(
     With `merchants`, distinct values of `merchant_id`, each is judged on its own rows alone; the
     warehouse must then be keyed per merchant.
     """
-    tables = checked_tables(tx)
-    if merchants is not None:
-        tables = {
-            label: rows.withColumnRenamed("request_merchant", "merchant_id")
-            for label, rows in tables.items()
-        }
+    tables, views = checked_relations(tx)
+    for label, rows in tables.items():
+        if merchants is not None and "request_merchant" in rows.columns:
+            tables[label] = rows.withColumn("merchant_id", F.col("request_merchant"))
     checks = all_checks(today or datetime.now(UTC).date())
-    tx.replace(names.QUALITY_REPORT, check_report(checks, tables, merchants))
+    tx.replace(names.QUALITY_REPORT, check_report(checks, tables, merchants, views))
     report = tx.read(names.QUALITY_REPORT)
     return CheckResults(report, report.where(F.col("status") == ERROR).isEmpty())
 

@@ -2,8 +2,8 @@
 
 The outcome equals that of running the loads one by one in `load_id` order, but it is worked out for
 all of them at once, so each table is written once. Applied loads are recorded in the same commit,
-and a later call takes up only the others. A load without a valid write mode is recorded as refused
-and changes nothing.
+and a later call takes up only the others. A load is recorded as refused, and changes nothing, if it
+has no valid write mode or if a later load has already been applied.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from reviewlake.operators.joins import join_on, union_all
 from reviewlake.operators.nesting import flatten
 from reviewlake.parallel import in_parallel
 from reviewlake.plans import bronze, ingest
+from reviewlake.plans.load_reports import series_report
 from reviewlake.plans.options import MERGE, REPLACE, WRITE_MODES
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
@@ -22,47 +23,68 @@ from reviewlake.storage.warehouse import Transaction, Warehouse
 def replay_deliveries(warehouse: Warehouse, deliveries: DataFrame, loads: DataFrame) -> None:
     """Apply loads of already decoded reviews, each under its `write_mode`."""
     with warehouse.transaction() as tx:
-        pending = _admit_loads(tx, deliveries, loads)
+        pending = _judge_loads(tx, deliveries, loads).where("applied")
         _replay_reviews(tx, bronze.delivered_reviews(deliveries), pending)
 
 
 def replay_landed(
-    warehouse: Warehouse, pages: DataFrame, responses: DataFrame, loads: DataFrame
-) -> None:
-    """Apply loads of landed replies, each under its mode, page cap, dates, switch and period."""
+    warehouse: Warehouse,
+    pages: DataFrame,
+    responses: DataFrame,
+    loads: DataFrame,
+    modes_only: bool = False,
+) -> DataFrame:
+    """Apply loads of landed replies, each under its mode, page cap, dates, switch and period.
+
+    With `modes_only`, each load takes all that landed for it. The reports of the loads taken up,
+    refused ones included, are stored and returned; see `series_report`.
+    """
+    if modes_only:
+        loads = loads.withColumns({"include_ratings": F.lit(True), "period_days": F.lit(0)})
     with warehouse.transaction() as tx:
-        pending = _admit_loads(tx, pages, loads)
-        staged = ingest.stage_pages(tx, pages.join(pending, "load_id"))
-        reviews = ingest.reviews_within_cap(staged, F.col("max_pages"), per_load=True).where(
-            within_days(F.col("service.created_at"), F.col("since_date"), F.col("until_date"))
+        judged = _judge_loads(tx, pages, loads)
+        staged = ingest.stage_pages(tx, pages.join(judged, "load_id"))
+        reviews = staged.where("review_idx IS NOT NULL") if modes_only else _within_options(staged)
+        rated = judged.where("include_ratings IS NOT FALSE")
+        planned = responses.join(rated.select("load_id", "period_days", "applied"), "load_id")
+        replies = ingest.stage_responses(tx, ingest.for_period(planned, F.col("period_days")), reviews)
+        answers = bronze.catalog_rows(replies.where("outcome = 'ok'"))
+        documents = bronze.paged_reviews(reviews)
+        counted = series_report(tx.base, judged, documents, staged, replies)
+        reports, *_ = in_parallel(
+            tx.spark,
+            lambda: tx.write(names.LOAD_REPORTS, counted),
+            lambda: _replay_reviews(tx, documents, judged.where("applied")),
+            lambda: _replay_catalog(tx, answers, rated.where("applied")),
+            lambda: ingest.quarantine_pages(tx, staged.where("applied")),
+            lambda: ingest.quarantine_responses(tx, replies.where("applied")),
         )
+        tx.upsert(names.LOAD_REPORTS, reports, ["load_id", "table_name"])
+    return reports.read(warehouse.spark)
 
-        def replay_catalog() -> None:
-            with_ratings = pending.where("include_ratings")
-            planned = responses.join(with_ratings.select("load_id", "period_days"), "load_id")
-            wanted = ingest.requested_responses(planned, reviews, F.col("period_days"))
-            replies = ingest.stage_responses(tx, wanted)
-            ingest.quarantine_responses(tx, replies)
-            _replay_catalog(tx, bronze.catalog_rows(replies.where("outcome = 'ok'")), with_ratings)
 
-        in_parallel(
-            tx.spark,
-            lambda: _replay_reviews(tx, bronze.paged_reviews(reviews), pending),
-            lambda: ingest.quarantine_pages(tx, staged),
-            replay_catalog,
-        )
+def _within_options(staged: DataFrame) -> DataFrame:
+    in_bounds = within_days(F.col("service.created_at"), F.col("since_date"), F.col("until_date"))
+    return ingest.reviews_within_cap(staged, F.col("max_pages"), per_load=True).where(in_bounds)
 
 
-def _admit_loads(tx: Transaction, landed: DataFrame, loads: DataFrame) -> DataFrame:
-    """Record a verdict on each landed load not applied yet; return the valid ones' options."""
-    waiting = landed.select("load_id").distinct()
-    if tx.has(names.REPLAYED_LOADS):
-        waiting = waiting.join(tx.read(names.REPLAYED_LOADS).where("applied"), "load_id", "anti")
+def _judge_loads(tx: Transaction, landed: DataFrame, loads: DataFrame) -> DataFrame:
+    """Record and return the loads to take up, with their options and whether each is `applied`.
+
+    They are the new ones, and those refused before that can now be applied in order.
+    """
+    waiting = landed.select("load_id").distinct().join(loads, "load_id", "left")
     valid = F.col("write_mode").isin(*WRITE_MODES).eqNullSafe(True)
-    judged = waiting.join(loads, "load_id", "left").withColumn("applied", valid)
-    verdicts = tx.write(names.REPLAYED_LOADS, judged)
+    if tx.has(names.REPLAYED_LOADS):
+        earlier = tx.read(names.REPLAYED_LOADS)
+        latest = earlier.where("applied").agg(F.max("load_id")).first()[0]
+        if latest is not None:
+            valid &= F.col("load_id") > latest
+        known = waiting.join(earlier.selectExpr("load_id", "true AS known"), "load_id", "left")
+        waiting = known.where(F.isnull("known") | valid).drop("known")
+    verdicts = tx.write(names.REPLAYED_LOADS, waiting.withColumn("applied", valid))
     tx.upsert(names.REPLAYED_LOADS, verdicts, ["load_id"])
-    return verdicts.read(tx.spark).where("applied").drop("applied")
+    return verdicts.read(tx.spark)
 
 
 def _replay_reviews(tx: Transaction, reviews: DataFrame, loads: DataFrame) -> None:
@@ -70,14 +92,15 @@ def _replay_reviews(tx: Transaction, reviews: DataFrame, loads: DataFrame) -> No
     if replaces:
         tx.drop(names.REVIEWS)
         tx.drop(names.PRODUCTS)
-    bronze.swap_reviews(tx, reviews, tx.write(names.REVIEWS, flatten(added)), merged_urls)
+    replaced = join_on(bronze.stored_reviews(tx), merged_urls, ["url"], "left_semi")
+    bronze.swap_reviews(tx, reviews, tx.write(names.REVIEWS, flatten(added)), replaced)
 
 
 def _replay_catalog(tx: Transaction, rows: DataFrame, loads: DataFrame) -> None:
     added, merged_skus, replaces = _net_effect(tx, rows, "sku", loads, names.QUARANTINED_ANSWERS)
     if replaces:
         tx.drop(names.CATALOG)
-    tx.delete(names.CATALOG, merged_skus)
+    tx.remove(names.CATALOG, merged_skus)
     tx.append(names.CATALOG, added)
 
 

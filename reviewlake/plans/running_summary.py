@@ -28,7 +28,7 @@ from reviewlake.plans import bronze
 from reviewlake.plans.gold import PRODUCT_KEY
 from reviewlake.plans.options import LoadOptions
 from reviewlake.plans.silver import MERCHANT_ID
-from reviewlake.storage.warehouse import Transaction, Warehouse
+from reviewlake.storage.warehouse import Transaction
 
 SUMS = ("product_rows", "review_count", "stars", "ratings", "positive_reviews", "negative_reviews")
 MAXIMA = ("product_title", "latest_review_date")
@@ -39,7 +39,7 @@ def rebuild(tx: Transaction) -> None:
     """Compute the summary from all rows of the bronze tables."""
     totals = _totals(_with_reviews(tx, tx.read(names.PRODUCTS)))
     tx.replace(names.RUNNING_SUMMARY, _summary_rows(tx, totals))
-    tx.progress[names.RUNNING_SUMMARY] = _bronze_state(tx)
+    tx.marks[names.RUNNING_SUMMARY] = _bronze_state(tx)
 
 
 def apply_deliveries(
@@ -49,12 +49,13 @@ def apply_deliveries(
 
     A product without rows goes. Refreshed rows get a `refreshed_in` above all earlier ones.
     """
-    is_current = tx.progress.get(names.RUNNING_SUMMARY) == _bronze_state(tx)
+    is_current = tx.marks.get(names.RUNNING_SUMMARY) == _bronze_state(tx)
     changes = bronze.merge_reviews(tx, bronze.delivered_reviews(deliveries), options)
     if not is_current:
         rebuild(tx)
         return
-    affected = tx.stage(_adjusted(tx.read(names.RUNNING_SUMMARY), _both_sides(tx, changes)))
+    deltas = tx.stage(_deltas(_both_sides(tx, changes)))
+    affected = tx.stage(_adjusted(tx.read(names.RUNNING_SUMMARY), deltas))
 
     def refreshed_rows() -> DataFrame:
         remaining = affected.where("product_rows > 0")
@@ -65,19 +66,19 @@ def apply_deliveries(
     refreshed, _ = in_parallel(
         tx.spark,
         lambda: tx.write(names.RUNNING_SUMMARY, refreshed_rows()),
-        lambda: tx.delete(names.RUNNING_SUMMARY, affected.select(*PRODUCT_KEY)),
+        lambda: tx.remove(names.RUNNING_SUMMARY, affected.select(*PRODUCT_KEY)),
     )
     tx.append(names.RUNNING_SUMMARY, refreshed)
-    tx.progress[names.RUNNING_SUMMARY] = _bronze_state(tx)
+    tx.marks[names.RUNNING_SUMMARY] = _bronze_state(tx)
 
 
-def changes_since(warehouse: Warehouse, version: int) -> DataFrame:
-    """The products that are 'new', 'withdrawn' or 'changed' since a version of the warehouse."""
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The products that are 'new', 'withdrawn' or 'changed' from one summary table to another."""
     measures = ("review_count", "avg_product_review_rating", "overall_sentiment")
-    snapshots = {"old": warehouse.snapshot(version), "new": warehouse.snapshot()}
+    summaries = {"old": old, "new": new}
     paired = union_all(
-        snapshot.read(names.RUNNING_SUMMARY).select(*PRODUCT_KEY, F.struct(*measures).alias(side))
-        for side, snapshot in snapshots.items()
+        summary.select(*PRODUCT_KEY, F.struct(*measures).alias(side))
+        for side, summary in summaries.items()
     ).groupBy(*PRODUCT_KEY)
     change = F.when(F.isnull("old"), "new").when(F.isnull("new"), "withdrawn").otherwise("changed")
     return (
@@ -86,7 +87,7 @@ def changes_since(warehouse: Warehouse, version: int) -> DataFrame:
         .select(
             *PRODUCT_KEY,
             change.alias("change"),
-            *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in snapshots),
+            *(F.col(side)[name].alias(f"{side}_{name}") for name in measures for side in summaries),
         )
     )
 
@@ -132,10 +133,10 @@ def _both_sides(tx: Transaction, changes: bronze.ReviewChanges) -> DataFrame:
     )
 
 
-def _adjusted(summary: DataFrame, sides: DataFrame) -> DataFrame:
-    """The new totals of the products with a moved row, and whether one has `lost_maximum`."""
+def _deltas(sides: DataFrame) -> DataFrame:
+    """What the products with a moved row gain and lose."""
     side = F.col("side")
-    deltas = (
+    return (
         _totals(sides, ["side"], F.bool_or("moved").alias("moved"))
         .groupBy(*PRODUCT_KEY)
         .agg(
@@ -146,8 +147,14 @@ def _adjusted(summary: DataFrame, sides: DataFrame) -> DataFrame:
         )
         .where("moved")
     )
+
+
+def _adjusted(summary: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The new totals of the products with a delta, and whether one has `lost_maximum`."""
+    # Narrowed first, because the right side of a left join would be shuffled whole.
+    touched = join_on(summary, deltas.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
     lost = (F.expr(f"{m}_out = {m} AND ({m}_in IS NULL OR {m}_in < {m})") for m in MAXIMA)
-    return join_on(deltas, summary, PRODUCT_KEY, "left").select(
+    return join_on(deltas, touched, PRODUCT_KEY, "left").select(
         *PRODUCT_KEY,
         *((F.zeroifnull(name) + F.col(f"{name}_delta")).alias(name) for name in SUMS),
         *(F.greatest(name, f"{name}_in").alias(name) for name in MAXIMA),

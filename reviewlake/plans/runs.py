@@ -15,6 +15,7 @@ from reviewlake.operators.checks import ERROR
 from reviewlake.operators.joins import join_on
 from reviewlake.plans import gold, quality
 from reviewlake.plans.ingest import ingest
+from reviewlake.plans.load_reports import LoadReport
 from reviewlake.plans.options import LoadOptions
 from reviewlake.sources.pages import URL_ONLY, decode_pages
 from reviewlake.storage.warehouse import Transaction, Warehouse
@@ -24,6 +25,7 @@ from reviewlake.storage.warehouse import Transaction, Warehouse
 class RunResult:
     """The stored outcome of a run. `report` is None if an error-level check failed."""
 
+    load: LoadReport
     summary: DataFrame
     checks: quality.CheckResults
     report: DataFrame | None
@@ -44,7 +46,7 @@ def run_for_merchant(
     """
     if options.per_merchant:
         raise ValueError("A warehouse that is keyed per merchant is run by run_for_all_merchants")
-    ingest(warehouse, pages, responses, options)
+    load = ingest(warehouse, pages, responses, options)
     with warehouse.transaction() as tx:
         gold.publish_models(tx, merchant)
         summary = tx.read(names.PRODUCT_SUMMARY)
@@ -53,7 +55,8 @@ def run_for_merchant(
             tx.replace(names.TOP_PRODUCTS_REPORT, gold.top_products_report(summary))
         else:
             tx.drop(names.TOP_PRODUCTS_REPORT)
-    return RunResult(summary, checks, tx.read(names.TOP_PRODUCTS_REPORT) if checks.passed else None)
+    report = tx.read(names.TOP_PRODUCTS_REPORT) if checks.passed else None
+    return RunResult(load, summary, checks, report)
 
 
 def run_for_all_merchants(
@@ -71,7 +74,7 @@ def run_for_all_merchants(
     """
     ingest(warehouse, pages, responses, replace(options, per_merchant=True))
     with warehouse.transaction() as tx:
-        gold.publish_models_per_merchant(tx)
+        gold.publish_models(tx, None)
         checks = quality.run_checks(tx, today, _merchants(tx, pages))
         verdicts = checks.report.groupBy("merchant_id").agg(
             F.every(F.col("status") != ERROR).alias("passed")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewlake import names
 from reviewlake.operators.nesting import flatten
+from reviewlake.operators.views import View, sql_string
 from reviewlake.plans.bronze import with_parent
-from reviewlake.storage.relations import View, sql_string
 
 UNKNOWN_MERCHANT = "unknown"
 

@@ -42,17 +42,26 @@ def load_audit(
     )
 
 
-def fill_rates(rows: DataFrame) -> DataFrame:
-    """Per load and data column, the share of rows with a value and its change from the load before.
+def fill_rates(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per load and field, the share of rows with a value and its change from the load before.
 
-    One scan counts all columns; only the counts are turned into rows.
+    Product fields are named `products__<column>` and count under the load of their review, or
+    under a null load if they have none.
     """
+    loaded = with_parent_or_null(products, reviews.select("_row_id", "_load_id"))
+    of_product = F.concat(F.lit("products__"), "column_name")
+    return union_all([_fill_rates(reviews), _fill_rates(loaded).withColumn("column_name", of_product)])
+
+
+def _fill_rates(rows: DataFrame) -> DataFrame:
+    """One scan counts all data columns; only the counts are turned into rows."""
     fields = [name for name in rows.columns if not name.startswith("_")]
     counts = rows.groupBy(F.col("_load_id").alias("load_id")).agg(
         F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in fields)
     )
     rate = F.col("filled_rows") / F.col("row_count")
-    earlier_rate = F.lag(rate).over(Window.partitionBy("column_name").orderBy("load_id"))
+    by_load = Window.partitionBy("column_name", F.isnull("load_id")).orderBy("load_id")
+    earlier_rate = F.lag(rate).over(by_load)
     filled = counts.unpivot(["load_id", "row_count"], fields, "column_name", "filled_rows")
     return filled.withColumns({"fill_rate": rate, "fill_rate_change": rate - earlier_rate})
 
@@ -60,17 +69,18 @@ def fill_rates(rows: DataFrame) -> DataFrame:
 def stale_catalog_rows(products: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:
     """The catalog SKUs that were reviewed after the start of the last load that rated them.
 
-    `newer_reviews` and their mean rating show which lookups are most worth repeating.
+    `newer_reviews` and their mean rating show which lookups are most worth repeating. If that load
+    is not listed, `rated_at` is null and every dated review may be newer, so all of them count.
     """
     started = loads.selectExpr("load_id AS _load_id", "started_at AS rated_at")
-    dated = catalog.where("sku IS NOT NULL").join(started, "_load_id")
-    latest = last_per_key(dated, ["sku"], ["_load_id", "_row_id"]).selectExpr(
+    current = last_per_key(catalog.where("sku IS NOT NULL"), ["sku"], ["_load_id", "_row_id"])
+    latest = current.join(started, "_load_id", "left").selectExpr(
         "sku AS product_sku", "rating AS catalog_rating", "rated_at"
     )
     named = products.where("product__sku IS NOT NULL").withColumnsRenamed(PRODUCT_NAMES)
     return (
         join_on(named, latest, ["product_sku"], "inner")
-        .where("review_created_at > rated_at")
+        .where("coalesce(review_created_at > rated_at, review_created_at IS NOT NULL)")
         .groupBy(*latest.columns)
         .agg(
             F.count("*").alias("newer_reviews"),
@@ -83,7 +93,8 @@ def compact(warehouse: Warehouse) -> None:
     """Leave one review per url, one catalog row per SKU and no orphans, as appends do not.
 
     The row of the latest load stays. The others go to quarantine tables with their `reason`:
-    'null_key', 'superseded' or, for product rows, 'no_parent'.
+    'null_key', 'superseded' or, for product rows, 'no_parent'. The tables are written anew, which
+    also rids them of the rows that merges have replaced, and their readers of that anti join.
     """
     with warehouse.transaction() as tx:
         in_parallel(

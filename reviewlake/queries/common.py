@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlake.operators.views import View
 from reviewlake.plans import bronze, silver
 from reviewlake.sources.folder import DataFolder
-from reviewlake.storage.relations import View
 from reviewlake.storage.scratch import Scratch
 from reviewlake.storage.warehouse import Warehouse
 
@@ -21,10 +21,13 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark).path)
 
 
-def bronze_warehouse(data: DataFolder, with_catalog: bool = True) -> Warehouse:
-    """A scratch warehouse that starts as the folder's bronze tables."""
-    warehouse = scratch_warehouse(data.spark)
-    bronze.adopt_tables(warehouse, data, with_catalog)
+def bronze_warehouse(
+    data: DataFolder, with_catalog: bool = True, location: str | None = None
+) -> Warehouse:
+    """A warehouse, by default a scratch one. If it is new, it starts as the folder's bronze tables."""
+    warehouse = Warehouse(data.spark, location) if location else scratch_warehouse(data.spark)
+    if not warehouse.snapshot().tables:
+        bronze.adopt_tables(warehouse, data, with_catalog)
     return warehouse
 
 

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from reviewlake import names
+from reviewlake.functions.json_leaves import undeclared_elements
 from reviewlake.operators.joins import union_all
-from reviewlake.operators.layout import field_at
 from reviewlake.operators.nesting import PATH_SEPARATOR, flatten, unnest
 from reviewlake.plans import archive, bronze, ingest, merges, replay, upkeep
 from reviewlake.plans.options import APPEND, MERGE, REPLACE, LoadOptions
 from reviewlake.queries.common import bronze_warehouse, scratch_warehouse
 from reviewlake.schemas import BRONZE_REVIEWS, STRING, TIMESTAMP
 from reviewlake.sources.folder import DataFolder
+from reviewlake.storage.warehouse import Snapshot, Warehouse
 
 BATCH_ID = "landed"
 
@@ -56,10 +57,19 @@ def replay_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_landed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows after running every landed load, from empty, under all its own options."""
-    data, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    landed = data.read("review_pages"), data.read("rating_responses")
-    replay.replay_landed(warehouse, *landed, data.read("load_runs"))
-    return bronze.inventory(warehouse.snapshot())
+    return bronze.inventory(_replayed(DataFolder(spark, data_dir), scratch_warehouse(spark)))
+
+
+def ingest_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that bronze keeps without a schema, after every load has run in its own mode."""
+    stored = _replayed(DataFolder(spark, data_dir), scratch_warehouse(spark), modes_only=True)
+    return bronze.undeclared_values(stored)
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each landed load, run in its own mode, brings to and does to each bronze table."""
+    data = DataFolder(spark, data_dir)
+    return _replayed(data, bronze_warehouse(data), modes_only=True).read(names.LOAD_REPORTS)
 
 
 def flatten_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +91,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed reviews with all their fields, and read back those that came later."""
     warehouse = scratch_warehouse(spark)
     archive.append_reviews(warehouse, DataFolder(spark, data_dir).read("review_pages"), BATCH_ID)
-    media = ("products", None, "media", None)
-    reviews = archive.with_list_size(warehouse.snapshot(), media, "media_rows")
+    reviews = warehouse.read(names.REVIEW_ARCHIVE)
     later_fields = {
         ("channel",): STRING,
         ("service", "reply", "author"): STRING,
@@ -95,10 +104,10 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_load_id").alias("load_id"),
         "url",
         *(
-            field_at(reviews, path, data_type).alias(PATH_SEPARATOR.join(path))
+            archive.archived_field(reviews, path, data_type).alias(PATH_SEPARATOR.join(path))
             for path, data_type in later_fields.items()
         ),
-        "media_rows",
+        undeclared_elements(("products", None, "media", None)).alias("media_rows"),
     )
 
 
@@ -139,8 +148,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each load fills each review field, to show when one stops being sent."""
-    return upkeep.fill_rates(DataFolder(spark, data_dir).read("bronze_reviews"))
+    """How well each load fills each review and product field, to show when one stops coming."""
+    data = DataFolder(spark, data_dir)
+    return upkeep.fill_rates(data.read("bronze_reviews"), data.read("bronze_review_products"))
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +175,9 @@ def _ingest_landed(data: DataFolder, mode: str) -> DataFrame:
     warehouse = bronze_warehouse(data)
     ingest.ingest(warehouse, data.read("review_pages"), data.read("rating_responses"), options)
     return bronze.inventory(warehouse.snapshot())
+
+
+def _replayed(data: DataFolder, warehouse: Warehouse, modes_only: bool = False) -> Snapshot:
+    landed = data.read("review_pages"), data.read("rating_responses")
+    replay.replay_landed(warehouse, *landed, data.read("load_runs"), modes_only)
+    return warehouse.snapshot()

@@ -4,12 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake import names
-from reviewlake.plans import gold, identity, merchant_summaries, running_summary, silver
+from reviewlake.operators.joins import union_all
+from reviewlake.operators.views import View
+from reviewlake.plans import bronze, gold, identity, merchant_summaries, running_summary, silver
+from reviewlake.plans.options import LoadOptions
 from reviewlake.queries.common import MERCHANT, bronze_warehouse, product_reviews, scratch_warehouse
 from reviewlake.sources.folder import DataFolder
-from reviewlake.storage.relations import Table, View
+from reviewlake.storage.scratch import Scratch
+from reviewlake.storage.table import Table
 from reviewlake.storage.warehouse import Warehouse
 
+# Each published table and view, with the column that names its reviews or products.
+PUBLISHED_KEYS = {
+    names.REVIEWS: "url",
+    names.PRODUCTS: "product__sku",
+    names.CATALOG: "sku",
+    names.STAGED_REVIEWS: "review_id",
+    names.STAGED_RATINGS: "product_sku",
+    names.PRODUCT_SUMMARY: "product_sku",
+    names.RATINGS_SUMMARY: "product_sku",
+    names.TOP_PRODUCTS: "product_sku",
+}
+
 
 def stg_reviews(spark: SparkSession, data_dir: str, merchant: str = MERCHANT) -> DataFrame:
     """The silver view of one merchant's reviews, with business names and defaults."""
@@ -23,9 +39,48 @@ def stg_product_ratings(spark: SparkSession, data_dir: str, merchant: str = MERC
     return _silver_view(spark, names.STAGED_RATINGS, silver.ratings_view(merchant), source)
 
 
-def product_summary(spark: SparkSession, data_dir: str, merchant: str = MERCHANT) -> DataFrame:
+def product_summary(
+    spark: SparkSession,
+    data_dir: str,
+    merchant: str = MERCHANT,
+    warehouse_location: str | None = None,
+) -> DataFrame:
     """Build silver and gold from bronze; return the per-product summary, most reviewed first."""
-    return gold.build_models(bronze_warehouse(DataFolder(spark, data_dir)), merchant)
+    warehouse = bronze_warehouse(DataFolder(spark, data_dir), location=warehouse_location)
+    return gold.build_models(warehouse, merchant)
+
+
+def publish_layers(
+    spark: SparkSession,
+    data_dir: str,
+    merchant: str = MERCHANT,
+    warehouse_location: str | None = None,
+) -> DataFrame:
+    """What another session reads by name once the layers are built, loaded into and rebuilt."""
+    data, reader = DataFolder(spark, data_dir), spark.newSession()
+    warehouse = bronze_warehouse(data, location=warehouse_location)
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def figures(stage: str) -> DataFrame:
+        queries = (
+            f"SELECT '{stage}' AS stage, '{layer}' AS layer, '{relation}' AS relation_name,"
+            f" count(*) AS row_count, count(DISTINCT {key}) AS distinct_keys,"
+            f" {'zeroifnull(sum(review_count))' if layer == 'gold' else 'NULL'} AS review_total"
+            f" FROM {warehouse.sql_name(name)}"
+            for name, key in PUBLISHED_KEYS.items()
+            for layer, relation in [name.split(".")]
+        )
+        seen, path = reader.sql(" UNION ALL ".join(queries)), Scratch(spark).path
+        seen.write.parquet(path)
+        return Table(seen.schema, (path,)).read(spark)
+
+    gold.build_models(warehouse, merchant)
+    built = figures("built")
+    with warehouse.transaction() as tx:
+        bronze.merge_reviews(tx, bronze.delivered_reviews(data.read("review_docs")), LoadOptions())
+    loaded = figures("loaded")
+    gold.build_models(warehouse, merchant)
+    return union_all([built, loaded, figures("rebuilt")])
 
 
 def product_ratings_summary(
@@ -99,7 +154,8 @@ def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the deliveries does to each product's count, average and sentiment."""
     warehouse = _refreshed_warehouse(DataFolder(spark, data_dir))
-    return running_summary.changes_since(warehouse, warehouse.snapshot().version - 1)
+    summaries = map(warehouse.read, (names.EARLIER_SUMMARY, names.RUNNING_SUMMARY))
+    return running_summary.changes_between(*summaries)
 
 
 def product_summary_current_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +171,7 @@ def _refreshed_warehouse(data: DataFolder) -> Warehouse:
     with warehouse.transaction() as tx:
         running_summary.rebuild(tx)
     with warehouse.transaction() as tx:
+        tx.replace(names.EARLIER_SUMMARY, tx.tables[names.RUNNING_SUMMARY])
         running_summary.apply_deliveries(tx, data.read("review_docs"))
     return warehouse
 
@@ -123,11 +180,11 @@ def _silver_view(spark: SparkSession, name: str, view: View, source: Table) -> D
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as tx:
         tx.replace(view.source, source)
-        tx.define_view(name, view)
-    return spark.table(warehouse.sql_name(name))
+        tx.views[name] = view
+    return warehouse.published(name)
 
 
 def _gold_view(data: DataFolder, name: str, merchant: str) -> DataFrame:
     warehouse = bronze_warehouse(data)
     gold.build_models(warehouse, merchant)
-    return data.spark.table(warehouse.sql_name(name))
+    return warehouse.published(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewlake import schemas
 from reviewlake.parallel import spread
 from reviewlake.storage import files
-from reviewlake.storage.relations import Table
+from reviewlake.storage.table import Table
 
 TABLE_SCHEMAS = {
     "review_pages": schemas.REVIEW_PAGES,

@@ -4,18 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from reviewlake.functions.json_values import member, typed, typed_fields
+from reviewlake.functions.json_leaves import UNDECLARED, undeclared_in
+from reviewlake.functions.json_values import member, typed, typed_fields, untyped
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.ranking import last_per_key
-from reviewlake.schemas import ANSWER, DOUBLE, struct
+from reviewlake.schemas import ANSWER, ANY_JSON, DOUBLE, STRING, struct
 from reviewlake.sources.replies import decode_replies
 from reviewlake.storage.scratch import materialize
 
 REQUEST_KEY = ("load_id", "request_merchant", "request_sku")
 RESPONSE_ARRIVAL = ("load_id", "response_id")
 ANSWER_ARRIVAL = (*RESPONSE_ARRIVAL, "answer_idx")
+# The fields of an answer that have a column in the catalog, whose `category` is worked out here.
+CATALOGUED = struct(
+    **dict.fromkeys(ANSWER.names, ANY_JSON) | {"rating": struct(rating=DOUBLE), "category": STRING}
+)
 
 
 def sku_mentions(reviews: DataFrame) -> DataFrame:
@@ -51,13 +56,13 @@ def plan_requests(reviews: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, answer_schema: DataType = ANSWER) -> DataFrame:
     """Add `failure` (see `decode_replies`), `outcome` and the still untyped `answers`.
 
     `outcome` is the failure, or 'empty' for valid JSON without answers, or 'ok'.
     """
     outcome = F.when(F.array_size("payload.products") > 0, "ok").otherwise("empty")
-    return decode_replies(responses, struct(products=ArrayType(ANSWER))).select(
+    return decode_replies(responses, struct(products=ArrayType(answer_schema))).select(
         *responses.columns,
         "failure",
         F.coalesce("failure", outcome).alias("outcome"),
@@ -65,18 +70,20 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_answers(decoded: DataFrame, keep_unanswered: bool = False) -> DataFrame:
-    """One row per answer: its response's columns, `answer_idx` and the answer's typed fields.
+def without_answered_bodies(decoded: DataFrame) -> DataFrame:
+    """Decoded responses in which only those without answers keep their `body`."""
+    return decoded.withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
 
-    With `keep_unanswered`, a response without answers leaves one row whose `answer_idx` is null.
-    """
-    explode = F.posexplode_outer if keep_unanswered else F.posexplode
-    response = [name for name in decoded.columns if name != "answers"]
-    answers = decoded.select(*response, explode("answers").alias("answer_idx", "answer"))
-    rating = F.col("rating")
-    either_shape = F.coalesce(typed(rating, DOUBLE), typed(member(rating, "rating"), DOUBLE))
-    fields = answers.select(*response, "answer_idx", *typed_fields("answer", ANSWER))
-    return fields.withColumn("rating", either_shape)
+
+def whole_answers(responses: DataFrame) -> DataFrame:
+    """One row per answer, typed and with its `UNDECLARED` values, or per response that has none."""
+    decoded = without_answered_bodies(decode_responses(responses, ANY_JSON))
+    answers = decoded.select("*", F.posexplode_outer("answers").alias("answer_idx", "json"))
+    parts = {
+        "answer": F.col("json").try_cast(untyped(ANSWER)),
+        UNDECLARED: undeclared_in("json", CATALOGUED),
+    }
+    return _typed_answers(answers.withColumns(parts).drop("json"))
 
 
 def read_answers(responses: DataFrame) -> DataFrame:
@@ -84,8 +91,8 @@ def read_answers(responses: DataFrame) -> DataFrame:
 
     A response that landed twice gives identical rows, which `distinct` removes where they matter.
     """
-    decoded = decode_responses(responses)
-    return unwrap_answers(decoded.drop("http_status", "body", "failure", "outcome"))
+    decoded = decode_responses(responses).drop("http_status", "body", "failure", "outcome")
+    return _typed_answers(decoded.select("*", F.posexplode("answers").alias("answer_idx", "answer")))
 
 
 def latest_ratings(responses: DataFrame) -> DataFrame:
@@ -139,3 +146,10 @@ def retry_queue(reviews: DataFrame, responses: DataFrame) -> DataFrame:
         )
         .where("reason IS NOT NULL")
     )
+
+
+def _typed_answers(exploded: DataFrame) -> DataFrame:
+    """Replace the untyped `answer`, and the list that it came from, by its typed fields."""
+    others, rating = exploded.drop("answers", "answer").columns, F.col("rating")
+    either_shape = F.coalesce(typed(rating, DOUBLE), typed(member(rating, "rating"), DOUBLE))
+    return exploded.select(*others, *typed_fields("answer", ANSWER)).withColumn("rating", either_shape)

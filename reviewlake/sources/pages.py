@@ -1,17 +1,19 @@
 """Landed pages of the paginated review listing: decoding, paging rules and completeness."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewlake.functions.calendar import within_days
-from reviewlake.functions.json_values import typed, typed_fields
+from reviewlake.functions.json_leaves import UNDECLARED, undeclared, undeclared_in
+from reviewlake.functions.json_values import member, typed, typed_fields, untyped
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.nesting import flatten, list_length
 from reviewlake.operators.ranking import last_per_key
-from reviewlake.schemas import ANY_JSON, LONG, REVIEW, STRING, struct
+from reviewlake.schemas import ANY_JSON, LONG, PRODUCT_REVIEW, REVIEW, STRING, struct
 from reviewlake.sources.replies import decode_replies
 from reviewlake.storage.scratch import materialize
 
@@ -19,6 +21,7 @@ DEFAULT_MAX_PAGES = 1
 PAGE_KEY = ("listing_id", "page")
 PAGE_ARRIVAL = ("load_id", "fetch_id")
 URL_ONLY = struct(url=STRING)
+UNDECLARED_BY_PRODUCT = "_undeclared_by_product"
 
 
 def decode_pages(pages: DataFrame, review_schema: DataType = REVIEW) -> DataFrame:
@@ -42,19 +45,26 @@ def without_readable_bodies(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
-def unwrap_reviews(
-    decoded: DataFrame, review_schema: StructType = REVIEW, keep_empty_pages: bool = False
-) -> DataFrame:
-    """One row per review: its page's columns, `review_idx` and the typed review document.
-
-    With `keep_empty_pages`, a page without reviews leaves one row whose `review_idx` is null.
-    """
-    explode = F.posexplode_outer if keep_empty_pages else F.posexplode
+def unwrap_reviews(decoded: DataFrame, review_schema: StructType = REVIEW) -> DataFrame:
+    """One row per review: its page's columns, `review_idx` and the typed review document."""
     page_columns = [name for name in decoded.columns if name != "reviews"]
-    reviews = decoded.select(*page_columns, explode("reviews").alias("review_idx", "review"))
+    reviews = decoded.select(*page_columns, F.posexplode("reviews").alias("review_idx", "review"))
     return reviews.select(*page_columns, "review_idx", *typed_fields("review", review_schema))
 
 
+def whole_reviews(pages: DataFrame) -> DataFrame:
+    """One row per review with every field that came, or per page that has none.
+
+    Beside the typed document are its `UNDECLARED` values and, in `UNDECLARED_BY_PRODUCT`, those of
+    each product. Only unreadable pages keep their body.
+    """
+    decoded = without_readable_bodies(decode_pages(pages, ANY_JSON))
+    page_columns = decoded.drop("reviews").columns
+    reviews = decoded.select(*page_columns, F.posexplode_outer("reviews").alias("review_idx", "json"))
+    shaped = reviews.withColumn("review", F.col("json").try_cast(untyped(REVIEW)))
+    return shaped.select(*page_columns, "review_idx", *typed_fields("review", REVIEW), *_undeclared())
+
+
 def flat_reviews(pages: DataFrame) -> DataFrame:
     """One flat, typed row per review. Its products are counted in `product_rows`, but not typed."""
     fields = {field.name: field.dataType for field in REVIEW}
@@ -166,6 +176,13 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _undeclared() -> tuple[Column, Column]:
+    products = member(F.col("json"), "products").try_cast("array<variant>")
+    by_product = F.transform(products, lambda product: undeclared(product, PRODUCT_REVIEW))
+    return undeclared_in("json", REVIEW).alias(UNDECLARED), by_product.alias(UNDECLARED_BY_PRODUCT)
+
+
 def _first_gaps(read: DataFrame) -> DataFrame:
     """Each listing's least unread page number: 1, or one that follows a page that was read."""
     page = F.col("page").cast("long")

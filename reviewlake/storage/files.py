@@ -5,15 +5,10 @@ credentials.
 """
 
 import re
-from threading import Lock
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file. Elsewhere, this keeps at least threads apart.
-_PUBLISHING = Lock()
-
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects behind a path."""
@@ -27,11 +22,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def from_uri(uri: str) -> str:
-    """A file's URI, as Spark reports it, in the form that `qualified` gives."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def glob_escaped(path: str) -> str:
     """A pattern that matches only this path; Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -61,11 +51,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def last_name_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in a folder that matches a glob pattern, or None."""
-    file_system, hadoop_path = locate(spark, f"{glob_escaped(folder)}/{pattern}")
-    matches = file_system.globStatus(hadoop_path)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -82,13 +71,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole. Raises FileExistsError if the name is taken."""
     file_system, target = locate(spark, path)
     _, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    with _PUBLISHING:
-        published = not file_system.exists(target) and file_system.rename(draft, target)
-    if not published:
+    write_bytes(spark, draft.toString(), text.encode())
+    if file_system.exists(target) or not file_system.rename(draft, target):
         file_system.delete(draft, False)
         raise (FileExistsError if file_system.exists(target) else OSError)(f"Cannot create {path}")

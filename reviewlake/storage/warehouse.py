@@ -1,17 +1,17 @@
 """A warehouse of Parquet tables whose changes appear together or not at all.
 
 Plain Parquet cannot overwrite a table that is being read, nor change a parent and its child table
-in one step. So every write goes to a new folder, and one small numbered commit file then says
-which folders make up each table. A job that stops before that file exists has changed nothing.
-No file is ever overwritten or removed, which keeps earlier versions readable.
+in one step. So every write goes to a new folder, and one small numbered file then switches the
+folder names of all tables, together with the marks of the batches applied. A job that stops before
+that file exists has changed nothing.
 """
 
-from __future__ import annotations
-
-import re
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import asdict
+from dataclasses import replace
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,41 +19,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlake.operators.joins import join_on
+from reviewlake.operators.views import View
 from reviewlake.storage import files
-from reviewlake.storage.commits import Commits
-from reviewlake.storage.relations import Table, View
+from reviewlake.storage.catalog import PublishedLayers
 from reviewlake.storage.scratch import Scratch
+from reviewlake.storage.table import BATCH, Table
+
+# A table that gets more folders than this has its latest, small ones merged.
+MAX_FOLDERS = 24
+
+_TURNS: dict[str, RLock] = {}
+
 
-SMALL_FILE_BYTES = 8 * 2**20
+class ConcurrentWriteError(RuntimeError):
+    """Another application changed the warehouse first. Nothing was committed, so run again."""
 
 
 class Snapshot:
-    """The tables and views of a warehouse as of one commit, named like `bronze.reviews`."""
+    """The tables of a warehouse, named like `bronze.reviews`, and the `marks` that jobs keep."""
 
-    def __init__(self, spark: SparkSession, commit: dict):
+    def __init__(self, spark: SparkSession, version: int, tables: Mapping, marks: Mapping):
         self.spark = spark
-        self.version: int = commit["version"]
-        self.progress: dict[str, int] = dict(commit["progress"])
-        self.views = {name: View(**view) for name, view in commit["views"].items()}
-        self.tables = {
-            name: Table(StructType.fromJson(table["schema"]), tuple(table["paths"]))
-            for name, table in commit["tables"].items()
-        }
+        self.version = version
+        self.tables: dict[str, Table] = dict(tables)
+        self.marks: dict[str, int | str | None] = dict(marks)
 
     def has(self, name: str) -> bool:
-        """Whether a table or view of this name exists."""
-        return name in self.tables or name in self.views
+        """Whether a table of this name exists."""
+        return name in self.tables
 
     def change_count(self, name: str) -> int:
-        """How often a table's rows have been changed. Merely rewriting its files does not count."""
-        return self.progress.get(f"changes:{name}", 0)
+        """How often a table's rows have been changed."""
+        return self.marks.get(f"changes:{name}", 0)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table or view. Later changes do not affect the DataFrame."""
-        if name in self.views:
-            return self.views[name].of(self.read(self.views[name].source))
+        """The rows of a table. Later changes do not affect the DataFrame."""
         if name not in self.tables:
-            raise LookupError(f"The warehouse has no table or view {name}")
+            raise LookupError(f"The warehouse has no table {name}")
         return self.tables[name].read(self.spark)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
@@ -62,18 +64,23 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Pending changes, which its own reads already see. Threads may write different tables."""
+    """Pending changes to `base`, which its own reads see. Threads may write different tables.
 
-    def __init__(self, spark: SparkSession, commit: dict, location: str, scratch: Scratch):
-        super().__init__(spark, commit)
+    `views` are published, along with the tables, when the changes are committed.
+    """
+
+    def __init__(self, base: Snapshot, location: str, scratch: Scratch):
+        super().__init__(base.spark, base.version, base.tables, base.marks)
+        self.base = base
+        self.views: dict[str, View] = {}
         self._location = location
         self._scratch = scratch
 
     def claim_batch(self, writer: str, number: int = 0) -> bool:
         """Record a writer's batch with this commit; False if an earlier commit has applied it."""
-        if self.progress.get(writer, -1) >= number:
+        if self.marks.get(writer, -1) >= number:
             return False
-        self.progress[writer] = number
+        self.marks[writer] = number
         return True
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -83,22 +90,22 @@ class Transaction(Snapshot):
     def write(self, name: str, rows: DataFrame, files_by: str | None = None) -> Table:
         """Write files for a table without making them part of it.
 
-        With `files_by`, no file holds two values of that column, so one value can later be
-        replaced without rewriting the others. Folders are named by a hash, because values may be
-        empty or differ only in case. Rebalancing still spreads a large value over many tasks.
+        With `files_by`, no file holds two values of that column, so a reader of one value skips
+        the others. Folders are named by a hash, because values may be empty or differ only in
+        case. Rebalancing still spreads a large value over many tasks.
         """
-        folder = self._new_folder(name)
+        folder, stamped = self._new_folder(name), self._stamped(rows)
         if files_by is None:
-            rows.write.parquet(folder)
+            stamped.write.parquet(folder)
         else:
-            grouped = rows.withColumn("_group", F.md5(files_by)).hint("rebalance", "_group")
+            grouped = stamped.withColumn("_group", F.md5(files_by)).hint("rebalance", "_group")
             grouped.write.partitionBy("_group").parquet(folder)
         return Table(rows.schema, (folder,))
 
     def write_split(self, name: str, rows: DataFrame, passes: Column) -> tuple[Table, Table]:
         """Write the rows that pass a condition and all the others apart, in a single pass."""
         folder = self._new_folder(name)
-        marked = rows.withColumn("_passes", passes.eqNullSafe(True))
+        marked = self._stamped(rows).withColumn("_passes", passes.eqNullSafe(True))
         marked.write.partitionBy("_passes").parquet(folder)
 
         def side(path: str) -> Table:
@@ -108,13 +115,14 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame | Table) -> None:
         """Make `rows` the whole table."""
-        self._change(name, self._written(name, rows))
-        self.views.pop(name, None)
+        self.tables[name] = self._written(name, rows)
+        self.marks[f"changes:{name}"] = self.change_count(name) + 1
 
     def append(self, name: str, rows: DataFrame | Table) -> None:
-        """Add rows, and any columns that are new, without touching the stored files."""
+        """Add rows, and any columns that are new."""
         added = self._written(name, rows)
-        self._change(name, self.tables[name].plus(added) if self.has(name) else added)
+        longer = self.tables[name].plus(added) if self.has(name) else added
+        self.replace(name, self._tidied(name, longer))
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct, non-null keys, add those not stored yet, and return them.
@@ -133,61 +141,42 @@ class Transaction(Snapshot):
         return added.read(self.spark)
 
     def upsert(self, name: str, rows: DataFrame | Table, keys: Sequence[str]) -> None:
-        """Add rows, one per key, in place of all stored rows that have one of their keys."""
+        """Add rows, one per key, in place of the committed ones with their keys. Reads no others."""
         added = self._written(name, rows)
-        self.delete(name, added.read(self.spark).select(*keys))
+        self.remove(name, added.only(*keys))
         self.append(name, added)
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that equal a row of `keys` in its columns.
-
-        A scan of the key columns finds the files that hold such rows. Only those are rewritten.
-        """
-        table = self.tables.get(name)
-        if table is None or not table.paths:
+    def remove(self, name: str, keys: DataFrame | Table) -> None:
+        """Hide the rows of earlier commits that equal a row of `keys` in its columns."""
+        if (table := self.tables.get(name)) is None:
             return
-        located = table.read(self.spark).select(*keys.columns, "_metadata.file_path")
-        hits = join_on(located, keys, keys.columns, "left_semi").select("file_path").distinct()
-        # One name per file: no more than Spark has already listed to plan the scan.
-        touched = {files.from_uri(hit.file_path) for hit in hits.collect()}
-        if not touched:
-            return
-        affected = Table(table.schema, tuple(sorted(touched))).read(self.spark)
-        survivors = self.write(name, join_on(affected, keys, keys.columns, "left_anti"))
-        self._change(name, table.without_files(self.spark, touched).plus(survivors))
-
-    def consolidate(self, name: str, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Rewrite the small files that frequent appends leave behind as fewer, larger ones."""
-        table = self.tables[name]
-        small = table.files_below(self.spark, small_file_bytes)
-        if len(small) > 1:
-            rows = Table(table.schema, tuple(sorted(small))).read(self.spark)
-            merged = self.write(name, rows.hint("rebalance"))
-            self.tables[name] = table.without_files(self.spark, small).plus(merged)
+        keys = self._written(f"{name}.removed", keys)
+        if table.removed and table.removed.schema.names != keys.schema.names:
+            table = self._rewritten(name, table)
+        listed = table.removed.plus(keys) if table.removed else keys
+        self.replace(name, replace(table, removed=self._tidied(f"{name}.removed", listed)))
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
         self.tables.pop(name, None)
 
-    def define_view(self, name: str, view: View) -> None:
-        """Create or replace a view."""
-        self.views[name] = view
-        self.tables.pop(name, None)
+    def _tidied(self, name: str, table: Table) -> Table:
+        """Keep the folders few. A folder is rewritten only along with as many newer bytes."""
+        if len(table.paths) <= MAX_FOLDERS:
+            return table
+        sizes = [files.size(self.spark, path) for path in table.paths]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        kept = next(outgrown, len(sizes) - 2)
+        merged = self._rewritten(name, replace(table, paths=table.paths[kept:]))
+        return replace(table, paths=table.paths[:kept] + merged.paths) if kept else merged
+
+    def _rewritten(self, name: str, table: Table) -> Table:
+        folder = self._new_folder(name)
+        table.read_batches(self.spark).hint("rebalance").write.parquet(folder)
+        return Table(table.schema, (folder,))
 
-    def as_commit(self) -> dict:
-        """The content of the commit file that makes these changes visible."""
-        return {
-            "tables": {
-                name: {"schema": table.schema.jsonValue(), "paths": table.paths}
-                for name, table in self.tables.items()
-            },
-            "views": {name: asdict(view) for name, view in self.views.items()},
-            "progress": self.progress,
-        }
-
-    def _change(self, name: str, table: Table) -> None:
-        self.tables[name] = table
-        self.progress[f"changes:{name}"] = self.change_count(name) + 1
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.version + 1}L AS {BATCH}")
 
     def _written(self, name: str, rows: DataFrame | Table) -> Table:
         return rows if isinstance(rows, Table) else self.write(name, rows)
@@ -197,34 +186,45 @@ class Transaction(Snapshot):
 
 
 class Warehouse:
-    """The tables and views under one folder, on any file system that Spark can write to.
+    """The tables under one folder, on any file system that Spark can write to.
 
-    Views are also published to Spark SQL, where they follow this object's commits. There,
-    `gold.product_summary` in a warehouse at `.../shop` is called `shop_gold_product_summary`.
+    Once its layers are published in Spark's catalog, every commit keeps those names current.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self._commits = Commits(spark, f"{self.location}/_commits")
+        self._layers = PublishedLayers(spark, self.location)
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The warehouse as of a commit; by default the latest."""
-        return Snapshot(self.spark, self._commits.read(version))
+    def snapshot(self) -> Snapshot:
+        """The warehouse as it is now."""
+        version = self._latest_version()
+        if not version:
+            return Snapshot(self.spark, 0, {}, {})
+        state = json.loads(files.read_text(self.spark, self._state_file(version)))
+        tables = {name: Table.from_json(table) for name, table in state["tables"].items()}
+        return Snapshot(self.spark, version, tables, state["marks"])
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table or view."""
+        """The current rows of a table."""
         return self.snapshot().read(name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit all changes of the `with` block at its end, or none of them if it raises."""
-        base = self._commits.read()
-        with closing(Scratch(self.spark)) as scratch:
-            tx = Transaction(self.spark, base, self.location, scratch)
+        """Commit all changes of the `with` block at its end, or none of them if it raises.
+
+        The jobs of one application take turns.
+        """
+        with _TURNS.setdefault(self.location, RLock()), closing(Scratch(self.spark)) as scratch:
+            tx = Transaction(self.snapshot(), self.location, scratch)
             yield tx
-            committed = Snapshot(self.spark, self._commits.add(base, tx.as_commit()))
-        self._publish(committed, {view.source for view in committed.views.values()})
+            if (tx.tables, tx.marks) != (tx.base.tables, tx.base.marks):
+                self._switch_to(tx)
+            if tx.views:
+                self._layers.create()
+            if self._layers.exist():
+                self._layers.follow(tx.base.tables, tx.tables)
+                self._layers.define(tx.views)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its rows as read back."""
@@ -233,17 +233,31 @@ class Warehouse:
         return tx.read(name)
 
     def sql_name(self, name: str) -> str:
-        """What a table or view is called in Spark SQL."""
-        return re.sub(r"[^0-9A-Za-z]", "_", f"{self.location.rpartition('/')[2]}.{name}")
-
-    def register(self) -> None:
-        """Make the current tables and views available to `spark.sql` in this session."""
-        snapshot = self.snapshot()
-        self._publish(snapshot, snapshot.tables)
-
-    def _publish(self, snapshot: Snapshot, table_names: Iterable[str]) -> None:
-        for name in table_names:
-            snapshot.read(name).createOrReplaceTempView(self.sql_name(name))
-        for name, view in snapshot.views.items():
-            query = view.sql(self.sql_name(view.source))
-            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.sql_name(name)} AS {query}")
+        """What a published layer, table or view is called in Spark SQL."""
+        return self._layers.sql_name(name)
+
+    def published(self, name: str) -> DataFrame:
+        """The rows of a table or view, as read through its name in Spark's catalog."""
+        return self.spark.table(self.sql_name(name))
+
+    def _switch_to(self, tx: Transaction) -> None:
+        tables = {name: table.to_json() for name, table in tx.tables.items()}
+        state = json.dumps({"tables": tables, "marks": tx.marks})
+        try:
+            files.publish_text(self.spark, self._state_file(tx.version + 1), state)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another job has changed {self.location}") from error
+
+    def _latest_version(self) -> int:
+        """The numbers have no gaps, so doubling and bisection find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._state_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _state_file(self, version: int) -> str:
+        return f"{self.location}/_commits/{version:012d}.json"
