@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
@@ -35,6 +36,7 @@ class Inputs(DataFolder):
     def __init__(self, spark: SparkSession, folder: Path):
         super().__init__(spark, str(folder))
         self.folder = folder
+        self._review_numbers, self._catalog_numbers = count(), count()
 
     def add(self, table: str, *rows: dict) -> DataFrame:
         """Land the rows as one more file of a table, and return just them."""
@@ -47,6 +49,32 @@ class Inputs(DataFolder):
         draft.rename(file)
         return self.spark.read.schema(schema).parquet(str(file))
 
+    def add_bronze(self, *documents: dict, load: int = 1) -> None:
+        """Store review documents flat, as rows `r0`, `r1`, ... with product rows `r0/0`, ..."""
+        reviews, products = [], []
+        for document in documents:
+            row_id = f"r{next(self._review_numbers)}"
+            reviews.append({"_row_id": row_id, "_load_id": load} | _flat(document))
+            for index, item in enumerate(document.get("products", [])):
+                link = {"_row_id": f"{row_id}/{index}", "_parent_id": row_id, "_list_idx": index}
+                products.append(link | _flat(item))
+        self.add("bronze_reviews", *reviews)
+        self.add("bronze_review_products", *products)
+
+    def add_catalog(self, *ratings: tuple[str | None, float | None], load: int = 1) -> None:
+        """Store pairs of a SKU and its rating as catalog rows `c0`, `c1`, ..."""
+        ids = (f"c{number}" for number in self._catalog_numbers)
+        rows = ({"sku": sku, "rating": rating, "_row_id": next(ids)} for sku, rating in ratings)
+        self.add("bronze_product_ratings", *(row | {"_load_id": load} for row in rows))
+
+
+def _flat(document: dict) -> dict:
+    columns = dict(document)
+    for name, value in document.items():
+        if isinstance(value, dict):
+            columns |= {f"{name}__{inner}": leaf for inner, leaf in _flat(value).items()}
+    return columns
+
 
 def product(sku, rating=5, text=None, title="Mug", day=1) -> dict:
     return {

@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reviewlake.sources.folder import TABLE_SCHEMAS
 from reviewlake.storage import files
@@ -129,3 +129,16 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that the enclosed code writes as Parquet."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written

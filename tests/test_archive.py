@@ -1,12 +1,11 @@
 """The archive, which widens as the JSON gains fields."""
 
-import pytest
-
 from reviewlake import names
+from reviewlake.functions.json_leaves import UNDECLARED
 from reviewlake.operators.layout import field_at
 from reviewlake.plans import archive
-from reviewlake.schemas import STRING
-from tests.rows import page, product, review
+from reviewlake.schemas import STRING, TIMESTAMP
+from tests.rows import at, page, product, review
 from tests.support import assert_same_rows, contents, tuples
 
 REVIEWS = names.REVIEW_ARCHIVE
@@ -57,8 +56,20 @@ def test_keys_that_clash_as_column_names_stay_apart(warehouse, inputs):
     assert tuples(stored.select(*values)) == [tuple(fields.values())]
 
 
-def test_json_that_uses_data_as_keys_is_refused(warehouse, inputs):
-    keyed_by_data = {str(number): 1 for number in range(archive.MAX_FIELDS + 1)}
-    with pytest.raises(ValueError, match="different fields"):
-        archive.append_reviews(warehouse, inputs.add("review_pages", page(1, keyed_by_data)), "x")
-    assert warehouse.snapshot().version == 0
+def test_json_that_uses_data_as_keys_loses_no_row_and_no_value(warehouse, inputs):
+    keyed_by_data = {str(number): number for number in range(2_001)}
+    wide = review("wide") | {"votes": keyed_by_data, "channel": "app"}
+    archive.append_reviews(warehouse, inputs.add("review_pages", page(1, review("u"), wide)), "x")
+    stored = warehouse.read(REVIEWS)
+    assert_same_rows(stored.select("url", "channel"), [("u", None), ("wide", "app")])
+    assert not any(name.startswith("votes") for name in stored.columns)
+    values = stored.selectExpr(f"inline({UNDECLARED})").where("path[0] = 'votes'")
+    assert dict(tuples(values.selectExpr("path[1]", "int(value)"))) == keyed_by_data
+
+
+def test_text_that_looks_like_a_time_stays_text(warehouse, inputs):
+    text = "2024-01-01T01:00:00+01:00"
+    archive.append_reviews(warehouse, inputs.add("review_pages", page(1, {"channel": text})), "x")
+    stored = warehouse.read(REVIEWS)
+    readings = (field_at(stored, ("channel",), data_type) for data_type in (STRING, TIMESTAMP))
+    assert tuples(stored.select(*readings)) == [(text, at(1))]

@@ -10,7 +10,9 @@ from reviewlake import names
 from reviewlake.plans import bronze, merges, replay, upkeep
 from reviewlake.plans.ingest import ingest, sort_responses
 from reviewlake.plans.options import WRITE_MODES, LoadOptions
+from reviewlake.storage.table import Table
 from reviewlake.storage.warehouse import Warehouse
+from reviewlake.streaming.loads import merge_pages
 from tests.awkward_data import AwkwardData
 from tests.rows import delivery, page, product, response, review
 from tests.support import assert_same_rows, contents, stopped_before_commit, tuples
@@ -77,6 +79,70 @@ def test_a_merged_review_replaces_all_its_copies_and_their_products(warehouse, i
     ]
 
 
+def test_a_merge_writes_its_batch_and_rewrites_no_stored_file(spark, warehouse, inputs):
+    for file in range(32):
+        inputs.add_bronze(*(review(f"{file}-{n}", product("A"), product("B")) for n in range(50)))
+    bronze.adopt_tables(warehouse, inputs, with_catalog=False)
+    edits = (delivery(n, review(f"{n % 32}-{n // 32}", product("C"))) for n in range(100))
+    with warehouse.transaction() as tx:
+        reviews = bronze.delivered_reviews(inputs.add("review_docs", *edits))
+        bronze.merge_reviews(tx, reviews, LoadOptions())
+
+    for table, rows in [(names.REVIEWS, 1_600), (names.PRODUCTS, 3_100)]:
+        assert set(tx.base.read(table).inputFiles()) < set(tx.read(table).inputFiles())
+        assert tx.read(table).count() == rows
+    everything_written = Table(reviews.select("_row_id").schema, (f"{warehouse.location}/bronze",))
+    assert everything_written.read(spark).count() == 3 * 100
+
+
+def test_a_load_reports_what_it_wrote_removed_and_quarantined(warehouse, inputs, landed):
+    ingest(warehouse, *landed, LoadOptions())
+    reviews = review("u", product("A"), product("C")), review("w"), review(None, *map(product, "DEF"))
+    pages = inputs.add("review_pages", page(2, *reviews), page(3, http_status=500))
+    responses = inputs.add("rating_responses", response(3, "A", 1, {}, {}), response(4, "C", 2))
+    options = LoadOptions(batch_id="second")
+    assert_same_rows(
+        ingest(warehouse, pages, responses, options).rows(),
+        [
+            ("reviews", 2, 1, 3, 1, 1),
+            ("reviews__products", 2, 1, 3, 3, 1),
+            ("product_ratings", 2, 1, 3, 2, 0),
+        ],
+    )
+    repeated = ingest(warehouse, pages, responses, options).rows()
+    assert tuples(repeated.drop("table_name")) == [(0, 0, 3, 0, 0)] * 3
+
+
+@pytest.mark.parametrize("mode", [*WRITE_MODES, "stream"])
+def test_undeclared_fields_come_and_go_with_their_rows(warehouse, inputs, landed, mode):
+    def values():
+        return bronze.undeclared_values(warehouse.snapshot()).drop("record_kind", "load_id")
+
+    item = product("A") | {"media": [{"kind": "photo"}, None, {"sizes": [2, 0.5]}]}
+    rich = review("u", product("B"), item, reply={"resolved": True}) | {"channel": "app"}
+    pages = inputs.add("review_pages", page(2, rich))
+    responses = inputs.add("rating_responses", response(3, "A", {"sku": "A", "rating": {"count": 7}}))
+    if mode == "stream":
+        ingest(warehouse, landed[0], responses, LoadOptions())
+        merge_pages(inputs.stream("review_pages")).catch_up(warehouse)
+    else:
+        ingest(warehouse, pages, responses, LoadOptions(mode, batch_id="rich"))
+    of_answer = ("A", "rating__count", "", None, 7.0, None)
+    assert_same_rows(
+        values(),
+        [
+            of_answer,
+            ("u", "channel", "", "app", None, None),
+            ("u", "service__reply__resolved", "", None, None, True),
+            ("u", "products__media__kind", "1,0", "photo", None, None),
+            ("u", "products__media__sizes", "1,2,0", None, 2.0, None),
+            ("u", "products__media__sizes", "1,2,1", None, 0.5, None),
+        ],
+    )
+    ingest(warehouse, landed[0], None, NO_RATINGS)
+    assert tuples(values()) == [of_answer]
+
+
 def test_an_empty_batch_replaces_everything(warehouse, inputs, landed):
     ingest(warehouse, *landed, LoadOptions())
     ingest(warehouse, inputs.add("review_pages"), landed[1], LoadOptions("replace"))
@@ -167,6 +233,16 @@ def test_replaying_in_steps_equals_replaying_at_once(warehouse, inputs):
     assert_same_rows(refused.select("load_id", "write_mode"), [(3, "upsert"), (6, None)])
 
 
+def test_a_load_that_is_listed_too_late_does_not_undo_a_later_one(warehouse, inputs):
+    deliveries = inputs.add("review_docs", *(delivery(n, review(f"u{n}"), load=n) for n in (1, 2, 3)))
+    for listed in [{2: "merge"}, {1: "replace", 3: "append"}]:
+        inputs.add("load_runs", *({"load_id": n, "write_mode": mode} for n, mode in listed.items()))
+        replay.replay_deliveries(warehouse, deliveries, inputs.read("load_runs"))
+    assert column(warehouse, names.REVIEWS, "url") == [("u2",), ("u3",)]
+    verdicts = column(warehouse, names.REPLAYED_LOADS, "load_id", "applied")
+    assert verdicts == [(1, False), (2, True), (3, True)]
+
+
 def test_replaying_landed_loads_equals_loading_them_one_by_one(spark, warehouse, inputs, tmp_path):
     plan = {
         1: LoadOptions("merge", max_pages=5),

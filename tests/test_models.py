@@ -6,6 +6,7 @@ from reviewlake import names
 from reviewlake.plans import gold, merchant_summaries, quality, running_summary
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
+from reviewlake.queries.models import publish_layers
 from tests.rows import SHOP, at, delivery, page, product, response, review
 from tests.support import assert_same_rows, tuples
 
@@ -49,7 +50,7 @@ def test_summary_and_its_rankings(spark, loaded):
 
 def test_the_unknown_merchant_has_the_reviews_without_one(loaded):
     gold.build_models(loaded, "unknown")
-    staged = loaded.read(names.STAGED_REVIEWS)
+    staged = loaded.published(names.STAGED_REVIEWS)
     assert tuples(staged.select("review_id", *staged.columns[-7:])) == [
         ("r5", "unknown", 1, 5, "unmoderated", "unverified", 0, "en_GB")
     ]
@@ -68,6 +69,34 @@ def test_silver_follows_bronze_and_repeated_catalog_rows_multiply_counts(spark,
     assert (card.reviews_with_text, card.negative_reviews, card.positive_reviews) == (2, 4, 2)
 
 
+def test_another_session_sees_silver_follow_a_load_and_gold_a_rebuild(spark, inputs):
+    inputs.add_bronze(review("u", product("A"), product(None)), review("v", merchant="other"))
+    inputs.add_catalog(("A", 4.0), ("A", 3.0))
+    edits = review("u", product("B")), review("w", product("B"), product("C")), review(None)
+    inputs.add("review_docs", *map(delivery, range(3), edits))
+    # Rows, distinct keys and reviews: before the load, and with it.
+    figures = {
+        "bronze.reviews": [(2, 2, None), (3, 3, None)],
+        "bronze.reviews__products": [(2, 1, None), (3, 2, None)],
+        "bronze.product_ratings": [(2, 1, None), (2, 1, None)],
+        "silver.stg_reviews": [(1, 1, None), (2, 2, None)],
+        "silver.stg_product_ratings": [(2, 1, None), (2, 1, None)],
+        "gold.product_summary": [(2, 1, 2), (2, 2, 3)],
+        "gold.product_ratings_summary": [(2, 1, 2), (2, 2, 3)],
+        "gold.top_products_by_reviews": [(2, 1, 2), (2, 2, 3)],
+    }
+    assert_same_rows(
+        publish_layers(spark, inputs.location, SHOP),
+        [
+            (stage, *name.split("."), *seen)
+            for name, (old, new) in figures.items()
+            for stage, seen in zip(
+                ("built", "loaded", "rebuilt"), (old, old if "gold" in name else new, new)
+            )
+        ],
+    )
+
+
 def test_ties_go_to_the_smaller_sku_and_nulls_come_last(warehouse, inputs):
     ratings = {None: 5, "F": 5, "E": 4, "D": 4, "C": 1, "B": 1, "A": None}
     products = map(product, ratings, ratings.values())
@@ -75,8 +104,8 @@ def test_ties_go_to_the_smaller_sku_and_nulls_come_last(warehouse, inputs):
     ingest(warehouse, pages, None, LoadOptions(include_ratings=False))
     summary = gold.build_models(warehouse, SHOP)
     assert skus(summary) == "ABCDEF-"
-    assert skus(warehouse.read(names.TOP_PRODUCTS)) == "ABCDE"
-    assert skus(warehouse.read(names.RATINGS_SUMMARY)) == "F-DEBCA"
+    assert skus(warehouse.published(names.TOP_PRODUCTS)) == "ABCDE"
+    assert skus(warehouse.published(names.RATINGS_SUMMARY)) == "F-DEBCA"
     assert skus(gold.top_products_report(summary).orderBy("place")) == "F-DEB"
 
 
@@ -90,7 +119,7 @@ def test_one_merchant_is_rebuilt_without_touching_the_others(warehouse, inputs):
 
     before = set(merchant_summaries.rebuild(warehouse, rated(5), responses).inputFiles())
     after = merchant_summaries.rebuild(warehouse, rated(1), responses, SHOP)
-    assert len(before - set(after.inputFiles())) == 1
+    assert before < set(after.inputFiles())
     averages = after.select("merchant_id", "avg_product_review_rating")
     assert_same_rows(averages, zip(merchants, [1.0, 5.0, 5.0, 5.0]))
 
@@ -98,12 +127,12 @@ def test_one_merchant_is_rebuilt_without_touching_the_others(warehouse, inputs):
 def test_the_running_summary_takes_back_what_edits_withdraw(loaded, inputs):
     with loaded.transaction() as tx:
         running_summary.rebuild(tx)
-    built_in = loaded.snapshot().version
+    built_in, built = loaded.snapshot().version, loaded.read(names.RUNNING_SUMMARY)
     edit = inputs.add("review_docs", delivery(1, review("r3", product("B", 1), product("D"))))
     for _ in range(2):
         with loaded.transaction() as tx:
             running_summary.apply_deliveries(tx, edit)
-        changes = running_summary.changes_since(loaded, built_in)
+        changes = running_summary.changes_between(built, loaded.read(names.RUNNING_SUMMARY))
         assert_same_rows(
             changes.select("product_sku", "change", "new_avg_product_review_rating"),
             [("B", "changed", 1.5), ("C", "withdrawn", None), ("D", "new", 5.0)],

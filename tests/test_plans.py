@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.joins import join_on
 from reviewlake.queries.registry import QUERIES
-from tests.support import plan_of, sample_data, settings
+from tests.support import plan_of, sample_data, settings, written_frames
 
 # Makes a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -22,6 +22,12 @@ def plan(spark, name: str, mode: str = "simple") -> str:
     return plan_of(QUERIES[name](spark, sample_data("sf0.001")), mode)
 
 
+def plans_of_writes(spark, name: str) -> list[str]:
+    with written_frames() as written:
+        QUERIES[name](spark, sample_data("sf0.001"))
+    return [plan_of(rows, "formatted") for rows in written]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_in_a_join_with_its_own_aggregate(spark, how):
     rows = spark.range(60_000, numPartitions=6).selectExpr(
@@ -71,3 +77,23 @@ def test_a_body_is_parsed_once(spark, name):
 )
 def test_rankings_prune_before_their_shuffle(spark, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(spark, name))
+
+
+@pytest.mark.parametrize(("name", "inputs_parsed"), [("evolve_schema", 1), ("run_end_to_end", 2)])
+def test_a_job_parses_once_for_all_it_writes_and_pairs_no_whole_tables(spark, name, inputs_parsed):
+    text = "".join(plans_of_writes(spark, name))
+    assert text.count("parseJson") == inputs_parsed
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)
+
+
+def test_the_summary_sorts_only_rows_that_are_reduced_to_titles(spark):
+    with settings(spark, AS_IF_LARGE):
+        aggregates = re.findall(r"(Sort|Hash)Aggregate", plan(spark, "top_products_report"))
+    assert aggregates == ["Sort"] * 2 + ["Hash"] * 4
+
+
+def test_the_checks_group_each_key_once(spark):
+    report = plans_of_writes(spark, "quality_report")[-1]
+    keys = re.findall(r"hashpartitioning\((\w+)#", report)
+    assert (keys.count("url"), keys.count("review_id"), keys.count("product_sku")) == (1, 0, 1)
+    assert keys.count("sku") == 1

@@ -28,11 +28,14 @@ def test_query_agrees_with_its_sql(spark, data_dirs, name):
     in_parallel(spark, *(partial(compare, data_set) for data_set in ("sf0.01", "awkward", "empty")))
 
 
-def test_only_estimates_and_learned_models_lack_sql():
+def test_only_queries_with_tests_of_another_kind_lack_sql():
     assert QUERIES.keys() - SQL.keys() == {
         "approx_arrival_lag_quantiles",
         "approx_heavy_skus",
         "approx_monthly_reach",
+        "ingest_undeclared_fields",
         "learn_text_sentiment",
+        "load_report",
         "predict_missing_ratings",
+        "publish_layers",
     }

@@ -1,8 +1,12 @@
 """Decoding landed pages and lookup responses. The corrupted bodies are made up for the tests."""
 
+from datetime import timedelta
+
+from reviewlake.functions.json_values import MAX_DEPTH
 from reviewlake.plans import archive, quality
 from reviewlake.sources import lookups, pages
-from tests.rows import delivery, page, product, response, review
+from reviewlake.sources.folder import DataFolder
+from tests.rows import at, delivery, page, product, response, review
 from tests.support import assert_same_rows, tuples
 
 GOOD = '{"reviews": []}'
@@ -23,6 +27,43 @@ def test_a_page_is_readable_only_if_its_whole_body_is_json_with_reviews(inputs):
     assert {(status, body): reason for status, body, reason in found} == cases
 
 
+def test_repeated_keys_and_oversized_values_lose_no_review_in_any_session(spark, inputs):
+    def nested(levels: int) -> str:
+        return '{"a":' * levels + "1" + "}" * levels
+
+    extras = [
+        '"x": 1, "x": 22',
+        f'"x": "{"s" * 21_000_000}"',
+        f'"x": {"9" * 1_001}',
+        f'"x": {"[" * 1_001}333{"]" * 1_001}',
+        f'"id": {nested(MAX_DEPTH - 10)}',
+    ]
+    bodies = ('{"reviews": [{"url": "a"}, {"url": "?", "url": "b", %s}]}' % x for x in extras)
+    inputs.add("review_pages", *(page(number, body=body) for number, body in enumerate(bodies)))
+    reviews = pages.whole_reviews(DataFolder(spark.newSession(), inputs.location).read("review_pages"))
+    lengths = [2, 21_000_000, len("Infinity"), 3, 1]
+    assert_same_rows(
+        reviews.selectExpr("fetch_id", "url", "length(get(_undeclared, 0).value)"),
+        [row for n, size in enumerate(lengths) for row in [(n, "a", None), (n, "b", size)]],
+    )
+
+
+def test_every_calendar_form_of_an_iso_instant_is_read(inputs):
+    forms = {
+        "2024-01-01T12:00Z": at(1.5),
+        "2024-01-01T13:00+01:00": at(1.5),
+        "2024-01-01T12:00:00,5Z": at(1.5) + timedelta(seconds=0.5),
+        "20240101T120000Z": at(1.5),
+        "20240101T0630-0530": at(1.5),
+        "2024-01-01T12Z": at(1.5),
+        "2024-01-01T12:00": None,
+        "20240231T120000Z": None,
+    }
+    landed = inputs.add("review_pages", page(1, *({"url": t, "last_updated_date": t} for t in forms)))
+    assert_same_rows(pages.flat_reviews(landed).select("url", "last_updated_date"), forms.items())
+    assert_same_rows(quality.ill_typed_fields(landed).select("review_idx"), [(6,), (7,)])
+
+
 def test_an_ill_typed_field_spoils_nothing_else(inputs):
     products = [product("A", 4.5), "junk", None, product(7, 2)]
     odd = review("u", *products, rating="3", helpful_votes=2) | {"merchant": "shop"}

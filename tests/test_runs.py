@@ -93,7 +93,8 @@ def test_the_run_command_prints_the_report_or_fails(warehouse, inputs, capsys):
     command = ["run", "--landing", inputs.location, "--warehouse", warehouse.location]
     command += ["--merchant", SHOP, "--no-include-ratings"]
     assert cli.main([*command, "--load-id", "1"]) == 0
-    assert "TEAPOT" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "rows_written" in printed and "reviews__products" in printed and "TEAPOT" in printed
     assert cli.main(command) == 1
     printed = capsys.readouterr().out
     assert "accepted_values" in printed and "TEAPOT" not in printed

@@ -1,4 +1,4 @@
-"""Commits, views and scratch space."""
+"""Commits, published names and scratch space."""
 
 from pathlib import Path
 from unittest.mock import Mock
@@ -6,11 +6,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake.operators.views import View, sql_string
 from reviewlake.storage import files
-from reviewlake.storage.commits import ConcurrentWriteError
-from reviewlake.storage.relations import View, sql_string
+from reviewlake.storage import warehouse as storage
 from reviewlake.storage.scratch import materialize, shared_folder
-from reviewlake.storage.warehouse import Warehouse
+from reviewlake.storage.warehouse import ConcurrentWriteError, Warehouse
 from tests.rows import frame
 from tests.support import assert_same_rows, stopped_before_commit, tuples
 
@@ -32,11 +32,17 @@ def test_changes_appear_together_or_not_at_all(warehouse, pairs):
         warehouse.read("a.two")
 
 
-def test_earlier_versions_stay_readable(warehouse, pairs):
-    warehouse.save("a.t", pairs(("k", 1)))
-    warehouse.save("a.t", warehouse.read("a.t").withColumn("value", F.col("value") + 1))
-    assert tuples(warehouse.snapshot(1).read("a.t")) == [("k", 1)]
-    assert tuples(warehouse.snapshot().read("a.t")) == [("k", 2)]
+def test_a_table_can_be_replaced_by_a_result_of_itself(warehouse, pairs):
+    before = warehouse.save("a.t", pairs(("k", 1)))
+    warehouse.save("a.t", before.selectExpr("key", "value + 1 AS value"))
+    assert (tuples(before), tuples(warehouse.read("a.t"))) == ([("k", 1)], [("k", 2)])
+
+
+def test_the_latest_commit_is_found_after_any_number_of_them(warehouse):
+    for number in range(10):
+        assert warehouse.snapshot().version == number
+        with warehouse.transaction() as tx:
+            tx.claim_batch("job", number)
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse, pairs):
@@ -46,16 +52,7 @@ def test_the_slower_of_two_writers_is_refused(warehouse, pairs):
     assert tuples(warehouse.read("a.t")) == [("fast", 1)]
 
 
-def test_writers_of_different_tables_do_not_get_in_each_others_way(warehouse, pairs):
-    warehouse.save("a.dropped", pairs())
-    with warehouse.transaction() as slower:
-        slower.replace("a.slow", pairs())
-        slower.drop("a.dropped")
-        warehouse.save("a.fast", pairs())
-    assert warehouse.snapshot().tables.keys() == {"a.slow", "a.fast"}
-
-
-def test_upsert_rewrites_only_the_files_that_hold_a_key(warehouse, pairs):
+def test_upsert_replaces_rows_without_rewriting_a_file(warehouse, pairs):
     with warehouse.transaction() as tx:
         tx.append("a.t", pairs(("a", 1)))
         tx.append("a.t", pairs(("b", 1), ("c", 1), (None, 1)).repartitionByRange(3, "key"))
@@ -63,7 +60,7 @@ def test_upsert_rewrites_only_the_files_that_hold_a_key(warehouse, pairs):
     with warehouse.transaction() as tx:
         tx.upsert("a.t", pairs((None, 2), ("d", 2)), ["key"])
     assert_same_rows(warehouse.read("a.t"), [("a", 1), ("b", 1), ("c", 1), (None, 2), ("d", 2)])
-    assert len(before - set(warehouse.read("a.t").inputFiles())) == 1
+    assert before < set(warehouse.read("a.t").inputFiles())
     with warehouse.transaction() as tx:
         tx.upsert("a.t", pairs(("b", 3), ("d", 3)), ["key"])
     assert_same_rows(warehouse.read("a.t"), [("a", 1), ("b", 3), ("c", 1), (None, 2), ("d", 3)])
@@ -85,17 +82,17 @@ def test_append_adds_columns_but_keeps_types(spark, warehouse, pairs):
     assert_same_rows(warehouse.read("a.t"), [("a", 1, None), ("b", None, True)])
 
 
-def test_consolidation_merges_small_files_only(spark, warehouse, pairs):
-    large = spark.range(5_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "1 AS value")
+def test_small_folders_are_merged_and_a_large_one_stays(spark, warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    large = spark.range(5_000, numPartitions=1).selectExpr("string(id) AS key", "hash(id) AS value")
     [large_file] = warehouse.save("a.t", large).inputFiles()
-    with warehouse.transaction() as tx:
-        for rows in ([("a", 1)], [], [("b", 2)]):
-            tx.append("a.t", pairs(*rows))
-        before = tuples(tx.read("a.t"))
-        tx.consolidate("a.t", small_file_bytes=10_000)
-    assert_same_rows(warehouse.read("a.t"), before)
-    assert large_file in warehouse.read("a.t").inputFiles()
-    assert len(warehouse.read("a.t").inputFiles()) == 2
+    for key, value in [("1", 1), ("2", 2), ("1", 3), ("3", 4)]:
+        with warehouse.transaction() as tx:
+            tx.upsert("a.t", pairs((key, value)), ["key"])
+    rows = warehouse.read("a.t")
+    assert_same_rows(rows.where("key IN ('1', '2', '3')"), [("1", 3), ("2", 2), ("3", 4)])
+    assert rows.count() == 5_000 and large_file in rows.inputFiles()
+    assert len(tx.tables["a.t"].paths) == 2 and len(tx.tables["a.t"].removed.paths) <= 2
 
 
 def test_a_split_puts_each_row_on_one_side(spark, warehouse, pairs):
@@ -118,26 +115,35 @@ def test_a_batch_is_claimed_only_by_a_commit(warehouse):
         assert tx.claim_batch("job", 1) and tx.claim_batch("other", 0)
 
 
-def test_views_show_later_changes_also_in_sql(spark, warehouse, pairs):
+def test_published_views_follow_commits_from_any_session(spark, warehouse, pairs):
     key = "it's \\ ${spark.app.name} {x}"
-    view = View("a.t", ["value"], f"key = {sql_string(key)}", descending=["value"], limit=2)
+    view = View("bronze.t", ["value"], f"key = {sql_string(key)}", descending=["value"], limit=2)
     with warehouse.transaction() as tx:
-        tx.replace("a.t", pairs((key, 1), (key, None), ("other", 9)))
-        tx.define_view("b.v", view)
-    with warehouse.transaction() as tx:
-        tx.append("a.t", pairs((key, 2)))
-    assert tuples(warehouse.read("b.v")) == [(2,), (1,)]
-    assert tuples(spark.table(warehouse.sql_name("b.v"))) == [(2,), (1,)]
-
+        tx.replace("bronze.t", pairs((key, 1), (key, None), ("other", 9)))
+        tx.views["silver.v"] = view
     elsewhere = Warehouse(spark.newSession(), warehouse.location)
-    elsewhere.register()
-    assert tuples(elsewhere.spark.table(elsewhere.sql_name("b.v"))) == [(2,), (1,)]
+    for reader in (warehouse, elsewhere):
+        assert tuples(reader.published("silver.v")) == [(1,), (None,)]
+
+    with elsewhere.transaction() as tx:
+        tx.upsert("bronze.t", frame(tx.spark, "key string, value int", [(key, 2)]), ["key"])
+    assert tuples(warehouse.published("silver.v")) == [(2,)]
+    assert_same_rows(warehouse.published("bronze.t"), [(key, 2), ("other", 9)])
+
+
+def test_warehouses_in_folders_of_one_name_stay_apart(spark, tmp_path, pairs):
+    shops = {region: Warehouse(spark, f"{tmp_path}/{region}/shop") for region in ("eu", "us")}
+    for region, shop in shops.items():
+        with shop.transaction() as tx:
+            tx.replace("bronze.t", pairs((region, 1)))
+            tx.views["silver.v"] = View("bronze.t", ["key"])
+    assert [tuples(shop.published("silver.v")) for shop in shops.values()] == [[("eu",)], [("us",)]]
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_transaction_ends(spark, warehouse, pairs):
-    kept = files.from_uri(materialize(pairs(("k", 1))).inputFiles()[0])
+    kept = files.qualified(spark, materialize(pairs(("k", 1))).inputFiles()[0])
     with warehouse.transaction() as tx:
-        staged = files.from_uri(tx.stage(pairs(("k", 1))).inputFiles()[0])
+        staged = files.qualified(spark, tx.stage(pairs(("k", 1))).inputFiles()[0])
     for path in (kept, staged):
         assert Path(path).is_relative_to(files.qualified(spark, shared_folder(spark)))
     assert files.exists(spark, kept) and not files.exists(spark, staged)
