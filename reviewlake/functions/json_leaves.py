@@ -78,7 +78,7 @@ def leaves(
 def undeclared(document: Column, schema: StructType, with_lists: bool = False) -> Column:
     """The leaves at paths that a schema does not declare, with their `kind` and `value` as text.
 
-    Unless `with_lists`, the schema's lists are left out, as their elements become rows of their own.
+    Unless `with_lists`, the schema's lists are left out: their elements get rows of their own.
     """
     declared = [_KEY_SEPARATOR.join(keys) for keys in _key_paths(schema, ("$",))]
     lists = [F.array(F.lit(f.name)) for f in schema if isinstance(f.dataType, ArrayType)]

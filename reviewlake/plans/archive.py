@@ -100,8 +100,8 @@ def _fields_by_first_load(tx: Transaction, raw: DataFrame) -> FieldsByLoad:
     steps = fields.select("path", F.posexplode("path").alias("depth", "key"))
     members = steps.withColumn("owner", F.slice("path", 1, F.col("depth")))
     owners = members.groupBy("owner").agg(F.count_distinct("key").alias("keys"))
-    keyed_by_data = members.join(owners.where(F.col("keys") > KEYS_PER_OBJECT), "owner", "left_semi")
-    regular = fields.join(keyed_by_data, "path", "left_anti")
+    keyed_by_data = owners.where(F.col("keys") > KEYS_PER_OBJECT)
+    regular = fields.join(members.join(keyed_by_data, "owner", "left_semi"), "path", "left_anti")
     commonest = regular.orderBy(F.desc("value_count"), "path", "value_type").take(LAYOUT_SIZE)
     found = sorted(commonest, key=lambda row: row.load_id)
     fractional = {tuple(row.path) for row in found if row.value_type == "double"}

@@ -138,7 +138,8 @@ def merge_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) ->
 
 def stored_reviews(stored: Snapshot) -> DataFrame:
     """The bronze reviews; none if the table has not been written yet."""
-    return stored.read_or_empty(names.REVIEWS, Table(BRONZE_REVIEWS).plus(Table(ROW_LINEAGE)).schema)
+    with_lineage = Table(BRONZE_REVIEWS).plus(Table(ROW_LINEAGE))
+    return stored.read_or_empty(names.REVIEWS, with_lineage.schema)
 
 
 def swap_reviews(
@@ -281,9 +282,12 @@ def undeclared_values(stored: Snapshot) -> DataFrame:
 
 
 def _product_rows(reviews: DataFrame) -> DataFrame:
+    def whole(product: Column, values: Column) -> Column:
+        return product.withField(UNDECLARED, values)
+
     if UNDECLARED_BY_PRODUCT in reviews.columns:
-        whole = F.zip_with("products", UNDECLARED_BY_PRODUCT, lambda p, v: p.withField(UNDECLARED, v))
-        reviews = reviews.withColumn("products", whole)
+        products = F.zip_with("products", UNDECLARED_BY_PRODUCT, whole)
+        reviews = reviews.withColumn("products", products)
     return unnest(reviews, "products", keep=INHERITED)
 
 

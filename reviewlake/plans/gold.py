@@ -83,8 +83,8 @@ def review_measures(product_reviews: DataFrame) -> DataFrame:
     parts = groups.withColumns(once | {"review_count": F.isnotnull("service_id").cast("long")})
     totals = [F.sum(name).alias(name) for name in (*_SUMS, "review_count")]
     totals += [extreme(name).alias(name) for extreme, name in zip((F.max, F.min), _DATES)]
-    titles = parts.groupBy(*by_title).agg(*totals)
-    products = titles.groupBy(*PRODUCT_KEY).agg(F.max("product_title").alias("product_title"), *totals)
+    title = F.max("product_title").alias("product_title")
+    products = parts.groupBy(*by_title).agg(*totals).groupBy(*PRODUCT_KEY).agg(title, *totals)
     mean = F.try_divide("stars", "ratings")
     measures = products.withColumns(
         {

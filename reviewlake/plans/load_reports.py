@@ -76,8 +76,8 @@ def series_report(
     steps = steps.withColumn("next_replace", _next_load(F.col("mode") == REPLACE, "table_name"))
 
     arrived = _arrivals(reviews, bronze.catalog_rows(replies.where("outcome = 'ok'")))
-    step_key = ["table_name", "load_id"]
-    groups = join_on(union_all([arrived, *_stored(before, reviews, replies)]), steps, step_key, "inner")
+    stored, step_key = _stored(before, reviews, replies), ["table_name", "load_id"]
+    groups = join_on(union_all([arrived, *stored]), steps, step_key, "inner")
     merges, keyed = F.col("mode").eqNullSafe(MERGE), F.col("key").isNotNull()
     takes_all = F.col("mode").isNotNull() | F.col("load_id").isNull()
     written = F.when(merges, F.when(keyed, F.col("last"))).when(takes_all, F.col("rows"))
@@ -151,8 +151,9 @@ def _unusable(pages: DataFrame, replies: DataFrame) -> list[DataFrame]:
 
 def _next_load(counts: Column, *group: str) -> Column:
     """The first later load of the group that meets a condition."""
-    later = Window.partitionBy(*group).orderBy(F.desc("load_id"))
-    return F.min(F.when(counts, F.col("load_id"))).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    backwards = Window.partitionBy(*group).orderBy(F.desc("load_id"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return F.min(F.when(counts, F.col("load_id"))).over(later)
 
 
 def _label(table: str) -> Column:

@@ -47,7 +47,8 @@ def replay_landed(
         reviews = staged.where("review_idx IS NOT NULL") if modes_only else _within_options(staged)
         rated = judged.where("include_ratings IS NOT FALSE")
         planned = responses.join(rated.select("load_id", "period_days", "applied"), "load_id")
-        replies = ingest.stage_responses(tx, ingest.for_period(planned, F.col("period_days")), reviews)
+        wanted = ingest.for_period(planned, F.col("period_days"))
+        replies = ingest.stage_responses(tx, wanted, reviews)
         answers = bronze.catalog_rows(replies.where("outcome = 'ok'"))
         documents = bronze.paged_reviews(reviews)
         counted = series_report(tx.base, judged, documents, staged, replies)

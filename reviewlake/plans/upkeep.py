@@ -49,8 +49,8 @@ def fill_rates(reviews: DataFrame, products: DataFrame) -> DataFrame:
     under a null load if they have none.
     """
     loaded = with_parent_or_null(products, reviews.select("_row_id", "_load_id"))
-    of_product = F.concat(F.lit("products__"), "column_name")
-    return union_all([_fill_rates(reviews), _fill_rates(loaded).withColumn("column_name", of_product)])
+    full_name = F.concat(F.lit("products__"), "column_name")
+    return _fill_rates(reviews).union(_fill_rates(loaded).withColumn("column_name", full_name))
 
 
 def _fill_rates(rows: DataFrame) -> DataFrame:

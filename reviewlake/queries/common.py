@@ -24,7 +24,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 def bronze_warehouse(
     data: DataFolder, with_catalog: bool = True, location: str | None = None
 ) -> Warehouse:
-    """A warehouse, by default a scratch one. If it is new, it starts as the folder's bronze tables."""
+    """A warehouse, by default a scratch one. A new one starts as the folder's bronze tables."""
     warehouse = Warehouse(data.spark, location) if location else scratch_warehouse(data.spark)
     if not warehouse.snapshot().tables:
         bronze.adopt_tables(warehouse, data, with_catalog)

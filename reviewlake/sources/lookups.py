@@ -92,7 +92,8 @@ def read_answers(responses: DataFrame) -> DataFrame:
     A response that landed twice gives identical rows, which `distinct` removes where they matter.
     """
     decoded = decode_responses(responses).drop("http_status", "body", "failure", "outcome")
-    return _typed_answers(decoded.select("*", F.posexplode("answers").alias("answer_idx", "answer")))
+    answers = decoded.select("*", F.posexplode("answers").alias("answer_idx", "answer"))
+    return _typed_answers(answers)
 
 
 def latest_ratings(responses: DataFrame) -> DataFrame:
@@ -152,4 +153,5 @@ def _typed_answers(exploded: DataFrame) -> DataFrame:
     """Replace the untyped `answer`, and the list that it came from, by its typed fields."""
     others, rating = exploded.drop("answers", "answer").columns, F.col("rating")
     either_shape = F.coalesce(typed(rating, DOUBLE), typed(member(rating, "rating"), DOUBLE))
-    return exploded.select(*others, *typed_fields("answer", ANSWER)).withColumn("rating", either_shape)
+    fields = exploded.select(*others, *typed_fields("answer", ANSWER))
+    return fields.withColumn("rating", either_shape)

@@ -59,10 +59,10 @@ def whole_reviews(pages: DataFrame) -> DataFrame:
     each product. Only unreadable pages keep their body.
     """
     decoded = without_readable_bodies(decode_pages(pages, ANY_JSON))
-    page_columns = decoded.drop("reviews").columns
-    reviews = decoded.select(*page_columns, F.posexplode_outer("reviews").alias("review_idx", "json"))
+    page = decoded.drop("reviews").columns
+    reviews = decoded.select(*page, F.posexplode_outer("reviews").alias("review_idx", "json"))
     shaped = reviews.withColumn("review", F.col("json").try_cast(untyped(REVIEW)))
-    return shaped.select(*page_columns, "review_idx", *typed_fields("review", REVIEW), *_undeclared())
+    return shaped.select(*page, "review_idx", *typed_fields("review", REVIEW), *_undeclared())
 
 
 def flat_reviews(pages: DataFrame) -> DataFrame:

@@ -39,9 +39,11 @@ class PublishedLayers:
 
     def create(self) -> None:
         """Create the databases. They own no data, so dropping one removes none."""
-        for database in () if self.exist() else (*LAYERS, _FOLDERS):
-            place = sql_string(f"{self._location}/_catalog/{database}")
-            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(database)} LOCATION {place}")
+        if self.exist():
+            return
+        for layer in (*LAYERS, _FOLDERS):
+            place = sql_string(f"{self._location}/_catalog/{layer}")
+            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} LOCATION {place}")
 
     def follow(self, before: Mapping[str, Table], after: Mapping[str, Table]) -> None:
         """Point the names at the tables of `after`, and forget what only `before` had."""
@@ -71,7 +73,8 @@ class PublishedLayers:
         self._replace(name, query, comment)
 
     def _replace(self, name: str, query: str, comment: str = "View") -> None:
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} COMMENT '{comment}' AS {query}")
+        view = self.sql_name(name)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' AS {query}")
 
     def _scan(self, table: Table) -> str:
         """A query of all the table's folders, each of which becomes an external table."""

@@ -39,7 +39,9 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that have not been removed."""
-        return self.read_batches(spark).drop(BATCH) if self.removed else self._scan(spark, self.schema)
+        if self.removed is None:
+            return self._scan(spark, self.schema)
+        return self.read_batches(spark).drop(BATCH)
 
     def read_batches(self, spark: SparkSession) -> DataFrame:
         """The same rows, each with its `BATCH`."""

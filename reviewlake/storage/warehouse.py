@@ -141,7 +141,7 @@ class Transaction(Snapshot):
         return added.read(self.spark)
 
     def upsert(self, name: str, rows: DataFrame | Table, keys: Sequence[str]) -> None:
-        """Add rows, one per key, in place of the committed ones with their keys. Reads no others."""
+        """Add rows, one per key, in place of the committed ones with their keys, unread."""
         added = self._written(name, rows)
         self.remove(name, added.only(*keys))
         self.append(name, added)

@@ -97,7 +97,7 @@ def test_a_merge_writes_its_batch_and_rewrites_no_stored_file(spark, warehouse,
 
 def test_a_load_reports_what_it_wrote_removed_and_quarantined(warehouse, inputs, landed):
     ingest(warehouse, *landed, LoadOptions())
-    reviews = review("u", product("A"), product("C")), review("w"), review(None, *map(product, "DEF"))
+    reviews = review("u", *map(product, "AC")), review("w"), review(None, *map(product, "DEF"))
     pages = inputs.add("review_pages", page(2, *reviews), page(3, http_status=500))
     responses = inputs.add("rating_responses", response(3, "A", 1, {}, {}), response(4, "C", 2))
     options = LoadOptions(batch_id="second")
@@ -121,7 +121,8 @@ def test_undeclared_fields_come_and_go_with_their_rows(warehouse, inputs, landed
     item = product("A") | {"media": [{"kind": "photo"}, None, {"sizes": [2, 0.5]}]}
     rich = review("u", product("B"), item, reply={"resolved": True}) | {"channel": "app"}
     pages = inputs.add("review_pages", page(2, rich))
-    responses = inputs.add("rating_responses", response(3, "A", {"sku": "A", "rating": {"count": 7}}))
+    answer = {"sku": "A", "rating": {"count": 7}}
+    responses = inputs.add("rating_responses", response(3, "A", answer))
     if mode == "stream":
         ingest(warehouse, landed[0], responses, LoadOptions())
         merge_pages(inputs.stream("review_pages")).catch_up(warehouse)
@@ -234,7 +235,8 @@ def test_replaying_in_steps_equals_replaying_at_once(warehouse, inputs):
 
 
 def test_a_load_that_is_listed_too_late_does_not_undo_a_later_one(warehouse, inputs):
-    deliveries = inputs.add("review_docs", *(delivery(n, review(f"u{n}"), load=n) for n in (1, 2, 3)))
+    rows = (delivery(load, review(f"u{load}"), load=load) for load in (1, 2, 3))
+    deliveries = inputs.add("review_docs", *rows)
     for listed in [{2: "merge"}, {1: "replace", 3: "append"}]:
         inputs.add("load_runs", *({"load_id": n, "write_mode": mode} for n, mode in listed.items()))
         replay.replay_deliveries(warehouse, deliveries, inputs.read("load_runs"))

@@ -99,10 +99,11 @@ def scalars(value: object, keys=(), positions=()) -> Iterator[tuple]:
 def test_reports_equal_those_of_loading_one_by_one(spark, data_dir):
     urls = {row["_row_id"]: row["url"] for row in table(data_dir, "bronze_reviews")}
     parents = (row["_parent_id"] for row in table(data_dir, "bronze_review_products"))
+    skus = (row["sku"] for row in table(data_dir, "bronze_product_ratings"))
     stored = {
         "reviews": [Record(url) for url in urls.values()],
         "reviews__products": [Record(urls.get(parent)) for parent in parents],
-        "product_ratings": [Record(row["sku"]) for row in table(data_dir, "bronze_product_ratings")],
+        "product_ratings": [Record(sku) for sku in skus],
     }
     expected = []
     for load, mode, tables in landed_loads(data_dir):

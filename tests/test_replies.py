@@ -40,7 +40,8 @@ def test_repeated_keys_and_oversized_values_lose_no_review_in_any_session(spark,
     ]
     bodies = ('{"reviews": [{"url": "a"}, {"url": "?", "url": "b", %s}]}' % x for x in extras)
     inputs.add("review_pages", *(page(number, body=body) for number, body in enumerate(bodies)))
-    reviews = pages.whole_reviews(DataFolder(spark.newSession(), inputs.location).read("review_pages"))
+    unconfigured = DataFolder(spark.newSession(), inputs.location)
+    reviews = pages.whole_reviews(unconfigured.read("review_pages"))
     lengths = [2, 21_000_000, len("Infinity"), 3, 1]
     assert_same_rows(
         reviews.selectExpr("fetch_id", "url", "length(get(_undeclared, 0).value)"),
@@ -59,7 +60,8 @@ def test_every_calendar_form_of_an_iso_instant_is_read(inputs):
         "2024-01-01T12:00": None,
         "20240231T120000Z": None,
     }
-    landed = inputs.add("review_pages", page(1, *({"url": t, "last_updated_date": t} for t in forms)))
+    reviews = ({"url": text, "last_updated_date": text} for text in forms)
+    landed = inputs.add("review_pages", page(1, *reviews))
     assert_same_rows(pages.flat_reviews(landed).select("url", "last_updated_date"), forms.items())
     assert_same_rows(quality.ill_typed_fields(landed).select("review_idx"), [(6,), (7,)])
 

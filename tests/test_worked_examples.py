@@ -268,9 +268,10 @@ def test_a_trend_has_no_change_across_an_empty_month(inputs, query):
 
 
 def test_a_scorecard_per_locale_and_in_total(inputs, query):
+    french = {"locale": "fr"}
     inputs.add_bronze(
         review("u", merchant=None, helpful_votes=3, moderation_status="published"),
-        review("u", merchant="unknown", rating=2, feedback_verification_state="") | {"locale": "fr"},
+        review("u", merchant="unknown", rating=2, feedback_verification_state="") | french,
         review("v", merchant=None, rating=None, id=None) | {"locale": "en_GB"},
     )
     assert_same_rows(
@@ -399,7 +400,8 @@ def test_one_lucky_review_does_not_lead(inputs, query):
 
 def test_copies_under_other_urls_inflate_a_product(inputs, query):
     inputs.add_bronze(review("u", product("A", 5)), review("v", product("A", 5), id="s-u"))
-    inputs.add_bronze(review("v", product("A", 3)), review("w", *map(product, "AB", [1, 1])), load=2)
+    inputs.add_bronze(review("v", product("A", 3)), load=2)
+    inputs.add_bronze(review("w", product("A", 1), product("B", 1)))
     assert_same_rows(query("repeat_inflation"), [(SHOP, "A", 4, 2, 3.5, 2.0)])
 
 
