@@ -26,7 +26,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that came earlier. Every row stays, even if its text is now empty."""
+    """Delete the runs of lines that came earlier. Every row stays, even with an empty text."""
     return _through(docs, dedup_lines, "deduped_text")
 
 
