@@ -14,9 +14,8 @@ from reviewlake.llm.sharding import assign_shards
 from reviewlake.llm.simhash import drop_near_duplicates
 from reviewlake.llm.substring_dedup import dedup_substrings
 from reviewlake.llm.toxicity import score_toxicity
-from reviewlake.storage.scratch import Scratch
 from tests.llm.corpus import documents, paragraphs
-from tests.support import plan_of
+from tests.support import plan_of, written_frames
 
 # Each operator, with one of its result columns.
 OPERATORS = {
@@ -40,15 +39,12 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_foreign_columns_pass_through_and_no_plan_pairs_all_rows(spark, monkeypatch, name):
-    plans, save = [], Scratch.save
-    monkeypatch.setattr(
-        Scratch, "save", lambda scratch, rows: plans.append(plan_of(rows)) or save(scratch, rows)
-    )
+def test_foreign_columns_pass_through_and_no_plan_pairs_all_rows(spark, name):
     operator, result_column = OPERATORS[name]
     foreign = dict.fromkeys(filter(None, [*WORKING_NAMES, result_column]), F.lit("mine"))
-    result = operator(documents(spark, [(1, paragraphs(1, 2, 3))]).withColumns(foreign))
-    plans.append(plan_of(result))
+    with written_frames() as written:
+        result = operator(documents(spark, [(1, paragraphs(1, 2, 3))]).withColumns(foreign))
+    plans = [plan_of(rows) for rows in (*written, result)]
     [row] = result.collect()
 
     assert len(set(result.columns)) == len(result.columns)
