@@ -70,7 +70,7 @@ def score_toxicity(
 
     `labels` has `doc_id` and `toxic`, 0 or 1, for the documents to learn from. The dictionaries are
     trained on at most `sample_per_class` documents of each class, and calibrated on all of them.
-    A null label or id teaches nothing, and an id that is labelled both ways is toxic. Null and empty
+    A null label or id teaches nothing, and an id labelled both ways is toxic. Null and empty
     texts score as texts without evidence do. Without any toxic label, every score is 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
@@ -179,19 +179,19 @@ def _trained(examples: DataFrame, typical: list[int]) -> bytes:
         options = {"k": 64, "d": 8, "steps": 1, "split_point": 1.0}
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
     except zstandard.ZstdError:
-        return np.array([0, *typical, 0], "<i8").tobytes()
+        return np.array([-1, *typical, -1], "<i8").tobytes()
 
 
 def _windows(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' windows as the rows of a matrix, and where each text's rows begin and end.
 
-    Codes that match nothing fill up the last window, so that all are comparable, and follow every
-    window, because the compressor looks for no match in the last bytes of its input.
+    Codes that match nothing fill up the last window, so that all are comparable. A run of zeros
+    ends each: a window that gained only a few bytes would be stored as it is, hiding that gain.
     """
     lengths = np.diff(offsets)
     window_offsets = offsets_of(-(-lengths // WINDOW_WORDS))
-    filler = np.random.default_rng(0).integers(1 << 63, size=WINDOW_WORDS + 2)
-    windows = np.tile(filler, (window_offsets[-1], 1))
+    filler = np.random.default_rng(0).integers(1 << 63, size=WINDOW_WORDS)
+    windows = np.tile(np.pad(filler, (0, 6)), (window_offsets[-1], 1))
     windows[np.divmod(ranges(window_offsets[:-1] * WINDOW_WORDS, lengths), WINDOW_WORDS)] = words
     return windows, window_offsets
 
