@@ -55,8 +55,8 @@ class _Ranges:
     def __init__(self, sizes: DataFrame, key: str):
         count = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         by_range = sizes.repartitionByRange(count, key).groupBy(F.spark_partition_id())
-        measures = F.max(key).alias("last"), F.sum("size").alias("bytes"), F.count("*").alias("rows")
-        totals = sorted(by_range.agg(*measures).collect())
+        measured = by_range.agg(F.max(key), F.sum("size"), F.count("*"))
+        totals = sorted(measured.toDF("number", "last", "bytes", "rows").collect())
         bytes_before = [0, *accumulate(total.bytes for total in totals)]
         rows_before = [0, *accumulate(total.rows for total in totals)]
         key_type = sizes.schema[key].dataType.simpleString()

@@ -51,7 +51,7 @@ class _Groups:
     """Suffixes in groups of equal known prefix.
 
     A group is a range of slots of the suffix array, and is named by its first slot. Its members
-    are listed once, in text order, when it is made; those that leave it are skipped when it is read.
+    are listed once, in text order, when it is made; those that leave it are skipped later.
     """
 
     def __init__(self, symbols: np.ndarray, text_of: np.ndarray):
@@ -78,7 +78,7 @@ class _Groups:
             yield self._finish(tops)
 
     def _finish(self, groups: np.ndarray) -> _Step:
-        """Append the groups' prefixes to the prefixes of their members' previous smaller suffixes."""
+        """Append the groups' prefixes to those of their members' previous smaller suffixes."""
         listed = self._listed[groups]
         members = self._lists[ranges(self._listed_at[groups], listed)]
         members = members[self.group_of[members] == groups.repeat(listed)]

@@ -85,8 +85,8 @@ def _blocks(spark: SparkSession, folder: str, layout: TokenFormat, block_tokens:
     total = F.call_function("div", F.col("length"), F.lit(layout.id_bytes))
     sized = listed.select("path", total.alias("total")).where("total > 0")
     firsts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(block_tokens))
-    size = F.least(F.col("total") - F.col("first"), F.lit(block_tokens))
-    blocks = sized.withColumn("first", F.explode(firsts)).select("path", "first", size.alias("tokens"))
+    size = F.least(F.col("total") - F.col("first"), F.lit(block_tokens)).alias("tokens")
+    blocks = sized.withColumn("first", F.explode(firsts)).select("path", "first", size)
     tasks = max(blocks.count() // BLOCKS_PER_TASK, spark.sparkContext.defaultParallelism)
     return blocks.repartition(tasks)
 

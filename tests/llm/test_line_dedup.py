@@ -34,8 +34,8 @@ def test_later_runs_go_and_shorter_matches_stay(spark):
         (3, "a\nb\nz\nc\nd"),
         (4, "p\nq\nr\np\nq\nr\nb\nz\nc"),
     ]
-    found = dedup_lines(documents(spark, rows)).orderBy("doc_id")
-    assert [(r["deduped_text"], r["n_removed_lines"], r["removed_runs"]) for r in records(found)] == [
+    found = records(dedup_lines(documents(spark, rows)).orderBy("doc_id"))
+    assert [(r["deduped_text"], r["n_removed_lines"], r["removed_runs"]) for r in found] == [
         ("a\nb\nc\nd", 0, []),
         ("x\n\ny", 5, [{"first": 1, "last": 5}]),
         ("a\nb\nz\nc\nd", 0, []),

@@ -59,8 +59,8 @@ def test_each_line_is_judged_by_the_first_rule_it_breaks(spark):
 
 
 def test_a_document_is_rejected_for_what_it_loses(spark):
-    body, menu = prose(1, 50), "Home | Shop | Help"
-    texts = [f"{menu}\n{body}\n\nAll rights reserved.", f"{body}\n{prose(2, 40)[:-1].replace('.', '')}"]
+    body, menu, keywords = prose(1, 50), "Home | Shop | Help", prose(2, 40).replace(".", "")
+    texts = [f"{menu}\n{body}\n\nAll rights reserved.", f"{body}\n{keywords}"]
     found = records(apply_quality_rules(documents(spark, enumerate([*texts, body, prose(1, 49)]))))
     assert [(row["base_failed"], row["kept"]) for row in found] == [
         (False, True),

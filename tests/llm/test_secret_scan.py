@@ -63,7 +63,8 @@ def test_no_segmentation_is_cheaper_than_the_one_found(parts):
         choices = [(s.end, s.bits) for s in guess_cost.patterns_at(value, start)]
         for end in range(start + 1, len(value) + 1):
             choices.append((end, sum(map(guess_cost.character_bits, value[start:end]))))
-        return min((guess_cost.SEGMENT_BITS + bits + least(end) for end, bits in choices), default=0)
+        costs = (guess_cost.SEGMENT_BITS + bits + least(end) for end, bits in choices)
+        return min(costs, default=0)
 
     assert "".join(text for _, text in patterns(value)) == value
     assert guess_cost.total_bits(guess_cost.cheapest_segments(value)) == pytest.approx(least(0))

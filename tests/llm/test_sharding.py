@@ -33,8 +33,9 @@ def test_places_equal_those_of_one_running_sum(spark):
 
 
 def test_written_shards_are_balanced_within_one_document(spark, tmp_path):
-    write_shards(documents(spark, [(n, "x" * (n % 50)) for n in range(500)]), 3, str(tmp_path / "s"))
-    totals = spark.read.parquet(str(tmp_path / "s")).groupBy("shard").sum("size").collect()
+    path = str(tmp_path / "shards")
+    write_shards(documents(spark, [(n, "x" * (n % 50)) for n in range(500)]), 3, path)
+    totals = spark.read.parquet(path).groupBy("shard").sum("size").collect()
     assert sorted(shard for shard, _ in totals) == [0, 1, 2]
     assert all(abs(size - 12_750 / 3) <= 50 for _, size in totals)
 

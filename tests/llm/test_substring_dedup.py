@@ -28,7 +28,8 @@ def assert_agrees_with_brute_force(spark, rows, width: int) -> None:
     found = records(dedup_substrings(documents(spark, rows).repartition(3), width))
     assert len(found) == len(rows)
     for row in found:
-        assert (row["removed_spans"], row["kept_bytes"]) == expected[row["doc_id"], row["text"] or ""]
+        result = row["removed_spans"], row["kept_bytes"]
+        assert result == expected[row["doc_id"], row["text"] or ""]
 
 
 @settings(deadline=None, database=None)

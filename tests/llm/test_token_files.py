@@ -21,7 +21,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_bytes, block_t
         "empty": [],
     }
     for name, ids in contents.items():
-        (tmp_path / name).write_bytes(np.array(ids, layout.dtype).tobytes() + b"\x02" * (name == "b"))
+        part_of_an_id = b"\x02" if name == "b" else b""
+        (tmp_path / name).write_bytes(np.array(ids, layout.dtype).tobytes() + part_of_an_id)
     counted = count_tokens(spark, str(tmp_path), layout, block_tokens)
     assert_same_rows(
         counted.selectExpr("substring_index(path, '/', -1) AS name", "* EXCEPT (path)"),

@@ -33,7 +33,8 @@ def test_unseen_documents_are_told_apart(spark):
 def test_held_out_sample_documents(spark):
     data_dir = sample_data("sf0.1")
     scored = toxicity_scores(spark, data_dir).where("held_out")
-    judged = tuples(scored.join(read_table(spark, data_dir, "labels"), "doc_id")["toxic", "predicted"])
+    labels = read_table(spark, data_dir, "labels")
+    judged = tuples(scored.join(labels, "doc_id").select("toxic", "predicted"))
     caught = judged.count((1, 1))
     assert caught / (caught + judged.count((1, 0))) >= 0.85
     assert caught / (caught + judged.count((0, 1))) >= 0.85
