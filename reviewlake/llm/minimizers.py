@@ -8,8 +8,9 @@ and dozens of neighbouring windows share one, so they can travel together as a s
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from reviewlake.llm.arrays import equal_runs
+from reviewlake.llm.arrays import equal_runs, runs
 
 WINDOWS_AT_ONCE = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,6 +49,33 @@ def stretches(data: np.ndarray, offsets: np.ndarray, width: int, first: int, end
     return Stretches(rows, cuts - offsets[rows], windows[inside], anchors.view(np.int64))
 
 
+def split_off_echoes(
+    found: Stretches, data: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[Stretches, Stretches]:
+    """Set apart the stretches that equal the last one of their anchor in the same text.
+
+    A periodic text has an echo per period. Adjacent echoes are joined, so their anchor is void.
+    """
+    by_anchor = found.anchor.argsort(kind="stable")
+    earlier, later = by_anchor[:-1], by_anchor[1:]
+    for field in (found.anchor, found.row, found.windows):
+        alike = field[earlier] == field[later]
+        earlier, later = earlier[alike], later[alike]
+    # The first and the last window of a stretch cover all its bytes.
+    windows, starts = sliding_window_view(data, width), offsets[found.row] + found.start
+    is_echo = np.zeros(len(starts), bool)
+    is_echo[later] = True
+    for place in (starts, starts + found.windows - 1):
+        for at in range(0, len(later), WINDOWS_AT_ONCE):
+            a, b = earlier[at : at + WINDOWS_AT_ONCE], later[at : at + WINDOWS_AT_ONCE]
+            is_echo[b] &= (windows[place[a]] == windows[place[b]]).all(axis=1)
+    firsts, _ = runs(~(is_echo[1:] & is_echo[:-1]))
+    joined = Stretches(*(field[firsts] for field in found))
+    joined = joined._replace(windows=np.add.reduceat(found.windows, firsts))
+    sides = ~is_echo[firsts], is_echo[firsts]
+    return tuple(Stretches(*(field[side] for field in joined)) for side in sides)
+
+
 def _anchor_changes(data: np.ndarray, width: int, origin: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the leftmost least string changes, and the hash of the new one."""
     # Strings of about a third of a window seldom recur by chance and leave long stretches.

@@ -4,6 +4,7 @@ One suffix array over the corpus would fit no machine, so the windows are dealt
 into buckets, each with a suffix array of its own:
 
 1. Only anchors are shuffled at first. A window whose anchor occurs once cannot be a repeat.
+   A stretch that a text has twice is entered once, here and in all later steps.
 2. The other stretches are cut from their texts and meet in their anchor's bucket, where identical
    ones are entered once. Equal windows are neighbours in the bucket's suffix array, and the
    earliest of them is original.
@@ -23,9 +24,17 @@ from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import equal_runs, flat_bytes, offsets_of, ranges, runs, slices_by_weight
 from reviewlake.llm.cluster import BATCH_BYTES, prepare_workers, settle
-from reviewlake.llm.documents import document_key, let, positions, text_bytes, with_findings
-from reviewlake.llm.minimizers import stretches
+from reviewlake.llm.documents import (
+    document_key,
+    let,
+    positions,
+    text_bytes,
+    with_fields,
+    with_findings,
+)
+from reviewlake.llm.minimizers import split_off_echoes, stretches
 from reviewlake.llm.suffix_array import suffix_arrays
+from reviewlake.operators.joins import union_all
 
 MIN_BYTES = 100
 BUCKET_STRETCHES = 32
@@ -49,12 +58,15 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("bytes"))
     suspects = settle(_suspects(texts, min_bytes))
     originals = _originals(_excerpts(texts, suspects, min_bytes), min_bytes)
-    spans = settle(_repeated_spans(suspects, originals, min_bytes))
+    spans = _repeated_spans(suspects, originals, min_bytes)
     return with_findings(docs, spans, lambda found: _cut(F.coalesce(found["spans"], F.array())))
 
 
 def _suspects(texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the `stretches` whose anchor recurs, each with its anchor's `buckets`."""
+    """Per document, the `stretches` whose anchor recurs, each with its anchor's `buckets`.
+
+    Those that merely echo a stretch of their own text have no anchor.
+    """
     schema = _schema(texts, "start int, windows int, anchor long, salt int, weight int")
     anchored = texts.mapInArrow(partial(_anchor_rows, width=width), schema)
     total = F.sum("weight").over(Window.partitionBy("anchor", "salt"))
@@ -63,9 +75,12 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
 
     crowded = recurring.where(F.col("total") > BUCKET_STRETCHES).groupBy("anchor")
     split = settle(crowded.agg(F.ceil(F.max("total") / BUCKET_STRETCHES).alias("buckets")))
-    planned = recurring.join(split, "anchor", "left").fillna({"buckets": 1})
-    stretch = F.struct("start", "windows", "anchor", "buckets")
-    return planned.groupBy("doc").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    planned = recurring.where("anchor IS NOT NULL").join(split, "anchor", "left")
+    # A document's rows are scattered, so collecting them before the shuffle would gain nothing.
+    by_document = union_all([planned, recurring.where("anchor IS NULL")]).repartition("doc")
+    buckets = F.coalesce("buckets", F.lit(1)).alias("buckets")
+    stretch = F.struct("start", "windows", "anchor", buckets)
+    return by_document.groupBy("doc").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
 
 
 def _anchor_rows(batches: Batches, width: int) -> Batches:
@@ -81,18 +96,18 @@ def _anchor_rows(batches: Batches, width: int) -> Batches:
             found = stretches(data, offsets, width, first, min(first + BATCH_BYTES, window_count))
             if not len(found.row):
                 continue
-            by_anchor = found.anchor.argsort()
-            starts, counts = equal_runs(found.anchor[by_anchor])
-            weights = np.zeros(len(by_anchor), np.int32)
-            weights[by_anchor[starts]] = counts
-            salts = np.where(weights, 0, np.arange(1, len(weights) + 1, dtype=np.int32))
+            found, echoes = split_off_echoes(found, data, offsets, width)
+            _, firsts, counts = np.unique(found.anchor, return_index=True, return_counts=True)
+            rows, starts, windows, anchors = map(np.concatenate, zip(found, echoes))
+            numbers, weights = np.arange(len(rows), dtype=np.int32), np.zeros(len(rows), np.int32)
+            weights[firsts] = counts
             yield pa.record_batch(
                 {
-                    "doc": batch["doc"].take(found.row),
-                    "start": found.start.astype(np.int32),
-                    "windows": found.windows.astype(np.int32),
-                    "anchor": found.anchor,
-                    "salt": salts,
+                    "doc": batch["doc"].take(rows),
+                    "start": starts.astype(np.int32),
+                    "windows": windows.astype(np.int32),
+                    "anchor": pa.array(anchors, mask=numbers >= len(found.row)),
+                    "salt": np.where(weights, 0, numbers + 1),
                     "weight": weights,
                 }
             )
@@ -101,18 +116,22 @@ def _anchor_rows(batches: Batches, width: int) -> Batches:
 def _excerpts(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """The `bytes` of the suspect stretches, by `bucket` and within it in corpus order."""
 
-    def excerpt(stretch: Column) -> Column:
-        content = F.substring("bytes", stretch["start"] + 1, stretch["windows"] + width - 1)
-        part = F.pmod(F.xxhash64(content), stretch["buckets"])
-        return F.struct(
-            stretch["start"].alias("start"),
-            F.xxhash64(stretch["anchor"], part).alias("bucket"),
-            (stretch["buckets"] > 1).alias("is_split"),
-            content.alias("bytes"),
-        )
+    def excerpts(text: Column) -> Column:
+        def excerpt(stretch: Column) -> Column:
+            content = F.substring(text, stretch["start"] + 1, stretch["windows"] + width - 1)
+            is_split = stretch["buckets"] > 1
+            part = F.when(is_split, F.pmod(F.xxhash64(content), stretch["buckets"]))
+            return F.struct(
+                stretch["start"].alias("start"),
+                F.xxhash64(stretch["anchor"], part).alias("bucket"),
+                is_split.alias("is_split"),
+                content.alias("bytes"),
+            )
+
+        return F.transform(F.filter("stretches", lambda s: s["anchor"].isNotNull()), excerpt)
 
     in_order = texts.join(suspects, "doc").sortWithinPartitions("doc")
-    cut = in_order.select("doc", F.inline(F.transform("stretches", excerpt)))
+    cut = in_order.select("doc", F.inline(let(F.col("bytes"), excerpts)))
     combined = cut.mapInArrow(partial(map, _first_copies), cut.schema)
     return combined.repartition("bucket").sortWithinPartitions("bucket", "doc", "start")
 
@@ -176,7 +195,7 @@ def _whole_buckets(batches: Batches) -> Batches:
 def _earliest_windows(
     data: np.ndarray, offsets: np.ndarray, buckets: np.ndarray, width: int
 ) -> np.ndarray:
-    """The ascending positions of the excerpts' windows that start nowhere earlier in their bucket."""
+    """The ascending positions of the windows that start nowhere earlier in their bucket."""
     is_window = np.zeros(len(data), bool)
     is_window[ranges(offsets[:-1], np.diff(offsets) - width + 1)] = True
     firsts, counts = equal_runs(buckets)
@@ -203,11 +222,14 @@ def _repeated_spans(suspects: DataFrame, originals: DataFrame, width: int) -> Da
 
     kept = originals.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("kept"))
     found = spans("stretches", F.coalesce("kept", F.array()))
-    return suspects.join(kept, "doc", "left").select("doc", found.alias("spans"))
+    narrowed = F.arrays_zip("stretches.start", "stretches.windows").alias("stretches")
+    paired = suspects.select("doc", narrowed).join(kept, "doc", "left")
+    measured = with_fields(paired, F.struct(found.alias("spans")))
+    return measured.select("doc", "spans").where("size(spans) > 0")
 
 
 def _spans_between(suspect_runs: pa.Array, original_runs: pa.Array, width: int) -> pa.Array:
-    """Subtract, row by row, runs of windows from the runs that hold them, and merge what is left."""
+    """Subtract, row by row, runs of windows from those that hold them, and merge the rest."""
     row_bits = 33
 
     def edges(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
