@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from reviewlake.functions.json_values import MAX_DEPTH, instant, json_kind
+from reviewlake.functions.json_values import MAX_DEPTH, instant, is_list, is_object, json_kind
 
 # The keys from the document down, with None for a step into a list.
 Path = tuple[str | None, ...]
@@ -18,61 +18,17 @@ Path = tuple[str | None, ...]
 # The column in which a stored row keeps its undeclared values.
 UNDECLARED = "_undeclared"
 
-USUAL_DEPTH = 6
 _NODES = "array<struct<path: array<string>, positions: array<int>, value: variant>>"
 _JSON_KINDS = {"bigint": "number", "double": "number", "timestamp": "string"}
 _KEY_SEPARATOR = "\x00"
 
-PathTest = Callable[[Column], Column]
 
+def leaves(document: Column) -> Column:
+    """The scalars, nulls and empty containers of a variant.
 
-def leaves(
-    document: Column, wanted: PathTest = F.isnotnull, opened: PathTest = F.isnotnull
-) -> Column:
-    """The scalars, nulls and empty containers of a variant, level by level.
-
-    Each has its `path`, its `positions` in the lists on that path, and its `value`. Only those at a
-    `wanted` path are returned, and only lists at an `opened` path are looked into.
+    Each has its `path`, its `positions` in the lists on that path, and its `value`.
     """
-
-    def node(path: Column, positions: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), positions.alias("positions"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        path, positions, value = parent["path"], parent["positions"], parent["value"]
-
-        def member(entry: Column) -> Column:
-            return node(F.concat(path, F.array(entry["key"])), positions, entry["value"])
-
-        def element(item: Column, index: Column) -> Column:
-            step = F.array(F.lit(None).cast("string"))
-            return node(F.concat(path, step), F.concat(positions, F.array(index)), item)
-
-        members = F.transform(F.map_entries(value.try_cast("map<string, variant>")), member)
-        elements = F.transform(value.try_cast("array<variant>"), element)
-        return F.coalesce(members, F.when(opened(path), elements), F.array())
-
-    def state(level: Column, found: Column) -> Column:
-        return F.struct(level.alias("level"), found.alias("found"))
-
-    def one_level(walk: Column, _: Column) -> Column:
-        def below(lists: Column) -> Column:
-            def is_found(leaf: Column, at: Column) -> Column:
-                return (F.size(lists[at]) == 0) & wanted(leaf["path"])
-
-            found = F.concat(walk["found"], F.filter(walk["level"], is_found))
-            return state(F.flatten(lists), found)
-
-        return F.transform(F.array(F.transform(walk["level"], children)), below)[0]
-
-    def several_levels(walk: Column, count: Column) -> Column:
-        deeper = F.aggregate(F.sequence(F.lit(0), count), walk, one_level)
-        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
-
-    root = F.array(node(F.array(), F.array(), document)).cast(_NODES)
-    start = state(root, F.array().cast(_NODES))
-    depths = F.lit([USUAL_DEPTH, 4 * USUAL_DEPTH, MAX_DEPTH])
-    return F.aggregate(depths, start, several_levels)["found"]
+    return _leaves_under(F.array(_node(F.array(), F.array(), document)), F.isnotnull)
 
 
 def undeclared(document: Column, schema: StructType, with_lists: bool = False) -> Column:
@@ -81,10 +37,6 @@ def undeclared(document: Column, schema: StructType, with_lists: bool = False) -
     Unless `with_lists`, the schema's lists are left out: their elements get rows of their own.
     """
     declared = [_KEY_SEPARATOR.join(keys) for keys in _key_paths(schema, ("$",))]
-    lists = [F.array(F.lit(f.name)) for f in schema if isinstance(f.dataType, ArrayType)]
-
-    def is_opened(path: Column) -> Column:
-        return F.lit(True) if with_lists or not lists else ~path.isin(lists)
 
     def is_undeclared(path: Column) -> Column:
         return ~F.concat_ws(_KEY_SEPARATOR, F.lit("$"), path).isin(declared)
@@ -94,7 +46,8 @@ def undeclared(document: Column, schema: StructType, with_lists: bool = False) -
         place = leaf["path"].alias("path"), leaf["positions"].alias("positions")
         return F.struct(*place, kind.alias("kind"), text.alias("value"))
 
-    return F.transform(leaves(document, is_undeclared, is_opened), as_text)
+    strays = _strays(document, schema, [], with_lists)
+    return F.transform(_leaves_under(strays, is_undeclared), as_text)
 
 
 @cache
@@ -120,6 +73,78 @@ def undeclared_elements(list_path: Path) -> Column:
     return F.zeroifnull(F.array_size(F.array_distinct(elements))).cast("long")
 
 
+def _strays(value: Column, schema: StructType, keys: list[str], with_lists: bool) -> Column:
+    """The members that a declared object should not have, or not in their shape.
+
+    Looking for these first spares the declared values, nearly all, the general search.
+    """
+    objects = [field for field in schema if isinstance(field.dataType, StructType)]
+    lists = [f.name for f in schema if isinstance(f.dataType, ArrayType) and not with_lists]
+    path = F.lit(keys).cast("array<string>")
+
+    def is_stray(entry: Column) -> Column:
+        key, inner = entry["key"], entry["value"]
+        holds_more = is_object(inner) | (~key.isin(lists) & is_list(inner))
+        return ~key.isin(schema.names) | (~key.isin([f.name for f in objects]) & holds_more)
+
+    def of_members(members: Column) -> Column:
+        own = _member_nodes(path, F.array(), F.filter(F.map_entries(members), is_stray))
+        inner = (_strays(members[f.name], f.dataType, [*keys, f.name], True) for f in objects)
+        return F.concat(own.cast(_NODES), *inner)
+
+    as_object = F.transform(F.array(value.try_cast("map<string, variant>")), of_members)[0]
+    as_list = F.when(is_list(value), F.array(_node(path, F.array(), value)))
+    return F.coalesce(as_object, as_list.cast(_NODES), F.array())
+
+
+def _leaves_under(nodes: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    """Open some nodes level by level, and return the leaves whose path is wanted."""
+
+    def state(level: Column, found: Column) -> Column:
+        return F.struct(level.alias("level"), found.alias("found"))
+
+    def one_level(walk: Column, _: Column) -> Column:
+        def below(children: Column) -> Column:
+            def is_found(node: Column, at: Column) -> Column:
+                return (F.size(children[at]) == 0) & is_wanted(node["path"])
+
+            found = F.concat(walk["found"], F.filter(walk["level"], is_found))
+            return state(F.flatten(children), found)
+
+        return F.transform(F.array(F.transform(walk["level"], _children)), below)[0]
+
+    def several_levels(walk: Column, count: Column) -> Column:
+        deeper = F.aggregate(F.sequence(F.lit(1), count), walk, one_level)
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    # A fold cannot end early, so it takes ever longer turns and skips those after the last level.
+    turns = F.lit([4**turn for turn in range(MAX_DEPTH.bit_length() // 2 + 1)])
+    start = state(nodes.cast(_NODES), F.array().cast(_NODES))
+    return F.aggregate(turns, start, several_levels)["found"]
+
+
+def _children(parent: Column) -> Column:
+    path, positions, value = parent["path"], parent["positions"], parent["value"]
+
+    def element(item: Column, index: Column) -> Column:
+        step = F.array(F.lit(None).cast("string"))
+        return _node(F.concat(path, step), F.concat(positions, F.array(index)), item)
+
+    members = _member_nodes(path, positions, F.map_entries(value.try_cast("map<string, variant>")))
+    return F.coalesce(members, F.transform(value.try_cast("array<variant>"), element), F.array())
+
+
+def _member_nodes(path: Column, positions: Column, entries: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return _node(F.concat(path, F.array(entry["key"])), positions, entry["value"])
+
+    return F.transform(entries, member)
+
+
+def _node(path: Column, positions: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), positions.alias("positions"), value.alias("value"))
+
+
 def _key_paths(schema: DataType, keys: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
     if isinstance(schema, ArrayType):
         yield from _key_paths(schema.elementType, keys)

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
+    StringType,
     StructField,
     StructType,
     TimestampType,
@@ -54,10 +55,13 @@ def typed(value: Column, schema: DataType) -> Column:
         return value
     if isinstance(schema, TimestampType):
         return instant(value.try_cast("string"))
-    if isinstance(schema, DoubleType):
-        return F.when(_type_prefix(value).isin(*NUMBER_TYPE_PREFIXES), value.try_cast("double"))
+    if isinstance(schema, StringType):
+        # Anything can be cast to a string, but only a string to bytes.
+        return value.try_cast("binary").cast("string")
     name = schema.simpleString()
-    return F.when(_type_prefix(value) == name.upper()[:3], value.try_cast(name))
+    accepted = NUMBER_TYPE_PREFIXES if isinstance(schema, DoubleType) else [name[:3].upper()]
+    converted = value.try_cast(name)
+    return F.when(converted.isNotNull() & _type_prefix(value).isin(*accepted), converted)
 
 
 @cache
@@ -85,16 +89,27 @@ def member(value: Column, *keys: str) -> Column:
     return value
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is a JSON object."""
+    return value.try_cast("struct<>").isNotNull()
+
+
+def is_list(value: Column) -> Column:
+    """Whether a variant is a JSON array."""
+    return value.try_cast("array<struct<>>").isNotNull()
+
+
 def json_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array' or 'object'; null for an absent value or JSON null."""
-    kinds = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object"}
-    kinds |= dict.fromkeys(NUMBER_TYPE_PREFIXES, "number")
-    lookup = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    return F.try_element_at(lookup, _type_prefix(value))
+    return (
+        F.when(is_object(value), "object")
+        .when(is_list(value), "array")
+        .otherwise(F.try_element_at(_scalar_kinds(), _type_prefix(value)))
+    )
 
 
 def narrowest_type(value: Column) -> Column:
-    """The narrowest SQL type that holds a scalar; null for null, lists and objects."""
+    """The narrowest SQL type that holds a scalar; null for null and empty containers."""
     prefix = _type_prefix(value)
     is_instant = typed(value, TimestampType()).isNotNull()
     return (
@@ -109,10 +124,11 @@ def _typed_members(value: Column, schema: StructType) -> list[Column]:
     return [typed(value[field.name], field.dataType).alias(field.name) for field in schema]
 
 
+def _scalar_kinds() -> Column:
+    kinds = {"STR": "string", "BOO": "boolean"} | dict.fromkeys(NUMBER_TYPE_PREFIXES, "number")
+    return F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+
+
 def _type_prefix(value: Column) -> Column:
-    """How the name of a value's type begins. Naming a deep container could overflow the stack."""
-    return (
-        F.when(value.try_cast("struct<>").isNotNull(), "OBJ")
-        .when(value.try_cast("array<variant>").isNotNull(), "ARR")
-        .otherwise(F.substring(F.schema_of_variant(value), 1, 3))
-    )
+    """How the name of a scalar's type begins. Naming a deep container would overflow the stack."""
+    return F.substring(F.schema_of_variant(value), 1, 3)

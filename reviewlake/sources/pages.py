@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from reviewlake.functions.calendar import within_days
 from reviewlake.functions.json_leaves import UNDECLARED, undeclared, undeclared_in
-from reviewlake.functions.json_values import member, typed, typed_fields, untyped
+from reviewlake.functions.json_values import typed, typed_fields, untyped
 from reviewlake.operators.joins import join_on
 from reviewlake.operators.nesting import flatten, list_length
 from reviewlake.operators.ranking import last_per_key
@@ -178,7 +178,7 @@ def listing_completeness(pages: DataFrame) -> DataFrame:
 
 @cache
 def _undeclared() -> tuple[Column, Column]:
-    products = member(F.col("json"), "products").try_cast("array<variant>")
+    products = F.try_variant_get("json", "$.products", "array<variant>")
     by_product = F.transform(products, lambda product: undeclared(product, PRODUCT_REVIEW))
     return undeclared_in("json", REVIEW).alias(UNDECLARED), by_product.alias(UNDECLARED_BY_PRODUCT)
 

@@ -49,6 +49,22 @@ def test_repeated_keys_and_oversized_values_lose_no_review_in_any_session(spark,
     )
 
 
+def test_values_in_declared_fields_of_another_shape_count_as_undeclared(inputs):
+    odd = {"url": {"x": 1}, "id": ["declared"], "merchant": [{"identifier": "declared", "y": 2}]}
+    documents = [odd | {"products": {"z": 3}, "service": {"rating": {"": 4}}}, [{"w": 5}], "text"]
+    reviews = pages.whole_reviews(inputs.add("review_pages", page(1, *documents)))
+    assert_same_rows(
+        reviews.selectExpr("inline(_undeclared)").select("path", "positions", "value"),
+        [
+            (["url", "x"], [], "1"),
+            (["merchant", None, "y"], [0], "2"),
+            (["products", "z"], [], "3"),
+            (["service", "rating", ""], [], "4"),
+            ([None, "w"], [0], "5"),
+        ],
+    )
+
+
 def test_every_calendar_form_of_an_iso_instant_is_read(inputs):
     forms = {
         "2024-01-01T12:00Z": at(1.5),
