@@ -7,11 +7,13 @@ from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlake.storage import files
 from reviewlake.storage.scratch import Scratch, materialize
 
 BATCH_BYTES = 4 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = __name__.partition(".")[0]
@@ -42,6 +44,15 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+def broadcast_if_small(settled: DataFrame) -> DataFrame:
+    """Mark settled rows for broadcast if, written out as JSON, they fit `MAX_BROADCAST_BYTES`.
+
+    That spares the other side of a join, usually whole texts, its shuffle.
+    """
+    size = settled.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(settled) if (size or 0) <= MAX_BROADCAST_BYTES else settled
+
+
 @cache
 def _zipped_package() -> bytes:
     def add(folder: Traversable, path: str) -> None:

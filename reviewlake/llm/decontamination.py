@@ -70,7 +70,7 @@ def flag_contamination(
         return F.struct(found.isNotNull().alias("contaminated"), leaks.alias("leaks"))
 
     hits = _window_hits(docs, settle(_index(benchmark, rules)))
-    return with_findings(docs, settle(_leaks(_alignments(hits), rules)), result)
+    return with_findings(docs, _leaks(_alignments(hits), rules), result)
 
 
 def _readings() -> Column:

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.llm.cluster import broadcast_if_small, settle
 from reviewlake.storage.files import glob_escaped
 
 
@@ -62,10 +63,11 @@ def with_findings(
     """Add the fields of `result(finding)` to each document.
 
     `findings` has at most one row per `doc`, a `document_key`. `finding` is a struct of that row's
-    other columns, or null for a document without one.
+    other columns, or null for a document without one. The texts are shuffled only if there are too
+    many findings to broadcast.
     """
     key, finding = private_name(), private_name()
     others = (name for name in findings.columns if name != "doc")
     packed = findings.select(F.col("doc").alias(key), F.struct(*others).alias(finding))
-    joined = docs.join(packed, document_key() == F.col(key), "left")
+    joined = docs.join(broadcast_if_small(settle(packed)), document_key() == F.col(key), "left")
     return with_fields(joined, result(F.col(finding))).drop(key, finding)

@@ -2,7 +2,7 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every window of lines. Two
 runs that agree over a whole window are sure to keep the same one, so only these fingerprints need
-to meet, and the texts themselves move once, to have their lines deleted.
+to meet, and the texts themselves move at most once, to have their lines deleted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,7 @@ def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
         starts = F.sort_array(F.coalesce(found["starts"], F.array()))
         return let(_lines(), lambda lines: _without(lines, _merged_runs(lines, starts, min_run)))
 
-    return with_findings(docs, settle(repeats), result)
+    return with_findings(docs, repeats, result)
 
 
 def _fingerprints(docs: DataFrame, window: int) -> DataFrame:

@@ -11,13 +11,13 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reviewlake.llm.arrays import flat_values
 from reviewlake.llm.bit_slices import BITS, close_pairs
-from reviewlake.llm.cluster import prepare_workers, settle
+from reviewlake.llm.cluster import broadcast_if_small, prepare_workers, settle
 from reviewlake.llm.documents import document_key, private_name, text_bytes
 from reviewlake.operators.graph import connected_components
 
@@ -52,13 +52,18 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, even if that row is repeated."""
-    key, copy = private_name(), private_name()
-    groups = _groups(docs, shingle_words, max_distance)
-    dropped = groups.where(F.col("doc") != F.col("first")).select(F.col("doc").alias(key))
-    numbered = docs.withColumn(key, document_key()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
-    return numbered.where(F.col(copy) == 1).join(dropped, key, "left_anti").drop(key, copy)
+    key, groups = private_name(), _groups(docs, shingle_words, max_distance)
+    counted = groups.groupBy("doc", (F.col("doc") == F.col("first")).alias("stays")).count()
+    surplus = settle(counted.where("NOT stays OR count > 1"))
+
+    def matching(listed: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(listed.select(F.col("doc").alias(key)))
+        return docs.withColumn(key, document_key()).join(keys, key, how)
+
+    kept, repeated = matching(surplus, "left_anti"), surplus.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(matching(repeated, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
