@@ -19,6 +19,8 @@ REPEAT_WORDS = 3
 SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
 NOISE = r"[#*$%&<>~^]++|[!?]{2,}+"
 MENU_SEPARATOR = r"[|•·›→]| [>/] "
+# Most lines have no character of these two patterns, which one quick scan shows.
+_NOISE_OR_SEPARATOR = r"[#*$%&<>~^!?|•·›→/]"
 # What the links and buttons around an article say.
 NAVIGATION_LABELS = (
     "home", "menu", "search", "next", "previous", "back to top", "skip to (?:main )?content",
@@ -78,12 +80,16 @@ def broken_rule(line: Column, rules: QualityRules) -> Column:
     is_label = line.rlike(rf"(?iU)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+$")
     is_notice = F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
     is_noisy = _ascii_matched(line, NOISE) > size * rules.max_noise_share
-    return (
-        F.when(~line.rlike(WORD), None)
-        .when(is_menu | (is_short & is_label), "navigation")
-        .when(is_short & is_notice, "boilerplate")
-        .when(~line.rlike(SENTENCE_END) | is_noisy, "punctuation")
-    )
+
+    def first_broken(has_marks: Column) -> Column:
+        return (
+            F.when(~line.rlike(WORD), None)
+            .when((has_marks & is_menu) | (is_short & is_label), "navigation")
+            .when(is_short & is_notice, "boilerplate")
+            .when(~line.rlike(SENTENCE_END) | (has_marks & is_noisy), "punctuation")
+        )
+
+    return let(line.rlike(_NOISE_OR_SEPARATOR), first_broken)
 
 
 def _verdict(text: Column, measures: Column, rules: QualityRules) -> Column:
