@@ -5,6 +5,7 @@ import zipfile
 from functools import cache
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = __name__.partition(".")[0]
+_SHIPPING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -27,10 +29,11 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-    if not any(path.endswith(f"/{_PACKAGE}.zip") for path in spark.sparkContext.listFiles):
-        path = f"{Scratch(spark).path}/{_PACKAGE}.zip"
-        files.write_bytes(spark, path, _zipped_package())
-        spark.sparkContext.addPyFile(path)
+    with _SHIPPING:
+        if not any(path.endswith(f"/{_PACKAGE}.zip") for path in spark.sparkContext.listFiles):
+            path = f"{Scratch(spark).path}/{_PACKAGE}.zip"
+            files.write_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(path)
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reviewlake.llm.cluster import settle
 from reviewlake.llm.documents import document_key, let, positions, whole_text, with_findings
 
 # Kana and Han characters, which are written without spaces and count as a token each.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\p{{N}}++(?:[.,]\d++)*+|[{_UNSPACED}%\p{{Sc}}]"
 # Numbers that are written out.
 NUMBER_WORDS = """
@@ -110,8 +110,8 @@ def _windows(readings: DataFrame) -> DataFrame:
     """Cut readings into all their windows of `width` tokens, each with its `start` and `key`."""
     start, width = F.col("start"), F.col("width")
     starts = readings.withColumn("start", F.explode(positions(F.size("tokens") - width + 1)))
-    cut = starts.withColumns({name: F.slice(name, start + 1, width) for name in ("tokens", "values")})
-    return cut.withColumn("key", F.xxhash64("is_template", "tokens"))
+    slices = {name: F.slice(name, start + 1, width) for name in ("tokens", "values")}
+    return starts.withColumns(slices).withColumn("key", F.xxhash64("is_template", "tokens"))
 
 
 def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -175,7 +175,8 @@ def _leaks(alignments: DataFrame, rules: MatchRules) -> DataFrame:
         F.bool_or("changed").alias("reparameterised"),
     )
     coverage = F.col("covered") / F.col("item.length")
-    found = items.where((F.col("covered") >= rules.enough_tokens) | (coverage >= rules.enough_share))
+    is_enough = (F.col("covered") >= rules.enough_tokens) | (coverage >= rules.enough_share)
+    found = items.where(is_enough)
     leak = F.struct("item.item_id", coverage.alias("coverage"), "reparameterised")
     return found.groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
 

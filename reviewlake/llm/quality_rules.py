@@ -118,9 +118,10 @@ def _line_measures(lines: Column, rules: QualityRules) -> Column:
             return _count(F.filter(broken, lambda name: name == rule)).alias(rule)
 
         worded = F.filter(lines, lambda line: line.rlike(WORD))
+        repeated = let(worded, lambda rows: _count(rows) - _count(F.array_distinct(rows)))
         passing = F.filter(lines, lambda _, index: broken[index].isNull())
         return F.struct(
-            let(worded, lambda rows: _count(rows) - _count(F.array_distinct(rows))).alias("repeated"),
+            repeated.alias("repeated"),
             F.array_join(passing, "\n").alias("clean_text"),
             *map(breaking, LINE_RULES),
         )

@@ -90,7 +90,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     sizes = keyed.groupBy("table", "key").count()
     crowded = settle(sizes.where(F.col("count") > SLICE_SIZE))
     tiled = keyed.join(crowded, ["table", "key"], "left").withColumn("tile", _tiles())
-    tiles = tiled.groupBy("table", "key", "tile").agg(F.collect_list("fingerprint").alias("members"))
+    members = F.collect_list("fingerprint").alias("members")
+    tiles = tiled.groupBy("table", "key", "tile").agg(members)
     shared = tiles.select("members").where(F.size("members") > 1)
     return shared.mapInArrow(partial(_spanning_edges, radius=max_distance), "a long, b long")
 
@@ -109,8 +110,8 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     marked = settle(docs.select(*marks))
     distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc").alias("first")))
     components = connected_components(fingerprint_links(distinct, max_distance))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    labelled = settle(linked)
+    labels = components.withColumnRenamed("node", "fingerprint")
+    labelled = settle(distinct.join(labels, "fingerprint", "left"))
     in_groups = labelled.where(F.col("component").isNotNull())
     firsts = settle(in_groups.groupBy("component").agg(F.min("first").alias("first")))
     resolved = in_groups.drop("first").join(firsts, "component")
