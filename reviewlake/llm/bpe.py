@@ -131,18 +131,22 @@ class Vocabulary:
         return pa.array(tokens, pa.large_binary())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add `token_ids`, the ids of the whole text, and their number `n_tokens`.
 
     There are no special tokens: their spelling is ordinary text. A null or empty text has no ids,
     and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded alone, repeats included.
+    With `verify`, the ids are decoded at once, and the job fails unless they give the text back.
     """
     prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+        id_lists = shared.value.encode(texts)
+        if verify and not shared.value.decode(id_lists).equals(texts.cast(pa.binary())):
+            raise ValueError("The ids of a text do not decode to it; check the split pattern")
+        return id_lists
 
     with_ids = docs.withColumn("token_ids", encoded(F.make_valid_utf8(whole_text())))
     return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))

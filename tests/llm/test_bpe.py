@@ -48,6 +48,12 @@ def test_nulls_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     assert [row["decoded"] for row in records(bpe.decode(rows, vocabulary))] == [b"", b"a", b"\xc3"]
 
 
+def test_verification_notices_a_split_pattern_that_loses_text(spark, vocabulary):
+    without_spaces = bpe.Vocabulary(vocabulary.ranks, r"\S+")
+    with pytest.raises(Exception, match="do not decode"):
+        bpe.encode(documents(spark, [(1, "two words")]), without_spaces, verify=True).collect()
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})

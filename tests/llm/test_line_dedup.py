@@ -4,8 +4,10 @@ from random import Random
 
 import pytest
 
+from reviewlake.llm import cluster
 from reviewlake.llm.line_dedup import dedup_lines
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_corpus_order, records
+from tests.support import plan_of, settings
 
 
 def by_brute_force(rows, min_run: int) -> dict:
@@ -43,6 +45,14 @@ def test_later_runs_go_and_shorter_matches_stay(spark):
     ]
 
 
+def test_findings_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = dedup_lines(documents(spark, [(None, "a\nb\nc"), (1, "a\nb\nc\nd")]))
+        assert "Broadcast" not in plan_of(result)
+        assert dict(result.select("doc_id", "deduped_text").collect()) == {None: "a\nb\nc", 1: "d"}
+
+
 @pytest.mark.parametrize("min_run", [1, 4])
 def test_random_lines_agree_with_brute_force(spark, min_run):
     random = Random(min_run)
