@@ -42,8 +42,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number, `n_tokens`."""
-    return bpe.encode(docs, bpe.Vocabulary.load()).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`, once the ids have decoded back to it."""
+    return bpe.encode(docs, bpe.Vocabulary.load(), verify=True).drop("text")
 
 
 STAGES = [
