@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlake.operators.cooccurrence import TILE_ITEMS, repeated_pairs
 from reviewlake.operators.graph import connected_components, follow_chains
-from reviewlake.operators.inference import LEVELS_PER_PASS, profile_json
+from reviewlake.operators.inference import profile_json
 from reviewlake.operators.joins import left_join_many
 from reviewlake.operators.nesting import fingerprint, flatten, unnest
 from reviewlake.operators.ranking import last_per_key
@@ -180,7 +180,7 @@ def test_a_giant_basket_is_not_expanded(spark):
 
 
 def test_json_is_profiled_to_any_depth(spark):
-    depth = 2 * LEVELS_PER_PASS + 1
+    depth = 100
     documents = [
         '{"k": ' * depth + "1" + "}" * depth,
         '{"a": [[1, 2.5], [], null], "b": {"c.d": "2024-01-01T00:00:00Z"}, "e": true}',
