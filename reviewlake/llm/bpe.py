@@ -6,14 +6,16 @@ corpus, is broadcast, and each worker remembers a bounded number of the pieces t
 
 import base64
 import os
+from array import array
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import binary_column, flat_bytes, flat_values, offsets_of
@@ -26,7 +28,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED_PIECE = 48
-_NO_RANK = 1 << 31
+_NO_RANK = 1 << 24
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -43,14 +45,15 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     tree = [no_pair] * (2 * size)
     tree[size:-1] = [rank_of(piece[at : at + 2], _NO_RANK) * size + at for at in range(size - 1)]
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        one, other = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < other else other
 
     def set_rank(position: int, rank: int) -> None:
         node, least = size + position, rank * size + position
         while node and tree[node] != least:
             tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
+            if (sibling := tree[node ^ 1]) < least:
+                least = sibling
             node >>= 1
 
     following, preceding = list(range(1, size + 1)), list(range(-1, size))
@@ -78,7 +81,7 @@ class _EncodedPieces(dict):
         self._ranks = ranks
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_bytes(piece.encode(), self._ranks), np.int32).tobytes()
+        ids = array("i", merge_bytes(piece.encode(), self._ranks)).tobytes()
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             if len(self) >= REMEMBERED_PIECES:
                 # Frequent pieces are met early, so the later half is the one to forget.
@@ -94,6 +97,8 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+        if max(ranks.values()) >= _NO_RANK:
+            raise ValueError(f"Ranks must be below {_NO_RANK}")
         self.ranks = dict(ranks)
         self.split_pattern = split_pattern
         self.first_free_id = max(ranks.values()) + 1
@@ -107,7 +112,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        split, ids_of = regex.compile(self.split_pattern).findall, self._pieces.__getitem__
+        split = partial(regex.compile(self.split_pattern).findall, concurrent=False)
+        ids_of = self._pieces.__getitem__
         encoded = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
         offsets = offsets_of([len(ids) // 4 for ids in encoded])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
@@ -138,8 +144,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
     and bytes that are not UTF-8 are read as U+FFFD. Each row is encoded alone, repeats included.
     With `verify`, the ids are decoded at once, and the job fails unless they give the text back.
     """
-    prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _on_workers(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
@@ -158,8 +163,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     It is binary because a list of ids may end inside a character. A null list, a null id and an
     id outside the vocabulary stand for no bytes.
     """
-    prepare_workers(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _on_workers(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
@@ -177,3 +181,10 @@ def packed_ids(token_ids: Column) -> Column:
         return binary_column(ids.astype("<u4"), 4 * offsets)
 
     return packed(token_ids)
+
+
+@lru_cache(maxsize=4)
+def _on_workers(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """One broadcast for all uses, so that a worker keeps its pieces while it is decoding."""
+    prepare_workers(spark)
+    return spark.sparkContext.broadcast(vocabulary)
