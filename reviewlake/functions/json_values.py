@@ -28,6 +28,8 @@ ANY_ISO_INSTANT = (
     r"^(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(Z|[+-]\d\d(?::?\d\d)?)\z"
 )
+# A date as a year and its day, or as a year, week and weekday, in front of a time.
+ORDINAL_OR_WEEK_DATE = r"^(\d{4})-?(?:(\d{3})|W(\d\d)-?([1-7]))(?=T)"
 
 # Spark builds and reads variants by recursion, so deeper JSON could overflow a task's stack.
 MAX_DEPTH = 1_100
@@ -72,7 +74,7 @@ def typed_fields(column: str, schema: StructType) -> tuple[Column, ...]:
 
 def instant(text: Column) -> Column:
     """The instant that an ISO 8601 string names, its offset applied; null for any other string."""
-    other_form = F.regexp_extract(text, ANY_ISO_INSTANT, 0)
+    other_form = F.regexp_extract(_with_calendar_date(text), ANY_ISO_INSTANT, 0)
     extended = F.regexp_replace(other_form, ANY_ISO_INSTANT, r"$1-$2-$3T$4:$5:$6.$7\0$8")
     in_full = F.regexp_replace(extended, ":(?=[:.])", ":00")
     usual_form = F.regexp_extract(text, ISO_INSTANT, 0)
@@ -124,6 +126,19 @@ def _typed_members(value: Column, schema: StructType) -> list[Column]:
     return [typed(value[field.name], field.dataType).alias(field.name) for field in schema]
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """A leading ordinal or week date as year, month and day; null if its year has no such day."""
+    year, ordinal, week, weekday = (
+        F.regexp_extract(text, ORDINAL_OR_WEEK_DATE, group).try_cast("int") for group in range(1, 5)
+    )
+    # Week 1 is the one with 4 January, and every week belongs to the year of its Thursday.
+    january_4 = F.make_date(year, F.lit(1), F.lit(4))
+    day_in_year = F.date_add(january_4, F.coalesce(ordinal, 7 * week - F.weekday(january_4)) - 4)
+    day = F.when(F.year(day_in_year) == year, F.date_add(day_in_year, F.zeroifnull(weekday - 4)))
+    rewritten = F.regexp_replace(text, F.lit(ORDINAL_OR_WEEK_DATE), day.cast("string"))
+    return F.when(text.rlike(ORDINAL_OR_WEEK_DATE), rewritten).otherwise(text)
+
+
 def _scalar_kinds() -> Column:
     kinds = {"STR": "string", "BOO": "boolean"} | dict.fromkeys(NUMBER_TYPE_PREFIXES, "number")
     return F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))

@@ -1,7 +1,7 @@
 """Column expressions, on cases worked out by hand."""
 
 import sys
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from random import Random
 
 import pytest
@@ -95,6 +95,16 @@ def test_json_values_are_never_coerced(spark, data_type, fitting, misfits):
     check(spark, "string", lambda text: json_values.typed(F.parse_json(text), data_type), cases)
 
 
+def test_ordinal_and_week_dates(spark):
+    new_years = [datetime(year, 1, 1, 10, tzinfo=UTC) for year in range(2019, 2028)]
+    days = [new_year + timedelta(days=shift) for new_year in new_years for shift in range(-7, 65)]
+    forms = ("%Y-%jT%H:%MZ", "%Y%jT%H%M%S+00", "%G-W%V-%uT%H:%M:%S.0Z", "%GW%V%uT%HZ")
+    cases = {day.strftime(form): day for day in days for form in forms}
+    impossible = ("2023-366", "2024-000", "2024-367", "2024-W00-7", "2024-W53-1", "2024-W10-8")
+    cases |= dict.fromkeys([*(f"{day}T10:00Z" for day in impossible), "2024-061", "2024-061T10"])
+    check(spark, "string", json_values.instant, cases)
+
+
 def test_json_kinds(spark):
     cases = {'"1"': "string", "1": "number", "1.5": "number", "1e3": "number", "false": "boolean"}
     cases |= {"[]": "array", "{}": "object", "null": None, None: None}
