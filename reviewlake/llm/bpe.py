@@ -8,11 +8,12 @@ import base64
 import os
 from array import array
 from collections.abc import Mapping
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,20 @@ from reviewlake.llm.documents import whole_text
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The published pattern that cuts a text into the pieces within which bytes may merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The letters, and then the numbers, that Unicode added after version 16. `regex` knows them, but
+# to tiktoken they are unassigned, so a split pattern must take them for symbols.
+LATER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+""".split()
+_LATER_CHARACTER = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CODE_POINTS)
+)
+_UNASSIGNED = "\uffff"
 
 REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED_PIECE = 48
@@ -112,9 +127,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        split = partial(regex.compile(self.split_pattern).findall, concurrent=False)
-        ids_of = self._pieces.__getitem__
-        encoded = [b"".join(map(ids_of, split(text))) for text in texts.to_pylist()]
+        has_later = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
+        split_texts = map(self._split, texts.to_pylist(), has_later)
+        encoded = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split_texts]
         offsets = offsets_of([len(ids) // 4 for ids in encoded])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
 
@@ -126,6 +141,16 @@ class Vocabulary:
         data, token_offsets = flat_bytes(tokens)
         return binary_column(data, token_offsets[offsets])
 
+    def _split(self, text: str, has_later_characters: bool) -> list[str]:
+        if not has_later_characters:
+            return self._splitter.findall(text, concurrent=False)
+        masked = regex.sub(_LATER_CHARACTER, _UNASSIGNED, text)
+        return [text[piece.start() : piece.end()] for piece in self._splitter.finditer(masked)]
+
+    @cached_property
+    def _splitter(self) -> regex.Pattern:
+        return regex.compile(self.split_pattern)
+
     @cached_property
     def _pieces(self) -> _EncodedPieces:
         return _EncodedPieces(self.ranks)

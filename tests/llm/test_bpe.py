@@ -1,5 +1,6 @@
 """Encoding must give the ids that tiktoken gives, and decoding the original bytes."""
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -42,6 +43,20 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_character_is_of_the_class_that_tiktoken_gives_it():
+    # A letter, a digit and a symbol each merge with whatever byte follows in the same piece.
+    merges = [start + byte for start in (b"a", b"1", b"!") for byte in SINGLE_BYTES]
+    ranks = {token: rank for rank, token in enumerate([*SINGLE_BYTES, *merges])}
+    expected = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    # No plane after the first four has letters, numbers or spaces.
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = [f"!{character}" for character in characters] + ["aé 1٣ a\u088f 1\U00011de0"]
+    found = bpe.Vocabulary(ranks).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected.encode_ordinary(text)] == []
+
+
 def test_nulls_and_unknown_ids_decode_to_nothing(spark, vocabulary):
     a, b = vocabulary.ranks[b"a"], vocabulary.ranks[b"\xc3"]
     rows = frame(spark, "token_ids array<int>", [(None,), ([a, None, -1, 10**6],), ([b],)])
