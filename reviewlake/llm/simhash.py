@@ -91,7 +91,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     crowded = settle(sizes.where(F.col("count") > SLICE_SIZE))
     tiled = keyed.join(crowded, ["table", "key"], "left").withColumn("tile", _tiles())
     members = F.collect_list("fingerprint").alias("members")
-    tiles = tiled.groupBy("table", "key", "tile").agg(members)
+    # Left as a shuffled join has placed them, all tiles of a bucket would stay in one task.
+    tiles = tiled.repartition("table", "key", "tile").groupBy("table", "key", "tile").agg(members)
     shared = tiles.select("members").where(F.size("members") > 1)
     return shared.mapInArrow(partial(_spanning_edges, radius=max_distance), "a long, b long")
 

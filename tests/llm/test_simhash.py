@@ -12,7 +12,7 @@ from reviewlake.llm import simhash
 from reviewlake.llm.bit_slices import close_pairs
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_corpus_order, prose
 from tests.rows import frame
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, settings, tuples
 
 
 def fingerprint(text: str) -> int:
@@ -69,6 +69,13 @@ def test_neither_sliced_buckets_nor_longer_keys_lose_a_link(
     assert groups_of(values, tuples(links)) == groups_of(values, close)
 
 
+def test_tiles_are_spread_even_if_the_crowded_buckets_are_too_many_to_broadcast(spark):
+    fingerprints = frame(spark, "fingerprint long", zip(clustered_fingerprints(40))).repartition(2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(simhash.fingerprint_links(fingerprints, 3))
+    assert re.search(r"hashpartitioning\(table#\d+, key#\d+L, tile#", plan)
+
+
 def test_groups_agree_with_brute_force_and_one_of_each_stays(spark):
     words = prose(1, 600).split()
     rows = [(n, " ".join(words[: 600 - 2 * n])) for n in range(25)] + ODD_DOCUMENTS
