@@ -4,9 +4,10 @@ One dictionary is trained on toxic and one on ordinary documents. Every window o
 compressed with both, and the bytes that the toxic one saves beyond a threshold are the evidence.
 The threshold, and the probability that an amount of evidence stands for, are calibrated on labels.
 
-Two things keep a few words from drowning in the rest. The compressor sees each word as an 8-byte
-code, so that a match is a whole word and saves the same whatever its length. And each dictionary is
-trained on the words that are typical of its documents, not on what all text has in common.
+Two things keep a few words from drowning in the rest. The compressor sees each word as two 8-byte
+codes, one for its stem and one for the whole word, so that a match saves the same whatever the
+word's length and an unseen form of a known word still half matches. And each dictionary is trained
+on the codes that are typical of its documents, not on what all text has in common.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,9 @@ from reviewlake.llm.cluster import prepare_workers, settle
 from reviewlake.llm.documents import whole_text
 
 SAMPLE_PER_CLASS = 10_000
+# A stem is a word's first letters, which needs no knowledge of its language.
+STEM_LETTERS = 5
+CODES_PER_WORD = 2
 WINDOW_WORDS = 64
 # A text is judged by its worst passage of this many windows, so length does not dilute it.
 PASSAGE_WINDOWS = 16
@@ -88,12 +92,13 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_per_class: int
         for side in ("toxic", "NOT toxic")
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    coded = sample.select("toxic", _word_codes().alias("words"))
+    worded = sample.select("toxic", _words().alias("words"))
     # Copies and most near copies share their least-hashed word pairs, and must count only once.
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
     family = F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2).alias("family")
-    words = F.max(F.array_distinct("words")).alias("words")
-    examples = settle(coded.groupBy("toxic", family).agg(words).drop("family"))
+    # A word counts once per document, and a stem once for each of its forms there.
+    words = F.max(_codes(F.array_distinct("words"))).alias("words")
+    examples = settle(worded.groupBy("toxic", family).agg(words).drop("family"))
     typical = _typical_words(examples)
     return Dictionaries(
         toxic=_trained(examples.where("toxic"), typical[True]),
@@ -114,7 +119,7 @@ def evidence_levels(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         bounds = len(THRESHOLDS) * np.arange(len(offsets))
         return pa.ListArray.from_arrays(bounds, scaled.astype(np.float32).ravel())
 
-    return docs.withColumn("levels", levels(_word_codes()))
+    return docs.withColumn("levels", levels(_codes(_words())))
 
 
 def calibrate(labelled: DataFrame) -> Calibration:
@@ -133,9 +138,16 @@ def calibrate(labelled: DataFrame) -> Calibration:
     return Calibration(THRESHOLDS[best], curves[best].tolist())
 
 
-def _word_codes() -> Column:
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _codes(words: Column) -> Column:
+    def of_word(word: Column) -> Column:
+        stem = F.substring(word, 1, STEM_LETTERS)
+        return F.array(F.bitwise_not(F.xxhash64(stem)), F.xxhash64(word))
+
+    return F.flatten(F.transform(words, of_word))
 
 
 def _typical_words(examples: DataFrame) -> dict[bool, list[int]]:
@@ -185,15 +197,22 @@ def _trained(examples: DataFrame, typical: list[int]) -> bytes:
 def _windows(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts' windows as the rows of a matrix, and where each text's rows begin and end.
 
-    Codes that match nothing fill up the last window, so that all are comparable. A run of zeros
-    ends each: a window that gained only a few bytes would be stored as it is, hiding that gain.
+    Codes that match nothing fill up the last window, so that all are comparable. They also replace
+    the repeats within a window, which the dictionaries' entropy tables would price differently
+    whatever is repeated. A run of zeros ends each window: one that gained only a few bytes would be
+    stored as it is, hiding that gain.
     """
-    lengths = np.diff(offsets)
-    window_offsets = offsets_of(-(-lengths // WINDOW_WORDS))
-    filler = np.random.default_rng(0).integers(1 << 63, size=WINDOW_WORDS)
-    windows = np.tile(np.pad(filler, (0, 6)), (window_offsets[-1], 1))
-    windows[np.divmod(ranges(window_offsets[:-1] * WINDOW_WORDS, lengths), WINDOW_WORDS)] = words
-    return windows, window_offsets
+    lengths, width = np.diff(offsets), CODES_PER_WORD * WINDOW_WORDS
+    window_offsets = offsets_of(-(-lengths // width))
+    filler = np.random.default_rng(0).integers(1 << 63, size=width)
+    windows = np.tile(filler, (window_offsets[-1], 1))
+    windows[np.divmod(ranges(window_offsets[:-1] * width, lengths), width)] = words
+    order = windows.argsort(axis=1, kind="stable")
+    ordered = np.take_along_axis(windows, order, axis=1)
+    rows, ranks = (ordered[:, 1:] == ordered[:, :-1]).nonzero()
+    repeats = order[rows, ranks + 1]
+    windows[rows, repeats] = filler[repeats]
+    return np.pad(windows, ((0, 0), (0, 6))), window_offsets
 
 
 def _sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:

@@ -4,7 +4,7 @@ from random import Random
 
 from reviewlake.llm.documents import read_table
 from reviewlake.llm.queries import toxicity_scores
-from reviewlake.llm.toxicity import score_toxicity
+from reviewlake.llm.toxicity import evidence_levels, score_toxicity, train_dictionaries
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.rows import frame
 from tests.support import sample_data, tuples
@@ -12,10 +12,10 @@ from tests.support import sample_data, tuples
 INSULTS = ["blockhead", "Oaf", "numbskull", "dolt", "twit"]
 
 
-def rude(seed: int, words: int) -> str:
+def rude(seed: int, words: int, insults: list[str] = INSULTS) -> str:
     random = Random(seed)
     return " ".join(
-        random.choice(INSULTS) if at % 20 == 0 else word
+        random.choice(insults) if at % 20 == 0 else word
         for at, word in enumerate(prose(seed, words).split())
     )
 
@@ -30,6 +30,17 @@ def test_unseen_documents_are_told_apart(spark):
     assert sorted(doc_id for doc_id, score in scores if score >= 0.5) == list(range(0, 401, 5))
 
 
+def test_unseen_forms_of_known_words_are_recognised(spark):
+    rows = [(n, (rude if n % 5 == 0 else prose)(n, 60 + n % 90)) for n in range(300)]
+    labels = frame(spark, "doc_id long, toxic boolean", [(n, n % 5 == 0) for n in range(300)])
+    dictionaries = train_dictionaries(documents(spark, rows), labels, sample_per_class=300)
+    inflected = [(1, rude(n, 200, ["blockheaded", "numbskulls"])) for n in range(500, 520)]
+    ordinary = [(0, prose(n, 200)) for n in range(500, 560)]
+    measured = evidence_levels(documents(spark, inflected + ordinary), dictionaries).collect()
+    ranked = sorted(measured, key=lambda row: sum(row.levels))
+    assert [row.doc_id for row in ranked] == [0] * len(ordinary) + [1] * len(inflected)
+
+
 def test_held_out_sample_documents(spark):
     data_dir = sample_data("sf0.1")
     scored = toxicity_scores(spark, data_dir).where("held_out")
