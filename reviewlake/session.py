@@ -1,8 +1,13 @@
-"""A Spark session set up for these jobs. No result depends on the settings, only speed does."""
+"""A Spark session set up for these jobs. Apart from the stack size, only speed depends on it."""
 
 from pyspark.sql import SparkSession
 
+# Spark copies variants by recursion, and JSON of about 1,000 levels can overflow a default stack.
+THREAD_STACK = "-Xss16m"
+
 SETTINGS = {
+    "spark.driver.defaultJavaOptions": THREAD_STACK,
+    "spark.executor.defaultJavaOptions": THREAD_STACK,
     # Hot join keys are split, and small sides broadcast, from the sizes measured at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
