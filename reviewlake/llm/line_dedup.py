@@ -1,8 +1,8 @@
-"""Deleting runs of lines that the corpus has already shown, found by winnowing.
+"""Deleting lines, and runs of lines, that the corpus has already shown.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the least hash of every window of lines. Two
-runs that agree over a whole window are sure to keep the same one, so only these fingerprints need
-to meet, and the texts themselves move at most once, to have their lines deleted.
+Every line is a fingerprint, as in winnowing with a window of one, so no repeat is too short to be
+found. A match is extended both ways and judged by its size. Only hashes need to meet, and the texts
+themselves move at most once, to have their lines deleted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,57 +11,74 @@ from pyspark.sql import functions as F
 from reviewlake.llm.cluster import settle
 from reviewlake.llm.documents import document_key, let, positions, whole_text, with_findings
 
+# A repeat is more than chance if it has this many lines, characters or copies.
 MIN_RUN = 3
+MIN_CHARS = 20
+MIN_COPIES = 5
+# A line of up to this length, such as `}` or `---`, is layout, however many copies it has.
+LAYOUT_CHARS = 3
 _MARGIN = " \t\r\x0b\x0c"
 
 
-def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_run: int | None = None) -> DataFrame:
     """Add `deduped_text`, `n_lines`, `n_removed_lines` and the `removed_runs`.
 
-    A line is deleted if it lies in a run of at least `min_run` lines that also starts earlier, in
-    an earlier document or in the same one. Lines are compared without their margins. Blank lines
-    neither count towards a run nor interrupt it, and go only with a run that surrounds them.
-    `removed_runs` has the `first` and `last` line number, from 0, of each maximal deleted run.
+    A line is deleted if it lies in a run of one or more lines that also starts earlier, in an
+    earlier document or in the same one, and that has `MIN_CHARS` characters or `MIN_RUN` lines. So
+    are the later copies of a shorter line that occurs `MIN_COPIES` times, unless it is mere layout.
+    Given a `min_run`, only that number of lines counts; with 1, every repeated line goes.
+
+    Lines are compared and measured without their margins. Blank lines neither count towards a run
+    nor interrupt it, and go only with a run that surrounds them. `removed_runs` has the `first` and
+    `last` line number, from 0, of each maximal deleted run.
 
     A null or empty text stays empty. A repeated row does not count as a repeat of itself.
     """
-    if min_run < 1:
+    if min_run is not None and min_run < 1:
         raise ValueError("A run has at least one line")
     fingerprints = settle(_fingerprints(docs, min_run))
     extended = settle(_extend(_matched(fingerprints), min_run))
-    repeats = _later(extended).groupBy("doc").agg(F.collect_set("start").alias("starts"))
+    repeats = _later(extended).groupBy("doc").agg(F.collect_set("position").alias("positions"))
 
     def result(found: Column) -> Column:
-        starts = F.sort_array(F.coalesce(found["starts"], F.array()))
-        return let(_lines(), lambda lines: _without(lines, _merged_runs(lines, starts, min_run)))
+        deleted = F.sort_array(F.coalesce(found["positions"], F.array()))
+        return let(_lines(), lambda lines: _without(lines, _merged_runs(lines, deleted)))
 
     return with_findings(docs, repeats, result)
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """Each window's least line hash, with the hashes within a window's reach on either side."""
+def _copies_needed(lines: Column, chars: Column, min_run: int | None) -> Column:
+    """How often a run of this size must occur for its later copies to go; null if they never do."""
+    if min_run is not None:
+        return F.when(lines >= min_run, 2)
+    is_large = (lines >= MIN_RUN) | (chars >= MIN_CHARS)
+    return F.when(is_large, 2).when((lines == 1) & (chars > LAYOUT_CHARS), MIN_COPIES)
+
+
+def _fingerprints(docs: DataFrame, min_run: int | None) -> DataFrame:
+    """Each line's hash and length, with its neighbours' if it is too short to be judged alone."""
 
-    def winnow(hashes: Column) -> Column:
-        def least(start: Column) -> Column:
-            inside = F.slice(hashes, start + 1, window)
-            return start + F.array_position(inside, F.array_min(inside)).cast("int") - 1
+    def measured(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("chars"))
 
-        def described(position: Column) -> Column:
-            reach = F.least(position, F.lit(window - 1))
+    def with_neighbours(lines: Column) -> Column:
+        def described(line: Column, position: Column) -> Column:
+            is_enough = _copies_needed(F.lit(1), line["chars"], min_run) == 2
+            reach = F.when(is_enough, 0).otherwise((min_run or MIN_RUN) - 1)
+            back = F.least(position, reach)
             return F.struct(
                 position.alias("position"),
-                hashes[position].alias("fingerprint"),
-                F.slice(hashes, position - reach + 1, reach).alias("before"),
-                F.slice(hashes, position + 2, window - 1).alias("after"),
+                line["hash"].alias("fingerprint"),
+                line["chars"].alias("chars"),
+                F.slice(lines, position - back + 1, back).alias("before"),
+                F.slice(lines, position + 2, reach).alias("after"),
             )
 
-        chosen = F.array_distinct(F.transform(positions(F.size(hashes) - window + 1), least))
-        return F.transform(chosen, described)
+        return F.transform(lines, described)
 
     content = F.array_remove(F.transform(_lines(), _trimmed), "")
-    hashes = F.transform(content, lambda line: F.xxhash64(line))
     keyed = docs.select(document_key().alias("doc"), "text")
-    return keyed.select("doc", F.inline(let(hashes, winnow)))
+    return keyed.select("doc", F.inline(let(F.transform(content, measured), with_neighbours)))
 
 
 def _matched(fingerprints: DataFrame) -> DataFrame:
@@ -70,50 +87,57 @@ def _matched(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.join(settle(shared), "fingerprint", "left_semi")
 
 
-def _extend(matched: DataFrame, window: int) -> DataFrame:
-    """Extend each match backwards and forwards, in every way that makes it a whole window.
+def _extend(matched: DataFrame, min_run: int | None) -> DataFrame:
+    """Extend each match backwards and forwards to every run that could have its line deleted.
 
-    Positions that still agree get the same `extension`. Extending all positions of a fingerprint
-    at once, and not in pairs, keeps the work linear for a line that millions of documents share.
-    Longer matches are chains of such windows.
+    Positions that still agree get the same `extension`, with the number of copies `needed`.
+    Extending all positions of a fingerprint at once, and not in pairs, keeps the work linear for a
+    line that millions of documents share. Longer matches are chains of such runs.
     """
-    back, before, after = F.col("back"), F.col("before"), F.col("after")
-    ahead = window - 1 - back
-    ways = matched.withColumn("back", F.explode(positions(F.size(before) + 1)))
-    around = F.slice(before, F.size(before) - back + 1, back), F.slice(after, 1, ahead)
-    return ways.where(ahead <= F.size(after)).select(
+    back, ahead, before, after = map(F.col, ("back", "ahead", "before", "after"))
+    ways = matched.withColumn("back", F.explode(positions(F.size(before) + 1))).withColumn(
+        "ahead", F.explode(positions(F.least(F.size(after) + 1, (min_run or MIN_RUN) - back)))
+    )
+    around = F.concat(F.slice(before, F.size(before) - back + 1, back), F.slice(after, 1, ahead))
+    chars = F.aggregate(around, F.col("chars"), lambda total, line: total + line["chars"])
+    needed = _copies_needed(back + 1 + ahead, chars, min_run)
+    return ways.where(needed.isNotNull()).select(
         "doc",
-        (F.col("position") - back).alias("start"),
+        "position",
         "fingerprint",
-        F.xxhash64(back, *around).alias("extension"),
+        F.xxhash64(back, around["hash"]).alias("extension"),
+        needed.alias("needed"),
     )
 
 
 def _later(extended: DataFrame) -> DataFrame:
-    """The windows that are not the first of their kind."""
-    match, place = ["fingerprint", "extension"], F.struct("doc", "start")
-    firsts = extended.groupBy(*match).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    return extended.join(settle(firsts.where("copies > 1")), match).where(place != F.col("first"))
+    """The runs that have the copies needed and are not the first of their kind."""
+    match, place = ["fingerprint", "extension"], F.struct("doc", "position")
+    kinds = extended.groupBy(*match, "needed").agg(
+        F.min(place).alias("first"), F.count_distinct(place).alias("copies")
+    )
+    firsts = kinds.where("copies >= needed").select(*match, "first")
+    return extended.join(settle(firsts), match).where(place != F.col("first"))
 
 
-def _merged_runs(lines: Column, starts: Column, window: int) -> Column:
-    """Chain windows that touch into runs, and number their ends among all lines, blank or not."""
+def _merged_runs(lines: Column, deleted: Column) -> Column:
+    """Chain adjacent positions into runs, and number their ends among all lines, blank or not."""
 
     def merge(known: Column) -> Column:
-        ordered, numbers = known["starts"], known["numbers"]
+        ordered, numbers = known["deleted"], known["numbers"]
 
         def is_apart(gap: Column) -> Column:
-            return F.coalesce(gap > window, F.lit(True))
+            return F.coalesce(gap > 1, F.lit(True))
 
         def run(first: Column, last: Column) -> Column:
-            return F.struct(numbers[first].alias("first"), numbers[last + window - 1].alias("last"))
+            return F.struct(numbers[first].alias("first"), numbers[last].alias("last"))
 
         opening = F.filter(ordered, lambda at, index: is_apart(at - F.get(ordered, index - 1)))
         closing = F.filter(ordered, lambda at, index: is_apart(F.get(ordered, index + 1) - at))
         return F.zip_with(opening, closing, run)
 
     numbers = F.filter(positions(F.size(lines)), lambda number: _trimmed(lines[number]) != "")
-    return let(F.struct(starts.alias("starts"), numbers.alias("numbers")), merge)
+    return let(F.struct(deleted.alias("deleted"), numbers.alias("numbers")), merge)
 
 
 def _without(lines: Column, removed_runs: Column) -> Column:

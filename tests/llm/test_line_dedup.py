@@ -1,12 +1,13 @@
 """Winnowing must delete exactly what a comparison of all windows of lines deletes."""
 
+from collections import defaultdict
 from random import Random
 
 import pytest
 
 from reviewlake.llm import cluster
 from reviewlake.llm.line_dedup import dedup_lines
-from tests.llm.corpus import ODD_DOCUMENTS, documents, in_corpus_order, records
+from tests.llm.corpus import ODD_DOCUMENTS, documents, in_corpus_order, prose, records
 from tests.support import plan_of, settings
 
 
@@ -64,3 +65,50 @@ def test_random_lines_agree_with_brute_force(spark, min_run):
     assert len(found) == len(rows)
     for row in found:
         assert row["deduped_text"] == expected[row["doc_id"], row["text"] or ""]
+
+
+def by_all_runs(rows) -> dict:
+    """Each text's non-blank lines that stay, from a comparison of the runs of every length."""
+    content, places = {}, defaultdict(list)
+    for doc in in_corpus_order(rows):
+        lines = [line for raw in doc[1].split("\n") if (line := raw.strip(" \t\r\x0b\x0c"))]
+        content[doc] = dict(enumerate(lines))
+        for start in range(len(lines)):
+            for end in range(start, len(lines)):
+                places[tuple(lines[start : end + 1])].append((doc, start))
+    for run, copies in places.items():
+        chars = sum(map(len, run))
+        if len(run) >= 3 or chars >= 20 or (len(run) == 1 and chars > 3 and len(copies) >= 5):
+            for doc, start in copies[1:]:
+                for at in range(start, start + len(run)):
+                    content[doc].pop(at, None)
+    return {doc: list(lines.values()) for doc, lines in content.items()}
+
+
+def test_long_or_frequent_repeats_of_one_or_two_lines_go(spark):
+    paragraph, pair = prose(1, 60), "Opening hours\nMonday to Friday"
+    cases = [
+        (paragraph, paragraph),
+        (paragraph, ""),
+        (f"new\n{paragraph}\nend", "new\nend"),
+        (f"{paragraph}\nend\nmore", "more"),
+        (pair, pair),
+        (f"x\n{pair}", "x"),
+        ("Opening hours\ny", "Opening hours\ny"),
+        ("Share this\n0\n---", "Share this\n0\n---"),
+        *[(f"Share this\n{n}\n---", f"{n}\n---") for n in range(1, 5)],
+    ]
+    rows = [(n, text) for n, (text, _) in enumerate(cases)]
+    found = records(dedup_lines(documents(spark, rows + [rows[6]] * 5)))
+    assert len(found) == len(rows) + 5
+    assert [row["deduped_text"] for row in found] == [cases[row["doc_id"]][1] for row in found]
+
+
+def test_lines_of_mixed_length_agree_with_a_comparison_of_all_runs(spark):
+    random = Random(0)
+    lines = [str(n).ljust(random.choice([3, 4, 9, 10, 19, 20]), "x") for n in range(300)]
+    weights = [(n + 1) ** -1.3 for n in range(300)]
+    rows = [(n, "\n".join(random.choices(lines, weights, k=n % 12))) for n in range(150)]
+    found = records(dedup_lines(documents(spark, rows).repartition(3)))
+    kept = {(row["doc_id"], row["text"]): row["deduped_text"].split() for row in found}
+    assert kept == by_all_runs(rows)
