@@ -3,6 +3,7 @@
 One dictionary is trained on toxic and one on ordinary documents. Every window of a text is
 compressed with both, and the bytes that the toxic one saves beyond a threshold are the evidence.
 The threshold, and the probability that an amount of evidence stands for, are calibrated on labels.
+So is the saving of a text's strongest window alone, and the higher probability is the score.
 
 Two things keep a few words from drowning in the rest. The compressor sees each word as two 8-byte
 codes, one for its stem and one for the whole word, so that a match saves the same whatever the
@@ -28,9 +29,10 @@ SAMPLE_PER_CLASS = 10_000
 STEM_LETTERS = 5
 CODES_PER_WORD = 2
 WINDOW_WORDS = 64
-# A text is judged by its worst passage of this many windows, so length does not dilute it.
+# Scattered abuse adds up over a passage of this many windows. A short outburst would be diluted
+# there, so the strongest window is also judged alone.
 PASSAGE_WINDOWS = 16
-# The thresholds that calibration chooses from, and the most that one window can add, in bytes.
+# The thresholds that calibration chooses from, and the most a window adds to a passage, in bytes.
 THRESHOLDS = (-4, -2, 0, 1, 2, 3, 4, 6, 8, 12)
 MAX_WINDOW_EVIDENCE = 16
 LEVELS_PER_DOUBLING = 6
@@ -55,16 +57,26 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class Calibration:
-    """One of `THRESHOLDS`, and the share of toxic texts at each level of evidence under it."""
+    """One of `THRESHOLDS`, and the share of toxic texts at each level of evidence under it.
+
+    `window_probabilities` has that share at each level of the strongest window.
+    """
 
     threshold: int
     probabilities: Sequence[float]
+    window_probabilities: Sequence[float]
 
     def score(self, levels: Column) -> Column:
-        """The probability for a text's `evidence_levels`, interpolated between whole levels."""
-        level, curve = levels[THRESHOLDS.index(self.threshold)], F.lit(list(self.probabilities))
-        below = F.floor(level).cast("int")
-        return curve[below] + (level - below) * (curve[below + 1] - curve[below])
+        """The higher of the two probabilities for a text's `evidence_levels`."""
+
+        def interpolated(level: Column, probabilities: Sequence[float]) -> Column:
+            curve, below = F.lit(list(probabilities)), F.floor(level).cast("int")
+            return curve[below] + (level - below) * (curve[below + 1] - curve[below])
+
+        return F.greatest(
+            interpolated(levels[THRESHOLDS.index(self.threshold)], self.probabilities),
+            interpolated(levels[len(THRESHOLDS)], self.window_probabilities),
+        )
 
 
 def score_toxicity(
@@ -107,7 +119,10 @@ def train_dictionaries(docs: DataFrame, labels: DataFrame, sample_per_class: int
 
 
 def evidence_levels(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Add `levels`: a text's evidence under each of `THRESHOLDS`, on a scale of 0 to `LEVELS`."""
+    """Add `levels`: a text's evidence, on a scale of 0 to `LEVELS`.
+
+    Its worst passage has one under each of `THRESHOLDS`, and its strongest window has the last.
+    """
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("array<float>")
@@ -116,7 +131,10 @@ def evidence_levels(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
         saved = _sizes(windows, dictionaries.ordinary) - _sizes(windows, dictionaries.toxic)
         evidence = _worst_passages(saved, offsets)
         scaled = np.minimum(LEVELS_PER_DOUBLING * np.log2(1 + 8 * evidence), LEVELS - 1)
-        bounds = len(THRESHOLDS) * np.arange(len(offsets))
+        # No window can save more than its own bytes, so this scale needs no clipping.
+        per_log = (LEVELS - 1) / np.log1p(windows.shape[1] * windows.itemsize)
+        scaled = np.column_stack([scaled, per_log * np.log1p(_strongest_windows(saved, offsets))])
+        bounds = scaled.shape[1] * np.arange(len(offsets))
         return pa.ListArray.from_arrays(bounds, scaled.astype(np.float32).ravel())
 
     return docs.withColumn("levels", levels(_codes(_words())))
@@ -125,17 +143,18 @@ def evidence_levels(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
 def calibrate(labelled: DataFrame) -> Calibration:
     """Fit a rising curve per threshold to rows of `levels` and `toxic`, and keep the best.
 
-    Spark counts the rows per threshold and level, so the fit sees a table of fixed size.
+    The strongest window gets a curve of its own. Spark counts the rows per threshold and level, so
+    the fit sees a table of fixed size.
     """
     levels = labelled.select("toxic", F.posexplode("levels").alias("threshold", "level"))
     cells = levels.groupBy("threshold", F.round("level").cast("int"))
-    toxic, total = np.zeros((2, len(THRESHOLDS), LEVELS + 1))
+    toxic, total = np.zeros((2, len(THRESHOLDS) + 1, LEVELS + 1))
     for threshold, level, *counts in cells.agg(F.count_if("toxic"), F.count("*")).collect():
         toxic[threshold, level], total[threshold, level] = counts
     curves = np.array([_rising_shares(*counts) for counts in zip(toxic, total)])
     squared_errors = (toxic * (1 - curves) ** 2 + (total - toxic) * curves**2).sum(axis=1)
-    best = squared_errors.argmin()
-    return Calibration(THRESHOLDS[best], curves[best].tolist())
+    best = squared_errors[:-1].argmin()
+    return Calibration(THRESHOLDS[best], curves[best].tolist(), curves[-1].tolist())
 
 
 def _words() -> Column:
@@ -235,12 +254,23 @@ def _worst_passages(saved: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return worst / (np.minimum(counts, PASSAGE_WINDOWS) + 1)[:, None]
 
 
+def _strongest_windows(saved: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, the greatest saving of a single window, or 0 if none saves anything."""
+    counts = np.diff(offsets)
+    strongest = np.zeros(len(counts), saved.dtype)
+    np.maximum.at(strongest, np.arange(len(counts)).repeat(counts), saved)
+    return strongest
+
+
 def _rising_shares(toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The toxic share per level, made to rise by pooling adjacent levels that violate that."""
+    """The toxic share per level, made to rise by pooling adjacent levels that violate that.
+
+    Equal shares are not pooled, or the curve would start to rise among purely ordinary levels.
+    """
     pools = []
     for level in total.nonzero()[0]:
         pools.append(np.array([toxic[level], total[level], level * total[level]]))
-        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] > pools[-1][0] * pools[-2][1]:
             pools.append(pools.pop() + pools.pop())
     if not pools:
         return np.zeros(len(total))

@@ -30,6 +30,22 @@ def test_unseen_documents_are_told_apart(spark):
     assert sorted(doc_id for doc_id, score in scores if score >= 0.5) == list(range(0, 401, 5))
 
 
+def test_a_short_outburst_is_not_diluted_by_a_long_text(spark):
+    def with_stray_insults(seed: int) -> str:
+        return " ".join(f"{prose(seed + 1_000 * n, 400)} {INSULTS[n]}" for n in range(3))
+
+    rows = [(n, (rude if n % 5 == 0 else prose)(n, 60 + n % 90)) for n in range(300)]
+    rows += [(n, with_stray_insults(n)) for n in range(300, 341)]
+    outburst = " ".join(Random(0).choices(INSULTS, k=50))
+    # The first outburst lies within one window, and the second across two.
+    rows += [(n, f"{prose(n, words)} {outburst}") for n, words in [(341, 8_960), (342, 9_000)]]
+    rows += [(343, prose(343, 9_000))]
+    labels = [(n, int(n < 300 and n % 5 == 0)) for n in range(340)]
+    scored = score_toxicity(documents(spark, rows), frame(spark, "doc_id long, toxic int", labels))
+    scores = dict(tuples(scored))
+    assert min(scores[341], scores[342]) > 0.9 and max(scores[340], scores[343]) < 0.3
+
+
 def test_unseen_forms_of_known_words_are_recognised(spark):
     rows = [(n, (rude if n % 5 == 0 else prose)(n, 60 + n % 90)) for n in range(300)]
     labels = frame(spark, "doc_id long, toxic boolean", [(n, n % 5 == 0) for n in range(300)])
