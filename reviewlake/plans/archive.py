@@ -1,9 +1,9 @@
 """An append-only archive of reviews that also keeps the fields which nobody has declared.
 
 Each batch is profiled first. A new field becomes a column and a new list a child table, while the
-files already stored stay as they are and read null. Objects that use data as keys get no columns,
-nor does anything once the tables are very wide. No value is lost by that, because each review also
-keeps all its undeclared values in the long form that bronze uses.
+files already stored stay as they are and read null. The rare keys of an object with very many are
+taken for data and get no columns, nor does anything once the tables are very wide. No value is lost
+by that, because each review also keeps all its undeclared values in the long form that bronze uses.
 """
 
 from collections import defaultdict
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from reviewlake import names
-from reviewlake.functions.json_leaves import UNDECLARED, Path, undeclared_at, undeclared_in
+from reviewlake.functions.json_leaves import UNDECLARED, Path, leaves, undeclared_at, undeclared_in
 from reviewlake.operators.inference import common_type, profile_json
 from reviewlake.operators.layout import Layout, field_at
 from reviewlake.operators.nesting import PATH_SEPARATOR
@@ -27,8 +27,11 @@ from reviewlake.storage.warehouse import Snapshot, Transaction, Warehouse
 
 FieldsByLoad = dict[int, list[tuple[Path, str | None]]]
 
-# Fields get a column of their own, the commonest first, within these limits.
+# An object with more keys than this in a batch is crowded. A key of it is a field only if several
+# reviews have it, and at least this share of those that have the object.
 KEYS_PER_OBJECT = 100
+COMMON_KEY_SHARE = 0.01
+# Fields get a column of their own, the commonest first, within these limits.
 PATH_STEPS = 12
 LAYOUT_SIZE = 500
 
@@ -97,11 +100,7 @@ def _fields_by_first_load(tx: Transaction, raw: DataFrame) -> FieldsByLoad:
         .groupBy("path", "value_type")
         .agg(F.min("_load_id").alias("load_id"), F.sum("value_count").alias("value_count"))
     )
-    steps = fields.select("path", F.posexplode("path").alias("depth", "key"))
-    members = steps.withColumn("owner", F.slice("path", 1, F.col("depth")))
-    owners = members.groupBy("owner").agg(F.count_distinct("key").alias("keys"))
-    keyed_by_data = owners.where(F.col("keys") > KEYS_PER_OBJECT)
-    regular = fields.join(members.join(keyed_by_data, "owner", "left_semi"), "path", "left_anti")
+    regular = _without_rare_keys(fields, raw)
     commonest = regular.orderBy(F.desc("value_count"), "path", "value_type").take(LAYOUT_SIZE)
     found = sorted(commonest, key=lambda row: row.load_id)
     fractional = {tuple(row.path) for row in found if row.value_type == "double"}
@@ -113,6 +112,29 @@ def _fields_by_first_load(tx: Transaction, raw: DataFrame) -> FieldsByLoad:
     return by_load
 
 
+def _without_rare_keys(fields: DataFrame, raw: DataFrame) -> DataFrame:
+    """The fields whose path runs through no rare key of a crowded object."""
+    members = _members(fields.select("path"))
+    owners = members.groupBy("owner").agg(F.count_distinct("key").alias("keys"))
+    crowded = owners.where(F.col("keys") > KEYS_PER_OBJECT)
+    if crowded.isEmpty():
+        return fields
+    # Reviews are counted, not values, or one long list would make its key look common.
+    paths = raw.select("_row_id", F.inline(leaves(F.col("review")))).select("_row_id", "path")
+    uses, reviews = _members(paths).join(crowded, "owner", "left_semi"), F.count_distinct("_row_id")
+    per_object = uses.groupBy("owner").agg(reviews.alias("with_object"))
+    per_key = uses.groupBy("owner", "key").agg(reviews.alias("with_key")).join(per_object, "owner")
+    needed = F.greatest(F.lit(2), F.col("with_object") * COMMON_KEY_SHARE)
+    rare = members.join(per_key.where(F.col("with_key") < needed), ["owner", "key"], "left_semi")
+    return fields.join(rare, "path", "left_anti")
+
+
+def _members(paths: DataFrame) -> DataFrame:
+    """One row per step of each `path`: its `key`, and the path of the `owner` of that key."""
+    steps = paths.select("*", F.posexplode("path").alias("depth", "key"))
+    return steps.withColumn("owner", F.slice("path", 1, F.col("depth")))
+
+
 def _widen(layout: Layout, found: FieldsByLoad) -> Iterator[tuple[Column, dict[str, set[str]]]]:
     """Add the fields load by load. Yields each period's condition on `_load_id` and its columns."""
     load, since = F.col("_load_id"), F.lit(True)

@@ -67,6 +67,21 @@ def test_json_that_uses_data_as_keys_loses_no_row_and_no_value(warehouse, inputs
     assert dict(tuples(values.selectExpr("path[1]", "int(value)"))) == keyed_by_data
 
 
+def test_a_crowded_object_keeps_columns_and_tables_for_its_common_fields(warehouse, inputs):
+    item = product("A") | {"media": [{"kind": "photo"}]}
+    usual = [review(url, item, reply={"author": "shop"}) | {"channel": "app"} for url in "ab"]
+    wide = review("wide") | {f"stray{number}": [number, number] for number in range(101)}
+    archive.append_reviews(warehouse, inputs.add("review_pages", page(1, *usual, wide)), "x")
+    stored = warehouse.read(REVIEWS)
+    assert_same_rows(
+        stored.select("url", "channel", "service__reply__author"),
+        [("a", "app", "shop"), ("b", "app", "shop"), ("wide", None, None)],
+    )
+    assert tuples(warehouse.read(f"{REVIEWS}__products__media").select("kind")) == [("photo",)] * 2
+    assert not any("stray" in name for name in (*stored.columns, *warehouse.snapshot().tables))
+    assert stored.selectExpr(f"inline({UNDECLARED})").where("path[0] LIKE 'stray%'").count() == 202
+
+
 def test_text_that_looks_like_a_time_stays_text(warehouse, inputs):
     text = "2024-01-01T01:00:00+01:00"
     archive.append_reviews(warehouse, inputs.add("review_pages", page(1, {"channel": text})), "x")
