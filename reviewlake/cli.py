@@ -14,6 +14,7 @@ from reviewlake.plans.load_reports import LoadReport
 from reviewlake.plans.options import MERGE, WRITE_MODES, LoadOptions
 from reviewlake.plans.quality import CheckResults, run_checks
 from reviewlake.plans.runs import run_for_merchant
+from reviewlake.plans.upkeep import merge_small_folders
 from reviewlake.queries.registry import QUERIES
 from reviewlake.session import session_builder
 from reviewlake.sources.folder import DataFolder
@@ -71,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load, build = command("load", load_command), command("build", build_command)
     check, run = command("check", check_command), command("run", run_command)
-    for stage in (load, build, check, run):
+    for stage in (load, build, check, run, command("upkeep", upkeep_command)):
         stage.add_argument("--warehouse", required=True, help="folder of the warehouse")
     for stage in (load, run):
         stage.add_argument("--load-id", type=int, help="read only this landed load (default: all)")
@@ -146,6 +147,12 @@ def run_command(args: argparse.Namespace) -> int:
     return 0
 
 
+def upkeep_command(args: argparse.Namespace) -> int:
+    """Merge the small folders that many loads have left in a warehouse's tables."""
+    merge_small_folders(_warehouse(args))
+    return 0
+
+
 def stream_command(args: argparse.Namespace) -> int:
     """Bring a warehouse up to date with the files that have landed since the job last ran."""
     job = STREAMS[args.name](DataFolder(_session(), args.data))

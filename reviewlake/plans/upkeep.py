@@ -1,4 +1,6 @@
-"""Auditing and repairing the bronze tables."""
+"""Auditing and repairing the bronze tables, and merging the small folders of any table."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +11,14 @@ from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
 from reviewlake.plans.bronze import with_parent_or_null
 from reviewlake.plans.silver import PRODUCT_NAMES
+from reviewlake.storage import files
+from reviewlake.storage.table import Table
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
+# A table's folders of under this size are merged once there are more than `MAX_FOLDERS` of them.
+SMALL_FOLDER_BYTES = 128 << 20
+MAX_FOLDERS = 24
+
 
 def load_audit(
     reviews: DataFrame, products: DataFrame, catalog: DataFrame, loads: DataFrame
@@ -104,6 +112,27 @@ def compact(warehouse: Warehouse) -> None:
         )
 
 
+def merge_small_folders(warehouse: Warehouse, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+    """Read, rebalance and write as one the small folders that appends leave. No row changes."""
+
+    def merged(name: str, table: Table) -> Table:
+        if len(table.paths) <= MAX_FOLDERS:
+            return table
+        small = tuple(path for path in table.paths if files.size(tx.spark, path) < small_bytes)
+        if len(small) <= MAX_FOLDERS:
+            return table
+        large = tuple(path for path in table.paths if path not in small)
+        written = tx.rewritten(name, replace(table, paths=small))
+        return replace(table, paths=large + written.paths) if large else written
+
+    with warehouse.transaction() as tx:
+        for name, stored in tx.base.tables.items():
+            table = merged(name, stored)
+            removed = table.removed and merged(f"{name}.removed", table.removed)
+            # Unlike `tx.replace`, this does not count as a change of the table's rows.
+            tx.tables[name] = replace(table, removed=removed)
+
+
 def _compact_reviews(tx: Transaction) -> None:
     _keep_latest(tx, names.REVIEWS, "url", names.COMPACTED_REVIEWS)
     products = tx.read(names.PRODUCTS)

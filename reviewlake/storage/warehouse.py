@@ -25,9 +25,6 @@ from reviewlake.storage.catalog import PublishedLayers
 from reviewlake.storage.scratch import Scratch
 from reviewlake.storage.table import BATCH, Table
 
-# A table that gets more folders than this has its latest, small ones merged.
-MAX_FOLDERS = 24
-
 _TURNS: dict[str, RLock] = {}
 
 
@@ -121,8 +118,7 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame | Table) -> None:
         """Add rows, and any columns that are new."""
         added = self._written(name, rows)
-        longer = self.tables[name].plus(added) if self.has(name) else added
-        self.replace(name, self._tidied(name, longer))
+        self.replace(name, self.tables[name].plus(added) if self.has(name) else added)
 
     def append_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Of rows with distinct, non-null keys, add those not stored yet, and return them.
@@ -152,25 +148,16 @@ class Transaction(Snapshot):
             return
         keys = self._written(f"{name}.removed", keys)
         if table.removed and table.removed.schema.names != keys.schema.names:
-            table = self._rewritten(name, table)
+            table = self.rewritten(name, table)
         listed = table.removed.plus(keys) if table.removed else keys
-        self.replace(name, replace(table, removed=self._tidied(f"{name}.removed", listed)))
+        self.replace(name, replace(table, removed=listed))
 
     def drop(self, name: str) -> None:
         """Forget a table, if it exists."""
         self.tables.pop(name, None)
 
-    def _tidied(self, name: str, table: Table) -> Table:
-        """Keep the folders few. A folder is rewritten only along with as many newer bytes."""
-        if len(table.paths) <= MAX_FOLDERS:
-            return table
-        sizes = [files.size(self.spark, path) for path in table.paths]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        kept = next(outgrown, len(sizes) - 2)
-        merged = self._rewritten(name, replace(table, paths=table.paths[kept:]))
-        return replace(table, paths=table.paths[:kept] + merged.paths) if kept else merged
-
-    def _rewritten(self, name: str, table: Table) -> Table:
+    def rewritten(self, name: str, table: Table) -> Table:
+        """Copy visible rows, with their batch numbers, to one folder that is in no table yet."""
         folder = self._new_folder(name)
         table.read_batches(self.spark).hint("rebalance").write.parquet(folder)
         return Table(table.schema, (folder,))

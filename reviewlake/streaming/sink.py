@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlake.plans.upkeep import merge_small_folders
 from reviewlake.storage.warehouse import Transaction, Warehouse
 
 
@@ -15,7 +16,8 @@ class StreamJob:
 
     Spark may deliver a batch again after a stop. The batch's number is committed together with
     its changes, so a second delivery is recognised and skipped. The stream's checkpoint lies inside
-    the warehouse, where it cannot get out of step with those numbers.
+    the warehouse, where it cannot get out of step with those numbers. Between batches the job runs
+    the upkeep of small folders, which another application could not do while this one writes.
 
     Attributes:
         name: Identifies the job's progress within a warehouse.
@@ -43,6 +45,7 @@ class StreamJob:
                 elif self.aggregates:
                     # Spark's own state moves on only if the batch is computed.
                     batch.write.format("noop").mode("append").save()
+            merge_small_folders(warehouse)
 
         return (
             self.rows.writeStream.foreachBatch(commit)

@@ -5,11 +5,11 @@ from random import Random
 import pytest
 
 from reviewlake import names
+from reviewlake.plans import upkeep
 from reviewlake.plans.bronze import adopt_tables
 from reviewlake.queries import streams
 from reviewlake.queries.equivalent_sql import equivalent_sql
 from reviewlake.queries.registry import QUERIES
-from reviewlake.storage import warehouse as storage
 from reviewlake.streaming import loads
 from tests.awkward_data import AwkwardData
 from tests.rows import delivery, page, product, response, review
@@ -19,7 +19,7 @@ from tests.support import assert_matches_sql, stopped_after_commit, stopped_befo
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
 def test_stream_survives_late_rows_stops_and_replays(spark, warehouse, inputs, monkeypatch, name):
     monkeypatch.setattr(streams, "scratch_warehouse", lambda _: warehouse)
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(upkeep, "MAX_FOLDERS", 2)
     data = AwkwardData(seed=2)
     responses = [data.response(number) for number in data.ids(200)]
     tables = {

@@ -6,9 +6,10 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlake import cli
 from reviewlake.operators.views import View, sql_string
+from reviewlake.plans import upkeep
 from reviewlake.storage import files
-from reviewlake.storage import warehouse as storage
 from reviewlake.storage.scratch import materialize, shared_folder
 from reviewlake.storage.warehouse import ConcurrentWriteError, Warehouse
 from tests.rows import frame
@@ -83,16 +84,31 @@ def test_append_adds_columns_but_keeps_types(spark, warehouse, pairs):
 
 
 def test_small_folders_are_merged_and_a_large_one_stays(spark, warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(upkeep, "MAX_FOLDERS", 2)
     large = spark.range(5_000, numPartitions=1).selectExpr("string(id) AS key", "hash(id) AS value")
     [large_file] = warehouse.save("a.t", large).inputFiles()
     for key, value in [("1", 1), ("2", 2), ("1", 3), ("3", 4)]:
         with warehouse.transaction() as tx:
             tx.upsert("a.t", pairs((key, value)), ["key"])
-    rows = warehouse.read("a.t")
+    upkeep.merge_small_folders(warehouse, small_bytes=10_000)
+    rows, table = warehouse.read("a.t"), warehouse.snapshot().tables["a.t"]
     assert_same_rows(rows.where("key IN ('1', '2', '3')"), [("1", 3), ("2", 2), ("3", 4)])
     assert rows.count() == 5_000 and large_file in rows.inputFiles()
-    assert len(tx.tables["a.t"].paths) == 2 and len(tx.tables["a.t"].removed.paths) <= 2
+    assert len(table.paths) == 2 and len(table.removed.paths) <= 2
+
+
+def test_appends_rewrite_nothing_until_the_upkeep_job_runs(warehouse, pairs):
+    rows = [("k", number) for number in range(25)]
+    with warehouse.transaction() as tx:
+        for row in rows:
+            tx.append("a.t", pairs(row))
+    assert len(tx.tables["a.t"].paths) == len(rows)
+    for _ in range(2):
+        assert cli.main(["upkeep", "--warehouse", warehouse.location]) == 0
+    after = warehouse.snapshot()
+    assert len(after.tables["a.t"].paths) == 1
+    assert (after.version, after.marks) == (tx.version + 2, tx.marks)
+    assert_same_rows(after.read("a.t"), rows)
 
 
 def test_a_split_puts_each_row_on_one_side(spark, warehouse, pairs):
