@@ -43,7 +43,8 @@ class MatchRules:
 
     Matching windows of `window` tokens must cover `enough_tokens` of the item or `enough_share` of
     it. An item shorter than a window is matched whole, unless it has fewer than `min_fixed_tokens`,
-    which is also how many tokens of a template window must not be placeholders.
+    which is also how many tokens of a template window must not be placeholders. A window with
+    fewer is lengthened until it has them.
     `min_consistency` is 1 to demand that slot values correspond strictly one to one.
     """
 
@@ -69,7 +70,7 @@ def flag_contamination(
         leaks = F.coalesce(found["leaks"], F.array())
         return F.struct(found.isNotNull().alias("contaminated"), leaks.alias("leaks"))
 
-    hits = _window_hits(docs, settle(_index(benchmark, rules)))
+    hits = _window_hits(docs, settle(_index(benchmark, rules)), rules)
     return with_findings(docs, _leaks(_alignments(hits), rules), result)
 
 
@@ -106,10 +107,51 @@ def _readings() -> Column:
     return F.inline(let(F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0), of_tokens))
 
 
-def _windows(readings: DataFrame) -> DataFrame:
-    """Cut readings into all their windows of `width` tokens, each with its `start` and `key`."""
+def _series(first: Column, count: Column, width: Column) -> Column:
+    """`count` windows of `width` tokens, which start at `first` and the tokens after it."""
+    return F.struct(first.alias("first"), count.alias("count"), width.alias("width"))
+
+
+def _sliding(width: Column) -> Column:
+    """The series of all of a reading's windows of one width."""
+    return _series(F.lit(0), F.size("tokens") - width + 1, width)
+
+
+def _lengthened(rules: MatchRules) -> Column:
+    """A template's windows with too few fixed tokens, lengthened either way to hold just enough.
+
+    Each is a series of one: from a fixed token to the last that is needed, and over any of the
+    placeholders on one side. Items and documents are cut alike, so a document need not be searched
+    once for every width that results.
+    """
+    needed, length = rules.min_fixed_tokens, F.size("tokens")
+
+    def of_fixed(fixed: Column) -> Column:
+        def around(rank: Column) -> Column:
+            first, last = fixed[rank], fixed[rank + needed - 1]
+            before = first - F.coalesce(F.get(fixed, rank - 1), F.lit(-1)) - 1
+            after = F.coalesce(F.get(fixed, rank + needed), length) - last - 1
+
+            def window(reach: Column) -> Column:
+                start = first + F.least(reach, F.lit(0))
+                return _series(start, F.lit(1), last - first + 1 + F.abs(reach))
+
+            return F.transform(F.sequence(-before, after), window)
+
+        windows = F.flatten(F.transform(positions(F.size(fixed) - needed + 1), around))
+        return F.filter(windows, lambda window: window["width"] > rules.window)
+
+    fixed = F.filter(positions(length), lambda at: F.col("tokens")[at] == F.col("values")[at])
+    return F.when(F.col("is_template") & (needed > 0), let(fixed, of_fixed)).otherwise(F.array())
+
+
+def _windows(readings: DataFrame, series: Column) -> DataFrame:
+    """Cut readings into the windows of an array of series, each with `start`, `width` and `key`."""
     start, width = F.col("start"), F.col("width")
-    starts = readings.withColumn("start", F.explode(positions(F.size("tokens") - width + 1)))
+    # From an outer generator Spark infers no filter, which would compute the series a second time.
+    listed = readings.withColumn("series", series).select("*", F.inline_outer("series"))
+    steps = listed.withColumn("step", F.explode(positions(F.col("count"))))
+    starts = steps.withColumn("start", F.col("first") + F.col("step"))
     slices = {name: F.slice(name, start + 1, width) for name in ("tokens", "values")}
     return starts.withColumns(slices).withColumn("key", F.xxhash64("is_template", "tokens"))
 
@@ -119,14 +161,9 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     readings = items.select("item_id", F.xxhash64("text").alias("text_hash"), _readings())
     length = F.size("tokens")
-    windows = _windows(
-        readings.withColumns(
-            {
-                "item": F.struct("item_id", "text_hash", length.alias("length")),
-                "width": F.least(length, F.lit(rules.window)),
-            }
-        )
-    )
+    item = F.struct("item_id", "text_hash", length.alias("length"))
+    series = F.array_append(_lengthened(rules), _sliding(F.least(length, F.lit(rules.window))))
+    windows = _windows(readings.withColumn("item", item), series)
     slots = F.zip_with("tokens", "values", lambda token, value: F.when(token != value, value))
     index = windows.select(
         "key", "item", "width", F.col("start").alias("item_start"), slots.alias("slots")
@@ -134,22 +171,27 @@ def _index(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return index.where(F.col("width") - F.size(F.array_compact("slots")) >= rules.min_fixed_tokens)
 
 
-def _window_hits(docs: DataFrame, index: DataFrame) -> DataFrame:
+def _window_hits(docs: DataFrame, index: DataFrame, rules: MatchRules) -> DataFrame:
     """The documents' windows that are in the index. Unless that is huge, nothing is shuffled."""
     counts = dict(index.groupBy("width").count().collect())
     if sum(width * count for width, count in counts.items()) <= MAX_BROADCAST_TOKENS:
         index = F.broadcast(index)
     readings = docs.select(document_key().alias("doc"), "text").select("doc", _readings())
-    widths = F.explode(F.lit(sorted(counts)).cast("array<int>"))
-    windows = _windows(readings.withColumn("width", widths))
-    return windows.select("key", "doc", "start", "values").join(index, "key")
+    widths = [width for width in sorted(counts) if width <= rules.window]
+    series = F.transform(F.lit(widths).cast("array<int>"), _sliding)
+    if longer := [width for width in counts if width > rules.window]:
+        indexed = F.filter(_lengthened(rules), lambda window: window["width"].isin(longer))
+        series = F.concat(series, indexed)
+    windows = _windows(readings, series)
+    return windows.select("key", "doc", "is_template", "start", "values").join(index, "key")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per placement of an item in a document: the tokens `covered`, and how the slots are filled.
 
     `consistency` is the number of distinct slot values on the poorer side over the number of
-    distinct pairs of values, which is 1 exactly if they correspond one to one.
+    distinct pairs of values, which is 1 exactly if they correspond one to one. The two readings are
+    kept apart, so that inconsistent slots next to a word-for-word passage do not hide it.
     """
 
     def at_slots(value: Callable[[Column, Column], Column]) -> Column:
@@ -160,7 +202,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     distinct_values = F.least(at_slots(lambda asked, _: asked), at_slots(lambda _, given: given))
     consistency = F.try_divide(distinct_values, at_slots(F.xxhash64))
     is_changed = F.array_contains(F.zip_with("slots", "values", lambda a, b: a != b), True)
-    return hits.groupBy("doc", "item", (F.col("start") - first).alias("shift")).agg(
+    return hits.groupBy("doc", "item", "is_template", (F.col("start") - first).alias("shift")).agg(
         _union(F.sequence(first, first + F.col("width") - 1)).alias("covered"),
         F.coalesce(consistency, F.lit(1.0)).alias("consistency"),
         (F.count_if(is_changed) > 0).alias("changed"),

@@ -49,3 +49,24 @@ def test_copies_and_consistent_variants_are_flagged(spark, monkeypatch, broadcas
         assert row["contaminated"] == bool(expected)
     coverage = {row["doc_id"]: row["leaks"][0]["coverage"] for row in found if row["leaks"]}
     assert (coverage[0], coverage[4]) == (1, 15 / 60)
+
+
+def test_items_dense_in_names_numbers_and_units_are_found_with_other_values(spark):
+    weights = "{} has {}, {} has {}, and {} has {}. What is the total?"
+    series = "{} are sorted and then added to {}"
+    items = [
+        (1, weights.format("Tom", "3 kg", "Ann", "5 kg", "Bob", "7 kg")),
+        (2, series.format(list(range(12)), list(range(20, 50)))),
+    ]
+    cases = {
+        weights.format("Eva", "4 lb", "Raj", "9 lb", "Kim", "2 lb"): [(1, 1, True)],
+        series.format(list(range(50, 62)), list(range(70, 100))): [(2, 1, True)],
+        weights.format("Bob", "5 lb", "Ann", "5 kg", "Bob", "7 kg"): [(1, 13 / 17, False)],
+        weights.format("Eva", "4 lb", "Eva", "4 oz", "Eva", "4 g"): [],
+        "Eva ran 4 km, Raj ran 9 km, and Kim ran 2 km. What is the total?": [],
+        str(list(range(100, 400))): [],
+    }
+    rows = [(n, f"{prose(n, 20)} 1 {text} 2 {prose(n + 9, 20)}") for n, text in enumerate(cases)]
+    benchmark = frame(spark, "item_id long, text string", items)
+    found = decontamination.flag_contamination(documents(spark, rows), benchmark).orderBy("doc_id")
+    assert [list(map(tuple, row.leaks)) for row in found.collect()] == list(cases.values())
