@@ -2,14 +2,17 @@
 
 import io
 import zipfile
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
 from importlib.resources import files as package_files
 from importlib.resources.abc import Traversable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlake.operators.joins import union_all
 from reviewlake.storage import files
 from reviewlake.storage.scratch import Scratch, materialize
 
@@ -20,6 +23,9 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _PACKAGE = __name__.partition(".")[0]
 _SHIPPING = Lock()
 
+# Tells whether a key belongs to a pass.
+Share = Callable[[Column | str], Column]
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import the library, and send them about `BATCH_BYTES` at a time.
@@ -36,17 +42,37 @@ def prepare_workers(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(path)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and release the shuffle files that made them."""
+def settle(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Write rows to the shared checkpoint folder and release the shuffle files that made them.
+
+    They are readable until `scratch` is closed, or without one until the application ends.
+    """
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP_SETTING)
     conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        return materialize(rows)
+        return scratch.save(rows) if scratch else materialize(rows)
     finally:
         conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@dataclass(frozen=True)
+class Passes:
+    """Runs steps on one share of their keys at a time, with about `max_bytes` of shuffle files."""
+
+    scratch: Scratch
+    max_bytes: int
+
+    def settle(self, step: Callable[[Share], DataFrame], size: int) -> DataFrame:
+        """All rows of a step that treats each key on its own and shuffles `size` bytes in all."""
+        count = max(1, -(-size // self.max_bytes))
+
+        def share(number: int) -> Share:
+            return lambda key: F.pmod(F.xxhash64(key), count) == number
+
+        return union_all(settle(step(share(number)), self.scratch) for number in range(count))
+
+
 def broadcast_if_small(settled: DataFrame) -> DataFrame:
     """Mark settled rows for broadcast if, written out as JSON, they fit `MAX_BROADCAST_BYTES`.
 

@@ -11,9 +11,13 @@ into buckets, each with a suffix array of its own:
 3. An anchor with too many stretches has several buckets. The windows that are original in one of
    those are compared once more, by an aggregate.
 4. Every other window of these stretches is a repeat, and its bytes are removed.
+
+Stretches and windows overlap, so they can hold many times the bytes of the corpus. The steps that
+shuffle them run in as many passes as keep the shuffle files below a fixed part of the corpus.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlake.llm.arrays import equal_runs, flat_bytes, offsets_of, ranges, runs, slices_by_weight
-from reviewlake.llm.cluster import BATCH_BYTES, prepare_workers, settle
+from reviewlake.llm.cluster import BATCH_BYTES, Passes, Share, prepare_workers, settle
 from reviewlake.llm.documents import (
     document_key,
     let,
@@ -35,10 +39,15 @@ from reviewlake.llm.documents import (
 from reviewlake.llm.minimizers import split_off_echoes, stretches
 from reviewlake.llm.suffix_array import suffix_arrays
 from reviewlake.operators.joins import union_all
+from reviewlake.storage.scratch import Scratch
 
 MIN_BYTES = 100
 BUCKET_STRETCHES = 32
 BYTES_SORTED_AT_ONCE = 1 << 19
+# A pass shuffles half as many bytes as the corpus has, or this many if that is more.
+MIN_PASS_BYTES = 64 << 20
+# About what a shuffled row takes besides its text.
+ROW_BYTES = 40
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,19 +60,23 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     and are judged on the input. `kept_bytes` is binary because a span may end inside a character.
 
     A null or empty text stays empty. A repeated row does not count as a repeat of itself.
+    `docs` is scanned several times, so store it first if it is costly to compute.
     """
     if min_bytes < 1:
         raise ValueError("A repeated string has at least one byte")
     prepare_workers(docs.sparkSession)
     texts = docs.select(document_key().alias("doc"), text_bytes().alias("bytes"))
-    suspects = settle(_suspects(texts, min_bytes))
-    originals = _originals(_excerpts(texts, suspects, min_bytes), min_bytes)
-    spans = _repeated_spans(suspects, originals, min_bytes)
-    return with_findings(docs, spans, lambda found: _cut(F.coalesce(found["spans"], F.array())))
+    size = _total(texts, F.length("bytes"))
+    with closing(Scratch(docs.sparkSession, compression="zstd")) as scratch:
+        passes = Passes(scratch, max(size // 2, MIN_PASS_BYTES))
+        suspects = _suspects(texts, size, min_bytes, passes)
+        originals = _originals(_earliest_runs(suspects, min_bytes, passes), min_bytes, passes)
+        spans = _repeated_spans(suspects, originals, min_bytes)
+        return with_findings(docs, spans, lambda found: _cut(F.coalesce(found["spans"], F.array())))
 
 
-def _suspects(texts: DataFrame, width: int) -> DataFrame:
-    """Per document, the `stretches` whose anchor recurs, each with its anchor's `buckets`.
+def _suspects(texts: DataFrame, size: int, width: int, passes: Passes) -> DataFrame:
+    """Per document, its `bytes` and the `stretches` whose anchor recurs, with its `buckets`.
 
     Those that merely echo a stretch of their own text have no anchor.
     """
@@ -71,16 +84,26 @@ def _suspects(texts: DataFrame, width: int) -> DataFrame:
     anchored = texts.mapInArrow(partial(_anchor_rows, width=width), schema)
     total = F.sum("weight").over(Window.partitionBy("anchor", "salt"))
     recurring = anchored.withColumn("total", total).where("salt > 0 OR total > 1")
-    recurring = settle(recurring.drop("salt", "weight"))
-
-    crowded = recurring.where(F.col("total") > BUCKET_STRETCHES).groupBy("anchor")
-    split = settle(crowded.agg(F.ceil(F.max("total") / BUCKET_STRETCHES).alias("buckets")))
+    with closing(Scratch(texts.sparkSession)) as scratch:
+        recurring = settle(recurring.drop("salt", "weight"), scratch)
+        crowded = recurring.where(F.col("total") > BUCKET_STRETCHES).groupBy("anchor")
+        buckets = F.ceil(F.max("total") / BUCKET_STRETCHES).alias("buckets")
+        step = partial(_with_stretches, texts, recurring, settle(crowded.agg(buckets), scratch))
+        return passes.settle(step, size + 2 * ROW_BYTES * recurring.count())
+
+
+def _with_stretches(
+    texts: DataFrame, recurring: DataFrame, split: DataFrame, share: Share
+) -> DataFrame:
+    """The rows of `_suspects` for a share of the documents."""
+    recurring = recurring.where(share("doc"))
     planned = recurring.where("anchor IS NOT NULL").join(split, "anchor", "left")
     # A document's rows are scattered, so collecting them before the shuffle would gain nothing.
     by_document = union_all([planned, recurring.where("anchor IS NULL")]).repartition("doc")
     buckets = F.coalesce("buckets", F.lit(1)).alias("buckets")
-    stretch = F.struct("start", "windows", "anchor", buckets)
-    return by_document.groupBy("doc").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    collected = F.sort_array(F.collect_list(F.struct("start", "windows", "anchor", buckets)))
+    listed = by_document.groupBy("doc").agg(collected.alias("stretches"))
+    return texts.where(share("doc")).dropDuplicates(["doc"]).join(listed, "doc")
 
 
 def _anchor_rows(batches: Batches, width: int) -> Batches:
@@ -113,8 +136,23 @@ def _anchor_rows(batches: Batches, width: int) -> Batches:
             )
 
 
-def _excerpts(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The `bytes` of the suspect stretches, by `bucket` and within it in corpus order."""
+def _earliest_runs(suspects: DataFrame, width: int, passes: Passes) -> DataFrame:
+    """The `_original_rows` of all buckets."""
+    schema = _schema(suspects, "start int, windows int, contested binary")
+
+    def step(share: Share) -> DataFrame:
+        excerpts = _excerpts(suspects, width, share)
+        return excerpts.mapInArrow(partial(_original_rows, width=width), schema)
+
+    lengths = suspects.select(F.explode("stretches.windows").alias("windows"))
+    return passes.settle(step, _total(lengths, F.col("windows") + width + ROW_BYTES))
+
+
+def _excerpts(suspects: DataFrame, width: int, share: Share) -> DataFrame:
+    """The `bytes` of the stretches of a share of the anchors, by `bucket` and in corpus order."""
+
+    def is_due(stretch: Column) -> Column:
+        return stretch["anchor"].isNotNull() & share(stretch["anchor"])
 
     def excerpts(text: Column) -> Column:
         def excerpt(stretch: Column) -> Column:
@@ -128,9 +166,9 @@ def _excerpts(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
                 content.alias("bytes"),
             )
 
-        return F.transform(F.filter("stretches", lambda s: s["anchor"].isNotNull()), excerpt)
+        return F.transform(F.filter("stretches", is_due), excerpt)
 
-    in_order = texts.join(suspects, "doc").sortWithinPartitions("doc")
+    in_order = suspects.sortWithinPartitions("doc")
     cut = in_order.select("doc", F.inline(let(F.col("bytes"), excerpts)))
     combined = cut.mapInArrow(partial(map, _first_copies), cut.schema)
     return combined.repartition("bucket").sortWithinPartitions("bucket", "doc", "start")
@@ -142,17 +180,24 @@ def _first_copies(excerpts: pa.RecordBatch) -> pa.RecordBatch:
     return excerpts.take(np.sort(np.unique(codes, return_index=True)[1]))
 
 
-def _originals(excerpts: DataFrame, width: int) -> DataFrame:
-    """The runs of suspect `windows`, from `start` in `doc`, that start nowhere earlier."""
-    schema = _schema(excerpts, "start int, windows int, contested binary")
-    found = settle(excerpts.mapInArrow(partial(_original_rows, width=width), schema))
+def _originals(found: DataFrame, width: int, passes: Passes) -> DataFrame:
+    """Per document, the `kept` runs of suspect `windows`, from `start`, that are no repeats."""
     contested = found.where(F.col("contested").isNotNull())
     windows = contested.withColumn("offset", F.explode(positions(F.col("windows"))))
     content = F.substring("contested", F.col("offset") + 1, F.lit(width))
     place = F.struct("doc", (F.col("start") + F.col("offset")).alias("start"))
-    winners = windows.groupBy(content).agg(F.min(place).alias("place"))
-    settled = found.where(F.col("contested").isNull()).drop("contested")
-    return settled.unionByName(winners.select("place.*", F.lit(1).alias("windows")))
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        kept = F.collect_list(F.struct("start", "windows")).alias("kept")
+        return rows.repartition("doc").groupBy("doc").agg(kept)
+
+    def winners(share: Share) -> DataFrame:
+        earliest = windows.where(share(content)).groupBy(content).agg(F.min(place).alias("place"))
+        return by_document(earliest.select("place.*", F.lit(1).alias("windows")))
+
+    won = passes.settle(winners, _total(contested, F.col("windows")) * (width + ROW_BYTES))
+    lists = union_all([by_document(found.where(F.col("contested").isNull())), won])
+    return lists.groupBy("doc").agg(F.flatten(F.collect_list("kept")).alias("kept"))
 
 
 def _original_rows(batches: Batches, width: int) -> Batches:
@@ -220,10 +265,9 @@ def _repeated_spans(suspects: DataFrame, originals: DataFrame, width: int) -> Da
     def spans(suspect_runs: pa.Array, original_runs: pa.Array) -> pa.Array:
         return _spans_between(suspect_runs, original_runs, width)
 
-    kept = originals.groupBy("doc").agg(F.collect_list(F.struct("start", "windows")).alias("kept"))
     found = spans("stretches", F.coalesce("kept", F.array()))
     narrowed = F.arrays_zip("stretches.start", "stretches.windows").alias("stretches")
-    paired = suspects.select("doc", narrowed).join(kept, "doc", "left")
+    paired = suspects.select("doc", narrowed).join(originals, "doc", "left")
     measured = with_fields(paired, F.struct(found.alias("spans")))
     return measured.select("doc", "spans").where("size(spans) > 0")
 
@@ -269,6 +313,10 @@ def _cut(spans: Column) -> Column:
     return F.struct(spans.alias("removed_spans"), let(text_bytes(), kept).alias("kept_bytes"))
 
 
+def _total(rows: DataFrame, value: Column) -> int:
+    return rows.agg(F.sum(value)).first()[0] or 0
+
+
 def _schema(rows: DataFrame, columns: str) -> str:
     """A schema of the rows' `doc` key and further columns."""
     return f"doc {rows.schema['doc'].dataType.simpleString()}, {columns}"

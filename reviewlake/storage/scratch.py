@@ -19,8 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class Scratch:
     """A new private folder that lasts until `close`, or else until the application ends."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, **parquet_options: str):
         self._spark = spark
+        self._parquet_options = parquet_options
         self._path = f"{_application_folder(spark, shared_folder(spark))}/s{uuid4().hex}"
 
     @property
@@ -31,7 +32,7 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as read back."""
         path = f"{self._path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**self._parquet_options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(files.glob_escaped(path))
 
     def close(self) -> None:

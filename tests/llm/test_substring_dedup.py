@@ -6,14 +6,20 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reviewlake.llm import substring_dedup
 from reviewlake.llm.arrays import offsets_of
 from reviewlake.llm.substring_dedup import dedup_substrings
 from reviewlake.llm.suffix_array import suffix_arrays
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_corpus_order, prose, records
 from tests.support import settings as sql_settings
+from tests.support import shuffled_bytes
 
 
 def assert_agrees_with_brute_force(spark, rows, width: int) -> None:
+    assert_deduped(dedup_substrings(documents(spark, rows).repartition(3), width), rows, width)
+
+
+def assert_deduped(result, rows, width: int) -> None:
     seen, expected = set(), {}
     for doc_id, text in in_corpus_order(rows):
         content = text.encode()
@@ -25,7 +31,7 @@ def assert_agrees_with_brute_force(spark, rows, width: int) -> None:
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
         spans = [{"start": start, "end": end} for start, end in zip(edges[::2], edges[1::2])]
         expected[doc_id, text] = spans, np.frombuffer(content, np.uint8)[~removed].tobytes()
-    found = records(dedup_substrings(documents(spark, rows).repartition(3), width))
+    found = records(result)
     assert len(found) == len(rows)
     for row in found:
         result = row["removed_spans"], row["kept_bytes"]
@@ -57,3 +63,14 @@ def test_random_texts_in_small_batches(spark):
     rows = [(n, "".join(random.choices("aaé", k=random.randint(0, 90)))) for n in range(40)]
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_agrees_with_brute_force(spark, rows, 13)
+
+
+def test_copies_and_boilerplate_need_less_shuffle_space_than_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MIN_PASS_BYTES", 1, raising=False)
+    texts = [f"{prose(n, 300)} {prose(0, 20)} {prose(500 + n, 300)}" for n in range(1, 81)]
+    rows = [*enumerate(texts * 2), (3, texts[3]), (None, texts[5])]
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_bytes(spark) as sizes:
+            result = dedup_substrings(documents(spark, rows), 100)
+    assert_deduped(result, rows, 100)
+    assert 0 < max(sizes) < sum(len(text.encode()) for _, text in rows)

@@ -3,11 +3,12 @@
 import math
 import os
 from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout, suppress
 from datetime import datetime
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -142,3 +143,31 @@ def written_frames() -> Iterator[list[DataFrame]]:
 
     with patch.object(DataFrameWriter, "parquet", record):
         yield written
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Collect the size of the shuffle files behind each Parquet write of the enclosed code."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+    sizes, seen, lock, write = [], set(), Lock(), DataFrameWriter.parquet
+
+    def new_bytes() -> int:
+        found = {path for folder in folders for path in folder.glob("*/shuffle_*.data")} - seen
+        seen.update(found)
+        total = 0
+        for path in found:
+            with suppress(FileNotFoundError):
+                total += path.stat().st_size
+        return total
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        spark.conf.set(cleanup, False)
+        write(writer, path)
+        with lock:
+            sizes.append(new_bytes())
+
+    new_bytes()
+    with settings(spark, {cleanup: "false"}), patch.object(DataFrameWriter, "parquet", record):
+        yield sizes
