@@ -198,19 +198,28 @@ def _typical_words(examples: DataFrame) -> dict[bool, list[int]]:
 
 
 def _trained(examples: DataFrame, typical: list[int]) -> bytes:
-    """A dictionary trained on each example's typical words.
+    """A dictionary trained on each example's typical words, which holds every one of them.
 
-    With too few of them for the trainer, it is simply the list of those words.
+    The trainer stops once a series of examples brings nothing new, and so misses the words of rarer
+    topics and languages. Those are appended. With too few words for the trainer, the dictionary is
+    simply their list.
     """
+
+    def listed(words: list[int]) -> bytes:
+        return np.array([-1, *words, -1], "<i8").tobytes()
+
     wanted = F.from_json(F.lit(str(typical)), "array<long>")
     excerpts = examples.select(F.array_intersect("words", wanted).alias("words")).distinct()
     rows = sorted(excerpts.where(F.size("words") > 0).collect())
     samples = [np.array(row.words, "<i8").tobytes() for row in rows]
     try:
         options = {"k": 64, "d": 8, "steps": 1, "split_point": 1.0}
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **options).as_bytes()
+        room = DICTIONARY_BYTES - len(listed(typical))
+        trained = zstandard.train_dictionary(room, samples, **options).as_bytes()
     except zstandard.ZstdError:
-        return np.array([-1, *typical, -1], "<i8").tobytes()
+        return listed(typical)
+    missed = [word for word in typical if np.array(word, "<i8").tobytes() not in trained]
+    return trained + listed(missed) if missed else trained
 
 
 def _windows(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

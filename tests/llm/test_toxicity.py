@@ -57,6 +57,19 @@ def test_unseen_forms_of_known_words_are_recognised(spark):
     assert [row.doc_id for row in ranked] == [0] * len(ordinary) + [1] * len(inflected)
 
 
+def test_rare_insults_are_learned_among_many_common_ones(spark):
+    common = [*INSULTS, "ninny", "lout", "dunce", "clod", "buffoon"]
+    rare = ["Trottel", "andouille", "zoquete", "Depp"]
+    rows = [(n, rude(n, 160, common)) for n in range(900)]
+    rows += [(n, rude(n, 160, [rare[n % 4]])) for n in range(900, 1_040)]
+    rows += [(n, prose(n, 160)) for n in range(1_040, 2_500)]
+    unseen = range(1_020, 1_060)
+    labels = [(n, int(n < 1_040)) for n in range(2_500) if n not in unseen]
+    scored = score_toxicity(documents(spark, rows), frame(spark, "doc_id long, toxic int", labels))
+    scores = dict(tuples(scored))
+    assert [n for n in unseen if scores[n] >= 0.5] == list(range(1_020, 1_040))
+
+
 def test_held_out_sample_documents(spark):
     data_dir = sample_data("sf0.1")
     scored = toxicity_scores(spark, data_dir).where("held_out")
