@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reviewlake.storage.scratch import materialize
 
 SHARE_ROWS = 1_000
+FILTER_WORDS = 1 << 20
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -59,6 +60,21 @@ def lacking_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal a row of `keys` in its columns, and a few others, without a shuffle.
+
+    An exact join that follows then shuffles only these. The keys are broadcast as a Bloom filter of
+    at most `FILTER_WORDS` 64-bit words; beyond some ten million keys it lets ever more rows pass.
+    """
+    code = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    places = (F.shiftrightunsigned(code, shift).cast("int") % 64 for shift in (46, 52, 58))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(code, FILTER_WORDS), reduce(lambda a, b: a.bitwiseOR(b), ones)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -123,6 +123,8 @@ def merge_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) ->
     """
     keys = options.merge_key("url")
     winners, stored = _winners(flatten(reviews), keys), stored_reviews(tx)
+    if tx.has(names.REVIEWS):
+        stored = tx.read_candidates(names.REVIEWS, reviews.select(*keys).dropna())
     if options.keep_later and tx.has(names.REVIEWS):
         rivals = having_key_in(stored, reviews.dropna(subset=keys), keys)
         stored = tx.stage(rivals.select(*dict.fromkeys([*REVIEW_IDENTITY, *LINEAGE])))

@@ -2,7 +2,8 @@
 
 Nearly every batch touches the most popular products, so recomputing the affected products would
 shuffle most of the history each time. Instead the stored totals gain what the batch adds and lose
-what it takes back. The stored tables are scanned against the batch, but not shuffled.
+what it takes back. The stored tables are scanned through a filter of the batch's keys, so they are
+not shuffled even if the batch is too large to broadcast.
 
 * The distinct review count can be adjusted like a sum, provided that the stored reviews which share
   a service id with a changed one are counted on both sides.
@@ -28,16 +29,18 @@ from reviewlake.plans import bronze
 from reviewlake.plans.gold import PRODUCT_KEY
 from reviewlake.plans.options import LoadOptions
 from reviewlake.plans.silver import MERCHANT_ID
-from reviewlake.storage.warehouse import Transaction
+from reviewlake.storage.warehouse import Snapshot, Transaction
 
 SUMS = ("product_rows", "review_count", "stars", "ratings", "positive_reviews", "negative_reviews")
 MAXIMA = ("product_title", "latest_review_date")
 BEFORE, AFTER = -1, 1
+REVIEW_COLUMNS = ("_row_id", "merchant__identifier", "service__id")
+PRODUCT_COLUMNS = ("_parent_id", "product__sku", "product__title", "rating__rating", "created_at")
 
 
 def rebuild(tx: Transaction) -> None:
     """Compute the summary from all rows of the bronze tables."""
-    totals = _totals(_with_reviews(tx, tx.read(names.PRODUCTS)))
+    totals = _totals(_with_reviews(tx.read(names.PRODUCTS), tx.read(names.REVIEWS)))
     tx.replace(names.RUNNING_SUMMARY, _summary_rows(tx, totals))
     tx.marks[names.RUNNING_SUMMARY] = _bronze_state(tx)
 
@@ -50,11 +53,12 @@ def apply_deliveries(
     A product without rows goes. Refreshed rows get a `refreshed_in` above all earlier ones.
     """
     is_current = tx.marks.get(names.RUNNING_SUMMARY) == _bronze_state(tx)
+    before = Snapshot(tx.spark, tx.version, tx.tables, tx.marks)
     changes = bronze.merge_reviews(tx, bronze.delivered_reviews(deliveries), options)
     if not is_current:
         rebuild(tx)
         return
-    deltas = tx.stage(_deltas(_both_sides(tx, changes)))
+    deltas = tx.stage(_deltas(_both_sides(tx, before, changes)))
     affected = tx.stage(_adjusted(tx.read(names.RUNNING_SUMMARY), deltas))
 
     def refreshed_rows() -> DataFrame:
@@ -114,23 +118,22 @@ def _totals(products: DataFrame, by: Sequence[str] = (), *measures: Column) -> D
     )
 
 
-def _both_sides(tx: Transaction, changes: bronze.ReviewChanges) -> DataFrame:
+def _both_sides(tx: Transaction, before: Snapshot, changes: bronze.ReviewChanges) -> DataFrame:
     """The product rows that a merge concerns, as they were (`side` BEFORE) and are (AFTER).
 
     Rows that were removed or added have `moved`; the others only share a service id with those.
     """
-    changed = union_all([changes.added_reviews, changes.removed_reviews])
-    stored = tx.read(names.REVIEWS).select(*bronze.REVIEW_IDENTITY).where("service__id IS NOT NULL")
-    same_service = having_key_in(stored, changed, ["service__id"])
-    bystanders = tx.stage(same_service.join(changes.added_reviews, "_row_id", "left_anti"))
-    return union_all(
-        rows.withColumn("side", F.explode(F.lit(sides))).withColumn("moved", F.lit(len(sides) == 1))
-        for rows, sides in (
-            (changes.removed_products, [BEFORE]),
-            (changes.added_products, [AFTER]),
-            (bronze.with_parent(tx.read(names.PRODUCTS), bystanders), [BEFORE, AFTER]),
-        )
-    )
+    removed = changes.removed_reviews.select(*REVIEW_COLUMNS, F.lit(True).alias("moved"))
+    service_ids = union_all([changes.added_reviews, removed]).select("service__id").dropna()
+    stored = before.read_candidates(names.REVIEWS, service_ids).select(*REVIEW_COLUMNS)
+    same_service = having_key_in(stored, service_ids, ["service__id"])
+    bystanders = same_service.join(removed, "_row_id", "left_anti")
+    reviews = tx.stage(union_all([removed, bystanders.withColumn("moved", F.lit(False))]))
+    products = before.read_candidates(names.PRODUCTS, reviews.selectExpr("_row_id AS _parent_id"))
+    sides = F.when(F.col("moved"), F.lit([BEFORE])).otherwise(F.lit([BEFORE, AFTER]))
+    earlier = bronze.with_parent(products, reviews).withColumn("side", F.explode(sides))
+    added = changes.added_products.withColumns({"side": F.lit(AFTER), "moved": F.lit(True)})
+    return union_all([earlier, added])
 
 
 def _deltas(sides: DataFrame) -> DataFrame:
@@ -165,13 +168,14 @@ def _adjusted(summary: DataFrame, deltas: DataFrame) -> DataFrame:
 def _recomputed(tx: Transaction, products: DataFrame) -> DataFrame:
     """The totals of some products, from all their stored rows."""
     skus = products.selectExpr("product_sku AS product__sku")
-    # Staged so that the planner sees how few they are before it would shuffle all reviews.
-    rows = tx.stage(having_key_in(tx.read(names.PRODUCTS).drop("review"), skus, ["product__sku"]))
-    return join_on(_totals(_with_reviews(tx, rows)), products, PRODUCT_KEY, "left_semi")
+    stored = tx.read_candidates(names.PRODUCTS, skus).select(*PRODUCT_COLUMNS)
+    rows = tx.stage(having_key_in(stored, skus, ["product__sku"]))
+    reviews = tx.read_candidates(names.REVIEWS, rows.selectExpr("_parent_id AS _row_id"))
+    return join_on(_totals(_with_reviews(rows, reviews)), products, PRODUCT_KEY, "left_semi")
 
 
-def _with_reviews(tx: Transaction, products: DataFrame) -> DataFrame:
-    return bronze.with_parent(products, tx.read(names.REVIEWS).select(*bronze.REVIEW_IDENTITY))
+def _with_reviews(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    return bronze.with_parent(products, reviews.select(*REVIEW_COLUMNS))
 
 
 def _summary_rows(tx: Transaction, totals: DataFrame) -> DataFrame:

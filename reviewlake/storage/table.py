@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlake.operators.joins import candidates
 from reviewlake.storage import files
 
 # The number of the commit that wrote a row. Adopted files lack it and count as older than any.
@@ -45,11 +46,11 @@ class Table:
 
     def read_batches(self, spark: SparkSession) -> DataFrame:
         """The same rows, each with its `BATCH`."""
-        rows = self._scan(spark, self.stored_schema)
-        if self.removed is None:
-            return rows
-        keys = self.removed.read_batches(spark).alias("removed")
-        return rows.alias("stored").join(keys, F.expr(self.is_hidden), "left_anti")
+        return self._visible(self._scan(spark, self.stored_schema))
+
+    def read_candidates(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """The `candidates` for some keys, chosen before the join that hides removed rows."""
+        return self._visible(candidates(self._scan(spark, self.stored_schema), keys)).drop(BATCH)
 
     def plus(self, other: Table) -> Table:
         """The table with the folders of `other`, under a schema widened by the columns it adds."""
@@ -80,6 +81,12 @@ class Table:
         removed = value.get("removed") and cls.from_json(value["removed"])
         return cls(StructType.fromJson(value["schema"]), tuple(value["paths"]), removed)
 
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        if self.removed is None:
+            return rows
+        keys = self.removed.read_batches(rows.sparkSession).alias("removed")
+        return rows.alias("stored").join(keys, F.expr(self.is_hidden), "left_anti")
+
     def _scan(self, spark: SparkSession, schema: StructType) -> DataFrame:
         if not self.paths:
             nulls = F.lit(None).cast(schema).alias("row")

@@ -55,6 +55,10 @@ class Snapshot:
             raise LookupError(f"The warehouse has no table {name}")
         return self.tables[name].read(self.spark)
 
+    def read_candidates(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that equal a row of `keys` in its columns, and a few others."""
+        return self.tables[name].read_candidates(self.spark, keys)
+
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The rows of a table, or no rows of `schema` if it has not been written yet."""
         return self.tables.get(name, Table(schema)).read(self.spark)

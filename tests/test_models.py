@@ -1,14 +1,16 @@
 """The silver and gold layers, on a summary worked out by hand."""
 
+from hashlib import sha256
+
 import pytest
 
 from reviewlake import names
-from reviewlake.plans import gold, merchant_summaries, quality, running_summary
+from reviewlake.plans import bronze, gold, merchant_summaries, quality, running_summary
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
 from reviewlake.queries.models import publish_layers
 from tests.rows import SHOP, at, delivery, page, product, response, review
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, shuffled_bytes, tuples
 
 REVIEWS = [
     review("r1", product("A", 5, "love it", day=1), product("A", 4, title="Mug XL", day=2)),
@@ -24,6 +26,7 @@ REVIEWS = [
     review("r5", product("A", 3, day=9), merchant=None),
     review("r6"),
 ]
+WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -161,6 +164,30 @@ def test_the_running_summary_counts_a_service_review_under_two_urls_once(warehou
     assert after(6, review("x")) == [(2, 2, "Mug", at(1))]
 
 
+@pytest.fixture
+def long_history(inputs):
+    """Many stored reviews of one product, and a delivery that takes back the latest of another."""
+    urls = (sha256(str(number).encode()).hexdigest() for number in range(20_000))
+    edited = review("u", product("B", 1)), review("v", product("B", day=2))
+    inputs.add_bronze(*(review(url, product("A")) for url in urls), *edited)
+    inputs.add("review_docs", delivery(1, review("v", product("C"))))
+    return inputs
+
+
+def test_a_refresh_does_not_shuffle_the_stored_history(spark, warehouse, long_history):
+    bronze.adopt_tables(warehouse, long_history, with_catalog=False)
+    with settings(spark, WITHOUT_BROADCASTS):
+        with shuffled_bytes(spark) as rebuilding, warehouse.transaction() as tx:
+            running_summary.rebuild(tx)
+        for _ in range(2):
+            with shuffled_bytes(spark) as refreshing, warehouse.transaction() as tx:
+                running_summary.apply_deliveries(tx, long_history.read("review_docs"))
+            assert sum(refreshing) < sum(rebuilding) / 20
+    columns = "product_sku", "review_count", "latest_review_date"
+    summary = warehouse.read(names.RUNNING_SUMMARY).select(*columns)
+    assert_same_rows(summary, [("A", 20_000, at(1)), ("B", 1, at(1)), ("C", 1, at(1))])
+
+
 def test_screening_puts_each_product_row_in_exactly_one_table(loaded, inputs):
     pages = inputs.add("review_pages", page(2, review("r7", product(None, 9), product("A", 9))))
     ingest(loaded, pages, None, LoadOptions(include_ratings=False))
