@@ -8,7 +8,8 @@ from reviewlake import names
 from reviewlake.plans import bronze, gold, merchant_summaries, quality, running_summary
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
-from reviewlake.queries.models import publish_layers
+from reviewlake.queries.models import publish_layers, summary_changes
+from reviewlake.storage.scratch import materialize
 from tests.rows import SHOP, at, delivery, page, product, response, review
 from tests.support import assert_same_rows, settings, shuffled_bytes, tuples
 
@@ -188,6 +189,20 @@ def test_a_refresh_does_not_shuffle_the_stored_history(spark, warehouse, long_hi
     assert_same_rows(summary, [("A", 20_000, at(1)), ("B", 1, at(1)), ("C", 1, at(1))])
 
 
+def test_summary_changes_shuffle_little_more_than_one_summary(spark, warehouse, long_history):
+    bronze.adopt_tables(warehouse, long_history, with_catalog=False)
+    with settings(spark, WITHOUT_BROADCASTS):
+        with shuffled_bytes(spark) as rebuilding, warehouse.transaction() as tx:
+            running_summary.rebuild(tx)
+        with shuffled_bytes(spark) as comparing:
+            changes = materialize(summary_changes(spark, str(long_history.folder)))
+    assert sum(comparing) < 1.1 * sum(rebuilding)
+    assert_same_rows(
+        changes.select("product_sku", "change", "old_review_count", "new_review_count"),
+        [("B", "changed", 2, 1), ("C", "new", None, 1)],
+    )
+
+
 def test_screening_puts_each_product_row_in_exactly_one_table(loaded, inputs):
     pages = inputs.add("review_pages", page(2, review("r7", product(None, 9), product("A", 9))))
     ingest(loaded, pages, None, LoadOptions(include_ratings=False))
