@@ -1,9 +1,9 @@
 """Joins and unions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlake.storage.scratch import materialize
@@ -66,15 +66,45 @@ def candidates(rows: DataFrame, keys: DataFrame) -> DataFrame:
     An exact join that follows then shuffles only these. The keys are broadcast as a Bloom filter of
     at most `FILTER_WORDS` 64-bit words; beyond some ten million keys it lets ever more rows pass.
     """
-    code = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    places = (F.shiftrightunsigned(code, shift).cast("int") % 64 for shift in (46, 52, 58))
-    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    word, bits = F.pmod(code, FILTER_WORDS), reduce(lambda a, b: a.bitwiseOR(b), ones)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits]
-    return rows.join(F.broadcast(words), is_marked, "left_semi")
+    code = _key_code(rows, keys.columns)
+    return rows.join(F.broadcast(_filter_words(keys, code)), _is_marked(code), "left_semi")
+
+
+def split_off_repeats(
+    rows: DataFrame, keys: DataFrame, save: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely equal at most one row of `keys` in its columns, and all the other rows.
+
+    The others are the `candidates` for the keys that repeat. Only hashes of the keys are shuffled,
+    and `save` keeps the filter for all who read the two parts.
+    """
+    code = _key_code(rows, keys.columns)
+    repeated = keys.groupBy(code.alias("_code")).count().where("count > 1")
+    words = F.broadcast(save(_filter_words(repeated, F.col("_code"))))
+    is_marked = _is_marked(code)
+    return rows.join(words, is_marked, "left_anti"), rows.join(words, is_marked, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _key_code(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+
+
+def _filter_bits(code: Column) -> Column:
+    places = (F.shiftrightunsigned(code, shift).cast("int") % 64 for shift in (46, 52, 58))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda a, b: a.bitwiseOR(b), ones)
+
+
+def _filter_words(keys: DataFrame, code: Column) -> DataFrame:
+    by_word = keys.groupBy(F.pmod(code, FILTER_WORDS).alias("_word"))
+    return by_word.agg(F.bit_or(_filter_bits(code)).alias("_bits"))
+
+
+def _is_marked(code: Column) -> Column:
+    word, bits = F.pmod(code, FILTER_WORDS), _filter_bits(code)
+    return (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlake import names
 from reviewlake.functions.json_leaves import UNDECLARED
 from reviewlake.functions.sentiment import category
-from reviewlake.operators.joins import having_key_in, join_on, union_all
+from reviewlake.operators.joins import having_key_in, join_on, split_off_repeats, union_all
 from reviewlake.operators.nesting import PATH_SEPARATOR, flatten, unnest
 from reviewlake.operators.ranking import last_per_key
 from reviewlake.parallel import in_parallel
@@ -119,23 +119,30 @@ def store_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) ->
 def merge_reviews(tx: Transaction, reviews: DataFrame, options: LoadOptions) -> ReviewChanges:
     """Upsert the last review per url, with its products. Reviews without a url are quarantined.
 
-    The stored reviews are scanned once, for their keys, and only the batch is written.
+    The stored reviews are scanned once, for their keys, and only the batch is written. A review
+    that has no rival for its key goes straight to the files; only the contested ones are shuffled.
     """
     keys = options.merge_key("url")
-    winners, stored = _winners(flatten(reviews), keys), stored_reviews(tx)
+    stored, claims = stored_reviews(tx), reviews.select(*keys).dropna()
+    stored_may_win = options.keep_later and tx.has(names.REVIEWS)
     if tx.has(names.REVIEWS):
-        stored = tx.read_candidates(names.REVIEWS, reviews.select(*keys).dropna())
-    if options.keep_later and tx.has(names.REVIEWS):
-        rivals = having_key_in(stored, reviews.dropna(subset=keys), keys)
+        stored = tx.read_candidates(names.REVIEWS, claims)
+    if stored_may_win:
+        rivals = having_key_in(stored, claims, keys)
         stored = tx.stage(rivals.select(*dict.fromkeys([*REVIEW_IDENTITY, *LINEAGE])))
+        claims = union_all([claims, stored.select(*keys)])
+    sole, contested = split_off_repeats(reviews.dropna(subset=keys), claims, tx.stage)
+    winners = _winners(flatten(contested), keys)
+    if stored_may_win:
         winners = _later_than(winners, stored, keys)
     written, _ = in_parallel(
         tx.spark,
-        lambda: tx.write(names.REVIEWS, winners),
+        lambda: tx.write(names.REVIEWS, union_all([flatten(sole), winners])),
         lambda: quarantine_keyless(tx, names.QUARANTINED_REVIEWS, reviews, "url"),
     )
     replaced = join_on(stored, written.only(*keys).read(tx.spark), keys, "left_semi")
-    return swap_reviews(tx, reviews, written, replaced)
+    keyless = reviews.where(" OR ".join(f"{key} IS NULL" for key in keys))
+    return swap_reviews(tx, union_all([contested, keyless]), written, replaced, sole)
 
 
 def stored_reviews(stored: Snapshot) -> DataFrame:
@@ -145,15 +152,22 @@ def stored_reviews(stored: Snapshot) -> DataFrame:
 
 
 def swap_reviews(
-    tx: Transaction, reviews: DataFrame, chosen: Table, replaced: DataFrame
+    tx: Transaction,
+    reviews: DataFrame,
+    chosen: Table,
+    replaced: DataFrame,
+    surely_chosen: DataFrame | None = None,
 ) -> ReviewChanges:
     """Store some reviews in place of the `replaced` stored ones, products and all.
 
     `chosen` holds the flat rows, already written, of those documents in `reviews` that are to be
-    stored. Choosing among flat rows keeps the product lists out of that shuffle.
+    stored. Choosing among flat rows keeps the product lists out of that shuffle. Documents that are
+    known to be in `chosen` need no join if they are given as `surely_chosen`, not in `reviews`.
     """
     added = chosen.read(tx.spark)
     documents = reviews.join(added, "_row_id", "left_semi")
+    if surely_chosen is not None:
+        documents = union_all([surely_chosen, documents])
     products_before = tx.read_or_empty(names.PRODUCTS, BRONZE_PRODUCTS)
     removed, products = in_parallel(
         tx.spark,

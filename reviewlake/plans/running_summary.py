@@ -40,7 +40,9 @@ PRODUCT_COLUMNS = ("_parent_id", "product__sku", "product__title", "rating__rati
 
 def rebuild(tx: Transaction) -> None:
     """Compute the summary from all rows of the bronze tables."""
-    totals = _totals(_with_reviews(tx.read(names.PRODUCTS), tx.read(names.REVIEWS)))
+    # Judging by three compressed columns, Spark would send all reviews out as one broadcast.
+    reviews = tx.read(names.REVIEWS).hint("merge")
+    totals = _totals(_with_reviews(tx.read(names.PRODUCTS), reviews))
     tx.replace(names.RUNNING_SUMMARY, _summary_rows(tx, totals))
     tx.marks[names.RUNNING_SUMMARY] = _bronze_state(tx)
 

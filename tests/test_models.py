@@ -1,6 +1,7 @@
 """The silver and gold layers, on a summary worked out by hand."""
 
 from hashlib import sha256
+from random import Random
 
 import pytest
 
@@ -11,7 +12,14 @@ from reviewlake.plans.options import LoadOptions
 from reviewlake.queries.models import publish_layers, summary_changes
 from reviewlake.storage.scratch import materialize
 from tests.rows import SHOP, at, delivery, page, product, response, review
-from tests.support import assert_same_rows, settings, shuffled_bytes, tuples
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    settings,
+    shuffled_bytes,
+    tuples,
+    written_frames,
+)
 
 REVIEWS = [
     review("r1", product("A", 5, "love it", day=1), product("A", 4, title="Mug XL", day=2)),
@@ -203,6 +211,33 @@ def test_summary_changes_shuffle_little_more_than_one_summary(spark, warehouse,
     )
 
 
+@pytest.mark.parametrize("keep_later", [False, True])
+def test_a_refresh_shuffles_only_contested_deliveries_whole(spark, warehouse, inputs, keep_later):
+    # Texts that do not compress, made up for the test.
+    texts = [Random(number).randbytes(2_000).hex() for number in range(500)]
+    sole = (review(f"new-{n}", product("A", text=text)) for n, text in enumerate(texts))
+    edits = review("u", product("C")), review("u", product("D")), review(None, product("E"))
+    inputs.add_bronze(review("u", product("B")))
+    deliveries = inputs.add("review_docs", *map(delivery, range(503), [*sole, *edits]))
+    bronze.adopt_tables(warehouse, inputs, with_catalog=False)
+    with warehouse.transaction() as tx:
+        running_summary.rebuild(tx)
+    with settings(spark, WITHOUT_BROADCASTS):
+        with shuffled_bytes(spark) as refreshing, warehouse.transaction() as tx:
+            running_summary.apply_deliveries(tx, deliveries, LoadOptions(keep_later=keep_later))
+    assert sum(refreshing) < sum(map(len, texts)) / 10
+    summary = warehouse.read(names.RUNNING_SUMMARY).select("product_sku", "review_count")
+    assert_same_rows(summary, [("A", 500), ("D", 1)])
+
+
+def test_a_rebuild_broadcasts_no_whole_table(warehouse, inputs):
+    inputs.add_bronze(review("u", product("A")))
+    bronze.adopt_tables(warehouse, inputs, with_catalog=False)
+    with written_frames() as written, warehouse.transaction() as tx:
+        running_summary.rebuild(tx)
+    assert ["Broadcast" in plan_of(rows) for rows in written] == [False]
+
+
 def test_screening_puts_each_product_row_in_exactly_one_table(loaded, inputs):
     pages = inputs.add("review_pages", page(2, review("r7", product(None, 9), product("A", 9))))
     ingest(loaded, pages, None, LoadOptions(include_ratings=False))
