@@ -2,16 +2,20 @@
 
 Encoding and decoding are maps without a shuffle. The vocabulary, whose size does not depend on the
 corpus, is broadcast, and each worker remembers a bounded number of the pieces that it has encoded.
+The pieces of a batch that it does not remember are merged side by side.
 """
 
 import base64
 import os
 from array import array
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -19,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlake.llm.arrays import binary_column, flat_bytes, flat_values, offsets_of
+from reviewlake.llm.arrays import binary_column, flat_bytes, flat_values, offsets_of, ranges
 from reviewlake.llm.cluster import prepare_workers
 from reviewlake.llm.documents import whole_text
 
@@ -43,6 +47,9 @@ _UNASSIGNED = "\uffff"
 
 REMEMBERED_PIECES = 600_000
 LONGEST_REMEMBERED_PIECE = 48
+# Trees that advance together should fit the processor's cache, and be enough to repay NumPy calls.
+FOREST_LEAVES = 1 << 16
+FEWEST_TREES = 32
 _NO_RANK = 1 << 24
 
 
@@ -89,21 +96,109 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class _EncodedPieces(dict):
+class _RankTables:
+    """The ranks of single bytes, and of every token by the ids of any two that spell it."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        self._pairs = pd.Index(np.fromiter(pairs, np.int64))
+        self._ranks = np.array([*pairs.values(), _NO_RANK], np.int64)
+
+    def of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._ranks[self._pairs.get_indexer(left << 32 | right)]
+
+
+def _merge_forest(pieces: Sequence[bytes], depth: int, ranks: _RankTables) -> list[bytes]:
+    """The merges of `merge_bytes` for many pieces at once, with each one's ids as 32-bit integers.
+
+    Every piece has a segment tree of `2 ** depth` leaves, of which at least the last is spare and
+    keeps it apart from the next piece. The trees share one array, and a step makes the merge at
+    each root that still has one.
+    """
+    trees, size = len(pieces), len(pieces) << depth
+    no_pair, positions = _NO_RANK * size, np.arange(size)
+    following, preceding = np.roll(positions, -1), np.roll(positions, 1)
+    filled = ranges(np.arange(trees) << depth, np.fromiter(map(len, pieces), np.int64))
+    parts = np.full(size, _NO_RANK, np.int64)
+    parts[filled] = ranks.of_byte[np.frombuffer(b"".join(pieces), np.uint8)]
+
+    tree = np.full(2 * size, no_pair, np.int64)
+    one, other, leaves = tree[0::2], tree[1::2], tree[size:]
+    leaves[filled] = ranks.of_pairs(parts[filled], parts[filled + 1]) * size + filled
+    for level in reversed(range(depth)):
+        nodes = slice(trees << level, 2 * trees << level)
+        tree[nodes] = np.minimum(one[nodes], other[nodes])
+
+    roots = np.arange(trees, 2 * trees)
+    while len(roots := roots[tree[roots] < no_pair]):
+        merged, left = np.divmod(tree[roots], size)
+        right = following[left]
+        end = following[left] = following[right]
+        preceding[end] = left
+        parts[left], parts[right], leaves[right] = merged, _NO_RANK, no_pair
+        starts = np.concatenate((preceding[left], left))
+        leaves[starts] = ranks.of_pairs(parts[starts], parts[following[starts]]) * size + starts
+        nodes = size + np.concatenate((starts, right))
+        for _ in range(depth):
+            nodes >>= 1
+            tree[nodes] = np.minimum(one[nodes], other[nodes])
+
+    is_id = parts != _NO_RANK
+    offsets = offsets_of(is_id.reshape(trees, -1).sum(axis=1))
+    return binary_column(parts[is_id].astype(np.int32), 4 * offsets).to_pylist()
+
+
+class _EncodedPieces:
     """Pieces and their ids as 32-bit integers, encoded on first use."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
+        self._remembered: dict[str, bytes] = {}
+
+    def of(self, pieces: Sequence[str]) -> list[bytes]:
+        found = list(map(self._remembered.get, pieces))
+        new = ((at, pieces[at].encode()) for at, ids in enumerate(found) if ids is None)
+        for at, ids in self._encoded(new):
+            found[at] = ids
+            if len(pieces[at]) <= LONGEST_REMEMBERED_PIECE:
+                self._remembered[pieces[at]] = ids
+        if len(self._remembered) > REMEMBERED_PIECES:
+            # Frequent pieces are met early, so the later half is the one to forget.
+            for _ in range(len(self._remembered) - REMEMBERED_PIECES // 2):
+                self._remembered.popitem()
+        return found
+
+    def _encoded(self, numbered: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, bytes]]:
+        by_depth = defaultdict(dict)
+        for number, piece in numbered:
+            if piece in self._ranks:
+                yield number, self._merged_alone(piece)
+            else:
+                by_depth[len(piece).bit_length()][number] = piece
+        for depth, pieces in by_depth.items():
+            yield from zip(pieces, self._merged(list(pieces.values()), depth))
+
+    def _merged(self, pieces: Sequence[bytes], depth: int) -> Iterator[bytes]:
+        trees = max(1, FOREST_LEAVES >> depth)
+        for start in range(0, len(pieces), trees):
+            forest = pieces[start : start + trees]
+            if len(forest) < FEWEST_TREES:
+                yield from map(self._merged_alone, forest)
+            else:
+                yield from _merge_forest(forest, depth, self._tables)
+
+    def _merged_alone(self, piece: bytes) -> bytes:
+        return array("i", merge_bytes(piece, self._ranks)).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self._ranks)).tobytes()
-        if len(piece) <= LONGEST_REMEMBERED_PIECE:
-            if len(self) >= REMEMBERED_PIECES:
-                # Frequent pieces are met early, so the later half is the one to forget.
-                for _ in range(len(self) // 2):
-                    self.popitem()
-            self[piece] = ids
-        return ids
+    @cached_property
+    def _tables(self) -> _RankTables:
+        return _RankTables(self._ranks)
 
 
 class Vocabulary:
@@ -117,6 +212,7 @@ class Vocabulary:
         self.ranks = dict(ranks)
         self.split_pattern = split_pattern
         self.first_free_id = max(ranks.values()) + 1
+        self._last_batch = None, None
 
     @classmethod
     def load(cls, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Vocabulary":
@@ -127,11 +223,12 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        has_later = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
-        split_texts = map(self._split, texts.to_pylist(), has_later)
-        encoded = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split_texts]
-        offsets = offsets_of([len(ids) // 4 for ids in encoded])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        # Spark repeats this call, with the same texts, for each Python function that reads the ids.
+        last_texts, id_lists = self._last_batch
+        if last_texts is None or not texts.equals(last_texts):
+            id_lists = self._id_lists(texts)
+            self._last_batch = texts, id_lists
+        return id_lists
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids. Nulls and unknown ids, such as separators, have none."""
@@ -141,6 +238,16 @@ class Vocabulary:
         data, token_offsets = flat_bytes(tokens)
         return binary_column(data, token_offsets[offsets])
 
+    def _id_lists(self, texts: pa.Array) -> pa.Array:
+        has_later = pc.match_substring_regex(texts, _LATER_CHARACTER).to_pylist()
+        number_of, numbers, ends = defaultdict(count().__next__), array("i"), [0]
+        for pieces in map(self._split, texts.to_pylist(), has_later):
+            numbers.fromlist(list(map(number_of.__getitem__, pieces)))
+            ends.append(len(numbers))
+        distinct = pa.array(self._pieces.of(list(number_of)), pa.large_binary())
+        data, offsets = flat_bytes(distinct.take(np.asarray(numbers)))
+        return pa.ListArray.from_arrays(offsets[ends] // 4, data.view(np.int32))
+
     def _split(self, text: str, has_later_characters: bool) -> list[str]:
         if not has_later_characters:
             return self._splitter.findall(text, concurrent=False)

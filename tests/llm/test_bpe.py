@@ -1,5 +1,9 @@
 """Encoding must give the ids that tiktoken gives, and decoding the original bytes."""
 
+from pathlib import Path
+from random import Random
+from unittest.mock import patch
+
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -30,6 +34,31 @@ def test_the_tree_merges_the_leftmost_pair_of_least_rank(piece, tokens):
     assert bpe.merge_bytes(piece.encode(), ranks) == merged_by_scanning(piece.encode(), ranks)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab")), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
+def test_pieces_merged_side_by_side_get_the_ids_that_each_gets_alone(pieces, tokens):
+    ranks = {token: rank for rank, token in enumerate([*map(str.encode, tokens), *SINGLE_BYTES])}
+    expected = [merged_by_scanning(piece.encode(), ranks) for piece in pieces]
+    vocabulary = bpe.Vocabulary(ranks)
+    with patch.multiple(bpe, FEWEST_TREES=1, FOREST_LEAVES=64, REMEMBERED_PIECES=4):
+        for _ in range(2):
+            assert vocabulary.encode(pa.array(pieces, pa.string())).to_pylist() == expected
+
+
+def test_many_unseen_words_are_not_merged_one_by_one(vocabulary):
+    expected = tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    # Words of random letters, made up for the test.
+    random = Random(1)
+    words = ["".join(random.choices("aeinrstñж語", k=random.randint(4, 40))) for _ in range(9_000)]
+    texts = [" ".join(words[:5_000]), "", " ".join(words[4_000:])]
+    with patch.object(bpe, "merge_bytes", wraps=bpe.merge_bytes) as merged_alone:
+        found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert found == [expected.encode_ordinary(text) for text in texts]
+    assert merged_alone.call_count < len(words) / 20
+
+
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
     expected = tiktoken.Encoding(
         "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
@@ -43,6 +72,26 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+class SplitLoggingVocabulary(bpe.Vocabulary):
+    """Notes each text that it splits in the file `log`."""
+
+    log: Path
+
+    def _split(self, text: str, has_later_characters: bool) -> list[str]:
+        with self.log.open("a") as log:
+            print(text, file=log)
+        return super()._split(text, has_later_characters)
+
+
+def test_a_text_is_encoded_once_for_all_uses_of_its_ids(spark, tmp_path):
+    vocabulary = SplitLoggingVocabulary.load()
+    vocabulary.log = tmp_path / "texts"
+    rows = bpe.decode(bpe.encode(documents(spark, [(1, "two words")]), vocabulary), vocabulary)
+    [row] = rows.select("n_tokens", "decoded", bpe.packed_ids(rows["token_ids"])).collect()
+    assert (row["n_tokens"], row["decoded"]) == (2, b"two words")
+    assert vocabulary.log.read_text().splitlines() == ["two words"]
+
+
 def test_every_character_is_of_the_class_that_tiktoken_gives_it():
     # A letter, a digit and a symbol each merge with whatever byte follows in the same piece.
     merges = [start + byte for start in (b"a", b"1", b"!") for byte in SINGLE_BYTES]
