publish_layers: count unchanged relations only once

Symptom: publish_layers read 14,974,652 rows to return 24 from 0.10 GB of tables.
Evidence: Each stage's figures ran as a job of their own, 8.4 million rows in all; bronze and silver were counted again after a rebuild that leaves them alone, and the catalog six times.
Fix: The reading session still queries every name after each stage, which binds it to the files published then; the three queries now run as one plan, so Spark reuses a count wherever the files are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1221 -> 1160 s, shuffle 6.06 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 5482 -> 3734 s, shuffle 38.85 -> 29.38 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 16.47 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1306 -> 1037 s, shuffle 6.02 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -56,7 +56,12 @@ def publish_layers(
     merchant: str = MERCHANT,
     warehouse_location: str | None = None,
 ) -> DataFrame:
-    """What another session reads by name once the layers are built, loaded into and rebuilt."""
+    """What another session reads by name once the layers are built, loaded into and rebuilt.
+
+    The session queries every name after each stage, which binds the query to the files published
+    then. Those never change, so the three queries can run as one plan, in which Spark counts a
+    relation only once for all the stages that show the same files under its name.
+    """
     data, reader = DataFolder(spark, data_dir), spark.newSession()
     warehouse = bronze_warehouse(data, location=warehouse_location)
     reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
@@ -64,15 +69,13 @@ def publish_layers(
     def figures(stage: str) -> DataFrame:
         queries = (
             f"SELECT '{stage}' AS stage, '{layer}' AS layer, '{relation}' AS relation_name,"
-            f" count(*) AS row_count, count(DISTINCT {key}) AS distinct_keys,"
+            " count(*) AS row_count, count(DISTINCT row_key) AS distinct_keys,"
             f" {'zeroifnull(sum(review_count))' if layer == 'gold' else 'NULL'} AS review_total"
-            f" FROM {warehouse.sql_name(name)}"
+            f" FROM (SELECT *, {key} AS row_key FROM {warehouse.sql_name(name)})"
             for name, key in PUBLISHED_KEYS.items()
             for layer, relation in [name.split(".")]
         )
-        seen, path = reader.sql(" UNION ALL ".join(queries)), Scratch(spark).path
-        seen.write.parquet(path)
-        return Table(seen.schema, (path,)).read(spark)
+        return reader.sql(" UNION ALL ".join(queries))
 
     gold.build_models(warehouse, merchant)
     built = figures("built")
@@ -80,7 +83,9 @@ def publish_layers(
         bronze.merge_reviews(tx, bronze.delivered_reviews(data.read("review_docs")), LoadOptions())
     loaded = figures("loaded")
     gold.build_models(warehouse, merchant)
-    return union_all([built, loaded, figures("rebuilt")])
+    seen, path = union_all([built, loaded, figures("rebuilt")]), Scratch(spark).path
+    seen.write.parquet(path)
+    return Table(seen.schema, (path,)).read(spark)
 
 
 def product_ratings_summary(

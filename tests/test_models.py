@@ -1,5 +1,6 @@
 """The silver and gold layers, on a summary worked out by hand."""
 
+import re
 from hashlib import sha256
 from random import Random
 
@@ -109,6 +110,57 @@ def test_another_session_sees_silver_follow_a_load_and_gold_a_rebuild(spark, inp
     )
 
 
+def test_published_files_are_counted_once_for_all_stages_that_show_them(spark, inputs):
+    inputs.add_bronze(review("u", product("A")), review("v", product("A")))
+    inputs.add_catalog(("A", 4.0))
+    inputs.add("review_docs", delivery(1, review("u", product("B"))))
+    with written_frames() as written:
+        publish_layers(spark, inputs.location, SHOP)
+    scanned = []
+    for figures in (rows for rows in written if "row_count" in rows.columns):
+        figures.collect()
+        final_plan = plan_of(figures).partition("== Initial Plan ==")[0]
+        scanned += re.findall(r"FileScan parquet \S*\b(product__sku|sku|url)#", final_plan)
+    # The catalog never changes. Products and both relations of reviews change once, in the load.
+    assert [scanned.count(key) for key in ("sku", "product__sku", "url")] == [1, 3, 6]
+
+
+def test_each_stage_reports_what_the_names_show_at_that_time(spark, inputs, monkeypatch):
+    inputs.add_bronze(review("u", product("A")))
+    inputs.add_catalog(("A", 4.0))
+    inputs.add("review_docs")
+    build = gold.build_models
+
+    def double_the_catalog_and_build(warehouse, merchant):
+        with warehouse.transaction() as tx:
+            tx.append(names.CATALOG, tx.read(names.CATALOG))
+        return build(warehouse, merchant)
+
+    monkeypatch.setattr(gold, "build_models", double_the_catalog_and_build)
+    figures = publish_layers(spark, inputs.location, SHOP)
+    assert_same_rows(
+        figures.where("endswith(relation_name, 'product_ratings')").select("stage", "row_count"),
+        [("built", 2), ("loaded", 2), ("rebuilt", 4)] * 2,
+    )
+
+
+def test_published_figures_of_null_empty_and_repeated_keys_and_of_empty_tables(spark, inputs):
+    inputs.add_bronze(review(""), review(""), review(None))
+    inputs.add("bronze_review_products", {"_row_id": "orphan", "_list_idx": 0})
+    inputs.add_catalog()
+    edit = review("", product(""), product(""))
+    inputs.add("review_docs", delivery(1, edit), delivery(2, edit))
+    figures = publish_layers(spark, inputs.location, SHOP).orderBy("stage")
+
+    def seen(relation):
+        return [row[3:] for row in tuples(figures.where(figures.relation_name == relation))]
+
+    assert seen("reviews") == seen("stg_reviews") == [(3, 1, None), (2, 1, None), (2, 1, None)]
+    assert seen("reviews__products") == [(1, 0, None), (3, 1, None), (3, 1, None)]
+    assert seen("product_ratings") == seen("stg_product_ratings") == [(0, 0, None)] * 3
+    assert seen("product_summary") == [(0, 0, 0), (0, 0, 0), (1, 1, 1)]
+
+
 def test_ties_go_to_the_smaller_sku_and_nulls_come_last(warehouse, inputs):
     ratings = {None: 5, "F": 5, "E": 4, "D": 4, "C": 1, "B": 1, "A": None}
     products = map(product, ratings, ratings.values())
