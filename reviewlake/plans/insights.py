@@ -27,22 +27,25 @@ def recent_vs_catalog(
     before: date,
     periods: Sequence[int] = PERIOD_DAYS,
 ) -> DataFrame:
-    """Each product's ratings in the periods that end when `before` begins, against the catalog."""
-    written = F.col("review_created_at")
+    """Each product's ratings in the periods that end when `before` begins, against the catalog.
+
+    The periods stay columns until the last step, so that no row is shuffled once per period.
+    """
+    written, periods = F.col("review_created_at"), sorted(set(periods))
     start, end = utc_midnight(before - timedelta(days=max(periods))), utc_midnight(before)
     recent = product_reviews.where("product_sku != ''").where((written >= start) & (written < end))
-    measures = (
-        recent.withColumn("period_days", F.explode(F.lit(list(periods))))
-        .where(micros_between(written, end) <= F.col("period_days") * MICROS_PER_DAY)
-        .groupBy(*PRODUCT_KEY, "period_days")
-        .agg(
-            F.count_distinct("service_id").alias("review_count"),
-            F.avg("product_review_rating").alias("avg_rating"),
-        )
-    )
-    compared = measures.join(best_catalog_ratings(catalog), "product_sku", "left")
+    age = micros_between(written, end)
+    shortest = F.coalesce(*(F.when(age <= days * MICROS_PER_DAY, days) for days in periods))
+    products = _period_measures(recent.withColumn("shortest_period", shortest), periods)
+    cells = (cell for days in periods for cell in (F.lit(days), f"reviews_{days}", f"mean_{days}"))
+    measures = ("period_days", "review_count", "avg_rating")
     delta = (F.col("avg_rating") - F.col("catalog_rating")).alias("rating_delta")
-    return compared.select(*measures.columns, "catalog_rating", delta)
+    return (
+        products.join(best_catalog_ratings(catalog), "product_sku", "left")
+        .select("*", F.stack(F.lit(len(periods)), *cells).alias(*measures))
+        .where("shortest_period <= period_days")
+        .select(*PRODUCT_KEY, *measures, "catalog_rating", delta)
+    )
 
 
 def best_catalog_ratings(catalog: DataFrame) -> DataFrame:
@@ -175,3 +178,26 @@ def rating_when_written(deliveries: DataFrame, responses: DataFrame) -> DataFram
         "rating AS catalog_rating",
         "product_rating - rating AS rating_delta",
     )
+
+
+def _period_measures(rows: DataFrame, periods: Sequence[int]) -> DataFrame:
+    """One row per product, with its `shortest_period`, `reviews_<days>` and `mean_<days>`.
+
+    The periods are nested, so a row belongs to its `shortest_period` and to all longer ones. Rows
+    are first reduced per service review, which spreads a popular product over all tasks.
+    """
+    rating = F.col("product_review_rating").cast("double")
+    shortest = F.min("shortest_period").alias("shortest_period")
+    per_review, per_product = [shortest], [shortest]
+    for days in periods:
+        is_within = F.col("shortest_period") <= days
+        per_review += [
+            F.sum(F.when(is_within, rating)).alias(f"stars_{days}"),
+            F.count(F.when(is_within, rating)).alias(f"ratings_{days}"),
+        ]
+        per_product += [
+            F.count(F.when(is_within, F.col("service_id"))).alias(f"reviews_{days}"),
+            F.try_divide(F.sum(f"stars_{days}"), F.sum(f"ratings_{days}")).alias(f"mean_{days}"),
+        ]
+    reviews = rows.groupBy(*PRODUCT_KEY, "service_id").agg(*per_review)
+    return reviews.groupBy(*PRODUCT_KEY).agg(*per_product)

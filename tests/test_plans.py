@@ -55,6 +55,12 @@ def test_time_bounds_reach_the_scan(spark, name, column):
     assert f"GreaterThanOrEqual({column}," in plan(spark, name, "formatted")
 
 
+def test_rows_are_repeated_per_period_only_after_the_last_shuffle(spark):
+    with settings(spark, AS_IF_LARGE):
+        last_first = re.findall("Generate|Expand|Exchange", plan(spark, "recent_vs_catalog_rating"))
+    assert last_first[0] == "Generate" and set(last_first[1:]) == {"Exchange"}
+
+
 def test_lookup_requests_read_only_the_skus_of_the_nested_products(spark):
     text = plan(spark, "lookup_requests", "formatted")
     assert "products:array<struct<product:struct<sku:string>>>" in text

@@ -252,6 +252,32 @@ def test_a_period_includes_its_first_instant_and_not_its_end(inputs, query):
     )
 
 
+def test_periods_of_repeated_reviews_and_of_rows_with_missing_values(inputs, query):
+    def aged(sku, rating, days):
+        return product(sku, rating) | {"created_at": days and NEW_YEAR - timedelta(days=days)}
+
+    inputs.add_bronze(
+        review("u", aged("A", 5, 1), aged("A", 5, 1), aged("A", 2, 20), id="same"),
+        review("v", aged("A", 0, 200), aged("", 1, 1), aged(None, 1, 1), id="same"),
+        review("w", aged("A", None, 60), aged("A", 1, None), id=""),
+        review("x", aged("A", None, 60), merchant=None, id=None),
+        review("y", aged("B", 2**62, 100), aged("B", 2**62, 100)),
+    )
+    inputs.add_catalog(("A", 4.0), ("A", 4.0), (None, 5.0))
+    assert_same_rows(
+        query("recent_vs_catalog_rating"),
+        [
+            (SHOP, "A", 7, 1, 5.0, 4.0, 1.0),
+            (SHOP, "A", 30, 1, 4.0, 4.0, 0.0),
+            (SHOP, "A", 90, 2, 4.0, 4.0, 0.0),
+            (SHOP, "A", 365, 2, 3.0, 4.0, -1.0),
+            ("unknown", "A", 90, 0, None, 4.0, None),
+            ("unknown", "A", 365, 0, None, 4.0, None),
+            (SHOP, "B", 365, 1, 2.0**62, None, None),
+        ],
+    )
+
+
 def test_a_trend_has_no_change_across_an_empty_month(inputs, query):
     inputs.add_bronze(
         review("u", product("A", 5), product("A", 4, day=31.99)),
