@@ -25,6 +25,7 @@ _SENTIMENT = ("overall_sentiment", "positive_reviews", "negative_reviews")
 _DATES = ("latest_review_date", "first_review_date")
 _COUNTS = ("reviews_with_text", "negative_reviews", "positive_reviews")
 _SUMS = ("stars", "ratings", "service_stars", "service_ratings", *_COUNTS)
+_MEASURED = ("product_review_rating", "service_rating", "review_created_at", "has_text")
 
 # Every ranking ends with the SKU, so that ties fall the same way on each run.
 SUMMARY = View(
@@ -64,12 +65,17 @@ def review_measures(product_reviews: DataFrame) -> DataFrame:
     listed twice in one review weighs twice. `mean_rating` keeps the unrounded product mean.
 
     The greatest title can only be found by sorting, so the rows are first reduced by hashing: per
-    title for the sums, and per service review for the distinct count.
+    title for the sums and dates, and per service review for the distinct count. Service reviews
+    hardly reduce before the shuffle, so their ids go through it without any measured value.
     """
     rating, service_rating = F.col("product_review_rating"), F.col("service_rating")
-    by_title, by_service = [*PRODUCT_KEY, "product_title"], [*PRODUCT_KEY, "service_id"]
-    groups = product_reviews.groupingSets([by_title, by_service], *by_title, "service_id").agg(
-        (F.grouping("service_id") == 1).alias("is_title"),
+    by_title, is_title = [*PRODUCT_KEY, "product_title"], F.col("is_title")
+    halves = product_reviews.withColumn("is_title", F.explode(F.lit([True, False]))).select(
+        *PRODUCT_KEY,
+        *(F.when(is_title, F.col(name)).alias(name) for name in ("product_title", *_MEASURED)),
+        F.when(~is_title, F.col("service_id")).alias("service_id"),
+    )
+    groups = halves.groupBy(*by_title, "service_id").agg(
         F.max("review_created_at").alias("latest_review_date"),
         F.min("review_created_at").alias("first_review_date"),
         F.sum(rating.cast("double")).alias("stars"),
@@ -79,8 +85,7 @@ def review_measures(product_reviews: DataFrame) -> DataFrame:
         F.count_if("has_text").alias("reviews_with_text"),
         *side_counts(rating),
     )
-    once = {name: F.when(F.col("is_title"), F.col(name)) for name in _SUMS}
-    parts = groups.withColumns(once | {"review_count": F.isnotnull("service_id").cast("long")})
+    parts = groups.withColumn("review_count", F.isnotnull("service_id").cast("long"))
     totals = [F.sum(name).alias(name) for name in (*_SUMS, "review_count")]
     totals += [extreme(name).alias(name) for extreme, name in zip((F.max, F.min), _DATES)]
     title = F.max("product_title").alias("product_title")

@@ -10,7 +10,7 @@ from reviewlake import names
 from reviewlake.plans import bronze, gold, merchant_summaries, quality, running_summary
 from reviewlake.plans.ingest import ingest
 from reviewlake.plans.options import LoadOptions
-from reviewlake.queries.models import publish_layers, summary_changes
+from reviewlake.queries.models import publish_layers, summary_changes, top_products_report
 from reviewlake.storage.scratch import materialize
 from tests.rows import SHOP, at, delivery, page, product, response, review
 from tests.support import (
@@ -173,6 +173,41 @@ def test_ties_go_to_the_smaller_sku_and_nulls_come_last(warehouse, inputs):
     assert skus(gold.top_products_report(summary).orderBy("place")) == "F-DEB"
 
 
+def test_the_report_of_repeated_reviews_and_of_rows_with_missing_values(spark, inputs):
+    inputs.add_bronze(
+        review("u", product("A", 5), product("A", 5), product("A", 4, title="Vase"), id="same"),
+        review("v", product("A", 3, title=None), product("", None, title=""), id="same"),
+        review("w", product("A", 1, title=None), product(None, 2, title=None), id=None),
+        review("x", product("A", None), id=""),
+    )
+    assert_same_rows(
+        top_products_report(spark, inputs.location, SHOP),
+        [(1, "A", "Vase", 2, 3.6), (2, "", "", 1, None), (3, None, None, 0, 2.0)],
+    )
+
+
+@pytest.mark.parametrize("only_report", [True, False])
+def test_ratings_and_dates_are_not_shuffled_per_service_review(spark, only_report):
+    def shuffled(value):
+        rows = spark.range(20_000, numPartitions=2).selectExpr(
+            f"'{SHOP}' AS merchant_id",
+            "'A' AS product_sku",
+            "'Mug' AS product_title",
+            "string(id) AS service_id",
+            f"{value} AS product_review_rating",
+            f"{value} AS service_rating",
+            f"timestamp_seconds({value}) AS review_created_at",
+            "true AS has_text",
+        )
+        measures = gold.review_measures(rows)
+        with shuffled_bytes(spark) as sizes:
+            materialize(gold.top_products_report(measures) if only_report else measures)
+        return sum(sizes)
+
+    # Hashes do not compress, so they would show in the size if every review carried its own.
+    assert shuffled("abs(hash(id))") < 1.05 * shuffled("5")
+
+
 def test_one_merchant_is_rebuilt_without_touching_the_others(warehouse, inputs):
     merchants = [SHOP, SHOP.upper(), "", "a/b=c"]
     responses = inputs.add("rating_responses")
