publish_layers: count after each stage, only the relations that changed

Symptom: With all 24 figures in one plan, Spark's driver took up to 1,396 MB, and one run with many partitions went over its 1,500 MB.
Evidence: That plan still held a branch for every reused count; the job's plans had 96 exchanges, 23 of them reused.
Fix: Each stage is a small job of its own again. The reading session queries every name, and a count is carried over only if the query resolves to the same plan over the same files as a stage earlier.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1221 -> 1160 s, shuffle 6.06 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 5482 -> 3734 s, shuffle 38.85 -> 29.38 GB, spill 0.00 -> 0.00 GB, read 19.70 -> 16.47 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1306 -> 1037 s, shuffle 6.02 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -58,34 +58,42 @@ def publish_layers(
 ) -> DataFrame:
     """What another session reads by name once the layers are built, loaded into and rebuilt.
 
-    The session queries every name after each stage, which binds the query to the files published
-    then. Those never change, so the three queries can run as one plan, in which Spark counts a
-    relation only once for all the stages that show the same files under its name.
+    The session queries every name after each stage. Published files never change, so a query that
+    Spark resolves to the same plan over the same files as a stage earlier is not counted again.
     """
     data, reader = DataFolder(spark, data_dir), spark.newSession()
     warehouse = bronze_warehouse(data, location=warehouse_location)
     reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def figures(stage: str) -> DataFrame:
-        queries = (
-            f"SELECT '{stage}' AS stage, '{layer}' AS layer, '{relation}' AS relation_name,"
-            " count(*) AS row_count, count(DISTINCT row_key) AS distinct_keys,"
-            f" {'zeroifnull(sum(review_count))' if layer == 'gold' else 'NULL'} AS review_total"
-            f" FROM (SELECT *, {key} AS row_key FROM {warehouse.sql_name(name)})"
-            for name, key in PUBLISHED_KEYS.items()
-            for layer, relation in [name.split(".")]
-        )
-        return reader.sql(" UNION ALL ".join(queries))
+    asked: dict[str, DataFrame] = {}
+
+    def figures(earlier: DataFrame | None = None) -> DataFrame:
+        parts, unchanged = [], []
+        for name, key in PUBLISHED_KEYS.items():
+            layer, relation = name.split(".")
+            # Under one name for the key, a table and a view that only renames it share a scan.
+            query = reader.sql(
+                f"SELECT '{layer}' AS layer, '{relation}' AS relation_name,"
+                " count(*) AS row_count, count(DISTINCT row_key) AS distinct_keys,"
+                f" {'zeroifnull(sum(review_count))' if layer == 'gold' else 'NULL'} AS review_total"
+                f" FROM (SELECT *, {key} AS row_key FROM {warehouse.sql_name(name)})"
+            )
+            if earlier is not None and query.sameSemantics(asked[name]):
+                unchanged.append(relation)
+            else:
+                parts.append(query)
+            asked[name] = query
+        if unchanged:
+            parts.append(earlier.where(F.col("relation_name").isin(unchanged)))
+        return Scratch(spark).save(union_all(parts))
 
     gold.build_models(warehouse, merchant)
-    built = figures("built")
+    built = figures()
     with warehouse.transaction() as tx:
         bronze.merge_reviews(tx, bronze.delivered_reviews(data.read("review_docs")), LoadOptions())
-    loaded = figures("loaded")
+    loaded = figures(built)
     gold.build_models(warehouse, merchant)
-    seen, path = union_all([built, loaded, figures("rebuilt")]), Scratch(spark).path
-    seen.write.parquet(path)
-    return Table(seen.schema, (path,)).read(spark)
+    stages = {"built": built, "loaded": loaded, "rebuilt": figures(loaded)}
+    return union_all(rows.selectExpr(f"'{stage}' AS stage", "*") for stage, rows in stages.items())
 
 
 def product_ratings_summary(
